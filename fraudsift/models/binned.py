@@ -6,10 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from fraudsift.functions.arrow import from_matrix, to_matrix
-from fraudsift.models.training import N_QUANTILE_BINS, TrainingSet, sum_batches
-from fraudsift.runtime import checkpoint
-
-_SCHEMA = "bins array<tinyint>, label int, margins array<double>"
+from fraudsift.models.training import N_QUANTILE_BINS, TrainingSet
 
 # Given a subset and rows of bins, an amount for each row's margin.
 MarginChange = Callable[[int, np.ndarray], np.ndarray]
@@ -22,7 +19,7 @@ class BinnedRows:
     """
 
     def __init__(self, training: TrainingSet):
-        self._n_subsets, self._n_partitions = training.n_subsets, training.n_partitions
+        self._n_subsets = training.n_subsets
         cuts = training.quantile_cuts
         self.upper_edges = np.full((len(cuts), N_QUANTILE_BINS), np.inf)
         for edges, feature_cuts in zip(self.upper_edges, cuts):
@@ -40,13 +37,13 @@ class BinnedRows:
                     }
                 )
 
-        self._rows = checkpoint(training.shuffled.mapInArrow(to_bins, _SCHEMA)).persist()
+        self._rows = training.shuffled.repack(to_bins)
 
     def __enter__(self) -> "BinnedRows":
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._rows.unpersist()
+        self._rows.release()
 
     def sum(self, term: Callable[..., np.ndarray], shape: Sequence[int]) -> np.ndarray:
         """One pass: for each subset, the sum of ``term(subset, bins, labels, margins)``."""
@@ -57,7 +54,7 @@ class BinnedRows:
                 rows = np.flatnonzero(~np.isnan(margins))
                 yield subset, term(subset, bins.take(rows, axis=0), labels[rows], margins[rows])
 
-        return sum_batches(self._rows, self._n_partitions, terms, (self._n_subsets, *shape))
+        return self._rows.sum(terms, (self._n_subsets, *shape))
 
     def add_to_margins(self, change: MarginChange) -> None:
         """Store new margins in a checkpoint, so that lineage does not grow with the model."""
@@ -69,8 +66,8 @@ class BinnedRows:
                 yield batch.set_column(2, "margins", from_matrix(margins + changes))
 
         previous = self._rows
-        self._rows = checkpoint(previous.mapInArrow(add, _SCHEMA)).persist()
-        previous.unpersist()
+        self._rows = previous.repack(add)
+        previous.release()
 
 
 def histograms(

@@ -127,7 +127,7 @@ def _fold_accuracies(
 class RidgeClassifierCV(Classifier):
     """Ridge regression on labels -1 and 1, with the penalty chosen by leave-one-out error.
 
-    One aggregate gives every candidate's fit, and one pass their exact leave-one-out errors from
+    The covariances give every candidate's fit, and one pass their exact leave-one-out errors from
     each row's leverage. The smallest candidate whose error is within ``tie_factor`` of the lowest
     wins; models add it as column ``alpha``.
     """

@@ -1,13 +1,12 @@
-"""Counts, means and covariances of features, from one Spark aggregate."""
+"""Counts, means and covariances of features, from Spark aggregates."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from fraudsift.functions.sql import array, named
+from fraudsift.functions.sql import array, named, number
 
 
 class Moments(NamedTuple):
@@ -20,13 +19,7 @@ class Moments(NamedTuple):
     @classmethod
     def from_row(cls, row: Row) -> "Moments":
         """Read the result of :func:`moment_aggregates`."""
-        mean, spread = np.array(row.mean, dtype=float), np.array(row.spread, dtype=float)
-        if len(spread) == len(mean):
-            return cls(row.n, mean, np.diag(spread))
-        covariance = np.empty((len(mean), len(mean)))
-        first, second = np.triu_indices(len(mean))
-        covariance[first, second] = covariance[second, first] = spread
-        return cls(row.n, mean, covariance)
+        return cls(row.n, np.array(row.mean, float), np.diag(np.array(row.variance, float)))
 
     @classmethod
     def pooled(cls, parts: Sequence["Moments"]) -> "Moments":
@@ -53,18 +46,43 @@ class Moments(NamedTuple):
         return (x - self.mean) * self.inverse_std
 
 
-def moment_aggregates(features: Sequence[str], covariances: bool = False) -> dict[str, str]:
-    """Aggregates ``n``, ``mean`` and ``spread``: variances, or a covariance matrix's upper half."""
-    if covariances:
-        spread = (f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(features, 2))
-    else:
-        spread = (f"covar_pop({name}, {name})" for name in features)
+def moment_aggregates(features: Sequence[str]) -> dict[str, str]:
+    """The aggregates ``n``, ``mean`` and ``variance``; the last two are arrays."""
     # A constant's average can miss it in the last bits, which would pass for variation.
-    means = (f"IF(covar_pop({x}, {x}) = 0, double(min({x})), avg({x}))" for x in features)
-    return {"n": "count(*)", "mean": array(means), "spread": array(spread)}
+    means = (f"IF(var_pop({x}) = 0, double(min({x})), avg({x}))" for x in features)
+    variances = (f"var_pop({x})" for x in features)
+    return {"n": "count(*)", "mean": array(means), "variance": array(variances)}
 
 
-def feature_moments(rows: DataFrame, features: Sequence[str], covariances: bool = False) -> Moments:
-    """The moments of finite feature columns; NaN if there are no rows."""
-    aggregates = named(**moment_aggregates(features, covariances))
-    return Moments.from_row(rows.agg(*aggregates).collect()[0])
+def group_moments(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str]
+) -> dict[tuple, Moments]:
+    """The means and variances of finite features in each of a few groups."""
+    found = rows.groupBy(*keys).agg(*named(**moment_aggregates(features))).collect()
+    return {row[: len(keys)]: Moments.from_row(row) for row in found}
+
+
+def with_covariances(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], groups: dict[tuple, Moments]
+) -> dict[tuple, Moments]:
+    """Complete :func:`group_moments` by a second pass, which sums products of centred features.
+
+    Plain sums stay within Spark's limits for generated code, unlike a ``covar_pop`` for each pair.
+    """
+    centre = Moments.pooled(list(groups.values())).mean
+    offsets = (
+        f"coalesce({name} - {number(value)}, 0D) AS d{index}"
+        for index, (name, value) in enumerate(zip(features, centre))
+    )
+    first, second = np.triu_indices(len(features), k=1)
+    products = array(f"sum(d{a} * d{b})" for a, b in zip(first, second))
+    centred = rows.selectExpr(*keys, *offsets)
+
+    completed = {}
+    for *key, sums in centred.groupBy(*keys).agg(*named(sums=products)).collect():
+        own = groups[tuple(key)]
+        shift, covariance = own.mean - centre, own.covariance.copy()
+        pairs = np.array(sums, float) / own.n - shift[first] * shift[second]
+        covariance[first, second] = covariance[second, first] = pairs
+        completed[tuple(key)] = own._replace(covariance=covariance)
+    return completed

@@ -1,19 +1,18 @@
 """Labelled rows as learners see them, and the passes that learners make over them."""
 
-import math
 import threading
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fraudsift.functions.arrow import to_matrix
 from fraudsift.functions.sql import array, key_at, named, number, random_key, vector
-from fraudsift.models.moments import Moments, moment_aggregates
+from fraudsift.models.moments import Moments, group_moments, with_covariances
+from fraudsift.models.packed import PackedRows
 from fraudsift.operators.quantiles import SKETCH_ACCURACY, for_sketching
 from fraudsift.runtime import task_count
 from fraudsift.schema import FEATURES, LABEL
@@ -21,13 +20,8 @@ from fraudsift.schema import FEATURES, LABEL
 MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 1_000_000
 
-# Beyond this many values in all, the partitions' partial sums are added up by a shuffle.
-MAX_COLLECTED_VALUES = 4_000_000
-
 N_QUANTILE_BINS = 128
 
-_PARTIAL_SUM = StructType([StructField("total", BinaryType())])
-
 T = TypeVar("T")
 
 
@@ -43,6 +37,11 @@ class Block(NamedTuple):
         """The labels as -1 and 1."""
         return 2.0 * self.y - 1.0
 
+    def pieces(self, size: int) -> Iterator["Block"]:
+        """The block, ``size`` rows at a time."""
+        for start in range(0, len(self.y), size):
+            yield Block(*(column[start : start + size] for column in self))
+
     def random(self, *seeds: int) -> np.random.Generator:
         """Random numbers that are the same whenever this block is visited with these seeds."""
         return np.random.default_rng([int(seed) % 2**64 for seed in (*seeds, self.row_id[0])])
@@ -87,7 +86,7 @@ class TrainingSet:
     def release(self) -> None:
         """Give up the cached copy of the rows, if one was made."""
         if "shuffled" in self._results:
-            self._results.pop("shuffled").unpersist()
+            self._results.pop("shuffled").release()
 
     def by_subset(self, *columns: str) -> DataFrame:
         """The given expressions over :attr:`rows`, once for each ``subset`` that has the row."""
@@ -96,22 +95,23 @@ class TrainingSet:
 
     def moments_by_label(self, covariances: bool = False) -> list[dict[int, Moments]]:
         """For each subset, the moments of the classes that occur; raises if a subset is empty."""
-
-        def aggregate() -> list[dict[int, Moments]]:
-            names = [f"x{index}" for index in range(len(self.features))]
-            columns = (f"features[{index}] AS {name}" for index, name in enumerate(names))
-            groups = self.by_subset("label", *columns).groupBy("subset", "label")
-            found = defaultdict(dict)
-            for row in groups.agg(*named(**moment_aggregates(names, covariances))).collect():
-                if row.label not in (0, 1):
-                    raise ValueError(f"labels must be 0 or 1, but one is {row.label}")
-                found[row.subset][row.label] = Moments.from_row(row)
-            if len(found) < self.n_subsets:
-                raise ValueError("there are no training rows")
-            return [dict(sorted(found[subset].items())) for subset in range(self.n_subsets)]
-
-        has_covariances = covariances or "covariances" in self._results
-        return self._once("covariances" if has_covariances else "variances", aggregate)
+        keys, names = ["subset", "label"], [f"x{index}" for index in range(len(self.features))]
+
+        def members() -> DataFrame:
+            return self.by_subset("label", *(f"features[{i}] AS {x}" for i, x in enumerate(names)))
+
+        groups = self._once("variances", lambda: group_moments(members(), keys, names))
+        if any(label not in (0, 1) for _, label in groups):
+            raise ValueError("labels must be 0 or 1")
+        if len({subset for subset, _ in groups}) < self.n_subsets:
+            raise ValueError("there are no training rows")
+        if covariances:
+            complete = partial(with_covariances, members(), keys, names, groups)
+            groups = self._once("covariances", complete)
+        return [
+            {label: groups[subset, label] for label in (0, 1) if (subset, label) in groups}
+            for subset in range(self.n_subsets)
+        ]
 
     def class_moments(
         self, covariances: bool = False, min_rows: int = 1
@@ -140,21 +140,15 @@ class TrainingSet:
         return np.array([classes[1].n if 1 in classes else 0 for classes in per_subset])
 
     @property
-    def n_partitions(self) -> int:
-        """The number of partitions of :attr:`shuffled`."""
-        return task_count(self.spark, int(self.sizes.max()), MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
-
-    @property
-    def shuffled(self) -> DataFrame:
-        """The rows, cached in a random order that the ids alone determine.
+    def shuffled(self) -> PackedRows:
+        """The rows in a random order that the ids determine, so every batch is a fair sample."""
 
-        Every batch is thus a fair sample, and is rebuilt identically if its executor is lost.
-        """
-
-        def shuffle() -> DataFrame:
+        def shuffle() -> PackedRows:
+            n_rows = int(self.sizes.max())
+            n_tasks = task_count(self.spark, n_rows, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
             keyed = self.rows.selectExpr("*", f"{random_key('row_id', 0, 'order')} AS position")
-            spread = keyed.repartition(self.n_partitions, "row_id")
-            return spread.sortWithinPartitions("position").drop("position").persist()
+            ordered = keyed.repartition(n_tasks, "row_id").sortWithinPartitions("position")
+            return PackedRows(ordered.drop("position"))
 
         return self._once("shuffled", shuffle)
 
@@ -165,7 +159,7 @@ class TrainingSet:
         def sketch() -> list[np.ndarray]:
             shares = array(number(step / N_QUANTILE_BINS) for step in range(1, N_QUANTILE_BINS))
             cuts = f"percentile_approx(value, {shares}, {SKETCH_ACCURACY})"
-            values = for_sketching(self.shuffled).selectExpr("posexplode(features) AS (no, value)")
+            values = for_sketching(self.rows).selectExpr("posexplode(features) AS (no, value)")
             per_feature = sorted(values.groupBy("no").agg(*named(cuts=cuts)).collect())
             return [np.unique(row.cuts) for row in per_feature]
 
@@ -193,7 +187,7 @@ class TrainingSet:
         def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             return ((subset, term(subset, block)) for subset, block in subset_blocks(batch))
 
-        return sum_batches(self.shuffled, self.n_partitions, terms, (self.n_subsets, *shape))
+        return self.shuffled.sum(terms, (self.n_subsets, *shape))
 
     def _once(self, name: str, compute: Callable[[], T]) -> T:
         with self._locks.setdefault(name, threading.Lock()):
@@ -204,44 +198,10 @@ class TrainingSet:
 
 def subset_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
     """Each subset that has rows in a batch of a training set, with those rows."""
-    row_id, x, y = batch["row_id"].to_numpy(), to_matrix(batch["features"]), batch["label"].to_numpy()
+    row_id, y = batch["row_id"].to_numpy(), batch["label"].to_numpy()
+    x = to_matrix(batch["features"])
     if not np.isfinite(x).all():
         raise ValueError("training features must be finite")
     for subset, is_member in enumerate(to_matrix(batch["in_subset"]).T):
         if is_member.any():
             yield subset, Block(row_id[is_member], x[is_member], y[is_member])
-
-
-def sum_batches(
-    rows: DataFrame,
-    n_partitions: int,
-    terms: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]],
-    shape: Sequence[int],
-) -> np.ndarray:
-    """An array of the given shape to which every batch adds its ``(index, term)`` pairs."""
-    size = math.prod(shape)
-
-    def partial_sum(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(shape)
-        for batch in batches:
-            for index, term in terms(batch):
-                total[index] += term
-        return total.ravel()
-
-    def as_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"total": [partial_sum(batches).tobytes()]})
-
-    def as_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = partial_sum(batches)
-        filled = np.flatnonzero(total)
-        yield pa.record_batch({"cell": filled, "value": total[filled]})
-
-    result = np.zeros(size)
-    if n_partitions * size <= MAX_COLLECTED_VALUES:
-        for row in rows.mapInArrow(as_bytes, _PARTIAL_SUM).collect():
-            result += np.frombuffer(row.total)
-    else:
-        cells = rows.mapInArrow(as_cells, "cell bigint, value double")
-        sums = cells.groupBy("cell").agg(*named(value="sum(value)")).toArrow()
-        result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return result.reshape(shape)

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 
 from fraudsift.functions.sql import named
 from fraudsift.models.training import TrainingSet, subset_blocks
-from fraudsift.models.trees.routing import LinkedTree, leaf_values, link_trees
+from fraudsift.models.trees.routing import LinkedTree, as_columns, leaf_values, link_trees
 from fraudsift.models.trees.subtree import LEAF, draw_features, uniform_cuts
 
 # Together these bound the candidates that one step broadcasts, at 73 MB for nine features.
@@ -53,6 +53,7 @@ def routed_rows(
     """
     for batch in batches:
         blocks = dict(subset_blocks(batch))
+        columns = {subset: as_columns(block.x) for subset, block in blocks.items()}
         for tree, route in routes.items():
             subset, tree_no = divmod(tree, rules.n_trees)
             if subset not in blocks:
@@ -62,9 +63,10 @@ def routed_rows(
             if rules.bootstrap:
                 draws = block.random(rules.seed, tree_no).integers(len(weight), size=len(weight))
                 weight = np.bincount(draws, weight, len(weight))
-            slot = leaf_values(route, block.x)
+            slot = leaf_values(route, columns[subset])
             kept = np.flatnonzero((slot >= 0) & (weight > 0))
-            yield RoutedRows(slot[kept], block.x[kept], weight[kept], (weight * block.y)[kept])
+            x = block.x.take(kept, axis=0)
+            yield RoutedRows(slot[kept], x, weight[kept], (weight * block.y)[kept])
 
 
 def routes_to(crown: pd.DataFrame, wanted: pd.DataFrame) -> dict[int, LinkedTree]:
@@ -138,7 +140,7 @@ def _extremes(
         yield pa.record_batch({"cell": seen, "low": low[seen], "high": high[seen]})
 
     extremes = (
-        training.shuffled.mapInArrow(per_partition, "cell bigint, low double, high double")
+        training.shuffled.map(per_partition, "cell bigint, low double, high double")
         .groupBy("cell")
         .agg(*named(low="min(low)", high="max(high)"))
         .toArrow()
@@ -199,7 +201,7 @@ def _best_cuts(
               + pow(all_fraud - left_fraud, 2) / (all_rows - left_rows)"""
     place = f"row_number() OVER (PARTITION BY slot ORDER BY {purity} DESC, candidate, cut)"
     best = (
-        training.shuffled.mapInArrow(per_partition, ", ".join(f"{c} bigint" for c in columns))
+        training.shuffled.map(per_partition, ", ".join(f"{c} bigint" for c in columns))
         .groupBy(*keys)
         .agg(*named(n_rows="sum(n_rows)", n_fraud="sum(n_fraud)"))
         .repartition("slot")
@@ -218,6 +220,6 @@ def _cuts_below(cuts: np.ndarray, ladder: np.ndarray, value: np.ndarray) -> np.n
     before_first = ladder * n_cuts - 1
     position, stride = before_first.copy(), (n_cuts + 1) // 2
     while stride:
-        position += stride * (cuts.take(position + stride) < value)
+        position += stride * (cuts.ravel()[position + stride] < value)
         stride //= 2
     return position - before_first

@@ -100,7 +100,7 @@ def _grow_subtrees(training: TrainingSet, rules: TreeRules, crown: pd.DataFrame)
 
     n_tasks = task_count(training.spark, int(roots["n_rows"].sum()), MIN_TASK_ROWS, MAX_TASK_ROWS)
     return (
-        training.shuffled.mapInArrow(pack, "slot int, rows array<double>")
+        training.shuffled.map(pack, "slot int, rows array<double>")
         .repartitionById(max(1, min(n_tasks, len(roots))), "slot")
         .groupBy("slot")
         .applyInArrow(grow, from_arrow_schema(NODE_SCHEMA))

@@ -33,15 +33,43 @@ def link_trees(nodes: pd.DataFrame) -> dict[int, LinkedTree]:
     return {int(tree): link_tree(own) for tree, own in nodes.groupby("tree")}
 
 
-def leaf_values(tree: LinkedTree, x: np.ndarray) -> np.ndarray:
-    """The value of the leaf that each row of ``x`` reaches."""
-    feature, threshold, left, value = tree
-    flat, reached = x.ravel(), np.zeros(len(x), dtype=np.intp)
-    rows, at = np.arange(len(x)), reached
+def as_columns(x: np.ndarray) -> np.ndarray:
+    """Rows of features as one contiguous array per feature."""
+    return np.ascontiguousarray(x.T)
+
+
+def leaf_values(tree: LinkedTree, columns: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row reaches."""
+    *cuts, value = tree
+    if len(value) > 256:
+        return value[_walk(*cuts, columns)]
+    return value[_test_every_cut(*(part.tolist() for part in cuts), columns).astype(np.intp)]
+
+
+def _test_every_cut(
+    feature: list[int], threshold: list[float], left: list[int], columns: np.ndarray
+) -> np.ndarray:
+    """Where positions fit in a byte, comparing whole columns beats following each row's path."""
+
+    def reached(at: int) -> np.ndarray:
+        if left[at] == at:
+            return np.array(at, np.uint8)
+        on_left, on_right = reached(left[at]), reached(left[at] + 1)
+        goes_right = (columns[feature[at]] > threshold[at]).view(np.uint8)
+        return on_left ^ (goes_right * (on_left ^ on_right))
+
+    return np.broadcast_to(reached(0), columns.shape[1])
+
+
+def _walk(
+    feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    n_rows = columns.shape[1]
+    flat, reached = columns.ravel(), np.zeros(n_rows, dtype=np.intp)
+    rows, at = np.arange(n_rows), reached
     while (under_way := np.flatnonzero(left[at] != at)).size:
         rows, at = rows[under_way], at[under_way]
-        row_starts = rows * x.shape[1]
         for _ in range(_STEPS_BETWEEN_CHECKS):
-            at = left[at] + (flat[row_starts + feature[at]] > threshold[at])
+            at = left[at] + (flat[feature[at] * n_rows + rows] > threshold[at])
         reached[rows] = at
-    return value[reached]
+    return reached

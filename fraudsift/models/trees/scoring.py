@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudsift.functions.arrow import matrix_function
 from fraudsift.models.trees.growing import CROWN
-from fraudsift.models.trees.routing import leaf_values, link_tree, link_trees
+from fraudsift.models.trees.routing import as_columns, leaf_values, link_tree, link_trees
 from fraudsift.operators.skew import cogroup_in_slices
 from fraudsift.runtime import checkpoint
 
@@ -62,17 +62,20 @@ class ForestScorer:
     def _leaf_sum(self, nodes: DataFrame) -> Column:
         linked = list(link_trees(nodes.drop("part").toArrow().to_pandas()).values())
         trees = nodes.sparkSession.sparkContext.broadcast(linked)
-        return matrix_function(
-            lambda x: sum(leaf_values(tree, x) for tree in trees.value), self._features
-        )
+
+        def leaf_sum(x: np.ndarray) -> np.ndarray:
+            columns = as_columns(x)
+            return sum(leaf_values(tree, columns) for tree in trees.value)
+
+        return matrix_function(leaf_sum, self._features)
 
     def _add_by_shuffle(self, rows: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
         """Walk the rows down one tree's crown, and send each to the subtree that it reaches."""
         features = self._features
 
         def add(arrived: pa.Table, subtree: pa.Table) -> pa.Table:
-            x = np.column_stack([arrived[feature].to_numpy() for feature in features])
-            total = arrived[name].to_numpy() + leaf_values(link_tree(subtree.to_pandas()), x)
+            columns = np.array([arrived[feature].to_numpy() for feature in features], float)
+            total = arrived[name].to_numpy() + leaf_values(link_tree(subtree.to_pandas()), columns)
             return arrived.drop_columns([name, "part"]).append_column(name, pa.array(total))
 
         crown = nodes.where(f"part IN ({CROWN}, node)").withColumn("value", F.col("node"))

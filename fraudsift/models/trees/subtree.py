@@ -1,11 +1,15 @@
 """Growing one subtree from the bounded set of rows that a task has received."""
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
 LEAF = -1
 
+# Room for how often a row counts; a bootstrap draws no row anywhere near 1,000 times.
+_COUNT_BITS = 10
+
 
 def draw_features(
     low: np.ndarray, high: np.ndarray, count: int, random: np.random.Generator
@@ -49,13 +53,12 @@ class SubtreeGrower:
         self._columns = np.ascontiguousarray(x.T)
         self._weight, self._fraud = weight, fraud
         self._random = np.random.default_rng([seed % 2**64 for seed in seeds])
-        self._ranks: np.ndarray | None = None
 
     def grow(
         self, root: int, max_depth: int, n_candidates: int, random_cuts: bool
     ) -> dict[str, np.ndarray]:
         """The columns ``node``, ``feature``, ``threshold``, ``n_rows`` and ``n_fraud``."""
-        find_cuts = self._random_cuts if random_cuts else self._best_cuts
+        find = self._random_cuts if random_cuts else partial(self._best_cuts, *self._sort_codes())
         rows = np.arange(len(self._weight))
         nodes, sizes, levels = np.array([root]), np.array([len(rows)]), []
         while nodes.size:
@@ -70,7 +73,7 @@ class SubtreeGrower:
                 break
             rows = rows[np.repeat(is_open, sizes)]
             level = _Level(rows, sizes[is_open], n_rows[is_open], n_fraud[is_open])
-            feature[is_open], threshold[is_open] = cuts = self._choose(level, n_candidates, find_cuts)
+            feature[is_open], threshold[is_open] = cuts = self._choose(level, n_candidates, find)
             rows, nodes, sizes = self._split(level, nodes[is_open], *cuts)
         names = ("node", "feature", "threshold", "n_rows", "n_fraud")
         return dict(zip(names, map(np.concatenate, zip(*levels))))
@@ -79,7 +82,7 @@ class SubtreeGrower:
         self, level: _Level, n_candidates: int, find_cuts: Callable
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each node's purest cut among its candidate features."""
-        values = self._columns.take(level.rows, axis=1)
+        values = self._columns.take(level.rows, axis=1, mode="clip")
         low = np.minimum.reduceat(values, level.starts, axis=1).T
         high = np.maximum.reduceat(values, level.starts, axis=1).T
         every_node = np.arange(len(low))
@@ -115,35 +118,46 @@ class SubtreeGrower:
         return cuts, _purity(left_rows, left_fraud, level.n_rows, level.n_fraud)
 
     def _best_cuts(
-        self, level: _Level, feature: np.ndarray, low: np.ndarray, high: np.ndarray
+        self, distinct: np.ndarray, codes: np.ndarray, level: _Level, feature: np.ndarray, *_
     ) -> tuple[np.ndarray, np.ndarray]:
-        if self._ranks is None:
-            self._ranks = np.argsort(np.argsort(self._columns, axis=1), axis=1)
-        n = len(self._weight)
-        ranks = self._ranks.take(level.per_row(feature * n) + level.rows)
-        rows = level.rows[np.argsort(level.per_row(np.arange(len(feature)) * n) + ranks)]
-        values = self._values(level, feature, rows)
+        """Try every cut: one sort of integers orders all nodes' rows and brings their counts."""
+        n, count_mask = len(self._weight), 2**_COUNT_BITS - 1
+        keys = codes.ravel()[level.per_row(feature * n) + level.rows]
+        keys += level.per_row(np.arange(len(feature)) * n << 2 * _COUNT_BITS)
+        keys.sort()
+        places = keys >> 2 * _COUNT_BITS
 
         def running(per_row: np.ndarray, totals: np.ndarray) -> np.ndarray:
-            return np.cumsum(per_row[rows]) - level.per_row(np.cumsum(totals) - totals)
+            per_row[level.starts[1:]] -= totals[:-1].astype(np.int64)
+            return per_row.cumsum().astype(float)
 
         purity = _purity(
-            running(self._weight, level.n_rows),
-            running(self._fraud, level.n_fraud),
+            running(keys >> _COUNT_BITS & count_mask, level.n_rows),
+            running(keys & count_mask, level.n_fraud),
             level.per_row(level.n_rows),
             level.per_row(level.n_fraud),
         )
-        purity[:-1][values[:-1] == values[1:]] = -np.inf
+        purity[:-1][places[:-1] == places[1:]] = -np.inf
         purity[level.starts + level.sizes - 1] = -np.inf
         best = np.maximum.reduceat(purity, level.starts)
         winners = np.flatnonzero(purity == level.per_row(best))
         last_left = winners[np.searchsorted(winners, level.starts)]
-        below, above = values[last_left], values[last_left + 1]
+        below, above = (distinct[feature, places[last_left + step] % n] for step in (0, 1))
         midway = below / 2 + above / 2
         return np.where((below <= midway) & (midway < above), midway, below), best
 
+    def _sort_codes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per feature: its distinct values, and each row's rank and counts as one integer."""
+        distinct, codes = np.zeros_like(self._columns), np.empty(self._columns.shape, np.int64)
+        counts = (self._weight * 2**_COUNT_BITS + self._fraud).astype(np.int64)
+        for feature, column in enumerate(self._columns):
+            values, ranks = np.unique(column, return_inverse=True)
+            distinct[feature, : len(values)] = values
+            codes[feature] = ranks << 2 * _COUNT_BITS | counts
+        return distinct, codes
+
     def _values(self, level: _Level, feature: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return self._columns.take(level.per_row(feature * len(self._weight)) + rows)
+        return self._columns.ravel()[level.per_row(feature * len(self._weight)) + rows]
 
 
 def _purity(

@@ -96,7 +96,7 @@ def density_histogram(rows: DataFrame, column: str) -> DataFrame:
     summary = summarise(rows, [column])[column]
     bins, area = {}, None
     if summary.n:
-        lower, upper = exact_quantiles(rows, {column: summary.n}, [0.25, 0.75])[column]
+        lower, upper = exact_quantiles(rows, {column: summary}, [0.25, 0.75])[column]
         if upper > lower:
             suggested_width = 2 * (upper - lower) * summary.n ** (-1 / 3)
             n_bins = math.ceil((summary.max_value - summary.min_value) / suggested_width)

@@ -37,7 +37,7 @@ def column_info(rows: DataFrame) -> DataFrame:
 
     def n_values(name: str, data_type: str) -> str:
         is_floating = data_type in ("float", "double")
-        return f"count_if(NOT isnan({name}) AND {name} IS NOT NULL)" if is_floating else f"count({name})"
+        return f"count(nanvl({name}, NULL))" if is_floating else f"count({name})"
 
     counts = rows.selectExpr(
         "count(*) AS n_rows", f"{array(n_values(*column) for column in rows.dtypes)} AS n_values"
@@ -81,8 +81,7 @@ def summarise(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each column's finite values."""
     summaries = summarise(rows, columns)
-    counts = {column: summary.n for column, summary in summaries.items()}
-    quartiles = exact_quantiles(rows, counts, list(QUARTILES.values()))
+    quartiles = exact_quantiles(rows, summaries, list(QUARTILES.values()))
     return small_table(
         rows.sparkSession,
         (
@@ -161,6 +160,5 @@ def receiver_profile(transactions: DataFrame) -> DataFrame:
     aggregates = counts | {"mean_amount": f"avg({amount})", "max_amount": f"max({amount})"}
     received = transactions.where("name_dest IS NOT NULL")
     profile = aggregate_with_quantiles(received, "name_dest", aggregates, "amount", QUARTILES)
-    return profile.select(
-        "name_dest", *counts, *named(fraud_share=FRAUD_SHARE), "mean_amount", *QUARTILES, "max_amount"
-    )
+    share = f"{FRAUD_SHARE} AS fraud_share"
+    return profile.selectExpr("name_dest", *counts, share, "mean_amount", *QUARTILES, "max_amount")

@@ -6,109 +6,43 @@ same answers while no task holds more than a bounded number of values.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fraudsift.functions.sql import array, finite_value, named, number
+from fraudsift.operators.ranks import Span, values_at_ranks
 from fraudsift.operators.running_totals import running_totals
 from fraudsift.runtime import small_table
 
 MAX_VALUES_PER_TASK = 100_000
 MAX_HOT_GROUPS = 1_000_000
-SKETCH_ACCURACY = 10_000
-
-
-@dataclass
-class _Search:
-    """Bounds on the sorted values at ``rank`` and ``rank + 1`` of one column, counted from 0."""
-
-    value: str
-    rank: int
-    fraction: float
-    n_inside: int
-    n_below: int = 0
-    low: float = -math.inf
-    high: float = math.inf
-
-    @property
-    def inside(self) -> str:
-        between = f"{self.value} > {number(self.low)} AND {self.value} < {number(self.high)}"
-        return f"IF({between}, {self.value}, NULL)"
 
-    @property
-    def count_below(self) -> str:
-        return f"count_if({self.value} <= {number(self.low)})"
-
-    @property
-    def shares(self) -> tuple[float, float]:
-        """Shares of the inside values that enclose both ranks despite a sketch's error."""
-        slack = 2 / SKETCH_ACCURACY
-        position = self.rank - self.n_below
-        return position / self.n_inside - slack, (position + 2) / self.n_inside + slack
-
-    def value_at(self, rank: int) -> str:
-        return f"""CASE WHEN {rank} < {self.count_below} THEN {number(self.low)}
-            WHEN {rank} >= {self.count_below} + count({self.inside}) THEN {number(self.high)}
-            ELSE sort_array(collect_list({self.inside}))[int({rank} - {self.count_below})] END"""
+# A sketched quantile is off by at most one in this many ranks.
+SKETCH_ACCURACY = 10_000
 
 
 def exact_quantiles(
-    rows: DataFrame, counts: Mapping[str, int], probabilities: Sequence[float]
+    rows: DataFrame, summaries: Mapping[str, Row], shares: Sequence[float]
 ) -> dict[str, list[float | None]]:
-    """Quantiles of each column's finite values, given how many of those it has.
-
-    Sketches narrow an interval around each quantile a thousandfold per step, until the values
-    inside it are few enough to sort. No rows are shuffled.
-    """
-    searches = {
-        (column, share): _Search(finite_value(column), int(share * (n - 1)), share * (n - 1) % 1, n)
-        for column, n in counts.items()
-        for share in probabilities
-        if n
+    """Quantiles of each column's finite values, given a summary with their count and extremes."""
+    wanted = {
+        (column, rank): (Span(f"double({column})", s.min_value, s.max_value, s.n), rank)
+        for column, s in summaries.items()
+        if s.n
+        for share in shares
+        for rank in (math.floor(share * (s.n - 1)), math.ceil(share * (s.n - 1)))
     }
-    while wide := [s for s in searches.values() if s.n_inside > MAX_VALUES_PER_TASK]:
-        _narrow(rows, wide)
-        if any(search.n_inside > MAX_VALUES_PER_TASK for search in wide):
-            _recount(rows, wide)
+    found = dict(zip(wanted, values_at_ranks(rows, list(wanted.values()))))
 
-    found = dict(zip(searches, _interpolate(rows, list(searches.values())))) if searches else {}
-    return {column: [found.get((column, share)) for share in probabilities] for column in counts}
+    def interpolate(column: str, position: float) -> float:
+        lower, upper = found[column, math.floor(position)], found[column, math.ceil(position)]
+        return lower + (upper - lower) * (position % 1)
 
-
-def _narrow(rows: DataFrame, searches: Sequence[_Search]) -> None:
-    """Tighten the bounds; ``n_inside`` becomes an upper limit until the next count."""
-    wanted: dict[str, list[float]] = {}
-    for search in searches:
-        wanted.setdefault(search.inside, []).extend(search.shares)
-    sketched = dict(zip(wanted, approximate_quantiles(rows, wanted)))
-    for search in searches:
-        lower, upper = search.shares
-        value_of = dict(zip(wanted[search.inside], sketched[search.inside]))
-        if lower > 0:
-            search.low = value_of[lower]
-        if upper < 1:
-            search.high = value_of[upper]
-        search.n_inside = 8 * search.n_inside // SKETCH_ACCURACY + 4
-
-
-def _recount(rows: DataFrame, searches: Sequence[_Search]) -> None:
-    counts = (array([search.count_below, f"count({search.inside})"]) for search in searches)
-    for search, (n_below, n_inside) in zip(searches, _aggregate(rows, list(counts))):
-        search.n_below, search.n_inside = n_below, n_inside
-
-
-def _interpolate(rows: DataFrame, searches: Sequence[_Search]) -> list[float]:
-    pairs = [array([s.value_at(s.rank), s.value_at(s.rank + 1)]) for s in searches]
-    return [
-        lower + (upper - lower) * search.fraction if search.fraction else lower
-        for search, (lower, upper) in zip(searches, _aggregate(rows, pairs))
-    ]
-
-
-def _aggregate(rows: DataFrame, aggregates: Sequence[str]) -> list:
-    return rows.selectExpr(f"{array(aggregates)} AS results").collect()[0].results
+    return {
+        column: [interpolate(column, share * (s.n - 1)) if s.n else None for share in shares]
+        for column, s in summaries.items()
+    }
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
@@ -116,17 +50,6 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def approximate_quantiles(
-    rows: DataFrame, shares: Mapping[str, Sequence[float]]
-) -> list[list[float]]:
-    """For each expression, its values at the given shares, off by 1 in 10,000 ranks at most."""
-    sketches = []
-    for value, wanted in shares.items():
-        clipped = array(number(min(max(share, 0), 1)) for share in wanted)
-        sketches.append(f"percentile_approx(double({value}), {clipped}, {SKETCH_ACCURACY})")
-    return _aggregate(for_sketching(rows), sketches)
-
-
 def aggregate_with_quantiles(
     rows: DataFrame,
     key: str,

@@ -9,10 +9,11 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from fraudsift.functions.sql import array, is_binary, key_at, named, random_key, rows_of
+from fraudsift.functions.sql import array, is_binary, key_at, named, random_key
 from fraudsift.functions.transactions import LABEL_COUNTS
+from fraudsift.operators.ranks import Span, values_at_ranks
 from fraudsift.runtime import checkpoint
 from fraudsift.schema import LABEL
 
@@ -24,9 +25,6 @@ N_SHUFFLE_SPLITS = 5
 
 SPLITS = ("train", "validation", "test")
 
-# A search pass counts keys in at most 2 ** SEARCH_BITS cells per wanted rank.
-SEARCH_BITS = 14
-
 
 def sample_exact(rows: DataFrame, size: int, seed: int = 0, id_col: str = "txn_id") -> DataFrame:
     """Exactly ``size`` rows drawn uniformly without replacement; raises if there are too few."""
@@ -114,45 +112,12 @@ def _likely_keys(rank: int, population: int) -> tuple[int, int]:
 
 
 def _smallest(rows: DataFrame, population: int, draws: Sequence[tuple[str, int]]) -> list[str]:
-    """For each ``(key, size)``, a SQL condition met by the ``size`` rows with the smallest keys.
-
-    Each pass counts keys in fine cells around the expected cut and zooms into the cell that holds
-    it. One pass usually settles millions of rows, and two settle a trillion.
-    """
-    conditions = ["false"] * len(draws)
-    bounds = {no: _likely_keys(size, population) for no, (_, size) in enumerate(draws) if size}
-    while bounds:
-        cells = rows_of(
-            {"draw": no, "key": draws[no][0], "cell": _cell(draws[no][0], low, high)}
-            for no, (low, high) in bounds.items()
-        )
-        counts = (
-            rows.selectExpr(cells)
-            .groupBy("draw", "cell")
-            .agg(*named(n="count(*)", low="min(key)", high="max(key)"))
-            .collect()
-        )
-        for no in list(bounds):
-            key, size = draws[no]
-            cell, rank = _cell_with_rank([row for row in counts if row.draw == no], size)
-            if rank in (1, cell.n) or cell.low == cell.high:
-                conditions[no] = f"{key} <= {cell.low if rank == 1 else cell.high}L"
-                del bounds[no]
-            else:
-                bounds[no] = cell.low, cell.high
-    return conditions
-
-
-def _cell(key: str, low: int, high: int) -> str:
-    shift = max(0, (high - low).bit_length() - SEARCH_BITS)
-    return f"""CASE WHEN {key} < {low}L THEN -1 WHEN {key} > {high}L THEN -2
-                    ELSE shiftright({key}, {shift}) - ({low >> shift}L) END"""
-
-
-def _cell_with_rank(cells: Sequence[Row], rank: int) -> tuple[Row, int]:
-    """The cell that holds the key of this rank, counted from 1, and its rank within the cell."""
-    for cell in sorted(cells, key=lambda row: row.low):
-        if rank <= cell.n:
-            return cell, rank
-        rank -= cell.n
-    raise IndexError("there are fewer rows than the wanted rank")
+    """For each ``(key, size)``, a SQL condition met by the ``size`` rows with the smallest keys."""
+    all_keys = key_at(0), key_at(1), population
+    wanted = {
+        (key, size): (Span(key, *all_keys, focus=_likely_keys(size, population)), size - 1)
+        for key, size in draws
+        if size
+    }
+    limits = dict(zip(wanted, values_at_ranks(rows, list(wanted.values()))))
+    return [f"{key} <= {limits[key, size]}L" if size else "false" for key, size in draws]

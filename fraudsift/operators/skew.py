@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from fraudsift.runtime import small_table
 
-MAX_SLICE_ROWS = 200_000
+MAX_SLICE_ROWS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -24,36 +24,33 @@ def cogroup_in_slices(
     """Apply ``function`` to slices of ``rows`` with one key, each with that key's ``lookup`` rows.
 
     ``key`` is a bigint that numbers the pieces of a model, and each piece must fit in a task. The
-    rows of a popular piece are cut into slices, and the piece is copied to every slice. The rows
-    are read twice and must come from a checkpoint.
+    rows of a popular piece are cut into slices, and the piece is copied to every slice. Each slice
+    is a task of its own. The rows are read twice and must come from a checkpoint.
     """
-    sizes = rows.groupBy(key).count().collect()
-    n_slices = {value: math.ceil(n_rows / MAX_SLICE_ROWS) for value, n_rows in sizes}
-    hot = [(value, n) for value, n in n_slices.items() if n > 1]
-
-    if hot:
-        slices = small_table(rows.sparkSession, hot, f"{key} bigint, n_slices int")
-        if len(hot) <= MAX_BROADCAST_KEYS:
-            slices = F.broadcast(slices)
-        # Positions in a checkpoint are stable, so a retried task deals its rows out the same way.
-        sliced = (
-            rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS ticket")
-            .join(slices, key, "left")
-            .selectExpr(*rows.columns, "int(pmod(ticket, coalesce(n_slices, 1))) AS slice")
-        )
-        copied = lookup.join(slices, key, "left").selectExpr(
-            *lookup.columns, "explode(sequence(0, coalesce(n_slices, 1) - 1)) AS slice"
-        )
-    else:
-        sliced, copied = (side.selectExpr("*", "0 AS slice") for side in (rows, lookup))
+    layout, n_tasks = [], 0
+    for value, n_rows in sorted(rows.groupBy(key).count().collect()):
+        layout.append((value, n_tasks, math.ceil(n_rows / MAX_SLICE_ROWS)))
+        n_tasks += layout[-1][2]
+    slices = small_table(rows.sparkSession, layout, f"{key} bigint, first_slice int, n_slices int")
+    if len(layout) <= MAX_BROADCAST_KEYS:
+        slices = F.broadcast(slices)
+
+    # Positions in a checkpoint are stable, so a retried task deals its rows out the same way.
+    sliced = (
+        rows.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS ticket")
+        .join(slices, key)
+        .selectExpr(*rows.columns, "first_slice + int(pmod(ticket, n_slices)) AS slice")
+    )
+    copied = lookup.join(slices, key).selectExpr(
+        *lookup.columns, "explode(sequence(first_slice, first_slice + n_slices - 1)) AS slice"
+    )
 
     def apply(slice_rows: pa.Table, piece: pa.Table) -> pa.Table:
         if slice_rows.num_rows == 0 or piece.num_rows == 0:
             return pa.table({})
         return function(slice_rows.drop_columns("slice"), piece.drop_columns("slice"))
 
-    n_tasks = max(1, sum(n_slices.values()))
     left, right = (
-        side.repartition(n_tasks, key, "slice").groupBy(key, "slice") for side in (sliced, copied)
+        side.repartitionById(max(n_tasks, 1), "slice").groupBy("slice") for side in (sliced, copied)
     )
     return left.cogroup(right).applyInArrow(apply, schema)

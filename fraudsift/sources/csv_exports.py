@@ -7,7 +7,7 @@ its text and can be reported with the field that broke it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsift.functions.sql import finite_value, named, rows_of
+from fraudsift.functions.sql import is_finite, named, rows_of
 from fraudsift.runtime import small_table
 from fraudsift.schema import LABEL, TRANSACTION_COLUMNS
 
@@ -17,10 +17,6 @@ NULL_TEXTS = ("", "NA", "NaN")
 # How a header line starts; exports that were resumed repeat it in mid-file.
 HEADER_START = "step,"
 
-# Spark's casts also accept padding, type suffixes, hexadecimal and words such as "Infinity".
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-DECIMAL_PATTERN = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-
 MAX_BROADCAST_SPLITS = 1_000_000
 
 _N_FIELDS = len(TRANSACTION_COLUMNS)
@@ -60,21 +56,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``status`` is ``loaded``, ``quarantined`` or ``skipped`` (headers and empty lines). A line is
     quarantined for the ``reason`` ``field_count``, or ``bad_number`` at ``bad_position``.
     """
-    typed = _split_fields(lines).selectExpr(
-        *lines.columns,
-        "is_skipped",
-        "n_fields",
-        "fields",
-        rows_of([{n: _typed(f"fields.{n}", t) for n, t in TRANSACTION_COLUMNS.items()}]),
-    )
+    casts = {name: _cast(f"text_{name}", kind) for name, kind in TRANSACTION_COLUMNS.items()}
+    typed = _split_fields(lines).selectExpr("*", _evaluated_once(**casts))
     broken = " ".join(
-        f"WHEN fields.{name} IS NOT NULL AND {name} IS NULL THEN {position}"
+        f"WHEN text_{name} IS NOT NULL AND {is_finite(name)} IS NOT TRUE THEN {position}"
         for name, position in _POSITIONS.items()
+        if TRANSACTION_COLUMNS[name] != "string"
     )
-    judged = typed.select(
+    bad_position = f"CASE WHEN n_fields != {_N_FIELDS} THEN NULL {broken} END"
+    judged = typed.selectExpr("*", _evaluated_once(bad_position=bad_position)).select(
         "*",
         *named(
-            bad_position=f"CASE WHEN n_fields != {_N_FIELDS} THEN NULL {broken} END",
             reason=f"""CASE WHEN is_skipped THEN NULL
                             WHEN n_fields != {_N_FIELDS} THEN 'field_count'
                             WHEN bad_position IS NOT NULL THEN 'bad_number' END""",
@@ -82,7 +74,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                            WHEN reason IS NULL THEN 'loaded' ELSE 'quarantined' END""",
         ),
     )
-    return judged.drop("is_skipped", "fields")
+    return judged.selectExpr(
+        *lines.columns, *TRANSACTION_COLUMNS, "status", "n_fields", "reason", "bad_position"
+    )
 
 
 def loaded_records(parsed: DataFrame) -> DataFrame:
@@ -115,11 +109,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     As in readers without a nullable integer type, one null makes an integer column ``double``.
     """
     fields = rows_of(
-        {"column_position": position, "field": f"fields.{name}"}
+        {"column_position": position, "field": f"text_{name}"}
         for name, position in _POSITIONS.items()
     )
-    type_rank = f"""CASE WHEN {_typed("field", "bigint")} IS NOT NULL THEN 1
-                         WHEN field IS NULL OR {_typed("field", "double")} IS NOT NULL THEN 2
+    type_rank = f"""CASE WHEN {_cast("field", "bigint")} IS NOT NULL THEN 1
+                         WHEN field IS NULL OR {is_finite(_cast("field", "double"))} THEN 2
                          ELSE 3 END"""
     return (
         _split_fields(lines)
@@ -137,31 +131,35 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``is_skipped``, ``n_fields`` and the struct ``fields`` of texts and nulls."""
+    """Add ``is_skipped``, ``n_fields``, and each field as ``text_<column>`` or null."""
     as_text = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)
     unquoted = """regexp_replace(raw_line, '"[^"]*+"', '')"""
-    # Filters cannot move below a generator, so a line is parsed once however often it is tested.
-    record = {
-        "n_fields": f"size(split({unquoted}, ','))",
-        "texts": f"""from_csv(raw_line, '{as_text}', map('escape', '"'))""",
-    }
-    fields = ", ".join(
-        f"IF(texts.{name} IN {NULL_TEXTS}, NULL, texts.{name}) AS {name}"
-        for name in TRANSACTION_COLUMNS
+    record = _evaluated_once(
+        outside_quotes=f"""IF(contains(raw_line, '"'), {unquoted}, raw_line)""",
+        fields=f"""from_csv(raw_line, '{as_text}', map('escape', '"'))""",
     )
-    return lines.selectExpr("*", rows_of([record])).selectExpr(
+    return lines.selectExpr("*", record).selectExpr(
         *lines.columns,
         f"raw_line = '' OR startswith(raw_line, '{HEADER_START}') AS is_skipped",
-        "n_fields",
-        f"struct({fields}) AS fields",
+        "1 + octet_length(outside_quotes) - octet_length(replace(outside_quotes, ',')) AS n_fields",
+        *(
+            f"IF(fields.{name} IN {NULL_TEXTS}, NULL, fields.{name}) AS text_{name}"
+            for name in TRANSACTION_COLUMNS
+        ),
     )
 
 
-def _typed(field: str, data_type: str) -> str:
-    """The field's value, or null if its text is not a plain number that fits the type."""
+def _cast(text: str, data_type: str) -> str:
+    """The text as the type, or null if a number is wanted and it is not a plain one that fits."""
     if data_type == "string":
-        return field
-    value = f"try_cast({field} AS {data_type})"
+        return text
+    # A cast alone would also accept padding, suffixes as in "1d", "Infinity" and hexadecimal.
+    is_plain = f"{text} >= '+' AND {text} < ':' AND instr('0123456789.', substr({text}, -1)) > 0"
     if data_type == "double":
-        return f"IF({field} RLIKE r'{DECIMAL_PATTERN}', {finite_value(value)}, NULL)"
-    return f"IF({field} RLIKE r'{INTEGER_PATTERN}', {value}, NULL)"
+        is_plain += f" AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    return f"try_cast(IF({is_plain}, {text}, NULL) AS {data_type})"
+
+
+def _evaluated_once(**expressions: str) -> str:
+    """New columns from a generator, which stops Spark from copying them into later filters."""
+    return rows_of([expressions])
