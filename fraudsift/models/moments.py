@@ -48,9 +48,9 @@ class Moments(NamedTuple):
 
 def moment_aggregates(features: Sequence[str]) -> dict[str, str]:
     """The aggregates ``n``, ``mean`` and ``variance``; the last two are arrays."""
-    # A constant's average can miss it in the last bits, which would pass for variation.
-    means = (f"IF(var_pop({x}) = 0, double(min({x})), avg({x}))" for x in features)
-    variances = (f"var_pop({x})" for x in features)
+    # Sums can miss a constant in the last bits, which would pass for variation.
+    means = (f"IF(min({x}) = max({x}), double(min({x})), avg({x}))" for x in features)
+    variances = (f"IF(min({x}) = max({x}), 0D, var_pop({x}))" for x in features)
     return {"n": "count(*)", "mean": array(means), "variance": array(variances)}
 
 

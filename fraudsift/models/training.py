@@ -98,11 +98,15 @@ class TrainingSet:
         keys, names = ["subset", "label"], [f"x{index}" for index in range(len(self.features))]
 
         def members() -> DataFrame:
-            return self.by_subset("label", *(f"features[{i}] AS {x}" for i, x in enumerate(names)))
+            # Aggregates would skip a null, whereas NaN shows in the means.
+            values = (f"nvl(features[{i}], {number(np.nan)}) AS {x}" for i, x in enumerate(names))
+            return self.by_subset("label", *values)
 
         groups = self._once("variances", lambda: group_moments(members(), keys, names))
         if any(label not in (0, 1) for _, label in groups):
             raise ValueError("labels must be 0 or 1")
+        if not all(np.isfinite(moments.mean).all() for moments in groups.values()):
+            raise ValueError("features must be finite")
         if len({subset for subset, _ in groups}) < self.n_subsets:
             raise ValueError("there are no training rows")
         if covariances:
@@ -200,8 +204,6 @@ def subset_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
     """Each subset that has rows in a batch of a training set, with those rows."""
     row_id, y = batch["row_id"].to_numpy(), batch["label"].to_numpy()
     x = to_matrix(batch["features"])
-    if not np.isfinite(x).all():
-        raise ValueError("training features must be finite")
     for subset, is_member in enumerate(to_matrix(batch["in_subset"]).T):
         if is_member.any():
             yield subset, Block(row_id[is_member], x[is_member], y[is_member])

@@ -5,9 +5,8 @@ position instead of once per row.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fraudsift.functions.sql import is_binary, is_finite, named
+from fraudsift.functions.sql import array, is_binary, is_finite, named, number
 from fraudsift.schema import LABEL
 
 GRID_POINTS = 100
@@ -40,11 +39,10 @@ def binned_class_densities(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _densities(values: DataFrame, cell: str) -> DataFrame:
-    """One density per ``curve``, of which there are two at most; rows merge within a ``cell``."""
-    grids = _grids(values)
+    """One density for each ``curve``, 0 or 1; the rows within a ``cell`` are merged."""
     points = (
-        values.join(F.broadcast(grids), "curve")
-        .groupBy(*grids.columns, *named(cell=cell))
+        _with_grids(values)
+        .groupBy("curve", "bandwidth", "first_x", "stride", *named(cell=cell))
         .agg(*named(weight="count(*)", centre="avg(value)"))
     )
     kernels = points.selectExpr("*", f"explode(sequence(0, {GRID_POINTS - 1})) AS point_no").select(
@@ -56,17 +54,21 @@ def _densities(values: DataFrame, cell: str) -> DataFrame:
     )
 
 
-def _grids(values: DataFrame) -> DataFrame:
-    extents = values.groupBy("curve").agg(
-        *named(
-            low="min(value)",
-            high="max(value)",
-            bandwidth="stddev_samp(value) * pow(count(*), -0.2D)",
-        )
+def _with_grids(values: DataFrame) -> DataFrame:
+    """Add the bandwidth and grid of each row's curve, and drop curves that have no spread."""
+    extent = named(
+        low="min(value)", high="max(value)", bandwidth="stddev_samp(value) * pow(count(*), -0.2D)"
     )
-    return extents.where("low < high AND bandwidth > 0").selectExpr(
-        "curve",
-        "bandwidth",
-        f"low - {GRID_MARGIN} * bandwidth AS first_x",
-        f"(high - low + {2 * GRID_MARGIN} * bandwidth) / {GRID_POINTS - 1} AS stride",
+    extents = values.groupBy("curve").agg(*extent).where("low < high AND bandwidth > 0")
+    found = {row.curve: row for row in extents.collect()}
+
+    def of_curve(name: str) -> str:
+        return f"{array(number(found[c][name] if c in found else None) for c in (0, 1))}[curve]"
+
+    margin = f"{GRID_MARGIN} * bandwidth"
+    grid = named(
+        bandwidth=of_curve("bandwidth"),
+        first_x=f"{of_curve('low')} - {margin}",
+        stride=f"({of_curve('high')} + {margin} - first_x) / {GRID_POINTS - 1}",
     )
+    return values.select("*", *grid).where("bandwidth IS NOT NULL")

@@ -61,7 +61,7 @@ def summary_aggregates(value: str) -> dict[str, str]:
     return {
         "n": f"count({value})",
         "mean": f"avg({value})",
-        "std": f"stddev_samp({value})",
+        "std": f"stddev_samp({value}) * int(min({value}) < max({value}))",
         "min_value": f"min({value})",
         "max_value": f"max({value})",
     }

@@ -19,6 +19,9 @@ HEADER_START = "step,"
 
 MAX_BROADCAST_SPLITS = 1_000_000
 
+# A quote opens a field only at its start, and an unclosed one runs to the end of the line.
+_QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"?'
+
 _N_FIELDS = len(TRANSACTION_COLUMNS)
 _POSITIONS = {name: position for position, name in enumerate(TRANSACTION_COLUMNS, start=1)}
 
@@ -133,15 +136,17 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def _split_fields(lines: DataFrame) -> DataFrame:
     """Add ``is_skipped``, ``n_fields``, and each field as ``text_<column>`` or null."""
     as_text = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)
-    unquoted = """regexp_replace(raw_line, '"[^"]*+"', '')"""
-    record = _evaluated_once(
-        outside_quotes=f"""IF(contains(raw_line, '"'), {unquoted}, raw_line)""",
-        fields=f"""from_csv(raw_line, '{as_text}', map('escape', '"'))""",
-    )
-    return lines.selectExpr("*", record).selectExpr(
-        *lines.columns,
+    unquoted = f"regexp_replace(raw_line, '{_QUOTED_FIELD}', '')"
+    outside = _evaluated_once(outside=f"""IF(contains(raw_line, '"'), {unquoted}, raw_line)""")
+    n_fields = "1 + octet_length(outside) - octet_length(replace(outside, ','))"
+    counted = lines.selectExpr("*", outside).selectExpr(*lines.columns, f"{n_fields} AS n_fields")
+
+    # The parser would abort the whole job over one line with many thousands of fields.
+    complete = f"IF(n_fields = {_N_FIELDS}, raw_line, NULL)"
+    fields = _evaluated_once(fields=f"""from_csv({complete}, '{as_text}', map('escape', '"'))""")
+    return counted.selectExpr("*", fields).selectExpr(
+        *counted.columns,
         f"raw_line = '' OR startswith(raw_line, '{HEADER_START}') AS is_skipped",
-        "1 + octet_length(outside_quotes) - octet_length(replace(outside_quotes, ',')) AS n_fields",
         *(
             f"IF(fields.{name} IN {NULL_TEXTS}, NULL, fields.{name}) AS text_{name}"
             for name in TRANSACTION_COLUMNS

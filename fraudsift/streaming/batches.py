@@ -71,7 +71,12 @@ class BatchSeries:
 def publish_aggregate(aggregate: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     """Run a streaming aggregate with few groups, and store its whole result after each batch."""
     states = BatchSeries(output, name)
-    drain(aggregate, output, lambda rows, batch_id: states.add(batch_id, rows), mode="complete")
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch must be computed, as that is what brings Spark's state up to date.
+        states.add(batch_id, checkpoint(rows).coalesce(1))
+
+    drain(aggregate, output, publish, mode="complete")
     return states.read_latest(aggregate.schema)
 
 
