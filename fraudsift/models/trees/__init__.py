@@ -6,7 +6,8 @@ follows Panda, Herbach, Basu and Bayardo (2009):
 
 * ``crown`` cuts the nodes that have many rows, by aggregates over the whole training set;
 * ``growing`` shuffles the rows of each remaining node to a task, where ``subtree`` finishes it;
-* ``scoring`` broadcasts as many trees as fit a fixed budget, and shuffles rows to larger ones.
+* ``scoring`` broadcasts as many trees as fit a fixed budget, and shuffles rows to larger ones;
+* ``inspection`` queries the node table.
 
 The root is node 1, and node ``i`` has the children ``2i`` (feature at most the threshold) and
 ``2i + 1``, so tasks can number their nodes without consulting each other.

@@ -18,8 +18,6 @@ from fraudsift.models.training import TrainingSet, subset_blocks
 from fraudsift.models.trees.routing import LinkedTree, as_columns, leaf_values, link_trees
 from fraudsift.models.trees.subtree import LEAF, draw_features, uniform_cuts
 
-# Together these bound the candidates that one step broadcasts, at 73 MB for nine features.
-MAX_NODES_PER_STEP = 2**15
 CUTS_PER_FEATURE = 31
 
 
@@ -84,7 +82,7 @@ def grow_crown(
     random = np.random.default_rng([rules.seed % 2**64, trees[0]])
     context = training.spark.sparkContext
     while True:
-        crowded = crown[crown["is_open"] & (crown["n_rows"] > max_rows)].head(MAX_NODES_PER_STEP)
+        crowded = crown[crown["is_open"] & (crown["n_rows"] > max_rows)]
         if crowded.empty:
             return crown
         routes = context.broadcast(routes_to(crown, crowded))

@@ -6,15 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from fraudsift.functions.sql import array, named
 from fraudsift.models.base import Classifier, FittedModel, with_prediction
 from fraudsift.models.training import TrainingSet
 from fraudsift.models.trees.crown import TreeRules
 from fraudsift.models.trees.growing import grow_forests
 from fraudsift.models.trees.scoring import ForestScorer
-from fraudsift.models.trees.subtree import LEAF
-
-NODE_DEPTH = "(length(bin(node)) - 1)"
 
 # The size of the forests that are saved and put to work, as opposed to those merely compared.
 LARGE_FOREST = 100
@@ -38,38 +34,6 @@ class ForestModel(FittedModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return with_prediction(self._scorer.with_mean(dataset, "score"), "score", threshold=0.5)
 
-    def readable_nodes(self) -> DataFrame:
-        """One row per node; its path starts with T and has an L or R for every cut on the way."""
-        names = array(f"'{name}'" for name in self.features)
-        return self.nodes.select(
-            *named(
-                tree_no="tree",
-                node_path="concat('T', translate(substr(bin(node), 2), '01', 'LR'))",
-                feature=f"get({names}, feature)",
-                threshold=f"IF(feature = {LEAF}, NULL, threshold)",
-                n_rows="n_rows",
-                n_fraud="n_fraud",
-                gini="2 * (n_fraud / n_rows) * (1 - n_fraud / n_rows)",
-                prediction="int(2 * n_fraud > n_rows)",
-            )
-        )
-
-    def tree_stats(self) -> DataFrame:
-        """Each tree's size and depth, beside the forest's means with their fractions cut off."""
-        per_tree = self.nodes.groupBy(*named(tree_no="tree")).agg(
-            *named(
-                n_nodes="count(*)",
-                n_leaves=f"count_if(feature = {LEAF})",
-                tree_depth=f"max({NODE_DEPTH})",
-            )
-        )
-        n_trees = len(self.tree_sizes)
-        return per_tree.selectExpr(
-            "*",
-            f"sum(n_nodes) OVER () DIV {n_trees} AS mean_nodes",
-            f"int(sum(tree_depth) OVER () DIV {n_trees}) AS mean_depth",
-        )
-
 
 @dataclass(eq=False, kw_only=True)
 class RandomForest(Classifier):

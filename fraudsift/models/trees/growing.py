@@ -11,18 +11,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fraudsift.functions.arrow import flat_values
 from fraudsift.models.training import TrainingSet
-from fraudsift.models.trees.crown import (
-    MAX_NODES_PER_STEP,
-    TreeRules,
-    grow_crown,
-    routed_rows,
-    routes_to,
-)
+from fraudsift.models.trees.crown import TreeRules, grow_crown, routed_rows, routes_to
 from fraudsift.models.trees.subtree import LEAF, SubtreeGrower
-from fraudsift.runtime import scratch_path, task_count
+from fraudsift.runtime import scratch_table, task_count, union_all
 
-# No task is handed more rows than this for one subtree: about 22 MB with nine features.
+# A node is crowded, and so belongs to the crown, if it has over a quarter of the rows, or over
+# 22 MB of them with nine features. Below 2 MB, another aggregate costs more than it can save.
+MIN_SUBTREES = 4
 MAX_SUBTREE_ROWS = 250_000
+MIN_CROWDED_ROWS = 25_000
+
+# The most crowded nodes that the trees being grown can have at one depth. This bounds all that is
+# broadcast: 73 MB of candidate cuts, and 63 MB of crowns at depth 30.
+MAX_CROWDED_NODES = 2**15
 
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
@@ -40,29 +41,30 @@ NODE_SCHEMA = pa.schema(
         "n_fraud": pa.int64(),
     }
 )
+NODE_DEPTH = "(length(bin(node)) - 1)"
 
 
 def grow_forests(training: TrainingSet, rules: TreeRules) -> DataFrame:
     """The nodes of every subset's trees.
 
-    The larger the training set, the fewer trees are grown at a time. That bounds both the crowns
-    that are broadcast and the copies of the rows that are shuffled.
+    The larger the training set, the fewer trees are grown at a time. Beyond eight billion rows it
+    is a single tree, and the subtrees grow instead: to 107 MB at forty billion.
     """
-    spark, schema = training.spark, from_arrow_schema(NODE_SCHEMA)
-    trees = range(training.n_subsets * rules.n_trees)
-    at_a_time = max(1, MAX_NODES_PER_STEP // math.ceil(training.sizes.max() / MAX_SUBTREE_ROWS))
-    paths = []
+    n_rows, trees = int(training.sizes.max()), range(training.n_subsets * rules.n_trees)
+    subtree_rows = min(max(n_rows // MIN_SUBTREES, MIN_CROWDED_ROWS), MAX_SUBTREE_ROWS)
+    subtree_rows = max(subtree_rows, math.ceil(n_rows / MAX_CROWDED_NODES))
+    at_a_time = MAX_CROWDED_NODES // math.ceil(n_rows / subtree_rows)
+    tables = []
     for first in trees[::at_a_time]:
-        crown = grow_crown(training, rules, trees[first : first + at_a_time], MAX_SUBTREE_ROWS)
+        crown = grow_crown(training, rules, trees[first : first + at_a_time], subtree_rows)
         nodes = _grow_subtrees(training, rules, crown)
         if not crown["is_open"].all():
             settled = crown[~crown["is_open"]]
             settled = settled.assign(part=settled["node"].where(settled["feature"] == LEAF, CROWN))
             table = pa.Table.from_pandas(settled, NODE_SCHEMA, preserve_index=False)
-            nodes = nodes.unionByName(spark.createDataFrame(table, schema))
-        paths.append(scratch_path(spark, "trees"))
-        nodes.write.parquet(paths[-1])
-    return spark.read.schema(schema).parquet(*paths)
+            nodes = nodes.unionByName(training.spark.createDataFrame(table))
+        tables.append(scratch_table(nodes))
+    return union_all(tables)
 
 
 def node_table(tree: int, part: int, grown: dict[str, np.ndarray]) -> pa.Table:

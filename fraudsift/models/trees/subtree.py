@@ -7,8 +7,8 @@ import numpy as np
 
 LEAF = -1
 
-# Room for how often a row counts; a bootstrap draws no row anywhere near 1,000 times.
-_COUNT_BITS = 10
+# Room for how often a row counts; the odds of a bootstrap drawing one 32 times are 1 in 10^36.
+_COUNT_BITS = 5
 
 
 def draw_features(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from fraudsift.functions.sql import (
     array,
+    finite_values,
     is_binary,
     is_finite,
     named,
@@ -31,6 +32,9 @@ from fraudsift.schema import LABEL
 # Quantiles that stand for each class's scores; the area is then off by at most 0.0022.
 AUC_QUANTILES = 500
 
+# Shares of legitimate transactions that a review team might afford to be alerted about.
+FALSE_ALARM_BUDGETS = (0.001, 0.01, 0.05, 0.1)
+
 # Each legitimate row is beaten by the fraud rows above it and by half of those level with it.
 _AREA = "try_divide(sum(legit * (tp - fraud / 2)), double(sum(fraud)) * sum(legit))"
 
@@ -152,6 +156,34 @@ def baseline_roc_curves(results: DataFrame, keys: Sequence[str] = ()) -> DataFra
     return compact_roc_curve(tested, [*keys, "curve"])
 
 
+def operating_points(
+    results: DataFrame, keys: Sequence[str], budgets: Sequence[float] = FALSE_ALARM_BUDGETS
+) -> DataFrame:
+    """For each budget ``max_fpr``, the point of the ROC curve that finds most fraud within it.
+
+    Among equals, the one with the fewest false alarms wins; a null threshold means no alerts.
+    """
+    points = roc_curve(results, keys).selectExpr(
+        "*", f"explode({array(map(number, budgets))}) AS max_fpr"
+    )
+    place = f"row_number() OVER ({partition_by([*keys, 'max_fpr'])} ORDER BY tp DESC, fp)"
+    ranked = points.where("fpr <= max_fpr").selectExpr("*", f"{place} AS place")
+    return ranked.where("place = 1").select(*keys, "max_fpr", "threshold", "tp", "fp", "tpr", "fpr")
+
+
+def column_separation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How well each column alone tells the classes apart, as its ROC area and as ``ks``.
+
+    ``ks`` is the Kolmogorov-Smirnov distance: the widest gap between the classes' distributions.
+    """
+    values = rows.selectExpr(LABEL, finite_values(columns))
+    thresholds = _thresholds(values, ["column_name"], "value")
+    gap = "abs(try_divide(tp, total_fraud) - try_divide(fp, total_legit))"
+    return thresholds.groupBy("column_name").agg(
+        *named(n_fraud="sum(fraud)", n_legit="sum(legit)", auc=_AREA, ks=f"max({gap})")
+    )
+
+
 def _scored(results: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     # Adding zero turns -0.0 into 0.0.
     return results.where(f"{is_binary(LABEL)} AND {is_finite(score)}").selectExpr(

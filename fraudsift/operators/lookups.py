@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from fraudsift.operators.skew import join_in_slices
+
 
 def gather_by_id(rows: DataFrame, wanted: DataFrame, id_col: str = "txn_id") -> DataFrame:
     """The rows whose id occurs in ``wanted``, each once.
@@ -16,12 +18,8 @@ def gather_by_id(rows: DataFrame, wanted: DataFrame, id_col: str = "txn_id") ->
 def attach_by_id(
     results: DataFrame, rows: DataFrame, columns: Sequence[str], id_col: str = "txn_id"
 ) -> DataFrame:
-    """Each result with ``columns`` of its source row, which replace the result's own.
-
-    Ids are unique in ``rows``, so only the results can be skewed. That is the case that adaptive
-    execution solves by splitting the hot partition.
-    """
-    return results.drop(*columns).join(rows.select(id_col, *columns), id_col)
+    """Each result with ``columns`` of its source row, which replace the result's own."""
+    return join_in_slices(results.drop(*columns), rows.select(id_col, *columns), id_col)
 
 
 def newest_messages(messages: DataFrame) -> DataFrame:

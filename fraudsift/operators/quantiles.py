@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from fraudsift.functions.sql import array, finite_value, named, number
 from fraudsift.operators.ranks import Span, values_at_ranks
 from fraudsift.operators.running_totals import running_totals
+from fraudsift.operators.skew import hot_keys
 from fraudsift.runtime import small_table
 
-MAX_VALUES_PER_TASK = 100_000
-MAX_HOT_GROUPS = 1_000_000
-
 # A sketched quantile is off by at most one in this many ranks.
 SKETCH_ACCURACY = 10_000
 
@@ -69,12 +67,13 @@ def aggregate_with_quantiles(
         picks = {name: f"percentile({values}, {shares})[{i}]" for i, name in enumerate(quantiles)}
         return {**aggregates, **picks}
 
-    hot_hashes = _hot_hashes(rows)
+    hot_hashes = hot_keys(rows, "key_hash")
     if not hot_hashes:
         return rows.groupBy(key).agg(*named(**with_percentiles("ranked")))
 
-    lookup = small_table(rows.sparkSession, hot_hashes, "key_hash bigint, is_hot boolean")
-    marked = rows.join(F.broadcast(lookup), "key_hash", "left")
+    lookup = small_table(rows.sparkSession, hot_hashes, "key_hash bigint, n_slices int")
+    marks = F.broadcast(lookup.selectExpr("key_hash", "true AS is_hot"))
+    marked = rows.join(marks, "key_hash", "left")
     groups = marked.groupBy(key).agg(*named(**with_percentiles("IF(is_hot, NULL, ranked)")))
     hot = _ranked_quantiles(marked.where("is_hot AND ranked IS NOT NULL"), key, quantiles)
     return groups.join(hot, F.expr(f"{key} <=> hot_key"), "left").selectExpr(
@@ -82,13 +81,6 @@ def aggregate_with_quantiles(
     )
 
 
-def _hot_hashes(rows: DataFrame) -> list[tuple[int, bool]]:
-    """The largest groups; any other has few values, or at most a millionth of them all."""
-    sizes = rows.groupBy("key_hash").agg(*named(n="count(ranked)"))
-    hot = sizes.where(f"n > {MAX_VALUES_PER_TASK}").orderBy(F.desc("n")).limit(MAX_HOT_GROUPS)
-    return [(row.key_hash, True) for row in hot.collect()]
-
-
 def _ranked_quantiles(rows: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
     def interpolated(share: float) -> str:
         position = f"{number(share)} * (total_n - 1)"

@@ -42,10 +42,11 @@ def running_totals(
     window_keys = list(keys)
     if edges := _range_edges(rows, value):
         splits = [-math.inf, *edges, math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol="value_range")
-        ranged = bucketizer.transform(per_value)
+        buckets = Bucketizer(splits=splits, inputCol=value, outputCol="bucket").transform(per_value)
+        ranged = buckets.selectExpr("* EXCEPT (bucket)", "int(bucket) AS value_range")
         stand_ins = _stand_ins(ranged, keys, value, list(counts), direction)
-        per_value = ranged.unionByName(stand_ins, allowMissingColumns=True)
+        together = ranged.unionByName(stand_ins, allowMissingColumns=True)
+        per_value = together.repartitionById(len(edges) + 1, "value_range")
         window_keys.append("value_range")
 
     window = f"{partition_by(window_keys)} ORDER BY row_kind, {value} {direction}"

@@ -1,4 +1,4 @@
-"""A cogroup whose groups stay bounded however many rows share a key."""
+"""Joins and cogroups whose tasks stay bounded however many rows share a key."""
 
 import math
 from collections.abc import Callable
@@ -14,6 +14,35 @@ MAX_SLICE_ROWS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """The values of a bigint key that have more than one slice of rows, and how many slices.
+
+    The list is short enough to broadcast. If it had to be cut for that, every key that it lacks
+    has fewer than a millionth of the rows.
+    """
+    crowded = rows.groupBy(key).count().where(f"count > {MAX_SLICE_ROWS}")
+    largest = crowded.orderBy(F.desc("count")).limit(MAX_BROADCAST_KEYS).collect()
+    return [(value, math.ceil(n_rows / MAX_SLICE_ROWS)) for value, n_rows in largest]
+
+
+def join_in_slices(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join on a bigint that is unique in ``lookup``, with hot keys of ``rows`` salted."""
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.join(lookup, key)
+    slices = F.broadcast(small_table(rows.sparkSession, hot, f"{key} bigint, n_slices int"))
+    # A row's partition is the same when a task is retried, and tells even exact copies apart.
+    salted = (
+        rows.selectExpr("*", "spark_partition_id() AS ticket")
+        .join(slices, key, "left")
+        .selectExpr(*rows.columns, "ticket % coalesce(n_slices, 1) AS slice")
+    )
+    copied = lookup.join(slices, key, "left").selectExpr(
+        *lookup.columns, "explode(sequence(0, coalesce(n_slices, 1) - 1)) AS slice"
+    )
+    return salted.join(copied, [key, "slice"]).drop("slice")
+
+
 def cogroup_in_slices(
     rows: DataFrame,
     lookup: DataFrame,

@@ -8,7 +8,7 @@ from fraudsift.operators.features import scorable_cases, usable_cases, usable_ro
 from fraudsift.plans import anomalies
 from fraudsift.plans.datasets import balanced_splits
 from fraudsift.runtime import spread
-from fraudsift.schema import FLAG, LABEL
+from fraudsift.schema import FEATURES, LABEL
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import read_cases, read_log, read_table
 
@@ -19,9 +19,9 @@ def _training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_cases(read_table(spark, data_dir, "training_cases"))
 
 
-def _labelled_log(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    rows = spread(usable_rows(read_log(spark, data_dir)).drop(FLAG))
-    _, labelled = IsolationForest(seed=seed).fit_transform(rows)
+def _labelled_log(spark: SparkSession, data_dir: str, seed: int, keep: list[str]) -> DataFrame:
+    rows = spread(usable_rows(read_log(spark, data_dir)))
+    _, labelled = IsolationForest(seed=seed).fit_transform(rows, keep)
     return labelled
 
 
@@ -44,12 +44,12 @@ def isolation_scores(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 
 def full_log_outliers(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The most anomalous 12% of the log's usable rows, with their features."""
-    return anomalies.outliers(_labelled_log(spark, data_dir, seed)).drop(LABEL)
+    return anomalies.outliers(_labelled_log(spark, data_dir, seed, keep=["txn_id", *FEATURES]))
 
 
 def anomaly_fraud_counts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How many of the log's rows are outliers, and how much known fraud is among them."""
-    return anomalies.anomaly_counts(_labelled_log(spark, data_dir, seed))
+    return anomalies.anomaly_counts(_labelled_log(spark, data_dir, seed, keep=[LABEL]))
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:

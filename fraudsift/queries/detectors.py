@@ -44,7 +44,13 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area of every detector, trial and split from sketches, to within 0.0022."""
-    return curves.approximate_roc_auc(_results(spark, data_dir), ["detector", "trial", "data_split"])
+    per_trial = ["detector", "trial", "data_split"]
+    return curves.approximate_roc_auc(_results(spark, data_dir), per_trial)
+
+
+def detector_operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold at which each detector finds most fraud, for several false alarm budgets."""
+    return curves.operating_points(_results(spark, data_dir), _PER_SPLIT)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:

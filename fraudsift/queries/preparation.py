@@ -1,9 +1,11 @@
 """From the raw log to model input: encoding, auditing, sampling and splitting."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsift.models.decomposition import StandardScaler
-from fraudsift.operators import features, sampling
+from fraudsift.operators import features, profile, sampling
 from fraudsift.plans import datasets
 from fraudsift.schema import FEATURES, LABEL
 from fraudsift.sources.outputs import OutputFolder
@@ -63,6 +65,18 @@ def build_balanced_extract(
     return datasets.write_balanced_extract(read_log(spark, data_dir), output, seed)
 
 
+def balanced_class_sizes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The number of rows per class that balancing the usable log leaves."""
+    usable = features.usable_rows(read_log(spark, data_dir)).select("txn_id", LABEL)
+    return profile.class_sizes(sampling.balance_classes(usable, seed))
+
+
+def train_test_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Each log row's side of a random split into 70% train and 30% test."""
+    ids = read_log(spark, data_dir).select("txn_id")
+    return sampling.train_validation_test_split(ids, seed, validation_share=Fraction(0))
+
+
 def train_val_test_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsift.functions.transactions import IS_ZOOMED
-from fraudsift.operators import densities, histograms, profile
+from fraudsift.operators import curves, densities, histograms, profile
 from fraudsift.plans.profiling import profile_log
-from fraudsift.schema import MEASURES, NUMERIC_COLUMNS
+from fraudsift.schema import FEATURES, MEASURES, NUMERIC_COLUMNS
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import read_log, read_table
 
@@ -17,6 +17,11 @@ def profile_transactions_report(
     return profile_log(read_log(spark, data_dir), OutputFolder(spark, output_dir))
 
 
+def head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five transactions of the log."""
+    return profile.preview(read_log(spark, data_dir))
+
+
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's row count, and each column's type and number of values."""
     return profile.column_info(read_log(spark, data_dir).drop("txn_id"))
@@ -65,3 +70,8 @@ def amount_kde_by_class_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty bins of each numeric column of the training cases, counted per class."""
     return histograms.class_histograms(read_table(spark, data_dir, "training_cases"))
+
+
+def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart fraud and legitimate training cases lie in each single feature."""
+    return curves.column_separation(read_table(spark, data_dir, "training_cases"), FEATURES)

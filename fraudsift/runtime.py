@@ -58,6 +58,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, for rows that are later read a column at a time."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
     """Tasks for ``n_rows`` rows: one per core, as far as each gets min_rows to max_rows rows."""
     cores = spark.sparkContext.defaultParallelism

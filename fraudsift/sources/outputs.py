@@ -3,11 +3,10 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsift.runtime import concurrently, scratch_path, small_table
-from fraudsift.sources.tables import escape_glob
+from fraudsift.sources.files import glob, touch
 
 _VERSION = "v" + "[0-9]" * 6
 _FINISHED = "_SUCCESS"
@@ -65,12 +64,11 @@ class OutputFolder:
 
     def mark(self, stage: str) -> None:
         """Note that a stage of a resumable job has written all its datasets."""
-        file_system, path = self._resolve(f"{self.path}/{_STAGES}/{stage}")
-        file_system.create(path).close()
+        touch(self.spark, f"{self.path}/{_STAGES}/{stage}")
 
     def is_marked(self, stage: str) -> bool:
         """Whether :meth:`mark` was called for the stage, in this run or an earlier one."""
-        return bool(self._glob(f"{_STAGES}/{stage}"))
+        return bool(glob(self.spark, self.path, f"{_STAGES}/{stage}"))
 
     def has(self, name: str) -> bool:
         """Whether some write of the dataset has finished."""
@@ -90,20 +88,11 @@ class OutputFolder:
 
     def finished(self, pattern: str) -> dict[str, str]:
         """The current folder of each dataset that matches a glob, by its name's last part."""
-        marks = self._glob(f"{pattern}/{_VERSION}/{_FINISHED}")
+        marks = glob(self.spark, self.path, f"{pattern}/{_VERSION}/{_FINISHED}")
         return {mark.split("/")[-3]: mark.removesuffix(f"/{_FINISHED}") for mark in marks}
 
     def next_version(self, name: str) -> str:
         """The folder for the next write of a dataset, after any abandoned attempts."""
-        attempts = self._glob(f"{name}/{_VERSION}")
+        attempts = glob(self.spark, self.path, f"{name}/{_VERSION}")
         last = int(attempts[-1].rpartition("/v")[2]) if attempts else 0
         return f"{self.path}/{name}/v{last + 1:06d}"
-
-    def _glob(self, pattern: str) -> list[str]:
-        file_system, path = self._resolve(f"{escape_glob(self.path)}/{pattern}")
-        return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
-
-    def _resolve(self, text: str) -> tuple[JavaObject, JavaObject]:
-        """The Hadoop file system and path for a location."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(text)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

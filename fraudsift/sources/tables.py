@@ -1,11 +1,11 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsift.schema import TABLES
+from fraudsift.sources.files import escape_glob, is_file
 
 # Limits the work that a stream repeats after a failure, however large its backlog is.
 BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -55,10 +55,8 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder here, whereas a pattern may also match a single file.
-    return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
-
-
-def escape_glob(path: str) -> str:
-    """A pattern that matches exactly ``path``."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+    path = f"{data_dir}/{name}.parquet"
+    if is_file(spark, path):
+        # A stream takes a plain path for a folder, whereas a pattern may match a single file.
+        path = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
+    return reader.parquet(path)

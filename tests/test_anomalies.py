@@ -98,6 +98,13 @@ def test_outliers_hold_far_more_than_their_share_of_fraud(spark, data_dir):
     assert found.fraud_share[1] >= 3 * found.fraud_share[0]
 
 
+def test_an_empty_log_has_no_outliers_but_gives_no_model(spark, empty_dir):
+    assert anomalies.full_log_outliers(spark, empty_dir).count() == 0
+    assert anomalies.anomaly_fraud_counts(spark, empty_dir).count() == 0
+    with pytest.raises(ValueError, match="no training rows"):
+        IsolationForest(features=PLANE).fit(to_spark(spark, support.blobs()).limit(0))
+
+
 def test_training_rows_are_flagged_and_written(spark, data_dir, tmp_path):
     usable = support.usable_log(data_dir)
     n_fraud = usable.is_fraud.sum()

@@ -70,6 +70,13 @@ def test_each_splits_own_forest_fits_it_almost_perfectly(spark, data_dir, n_frau
     assert OutputFolder(spark, tmp_path).read("pr_curves").count() <= 9
 
 
+def test_the_train_forest_does_less_well_on_the_other_splits(spark, data_dir, n_fraud):
+    report = to_pandas(modelling.holdout_forest_report(spark, data_dir)).set_index("data_split")
+    assert report.n_rows.to_dict() == _split_sizes(n_fraud)
+    assert report.mean_nodes.nunique() == 1
+    assert report.average_precision["train"] > report.average_precision["test"] > 0.8
+
+
 def test_the_holdout_curve_covers_the_test_rows(spark, data_dir, n_fraud):
     curve = to_pandas(modelling.holdout_roc_report(spark, data_dir), "tp", "fp")
     assert curve.tp.max() + curve.fp.max() == _split_sizes(n_fraud)["test"]

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fraudsift.operators import quantiles, ranks, running_totals
+from fraudsift.operators import quantiles, ranks, running_totals, skew
 from fraudsift.operators.profile import describe, summarise
 from fraudsift.queries import defining_sql, detectors, profiles
 from tests.support import assert_same_rows, run_sql, to_pandas, to_spark
@@ -77,8 +77,8 @@ def test_running_totals_carry_across_ranges(spark, monkeypatch, descending):
 
 @pytest.mark.parametrize("max_hot_groups", [2, 1000])
 def test_hot_receivers_get_the_same_profile(spark, odd_dir, monkeypatch, max_hot_groups):
-    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_TASK", 10)
-    monkeypatch.setattr(quantiles, "MAX_HOT_GROUPS", max_hot_groups)
+    monkeypatch.setattr(skew, "MAX_SLICE_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_hot_groups)
     monkeypatch.setattr(running_totals, "ROWS_PER_RANGE", 50)
     expected = run_sql(odd_dir, defining_sql("receiver_amount_profile"))
     assert_same_rows(profiles.receiver_amount_profile(spark, odd_dir), expected)
@@ -88,3 +88,13 @@ def test_hot_receivers_get_the_same_profile(spark, odd_dir, monkeypatch, max_hot
 def test_curves_are_the_same_when_cut_into_ranges(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(running_totals, "ROWS_PER_RANGE", 25)
     assert_same_rows(getattr(detectors, name)(spark, odd_dir), run_sql(odd_dir, defining_sql(name)))
+
+
+def test_a_much_scored_transaction_is_joined_in_slices(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SLICE_ROWS", 6)
+    expected = run_sql(odd_dir, defining_sql("attach_scores_to_transactions"))
+    assert_same_rows(detectors.attach_scores_to_transactions(spark, odd_dir), expected)
+
+    results = spark.range(60, numPartitions=6).selectExpr("greatest(id, 39) AS txn_id")
+    joined = skew.join_in_slices(results, spark.range(50).toDF("txn_id"), "txn_id")
+    assert sorted(row.txn_id for row in joined.collect()) == [39] * 40 + list(range(40, 50))

@@ -1,11 +1,12 @@
 """Trees are checked by replaying their rows, also with limits that force the large-data paths."""
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
 from fraudsift.models import training
-from fraudsift.models.trees import crown, growing, scoring
+from fraudsift.models.trees import growing, inspection, scoring
 from fraudsift.models.trees.forests import DecisionTree, ExtraTree, ExtraTrees, RandomForest
 from fraudsift.operators import skew
 from fraudsift.queries import modelling
@@ -70,7 +71,7 @@ def test_the_published_tree_replays_and_starts_with_the_best_cut(spark, request,
 def test_a_tree_with_a_crown_replays(spark, noisy, small_tasks, learner):
     rows = to_spark(spark, noisy)
     model = learner(features=PLANE).fit(rows)
-    shares = _replay(to_pandas(model.readable_nodes()), noisy, PLANE)
+    shares = _replay(to_pandas(inspection.readable_nodes(model)), noisy, PLANE)
     np.testing.assert_allclose(to_pandas(model.transform(rows), "txn_id").score, shares)
 
     handed_to_tasks = to_pandas(model.nodes.where("part = node AND feature >= 0"))
@@ -79,8 +80,7 @@ def test_a_tree_with_a_crown_replays(spark, noisy, small_tasks, learner):
 
 
 def test_bootstrapped_trees_grown_a_few_at_a_time_add_up(spark, small_tasks, monkeypatch):
-    monkeypatch.setattr(growing, "MAX_NODES_PER_STEP", 6)
-    monkeypatch.setattr(crown, "MAX_NODES_PER_STEP", 3)
+    monkeypatch.setattr(growing, "MAX_CROWDED_NODES", 6)
     rows = to_spark(spark, support.rings())
     model = RandomForest(features=PLANE, n_trees=3).fit(rows)
     assert accuracy(to_pandas(model.transform(rows))) >= 0.98
@@ -127,11 +127,12 @@ def test_one_class_gives_trees_of_one_leaf(spark):
     model = RandomForest(features=PLANE).fit(rows)
     assert model.tree_sizes == [1] * 10
     assert to_pandas(model.transform(rows)).score.tolist() == [1] * 5
+    assert to_pandas(inspection.leaf_rules(model)).rule.tolist() == ["true"] * 10
 
 
 def test_depth_is_limited(spark, noisy):
     model = DecisionTree(features=PLANE, max_depth=2).fit(to_spark(spark, noisy))
-    assert model.tree_stats().first().tree_depth == 2
+    assert inspection.tree_stats(model).first().tree_depth == 2
 
 
 def test_forest_statistics_are_consistent(spark, data_dir):
@@ -142,3 +143,34 @@ def test_forest_statistics_are_consistent(spark, data_dir):
     assert stats.n_nodes.nunique() > 1
     assert set(stats.mean_nodes) == {int(stats.n_nodes.mean())} and stats.n_nodes.mean() >= 150
     assert set(stats.mean_depth) == {int(stats.tree_depth.mean())} and stats.tree_depth.mean() >= 12
+
+
+def test_each_rule_selects_exactly_the_rows_of_its_leaf(spark, odd_dir):
+    cases = support.usable_cases(odd_dir)
+    rules = modelling.tree_rules(spark, odd_dir).collect()
+    assert sum(leaf.n_rows for leaf in rules) == len(cases)
+    for leaf in rules:
+        selected = duckdb.from_df(cases).filter(leaf.rule).df()
+        assert (len(selected), selected.is_fraud.sum()) == (leaf.n_rows, leaf.n_fraud)
+        assert leaf.rule.count("amount <=") <= 1
+
+
+def test_importance_is_the_share_of_impurity_removed(spark):
+    frame = support.blobs(gap=2.0).assign(x2=lambda own: np.sin(own.txn_id))
+    model = RandomForest(features=PLANE).fit(to_spark(spark, frame))
+    nodes = to_pandas(inspection.readable_nodes(model)).set_index(["tree_no", "node_path"])
+    impurity, removed = nodes.gini * nodes.n_rows, dict.fromkeys(PLANE, 0.0)
+    for (tree, path), feature in nodes.feature.dropna().items():
+        removed[feature] += impurity[tree, path] - sum(impurity[tree, path + side] for side in "LR")
+
+    found = to_pandas(inspection.feature_importance(model), "feature")
+    np.testing.assert_allclose(found.importance * sum(removed.values()), list(removed.values()))
+    assert found.n_cuts.sum() == nodes.feature.count()
+    assert found.importance[0] > 0.6
+
+
+def test_the_forest_of_the_cases_relies_on_balances_more_than_on_account_numbers(spark, data_dir):
+    found = to_pandas(modelling.forest_feature_importance(spark, data_dir)).set_index("feature")
+    assert set(found.index) == set(FEATURES)
+    assert found.importance.sum() == pytest.approx(1)
+    assert found.importance["old_balance_orig"] > 2 * found.importance["name_orig"]
