@@ -6,11 +6,10 @@ WITH labelled AS (
     WHERE is_fraud IN (0, 1)
 ), ranked AS (
     SELECT *,
-           avg(is_fraud) OVER (PARTITION BY detector, data_split ORDER BY score DESC NULLS LAST)
-               AS by_score,
-           avg(is_fraud) OVER (PARTITION BY detector, data_split ORDER BY prediction DESC NULLS LAST)
-               AS by_prediction
+           avg(is_fraud) OVER (own ORDER BY score DESC NULLS LAST) AS by_score,
+           avg(is_fraud) OVER (own ORDER BY prediction DESC NULLS LAST) AS by_prediction
     FROM labelled
+    WINDOW own AS (PARTITION BY detector, data_split)
 )
 SELECT detector, data_split,
        avg(by_score) FILTER (is_fraud = 1 AND score IS NOT NULL) AS ap_score,

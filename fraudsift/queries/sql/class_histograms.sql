@@ -18,7 +18,8 @@ WITH unpivoted AS (
     FROM framed GROUP BY ALL
 ), cells AS (
     SELECT *, (cell // 2)::INTEGER AS bin, (cell % 2)::INTEGER AS is_fraud
-    FROM (SELECT *, unnest(range(100)) AS cell FROM (SELECT DISTINCT column_name, lo, hi FROM framed))
+    FROM (SELECT *, unnest(range(100)) AS cell
+          FROM (SELECT DISTINCT column_name, lo, hi FROM framed))
 )
 SELECT column_name, cells.bin, is_fraud, lo + bin * (hi - lo) / 50 AS bin_lo,
        lo + (bin + 1) * (hi - lo) / 50 AS bin_hi, coalesce(n, 0) AS n

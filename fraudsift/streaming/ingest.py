@@ -21,7 +21,7 @@ MAX_CHANGE_PARTS = 1000
 
 
 def load_export_stream(lines: DataFrame, output: OutputFolder) -> DataFrame:
-    """Append arriving lines to ``loaded`` or ``quarantined``, and return each file's line counts."""
+    """Append arriving lines to ``loaded`` or ``quarantined``; return each file's line counts."""
     loaded, quarantined, counts = (
         BatchSeries(output, name) for name in ("loaded", "quarantined", "line_counts")
     )

@@ -40,9 +40,10 @@ def learn_gaussian_bayes(cases: DataFrame, output: OutputFolder) -> DataFrame:
         if not classes:
             return
         model = GaussianModel.from_moments(FEATURES, list(classes.values()), VARIANCE_SMOOTHING)
+        per_label = zip(classes, model.sizes, model.means, model.variances)
         rows = (
             (label, feature, n, n / model.sizes.sum(), mean, variance)
-            for label, n, means, variances in zip(classes, model.sizes, model.means, model.variances)
+            for label, n, means, variances in per_label
             for feature, mean, variance in zip(FEATURES, means, variances)
         )
         parameters.add(batch_id, small_table(output.spark, rows, _PARAMETER_SCHEMA).coalesce(1))

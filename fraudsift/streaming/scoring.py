@@ -25,7 +25,8 @@ def flag_feed(log: DataFrame, feed: DataFrame, output: OutputFolder, seed: int =
     """Mark messages that are unusual for the log, by a model and cutoff that never change."""
     if not output.has("model"):
         save_model(output, "model", IsolationForest(seed=seed).fit(spread(scorable_rows(log))))
-    return apply_saved_model(feed, output, {"score": "double", "cutoff": "double", "anomaly": "int"})
+    added = {"score": "double", "cutoff": "double", "anomaly": "int"}
+    return apply_saved_model(feed, output, added)
 
 
 def apply_saved_model(feed: DataFrame, output: OutputFolder, added: Mapping[str, str]) -> DataFrame:

@@ -75,7 +75,7 @@ _CASE_CHANGES = [
 ]
 
 _RESULTS = [
-    *(("ties", "test", label, 1, score) for label in (0, 1) for score in (0.0, -0.0, 0.5, 0.5, 2.0)),
+    *(("ties", "test", label, 1, s) for label in (0, 1) for s in (0.0, -0.0, 0.5, 0.5, 2.0)),
     *(("steps", "test", label, 0, score / 10) for label in (0, 1) for score in range(6)),
     *(("unscored", "test", 1, 1, score) for score in (NAN, INF, -INF, None)),
     ("only_fraud", "test", 1, None, 0.7),

@@ -74,7 +74,8 @@ def test_scores_agree_with_a_plain_forest_and_share_one_cutoff(spark, data_dir):
     assert found.score.rank().corr(plain.rank()) >= 0.9
     assert (found.score - plain).abs().mean() < 0.03
     [cutoff] = found.cutoff.unique()
-    assert cutoff == pytest.approx(found.score[found.data_split == "train"].quantile(0.88), rel=1e-14)
+    train_scores = found.score[found.data_split == "train"]
+    assert cutoff == pytest.approx(train_scores.quantile(0.88), rel=1e-14)
     assert ((found.anomaly == -1) == (found.score > cutoff)).all()
     assert 0.06 <= (found.anomaly[found.data_split == "holdout"] == -1).mean() <= 0.18
     support.assert_equal_features_agree(cases.assign(score=found.score), "score")
@@ -145,7 +146,7 @@ def test_components_equal_those_of_a_singular_value_decomposition(spark, request
 
     unscaled = to_pandas(anomalies.pca_project(spark, tables), "case_id")[columns]
     expected = centred @ _components(centred)[0].T
-    np.testing.assert_allclose(unscaled / expected.std(axis=0), expected / expected.std(axis=0), atol=1e-7)
+    np.testing.assert_allclose((unscaled - expected) / expected.std(axis=0), 0, atol=1e-7)
 
 
 def test_three_components_need_four_rows(spark):

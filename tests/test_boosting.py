@@ -21,7 +21,8 @@ def _fitted(spark, learner, frame):
 
 
 def _all_cuts(frame):
-    return [column <= value for column in features_of(frame, PLANE).T for value in np.unique(column)]
+    columns = features_of(frame, PLANE).T
+    return [column <= value for column in columns for value in np.unique(column)]
 
 
 def test_adaboost_margins(spark, frame):
@@ -62,7 +63,8 @@ def _greedy_scores(frame, n_trees, depth):
 
 def test_gradient_boosting_without_overlap_is_exactly_greedy(spark, frame, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    found = _fitted(spark, boosting.GradientBoosting(features=PLANE, n_trees=6, overlap=False), frame)
+    learner = boosting.GradientBoosting(features=PLANE, n_trees=6, overlap=False)
+    found = _fitted(spark, learner, frame)
     np.testing.assert_allclose(found.score, _greedy_scores(frame, 6, 3), atol=1e-9)
 
 

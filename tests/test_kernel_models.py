@@ -40,7 +40,8 @@ def test_the_support_vector_objective_is_near_its_dual_bound(spark):
     model = KernelSupportVectors(features=PLANE).fit(rows)
     margins = to_pandas(model.transform(rows), "txn_id").margin
     own_kernel = np.exp(-((model.landmarks[:, None] - model.landmarks) ** 2).sum(axis=2))
-    primal = model.weights @ own_kernel @ model.weights / 2 + np.maximum(0, 1 - signs * margins).sum()
+    hinge_loss = np.maximum(0, 1 - signs * margins).sum()
+    primal = model.weights @ own_kernel @ model.weights / 2 + hinge_loss
 
     # Any weights in the box that sum to zero bound the minimum from below; move pairs uphill.
     kernel, weights = _kernel_matrix(frame, 0.5), np.zeros(120)
@@ -49,7 +50,8 @@ def test_the_support_vector_objective_is_near_its_dual_bound(spark):
         room_up, room_down = np.maximum(signs, 0) - weights, weights - np.minimum(signs, 0)
         i = np.where(room_up > 1e-12, slopes, -np.inf).argmax()
         j = np.where(room_down > 1e-12, slopes, np.inf).argmin()
-        step = min((slopes[i] - slopes[j]) / (2 - 2 * kernel[i, j] + 1e-12), room_up[i], room_down[j])
+        to_the_top = (slopes[i] - slopes[j]) / (2 - 2 * kernel[i, j] + 1e-12)
+        step = min(to_the_top, room_up[i], room_down[j])
         weights[i] += step
         weights[j] -= step
     dual = signs @ weights - weights @ kernel @ weights / 2
@@ -57,7 +59,7 @@ def test_the_support_vector_objective_is_near_its_dual_bound(spark):
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_half_of_the_rows_fall_short_of_the_margin_and_scores_are_calibrated(spark, request, folder):
+def test_half_the_rows_fall_short_of_the_margin_and_scores_are_calibrated(spark, request, folder):
     found = to_pandas(classifiers.clf_nu_svc(spark, request.getfixturevalue(folder)))
     train = found[found.data_split == "train"]
     signed = (2 * train.is_fraud - 1) * train.margin

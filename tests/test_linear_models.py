@@ -77,7 +77,7 @@ def test_ridge_picks_the_penalty_that_refitting_without_each_row_favours(spark,
     x, signs = features_of(frame, PLANE), 2 * frame.is_fraud.to_numpy() - 1
 
     def error(alpha):
-        fits = (_ridge(np.delete(x, i, 0), np.ones(2), np.delete(signs, i), alpha) for i in range(30))
+        fits = (_ridge(x[kept], np.ones(2), signs[kept], alpha) for kept in ~np.eye(30, dtype=bool))
         return sum((sign - row @ fit[:-1] - fit[-1]) ** 2 for row, sign, fit in zip(x, signs, fits))
 
     assert min((0.1, 1.0, 10.0), key=error) == best

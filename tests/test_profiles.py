@@ -21,7 +21,8 @@ def test_every_leading_prefix_letter_is_stripped(spark):
 
 
 def test_exact_halves_of_a_percentage_go_up(spark):
-    counts = to_spark(spark, {"part": [1, 29, 0, 5, 1, 4 * 10**17], "whole": [16, 2000, 7, 2, 0, 10**18]})
+    parts, wholes = [1, 29, 0, 5, 1, 4 * 10**17], [16, 2000, 7, 2, 0, 10**18]
+    counts = to_spark(spark, {"part": parts, "whole": wholes})
     texts = [row[0] for row in counts.selectExpr(percent_text("part", "whole", 1)).collect()]
     assert texts == ["6.3%", "1.5%", "0.0%", "250.0%", None, "40.0%"]
 

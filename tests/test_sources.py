@@ -28,6 +28,7 @@ _values = {
     "string": _texts.filter(lambda text: text not in ("NA", "NaN")),
 }
 _records = st.tuples(*(st.none() | _values[kind] for kind in TRANSACTION_COLUMNS.values()))
+_quoting = st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 
 
 def _as_line(record, quoting):
@@ -37,7 +38,7 @@ def _as_line(record, quoting):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(_records, min_size=20, max_size=40), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(st.lists(_records, min_size=20, max_size=40), _quoting)
 def test_any_record_survives_being_written_and_parsed(spark, records, quoting):
     lines = {"line_id": range(len(records)), "raw_line": [_as_line(r, quoting) for r in records]}
     parsed = sorted(loaded_records(parse_lines(to_spark(spark, lines))).collect())

@@ -142,9 +142,9 @@ def test_a_replayed_batch_is_not_learned_twice(spark, data_dir, tmp_path):
 def test_many_small_drifting_batches_still_give_a_good_model(spark, data_dir, tmp_path):
     arrivals = Arrivals(data_dir, tmp_path, "training_cases", 8, shuffle=False)
     arrivals.deliver(8)
-    cases = usable_cases(stream_table(spark, arrivals.data_dir, "training_cases", files_per_batch=1))
+    cases = stream_table(spark, arrivals.data_dir, "training_cases", files_per_batch=1)
     output = OutputFolder(spark, arrivals.output_dir)
-    model = learning.learn_online(cases, output, HingeDescent(id_col="case_id"))
+    model = learning.learn_online(usable_cases(cases), output, HingeDescent(id_col="case_id"))
     holdout = usable_cases(read_table(spark, data_dir, "holdout_cases"))
     assert len(output.child("models").finished("*")) == 8
     assert support.accuracy(to_pandas(model.transform(holdout))) >= 0.8
