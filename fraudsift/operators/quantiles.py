@@ -24,8 +24,9 @@ def exact_quantiles(
     rows: DataFrame, summaries: Mapping[str, Row], shares: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """Quantiles of each column's finite values, given a summary with their count and extremes."""
+    # Adding zero makes every value a double, and turns -0.0 into 0.0.
     wanted = {
-        (column, rank): (Span(f"double({column})", s.min_value, s.max_value, s.n), rank)
+        (column, rank): (Span(f"({column} + 0D)", s.min_value, s.max_value, s.n), rank)
         for column, s in summaries.items()
         if s.n
         for share in shares

@@ -52,7 +52,7 @@ class Span(NamedTuple):
 
 
 def values_at_ranks(rows: DataFrame, wanted: Sequence[tuple[Span, int]]) -> list[int | float]:
-    """For each span, its value at the rank, counted from 0; an IndexError if it has too few.
+    """For each span, its value at the rank, counted from 0.
 
     The spans must be all of bigints or all of doubles. They share their passes.
     """

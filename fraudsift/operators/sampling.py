@@ -6,7 +6,7 @@ on the ids and the seed, never on row order, partitioning or task retries.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -28,14 +28,38 @@ SPLITS = ("train", "validation", "test")
 
 def sample_exact(rows: DataFrame, size: int, seed: int = 0, id_col: str = "txn_id") -> DataFrame:
     """Exactly ``size`` rows drawn uniformly without replacement; raises if there are too few."""
-    return _draw(rows, "true", rows.count(), size, random_key(id_col, seed, "sample"))
+    key = random_key(id_col, seed, "sample")
+    population = rows.count()
+    _check_size(size, population)
+    [is_drawn] = _smallest(rows, population, [(key, size)])
+    return rows.where(is_drawn)
 
 
-def balance_classes(rows: DataFrame, seed: int = 0, id_col: str = "txn_id") -> DataFrame:
-    """Every fraud row and equally many random legitimate rows; raises if those are too few."""
-    labelled = rows.where(is_binary(LABEL))
-    n_fraud, n_legit = labelled.agg(*named(**LABEL_COUNTS)).collect()[0]
-    return _draw(labelled, f"{LABEL} = 0", n_legit, n_fraud, random_key(id_col, seed, "sample"))
+def balance_classes(
+    rows: DataFrame,
+    seed: int = 0,
+    id_col: str = "txn_id",
+    clean: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Every fraud row and equally many random legitimate rows; raises if those are too few.
+
+    Only rows that ``clean`` keeps count. A look at the labels alone shows what share of the keys
+    will more than suffice, so whole rows are read just once, and only that share is cleaned. The
+    exact cut is then made among those candidates.
+    """
+    labelled, key = rows.where(is_binary(LABEL)), random_key(id_col, seed, "sample")
+    n_fraud, n_legit = _class_counts(labelled)
+    share = min(1.0, _surplus(n_fraud, n_legit))
+    while True:
+        candidates = checkpoint(clean(labelled.where(f"{LABEL} = 1 OR {key} <= {key_at(share)}L")))
+        n_fraud, n_legit = _class_counts(candidates)
+        if n_legit >= n_fraud or share == 1:
+            break
+        share = min(1.0, share * _surplus(n_fraud, n_legit))
+    _check_size(n_fraud, n_legit)
+    population = math.ceil(n_legit / share)
+    [is_drawn] = _smallest(candidates.where(f"{LABEL} = 0"), population, [(key, n_fraud)])
+    return candidates.where(f"{LABEL} = 1 OR {is_drawn}")
 
 
 def train_validation_test_split(
@@ -88,27 +112,24 @@ def shuffle_split(
     return rows.selectExpr("*", f"posexplode({roles}) AS (split_no, data_split)")
 
 
-def _draw(rows: DataFrame, eligible: str, population: int, size: int, key: str) -> DataFrame:
-    """``size`` of the ``population`` rows that are ``eligible``, and all rows that are not.
+def _class_counts(rows: DataFrame) -> tuple[int, int]:
+    return rows.agg(*named(**LABEL_COUNTS)).collect()[0]
 
-    One scan keeps slightly too many candidates, and the exact cut is then made among those.
-    """
+
+def _surplus(wanted: int, available: int) -> float:
+    """The factor that turns the available rows into comfortably more than the wanted ones."""
+    return (1.2 * wanted + 100) / max(available, 1)
+
+
+def _check_size(size: int, population: int) -> None:
     if not 0 <= size <= population:
         raise ValueError(f"cannot draw {size} rows from {population} without replacement")
-    _, limit = _likely_keys(size, population)
-    candidates = checkpoint(rows.where(f"NOT ({eligible}) OR {key} <= {limit}L"))
-    try:
-        [drawn] = _smallest(candidates.where(eligible), population, [(key, size)])
-    except IndexError:
-        candidates = rows
-        [drawn] = _smallest(rows.where(eligible), population, [(key, size)])
-    return candidates.where(f"NOT ({eligible}) OR {drawn}")
 
 
 def _likely_keys(rank: int, population: int) -> tuple[int, int]:
     """Bounds that enclose the key of this rank in all but about one case in a billion."""
     slack = 6 * math.sqrt(rank) + 20
-    return key_at((rank - slack) / max(population, 1)), key_at((rank + slack) / max(population, 1))
+    return key_at((rank - slack) / population), key_at((rank + slack) / population)
 
 
 def _smallest(rows: DataFrame, population: int, draws: Sequence[tuple[str, int]]) -> list[str]:

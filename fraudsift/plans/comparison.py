@@ -29,7 +29,8 @@ def compare_classifiers(
     """Write ``cv_results``, ``leaderboard`` and ``best_model``, and return the leaderboard.
 
     Each classifier's results are stored under ``fits`` as soon as they are known. A run that was
-    stopped goes on from there when it is started again on the same rows, folder and seed.
+    stopped goes on from there when it is started again on the same rows, folder and seed. Several
+    classifiers are fitted at once, so their times include some waiting for each other.
     """
     classifiers = classifiers or default_classifiers(seed)
     fits = output.child("fits")

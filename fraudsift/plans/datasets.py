@@ -33,7 +33,7 @@ def write_balanced_extract(log: DataFrame, output: OutputFolder, seed: int = 0)
 
     The ``class_sizes`` are counted from those files and must be equal.
     """
-    extract = output.write_csv("extract", balance_classes(usable_rows(log), seed))
+    extract = output.write_csv("extract", balanced_rows(log, seed))
     written = output.write_all(
         class_sizes=lambda: class_sizes(extract), unusable=lambda: unusable_rows(log)
     )
@@ -43,10 +43,15 @@ def write_balanced_extract(log: DataFrame, output: OutputFolder, seed: int = 0)
     return extract
 
 
-def balanced_splits(log: DataFrame, seed: int = 0) -> DataFrame:
-    """The log's usable rows, balanced and then given a ``data_split``.
+def balanced_rows(log: DataFrame, seed: int = 0) -> DataFrame:
+    """All usable fraud in the log and equally many usable legitimate rows, with numeric features.
 
     Fraud is so rare that a model would otherwise score well by never predicting it. Metrics on
     these rows assume that half of all transactions are fraud.
     """
-    return train_validation_test_split(balance_classes(usable_rows(log), seed), seed)
+    return balance_classes(log, seed, clean=usable_rows)
+
+
+def balanced_splits(log: DataFrame, seed: int = 0) -> DataFrame:
+    """The :func:`balanced_rows`, each with its ``data_split``."""
+    return train_validation_test_split(balanced_rows(log, seed), seed)

@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudsift.operators.features import unusable_rows, usable_rows
+from fraudsift.operators.features import unusable_rows
 from fraudsift.operators.histograms import class_histograms
-from fraudsift.operators.sampling import SPLITS, balance_classes, train_validation_test_split
+from fraudsift.operators.sampling import SPLITS, train_validation_test_split
 from fraudsift.plans.anomalies import flag_anomalies
 from fraudsift.plans.comparison import compare_classifiers
+from fraudsift.plans.datasets import balanced_rows
 from fraudsift.plans.forests import publish_tree, report_forest_per_split, report_holdout_roc
 from fraudsift.plans.ingest import load_exports
 from fraudsift.plans.profiling import profile_log
@@ -73,7 +74,7 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str, seed: int =
 
     stage("load", lambda: load_exports(input_dir, output))
     log = output.read("loaded")
-    stage("balance", lambda: output.write("balanced", balance_classes(usable_rows(log), seed)))
+    stage("balance", lambda: output.write("balanced", balanced_rows(log, seed)))
     balanced = output.read("balanced")
     concurrently(spark, [compare, model, explore])
 

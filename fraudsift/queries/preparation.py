@@ -67,8 +67,7 @@ def build_balanced_extract(
 
 def balanced_class_sizes(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The number of rows per class that balancing the usable log leaves."""
-    usable = features.usable_rows(read_log(spark, data_dir)).select("txn_id", LABEL)
-    return profile.class_sizes(sampling.balance_classes(usable, seed))
+    return profile.class_sizes(datasets.balanced_rows(read_log(spark, data_dir), seed))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -10,6 +10,9 @@ from fraudsift.sources.files import escape_glob, is_file
 # Limits the work that a stream repeats after a failure, however large its backlog is.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# By default Spark would ignore a file whose time stamp is a week behind that of the newest.
+MAX_FILE_AGE = "36500d"
+
 
 def check_columns(table: DataFrame, expected: Mapping[str, str]) -> None:
     """Raise a ValueError that names every expected column that is absent or of another type."""
@@ -50,6 +53,7 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of its files, oldest first, in batches of a bounded size."""
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    reader = reader.option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is None:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)

@@ -50,38 +50,39 @@ class CurrentLog:
     folded into a new one. The highest ``message_id`` wins, so order and repeats do not matter.
     """
 
-    def __init__(self, output: OutputFolder):
+    def __init__(self, output: OutputFolder, log: DataFrame):
+        """Open the table in a folder; if there is none yet, it starts as a copy of ``log``."""
         self._snapshots = BatchSeries(output, "snapshots")
         self._changes = BatchSeries(output, "changes")
-
-    def start_from(self, log: DataFrame) -> None:
-        """Copy the log as the state before batch 0, unless that has been done."""
-        copy = log.selectExpr("txn_id", "bigint(NULL) AS message_id", *TRANSACTION_COLUMNS)
-        self._snapshots.add(0, copy)
+        if not self._snapshots.parts():
+            copy = log.selectExpr("txn_id", "bigint(NULL) AS message_id", *TRANSACTION_COLUMNS)
+            self._snapshots.add(0, copy)
+        self._open_snapshot()
 
     def upsert(self, messages: DataFrame, batch_id: int) -> None:
         """Merge one batch of messages; batch ids count up from 0."""
         states = messages.selectExpr("txn_id", "message_id", *TRANSACTION_COLUMNS)
         self._changes.add(batch_id, newest_messages(states))
-        first_pending, snapshot, changes = self._stored()
         if (
-            batch_id - first_pending >= MAX_CHANGE_PARTS
-            or changes.count() > MAX_CHANGED_SHARE * snapshot.count()
+            batch_id - self._first_pending >= MAX_CHANGE_PARTS
+            or self._pending().count() > MAX_CHANGED_SHARE * self._n_rows
         ):
-            self._snapshots.add(batch_id + 1, _apply(changes, snapshot))
+            self._snapshots.add(batch_id + 1, self.read())
+            self._open_snapshot()
 
     def read(self) -> DataFrame:
         """One row per transaction, with the ``message_id`` that last changed it, if any did."""
-        first_pending, snapshot, changes = self._stored()
-        is_current = max(self._changes.parts(), default=-1) < first_pending
-        return snapshot if is_current else _apply(changes, snapshot)
+        is_current = max(self._changes.parts(), default=-1) < self._first_pending
+        return self._snapshot if is_current else _apply(self._pending(), self._snapshot)
+
+    def _open_snapshot(self) -> None:
+        """A snapshot is stored under the id of the first batch that it lacks."""
+        self._first_pending = max(self._snapshots.parts())
+        self._snapshot = self._snapshots.folder.read(BatchSeries.part(self._first_pending))
+        self._n_rows = self._snapshot.count()
 
-    def _stored(self) -> tuple[int, DataFrame, DataFrame]:
-        """The first batch that the last snapshot lacks, that snapshot, and the changes since."""
-        first_pending = max(self._snapshots.parts())
-        snapshot = self._snapshots.folder.read(BatchSeries.part(first_pending))
-        changes = self._changes.read(snapshot.schema, lambda batch_id: batch_id >= first_pending)
-        return first_pending, snapshot, changes
+    def _pending(self) -> DataFrame:
+        return self._changes.read(self._snapshot.schema, lambda batch: batch >= self._first_pending)
 
 
 def _apply(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -94,7 +95,6 @@ def _apply(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def upsert_feed(log: DataFrame, feed: DataFrame, output: OutputFolder) -> DataFrame:
     """Merge new transactions, late labels and corrections into a stored copy of the log."""
-    table = CurrentLog(output)
-    table.start_from(log)
+    table = CurrentLog(output, log)
     drain(feed, output, table.upsert)
     return table.read()

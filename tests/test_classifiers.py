@@ -7,9 +7,11 @@ from pyspark.ml import Pipeline
 
 from fraudsift.models.decomposition import StandardScaler
 from fraudsift.models.discriminant import LinearDiscriminant
+from fraudsift.models.packed import PackedRows
 from fraudsift.models.selection import CLASSIFIERS
 from fraudsift.models.store import load_model, save_model
 from fraudsift.models.training import TrainingSet
+from fraudsift.models.trees import growing
 from fraudsift.queries import classifiers
 from tests import support
 from tests.support import PLANE, accuracy, to_pandas, to_spark
@@ -101,6 +103,21 @@ def test_rows_that_are_all_alike_get_one_finite_answer(spark, name):
     assert np.isfinite(found.select_dtypes("number").to_numpy()).all()
 
 
+@pytest.mark.parametrize("name", ["gradient_boosting", "sgd", "bagging"])
+def test_losing_every_cached_block_before_each_pass_changes_nothing(spark, monkeypatch, name):
+    monkeypatch.setattr(growing, "MAX_SUBTREE_ROWS", 300)
+    rows = to_spark(spark, support.blobs(gap=1.0))
+    expected = to_pandas(_classifier(name).fit(rows).transform(rows), "txn_id")
+    start_pass = PackedRows.map
+
+    def forgetful(packed, *arguments):
+        spark.catalog.clearCache()
+        return start_pass(packed, *arguments)
+
+    monkeypatch.setattr(PackedRows, "map", forgetful)
+    assert to_pandas(_classifier(name).fit(rows).transform(rows), "txn_id").equals(expected)
+
+
 def test_odd_labels_and_features_are_refused(spark):
     frame = support.blobs(10)
     with pytest.raises(ValueError, match="labels must be 0 or 1"):
