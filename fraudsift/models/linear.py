@@ -149,7 +149,7 @@ class RidgeClassifierCV(Classifier):
                 errors.append(((residual / np.maximum(1 - leverage, 1e-15)) ** 2).sum())
             return np.array(errors)
 
-        errors = training.sum_blocks(squared_errors, (len(alphas),))
+        errors = training.sum_blocks(squared_errors, (len(alphas),), packed=False)
         winners = (errors <= self.tie_factor * errors.min(axis=1, keepdims=True)).argmax(axis=1)
         return [
             LinearModel.on_z_scores(training.features, moments[s], fits[s][i][0], alpha=alphas[i])

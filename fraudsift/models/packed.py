@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from fraudsift.functions.sql import named
 from fraudsift.runtime import checkpoint
 
 # Beyond this many values in all, the partitions' partial sums are added up by a shuffle.
@@ -17,6 +18,9 @@ _BYTES = StructType([StructField("bytes", BinaryType())])
 
 BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# What a batch adds to an array: pairs of an index along the first axis and the term for it.
+BatchTerms = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+
 
 class PackedRows:
     """A checkpointed and cached table with one record per Arrow batch of the given rows.
@@ -50,37 +54,43 @@ class PackedRows:
         """The batches that ``function`` makes from these, packed in their turn."""
         return PackedRows(self._stored, lambda records: function(_unpack(records)))
 
-    def sum(
-        self,
-        terms: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]],
-        shape: Sequence[int],
-    ) -> np.ndarray:
-        """An array of the given shape to which every batch adds its ``(index, term)`` pairs."""
-
-        def partial_sum(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros(shape)
-            for batch in batches:
-                for index, term in terms(batch):
-                    total[index] += term
-            return total.ravel()
+    def sum(self, terms: BatchTerms, shape: Sequence[int]) -> np.ndarray:
+        """:func:`sum_batches`, without its shuffle if the partitions' sums are small in all."""
+        if self._n_partitions * math.prod(shape) > MAX_COLLECTED_VALUES:
+            return sum_batches(self.map, terms, shape)
 
         def as_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"bytes": [partial_sum(batches).tobytes()]})
-
-        def as_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = partial_sum(batches)
-            filled = np.flatnonzero(total)
-            yield pa.record_batch({"cell": filled, "value": total[filled]})
-
-        result = np.zeros(math.prod(shape))
-        if self._n_partitions * result.size <= MAX_COLLECTED_VALUES:
-            for row in self.map(as_bytes, _BYTES).collect():
-                result += np.frombuffer(row.bytes)
-        else:
-            cells = self.map(as_cells, "cell bigint, value double")
-            sums = cells.groupBy("cell").sum("value").toDF("cell", "value").toArrow()
-            result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-        return result.reshape(shape)
+            yield pa.record_batch({"bytes": [_partial_sum(batches, terms, shape).tobytes()]})
+
+        partial_sums = self.map(as_bytes, _BYTES).collect()
+        return sum(np.frombuffer(row.bytes) for row in partial_sums).reshape(shape)
+
+
+def sum_batches(
+    map_in_arrow: Callable[[BatchFunction, str], DataFrame], terms: BatchTerms, shape: Sequence[int]
+) -> np.ndarray:
+    """An array of the given shape to which every batch of a table adds its terms."""
+
+    def as_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _partial_sum(batches, terms, shape)
+        filled = np.flatnonzero(total)
+        yield pa.record_batch({"cell": filled, "value": total[filled]})
+
+    cells = map_in_arrow(as_cells, "cell bigint, value double")
+    sums = cells.groupBy("cell").agg(*named(value="sum(value)")).toArrow()
+    result = np.zeros(math.prod(shape))
+    result[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return result.reshape(shape)
+
+
+def _partial_sum(
+    batches: Iterable[pa.RecordBatch], terms: BatchTerms, shape: Sequence[int]
+) -> np.ndarray:
+    total = np.zeros(shape)
+    for batch in batches:
+        for index, term in terms(batch):
+            total[index] += term
+    return total.ravel()
 
 
 def _unpack(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from fraudsift.functions.arrow import to_matrix
 from fraudsift.functions.sql import array, key_at, named, number, random_key, vector
 from fraudsift.models.moments import Moments, group_moments, with_covariances
-from fraudsift.models.packed import PackedRows
+from fraudsift.models.packed import PackedRows, sum_batches
 from fraudsift.operators.quantiles import SKETCH_ACCURACY, for_sketching
 from fraudsift.runtime import task_count
 from fraudsift.schema import FEATURES, LABEL
@@ -184,14 +184,18 @@ class TrainingSet:
         ]
 
     def sum_blocks(
-        self, term: Callable[[int, Block], np.ndarray], shape: Sequence[int]
+        self, term: Callable[[int, Block], np.ndarray], shape: Sequence[int], packed: bool = True
     ) -> np.ndarray:
-        """One pass: for each subset, the sum of ``term(subset, block)`` over its blocks."""
+        """One pass: for each subset, the sum of ``term(subset, block)`` over its blocks.
+
+        A learner that makes no other pass, and needs no random order, can skip the ``packed`` copy.
+        """
 
         def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             return ((subset, term(subset, block)) for subset, block in subset_blocks(batch))
 
-        return self.shuffled.sum(terms, (self.n_subsets, *shape))
+        add_up = self.shuffled.sum if packed else partial(sum_batches, self.rows.mapInArrow)
+        return add_up(terms, (self.n_subsets, *shape))
 
     def _once(self, name: str, compute: Callable[[], T]) -> T:
         with self._locks.setdefault(name, threading.Lock()):

@@ -18,6 +18,7 @@ from fraudsift.runtime import small_table
 
 # A sketched quantile is off by at most one in this many ranks.
 SKETCH_ACCURACY = 10_000
+MAX_SKETCHES = 20_000
 
 
 def exact_quantiles(
@@ -45,8 +46,8 @@ def exact_quantiles(
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in two partitions per core at most, which bounds the sketches to be merged."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+    """The rows in few enough partitions for one task to merge a sketch from each of them."""
+    return rows.coalesce(MAX_SKETCHES)
 
 
 def aggregate_with_quantiles(

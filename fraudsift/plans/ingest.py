@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from fraudsift.sources.csv_exports import (
+    broken_lines,
     loaded_records,
     parse_lines,
-    quarantined_records,
     read_export_lines,
 )
 from fraudsift.sources.outputs import OutputFolder
@@ -16,8 +16,8 @@ def load_exports(input_dir: str, output: OutputFolder) -> DataFrame:
 
     A transaction's id is the number of its line within the folder, so a rerun gives the same ids.
     """
-    parsed = parse_lines(read_export_lines(output.spark, input_dir))
+    lines = read_export_lines(output.spark, input_dir)
     written = output.write_all(
-        loaded=lambda: loaded_records(parsed), quarantined=lambda: quarantined_records(parsed)
+        loaded=lambda: loaded_records(parse_lines(lines)), quarantined=lambda: broken_lines(lines)
     )
     return written["loaded"]

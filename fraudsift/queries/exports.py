@@ -13,5 +13,4 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line that cannot be loaded, with the reason and the offending field."""
-    parsed = csv_exports.parse_lines(read_table(spark, data_dir, "export_lines"))
-    return csv_exports.quarantined_records(parsed).drop("raw_line")
+    return csv_exports.broken_lines(read_table(spark, data_dir, "export_lines")).drop("raw_line")

@@ -22,6 +22,14 @@ MAX_BROADCAST_SPLITS = 1_000_000
 # A quote opens a field only at its start, and an unclosed one runs to the end of the line.
 _QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"?'
 
+# Fields of these forms are certainly valid, and nearly all records have no others.
+_ORDINARY_FIELDS = {
+    "int": "[0-9]{0,9}+",
+    "bigint": "[0-9]{0,18}+",
+    "double": "[0-9]{1,99}+[.]?+[0-9]{0,99}+",
+    "string": '(?:"[^"]*+"|[^,"]*+)',
+}
+
 _N_FIELDS = len(TRANSACTION_COLUMNS)
 _POSITIONS = {name: position for position, name in enumerate(TRANSACTION_COLUMNS, start=1)}
 
@@ -32,6 +40,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``line_id`` counts from 1 through the files in path order. It is the same however Spark splits
     the files, which takes one extra pass that counts the lines of each split.
     """
+    spark = _with_fixed_splits(spark)
     lines = spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
@@ -94,6 +103,12 @@ def quarantined_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The :func:`quarantined_records` alone, found without parsing the ordinary lines."""
+    ordinary = ",".join(_ORDINARY_FIELDS[data_type] for data_type in TRANSACTION_COLUMNS.values())
+    return quarantined_records(parse_lines(lines.where(rf"raw_line NOT RLIKE r'\A{ordinary}\z'")))
+
+
 def line_counts(parsed: DataFrame) -> DataFrame:
     """Account for every line of each file, and count the fraud among its loaded records."""
     return parsed.groupBy("file_name").agg(
@@ -133,6 +148,16 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that splits files the same way even if executors come and go."""
+    settings = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
+    copy = spark.newSession()
+    for name, value in (settings | spark.conf.getAll).items():
+        if copy.conf.get(name, None) != value:
+            copy.conf.set(name, value)
+    return copy
+
+
 def _split_fields(lines: DataFrame) -> DataFrame:
     """Add ``is_skipped``, ``n_fields``, and each field as ``text_<column>`` or null."""
     as_text = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)

@@ -34,13 +34,13 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet dataset, and return its rows as stored."""
-        path = self.next_version(name)
+        path = self._next_version(name)
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a dataset of headed CSV files, and return its rows as stored."""
-        path = self.next_version(name)
+        path = self._next_version(name)
         rows.write.csv(path, header=True, escape='"')
         return self.spark.read.csv(path, rows.schema, header=True, escape='"', mode="FAILFAST")
 
@@ -91,7 +91,7 @@ class OutputFolder:
         marks = glob(self.spark, self.path, f"{pattern}/{_VERSION}/{_FINISHED}")
         return {mark.split("/")[-3]: mark.removesuffix(f"/{_FINISHED}") for mark in marks}
 
-    def next_version(self, name: str) -> str:
+    def _next_version(self, name: str) -> str:
         """The folder for the next write of a dataset, after any abandoned attempts."""
         attempts = glob(self.spark, self.path, f"{name}/{_VERSION}")
         last = int(attempts[-1].rpartition("/v")[2]) if attempts else 0
