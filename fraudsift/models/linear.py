@@ -6,6 +6,7 @@ problems are well conditioned, and so divide each feature's penalty by its varia
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -13,7 +14,10 @@ from fraudsift.models.base import Classifier
 from fraudsift.models.formulas import LinearModel
 from fraudsift.models.moments import Moments
 from fraudsift.models.newton import Expansion, log_loss, loss_sums, minimise, squared_hinge
-from fraudsift.models.training import Block, TrainingSet
+from fraudsift.models.training import Block, BlockSum, TrainingSet
+
+# Separable classes send an objective towards 0, where a relative tolerance is never met.
+NO_GAIN = 1e-15
 
 
 def signed_z_scores(block: Block, moments: Moments) -> np.ndarray:
@@ -46,7 +50,7 @@ class LinearSupportVectors(Classifier):
             sums = training.sum_blocks(term, (points.shape[-1] + 1,) * 2)
             return Expansion.of(sums, points, penalty)
 
-        solutions = minimise(expand, np.zeros_like(penalty), self.tolerance)
+        solutions = minimise(expand, np.zeros_like(penalty), self.tolerance, NO_GAIN)
         return [LinearModel.on_z_scores(training.features, *own) for own in zip(moments, solutions)]
 
 
@@ -60,7 +64,7 @@ class LogisticRegressionCV(Classifier):
 
     candidates: tuple[float, ...] = tuple(np.logspace(-4, 4, 10).tolist())
     n_folds: int = 3
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
 
     def fit_subsets(self, training: TrainingSet) -> list[LinearModel]:
         moments = [Moments.pooled(classes) for classes in training.class_moments()]
@@ -70,7 +74,7 @@ class LogisticRegressionCV(Classifier):
         penalty = _unit_penalties(moments)[:, None, None, :] / candidates[:, None]
         penalty = np.repeat(penalty, n_folds + 1, axis=1)
 
-        def expand(points: np.ndarray) -> Expansion:
+        def expand(sum_blocks: BlockSum, points: np.ndarray) -> Expansion:
             def term(subset: int, block: Block) -> np.ndarray:
                 rows, fold = signed_z_scores(block, moments[subset]), _deal_folds(block, n_folds)
                 kept = (rows[fold != left_out] for left_out in range(n_folds + 1))
@@ -82,10 +86,11 @@ class LogisticRegressionCV(Classifier):
                 )
 
             size = points.shape[-1] + 1
-            sums = training.sum_blocks(term, (*points.shape[1:3], size, size))
-            return Expansion.of(sums, points, penalty)
+            return Expansion.of(sum_blocks(term, (*points.shape[1:3], size, size)), points, penalty)
 
-        solutions = minimise(expand, np.zeros_like(penalty), self.tolerance)
+        solutions = np.zeros_like(penalty)
+        for sum_blocks in (training.warm_up(), training.sum_blocks):
+            solutions = minimise(partial(expand, sum_blocks), solutions, self.tolerance, NO_GAIN)
         winners = _fold_accuracies(training, moments, solutions[:, :-1]).round(12).argmax(axis=1)
         return [
             LinearModel.on_z_scores(

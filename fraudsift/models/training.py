@@ -1,5 +1,6 @@
 """Labelled rows as learners see them, and the passes that learners make over them."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -22,6 +23,9 @@ MAX_PARTITION_ROWS = 1_000_000
 
 N_QUANTILE_BINS = 128
 
+MIN_WARM_UP_ROWS = 100_000
+WARM_UP_SHARE = 0.1
+
 T = TypeVar("T")
 
 
@@ -47,6 +51,11 @@ class Block(NamedTuple):
         return np.random.default_rng([int(seed) % 2**64 for seed in (*seeds, self.row_id[0])])
 
 
+# What a block of a subset adds to an array, and a pass that adds such terms up for every subset.
+BlockTerm = Callable[[int, Block], np.ndarray]
+BlockSum = Callable[[BlockTerm, Sequence[int]], np.ndarray]
+
+
 class TrainingSet:
     """Rows with a unique bigint id, finite features and a 0/1 label, in overlapping subsets.
 
@@ -183,9 +192,7 @@ class TrainingSet:
             for subset in range(self.n_subsets)
         ]
 
-    def sum_blocks(
-        self, term: Callable[[int, Block], np.ndarray], shape: Sequence[int], packed: bool = True
-    ) -> np.ndarray:
+    def sum_blocks(self, term: BlockTerm, shape: Sequence[int], packed: bool = True) -> np.ndarray:
         """One pass: for each subset, the sum of ``term(subset, block)`` over its blocks.
 
         A learner that makes no other pass, and needs no random order, can skip the ``packed`` copy.
@@ -197,6 +204,23 @@ class TrainingSet:
         add_up = self.shuffled.sum if packed else partial(sum_batches, self.rows.mapInArrow)
         return add_up(terms, (self.n_subsets, *shape))
 
+    def warm_up(self) -> BlockSum:
+        """A cheaper :meth:`sum_blocks` for finding the start of a solver that ends on all rows.
+
+        On a large set it estimates each block's term from a part of the block.
+        """
+        if self.sizes.min() < MIN_WARM_UP_ROWS:
+            return self.sum_blocks
+
+        def estimate(term: BlockTerm, shape: Sequence[int]) -> np.ndarray:
+            def scaled_term(subset: int, block: Block) -> np.ndarray:
+                part = next(block.pieces(math.ceil(len(block.y) * WARM_UP_SHARE)))
+                return term(subset, part) * (len(block.y) / len(part.y))
+
+            return self.sum_blocks(scaled_term, shape)
+
+        return estimate
+
     def _once(self, name: str, compute: Callable[[], T]) -> T:
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._results:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +29,25 @@ def compare_classifiers(
 ) -> DataFrame:
     """Write ``cv_results``, ``leaderboard`` and ``best_model``, and return the leaderboard.
 
-    Each classifier's results are stored under ``fits`` as soon as they are known. A run that was
-    stopped goes on from there when it is started again on the same rows, folder and seed. Several
-    classifiers are fitted at once, so their times include some waiting for each other.
+    Each classifier's results are stored under ``fits`` as soon as they are known, and are used
+    again by any later run with the same rows, seed and settings. Several classifiers are fitted at
+    once, so their times include some waiting for each other.
     """
     classifiers = classifiers or default_classifiers(seed)
-    fits = output.child("fits")
-    fits.claim(seed=seed, rows=_fingerprint(rows))
+    fits = output.child(f"fits/{_fingerprint(rows)}-seed{seed}")
+    keys = {name: f"{name}-{crc32(repr(own).encode()):08x}" for name, own in classifiers.items()}
 
     def measure(validation: CrossValidation, name: str) -> None:
         results = validation.measure(classifiers[name])
-        fits.write(name, results.select(F.lit(name).alias("model"), "*"))
+        fits.write(keys[name], results.select(F.lit(name).alias("model"), "*"))
 
     finished = fits.finished("*")
-    if pending := [name for name in classifiers if name not in finished]:
+    if pending := [name for name, key in keys.items() if key not in finished]:
         with CrossValidation(rows, seed) as validation:
             concurrently(output.spark, (partial(measure, validation, name) for name in pending))
         finished = fits.finished("*")
 
-    results = output.spark.read.parquet(*(finished[name] for name in classifiers))
+    results = output.spark.read.parquet(*(finished[key] for key in keys.values()))
     written = output.write_all(
         cv_results=lambda: results.coalesce(1),
         leaderboard=lambda: leaderboard(results),
@@ -64,7 +65,8 @@ def predict_with_best(
 ) -> DataFrame:
     """Refit the comparison's winner on all rows, and classify each transaction's newest message.
 
-    Writes the comparison, the ``model``, the ``predictions`` and the ``unscorable`` messages.
+    Writes the comparison, the ``model``, the ``predictions`` and the ``unscorable`` messages. The
+    predictions of an earlier run are replaced by ``txn_id``: those that the feed lacks stay.
     """
     classifiers = classifiers or default_classifiers(seed)
     [best] = compare_classifiers(rows, output, seed, classifiers).where("place = 1").collect()
@@ -73,9 +75,12 @@ def predict_with_best(
 
     newest = checkpoint(newest_messages(feed))
     predicted = model.transform(scorable_rows(newest)).withColumn("model", F.lit(best.model))
+    predictions = predicted.select("txn_id", "message_id", "model", "prediction")
+    if output.has("predictions"):
+        untouched = output.read("predictions").join(newest, "txn_id", "left_anti")
+        predictions = predictions.unionByName(untouched)
     written = output.write_all(
-        predictions=lambda: predicted.select("txn_id", "message_id", "model", "prediction"),
-        unscorable=lambda: unscorable_rows(newest),
+        predictions=lambda: predictions, unscorable=lambda: unscorable_rows(newest)
     )
     return written["predictions"]
 
@@ -83,4 +88,4 @@ def predict_with_best(
 def _fingerprint(rows: DataFrame) -> str:
     """A text that changes with the rows' content but not with their order."""
     n_rows, digest = rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").collect()[0]
-    return f"{n_rows} with digest {digest}"
+    return f"{n_rows}rows-{(digest or 0) % 2**64:016x}"

@@ -185,8 +185,9 @@ def _cast(text: str, data_type: str) -> str:
         return text
     # A cast alone would also accept padding, suffixes as in "1d", "Infinity" and hexadecimal.
     is_plain = f"{text} >= '+' AND {text} < ':' AND instr('0123456789.', substr({text}, -1)) > 0"
-    if data_type == "double":
-        is_plain += f" AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    # It would refuse a fraction as an integer, but by an exception, which is slow.
+    for character in "xX" if data_type == "double" else ".eE":
+        is_plain += f" AND NOT contains({text}, '{character}')"
     return f"try_cast(IF({is_plain}, {text}, NULL) AS {data_type})"
 
 

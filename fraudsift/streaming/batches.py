@@ -3,27 +3,53 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fraudsift.functions.sql import named
 from fraudsift.runtime import checkpoint
 from fraudsift.sources.outputs import OutputFolder
 
+# Enough for aggregates with few groups, which would otherwise get a state store, and its files in
+# every batch, for each of the session's shuffle partitions.
+STATE_PARTITIONS = 4
 
-def drain(
-    stream: DataFrame,
-    output: OutputFolder,
-    handle: Callable[[DataFrame, int], None],
-    mode: str = "append",
-) -> None:
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+BatchHandler = Callable[[DataFrame, int], None]
+
+
+def drain(stream: DataFrame, output: OutputFolder, handle: BatchHandler) -> None:
     """Pass each waiting micro-batch to ``handle``; progress is kept in the output folder."""
-    query = (
+    _await(_start(stream, output, handle, "append"))
+
+
+def drain_aggregate(aggregate: DataFrame, output: OutputFolder, handle: BatchHandler) -> None:
+    """Pass the whole result of an aggregate with few groups to ``handle`` after each batch."""
+    # A query copies the session's settings when it starts.
+    settings = aggregate.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+    try:
+        query = _start(aggregate, output, handle, "complete")
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
+    _await(query)
+
+
+def _start(
+    stream: DataFrame, output: OutputFolder, handle: BatchHandler, mode: str
+) -> StreamingQuery:
+    return (
         stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
         .option("checkpointLocation", f"{output.path}/progress")
         .trigger(availableNow=True)
         .start()
     )
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
@@ -76,7 +102,7 @@ def publish_aggregate(aggregate: DataFrame, output: OutputFolder, name: str) ->
         # Even a replayed batch must be computed, as that is what brings Spark's state up to date.
         states.add(batch_id, checkpoint(rows).coalesce(1))
 
-    drain(aggregate, output, publish, mode="complete")
+    drain_aggregate(aggregate, output, publish)
     return states.read_latest(aggregate.schema)
 
 

@@ -12,7 +12,7 @@ from fraudsift.models.store import load_model, save_model
 from fraudsift.runtime import small_table
 from fraudsift.schema import FEATURES, LABEL
 from fraudsift.sources.outputs import OutputFolder
-from fraudsift.streaming.batches import BatchSeries, drain
+from fraudsift.streaming.batches import BatchSeries, drain, drain_aggregate
 
 _PARAMETER_SCHEMA = (
     f"{LABEL} int, feature string, n bigint, class_prior double, mean double, "
@@ -51,7 +51,7 @@ def learn_gaussian_bayes(cases: DataFrame, output: OutputFolder) -> DataFrame:
             save_model(models.folder, models.part(batch_id), model)
 
     moments = cases.groupBy(LABEL).agg(*named(**moment_aggregates(FEATURES)))
-    drain(moments, output, publish, mode="complete")
+    drain_aggregate(moments, output, publish)
     return parameters.read_latest(StructType.fromDDL(_PARAMETER_SCHEMA))
 
 

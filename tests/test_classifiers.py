@@ -118,6 +118,15 @@ def test_losing_every_cached_block_before_each_pass_changes_nothing(spark, monke
     assert to_pandas(_classifier(name).fit(rows).transform(rows), "txn_id").equals(expected)
 
 
+@pytest.mark.parametrize("name", ["logistic_cv", "gaussian_process", "svc_rbf", "nu_svc"])
+def test_a_warm_up_on_part_of_the_rows_leads_to_the_same_model(spark, monkeypatch, name):
+    rows = to_spark(spark, support.blobs(3000, gap=2.0))
+    expected = to_pandas(_classifier(name).fit(rows).transform(rows), "txn_id")
+    monkeypatch.setattr("fraudsift.models.training.MIN_WARM_UP_ROWS", 0)
+    found = to_pandas(_classifier(name).fit(rows).transform(rows), "txn_id")
+    assert (found.margin - expected.margin).abs().mean() <= 0.02 * expected.margin.std()
+
+
 def test_odd_labels_and_features_are_refused(spark):
     frame = support.blobs(10)
     with pytest.raises(ValueError, match="labels must be 0 or 1"):

@@ -1,7 +1,6 @@
 """The batch jobs from end to end, including what they write and how they resume."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -9,14 +8,15 @@ import pytest
 
 from fraudsift import cli
 from fraudsift.models.bayes import BernoulliNaiveBayes, GaussianNaiveBayes
+from fraudsift.models.neighbours import NearestNeighbours
 from fraudsift.models.selection import CLASSIFIERS
 from fraudsift.models.store import load_model
 from fraudsift.operators.features import usable_rows
-from fraudsift.operators.sampling import balance_classes
 from fraudsift.plans import comparison, study
+from fraudsift.plans.datasets import balanced_rows
 from fraudsift.queries import defining_sql, modelling, preparation
 from fraudsift.sources.outputs import OutputFolder
-from fraudsift.sources.tables import read_log
+from fraudsift.sources.tables import read_log, read_table
 from tests import support
 from tests.support import accuracy, to_pandas
 
@@ -132,22 +132,40 @@ def test_the_best_classifier_is_found_and_applied_to_the_newest_messages(spark,
     assert support.mean_recall(predictions.merge(newest)) >= 0.8
 
 
-@dataclass(eq=False, kw_only=True)
-class _Failing(GaussianNaiveBayes):
-    def fit_subsets(self, training):
-        raise InterruptedError
+def _stop(*arguments):
+    raise InterruptedError
 
 
-def test_a_stopped_comparison_keeps_its_finished_fits(spark, tiny_dir, output):
-    rows = balance_classes(usable_rows(read_log(spark, tiny_dir)))
-    first = {"b": BernoulliNaiveBayes(), "a": _Failing()}
-    second = {"b": _Failing(), "a": BernoulliNaiveBayes()}
+def test_a_stopped_comparison_keeps_its_finished_fits(spark, tiny_dir, output, monkeypatch):
+    rows = balanced_rows(read_log(spark, tiny_dir))
+    rivals = {"b": BernoulliNaiveBayes(), "a": BernoulliNaiveBayes(), "c": GaussianNaiveBayes()}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(GaussianNaiveBayes, "fit_subsets", _stop)
+        comparison.compare_classifiers(rows, output, classifiers=rivals)
+
+    monkeypatch.setattr(BernoulliNaiveBayes, "fit_subsets", _stop)
+    board = to_pandas(comparison.compare_classifiers(rows, output, classifiers=rivals), "place")
+    places = board.set_index("model").place
+    assert places["b"] == places["a"] + 1
+    assert [row.model for row in output.read("best_model").collect()] == [board.model[0]]
+
     with pytest.raises(InterruptedError):
-        comparison.compare_classifiers(rows, output, classifiers=first)
-    board = to_pandas(comparison.compare_classifiers(rows, output, classifiers=second), "place")
-    assert board.test_accuracy_mean.nunique() == 1
-    assert board.model.tolist() == ["a", "b"]
-    assert [row.model for row in output.read("best_model").collect()] == ["a"]
+        comparison.compare_classifiers(rows.where("amount > 9000"), output, classifiers=rivals)
+    with pytest.raises(InterruptedError):
+        changed = {"a": BernoulliNaiveBayes(smoothing=2)}
+        comparison.compare_classifiers(rows, output, classifiers=changed)
+
+
+def test_a_rerun_replaces_predictions_by_transaction(spark, odd_dir, output):
+    rows, rivals = balanced_rows(read_log(spark, odd_dir)), {"knn": NearestNeighbours()}
+    feed = read_table(spark, odd_dir, "transaction_feed")
+
+    def predict(messages, folder):
+        return sorted(comparison.predict_with_best(rows, messages, folder, 0, rivals).collect())
+
+    predict(feed.where("message_id < 200"), output)
+    in_two_runs = predict(feed.where("message_id >= 200"), output)
+    assert in_two_runs == predict(feed, OutputFolder(spark))
 
 
 def test_a_stopped_study_resumes_and_accounts_for_every_row(spark, data_dir, tmp_path, monkeypatch):
@@ -157,11 +175,8 @@ def test_a_stopped_study_resumes_and_accounts_for_every_row(spark, data_dir, tmp
     for file_name, own in lines.groupby("file_name"):
         (exports / file_name).write_text("\n".join(own.raw_line) + "\n", encoding="utf-8")
 
-    def stop(*arguments):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(study, "compare_classifiers", stop)
+        patch.setattr(study, "compare_classifiers", _stop)
         study.run_study(spark, str(exports), str(folder), seed=3)
     sizes = dict(study.run_study(spark, str(exports), str(folder), seed=3).collect())
     assert not list(folder.glob("*/v000002"))
