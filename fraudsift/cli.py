@@ -13,6 +13,7 @@ from fraudsift import queries
 from fraudsift.plans.ingest import load_exports
 from fraudsift.plans.study import run_study
 from fraudsift.sources.outputs import OutputFolder
+from fraudsift.streaming.ingest import load_new_exports
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
@@ -44,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = run_study(spark, arguments.input_dir, arguments.output_dir, arguments.seed)
     elif arguments.command == "load":
         result = load_exports(arguments.input_dir, OutputFolder(spark, arguments.output_dir))
+    elif arguments.command == "load-new":
+        result = load_new_exports(arguments.input_dir, OutputFolder(spark, arguments.output_dir))
     elif arguments.command == "show":
         result = OutputFolder(spark, arguments.output_dir).read(arguments.dataset)
     else:
@@ -69,7 +72,8 @@ def _parser() -> argparse.ArgumentParser:
 
     study = commands.add_parser("study", help="run or resume the whole study on CSV exports")
     load = commands.add_parser("load", help="load CSV exports into a typed table")
-    for command in (study, load):
+    load_new = commands.add_parser("load-new", help="append the exports not loaded so far")
+    for command in (study, load, load_new):
         command.add_argument("input_dir", help="the folder of CSV files")
         command.add_argument("output_dir")
 

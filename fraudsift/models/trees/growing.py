@@ -15,9 +15,8 @@ from fraudsift.models.trees.crown import TreeRules, grow_crown, routed_rows, rou
 from fraudsift.models.trees.subtree import LEAF, SubtreeGrower
 from fraudsift.runtime import scratch_table, task_count, union_all
 
-# A node is crowded, and so belongs to the crown, if it has over a quarter of the rows, or over
-# 22 MB of them with nine features. Below 2 MB, another aggregate costs more than it can save.
-MIN_SUBTREES = 4
+# A node is crowded, and so belongs to the crown, if it has over half of the rows, or over 22 MB of
+# them with nine features. Below 2 MB, another aggregate costs more than it can save.
 MAX_SUBTREE_ROWS = 250_000
 MIN_CROWDED_ROWS = 25_000
 
@@ -51,7 +50,7 @@ def grow_forests(training: TrainingSet, rules: TreeRules) -> DataFrame:
     is a single tree, and the subtrees grow instead: to 107 MB at forty billion.
     """
     n_rows, trees = int(training.sizes.max()), range(training.n_subsets * rules.n_trees)
-    subtree_rows = min(max(n_rows // MIN_SUBTREES, MIN_CROWDED_ROWS), MAX_SUBTREE_ROWS)
+    subtree_rows = min(max(n_rows // 2, MIN_CROWDED_ROWS), MAX_SUBTREE_ROWS)
     subtree_rows = max(subtree_rows, math.ceil(n_rows / MAX_CROWDED_NODES))
     at_a_time = MAX_CROWDED_NODES // math.ceil(n_rows / subtree_rows)
     tables = []

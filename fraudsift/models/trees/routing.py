@@ -6,7 +6,7 @@ import pandas as pd
 # Per node: feature, threshold, position of the left child, value. A leaf is its own left child.
 LinkedTree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-_STEPS_BETWEEN_CHECKS = 4
+_STEPS_BETWEEN_CHECKS = 6
 
 
 def link_tree(nodes: pd.DataFrame) -> LinkedTree:
@@ -70,6 +70,8 @@ def _walk(
     while (under_way := np.flatnonzero(left[at] != at)).size:
         rows, at = rows[under_way], at[under_way]
         for _ in range(_STEPS_BETWEEN_CHECKS):
-            at = left[at] + (flat[feature[at] * n_rows + rows] > threshold[at])
+            # All positions are valid; clipping them is merely faster than checking them.
+            values = flat.take(feature.take(at, mode="clip") * n_rows + rows, mode="clip")
+            at = left.take(at, mode="clip") + (values > threshold.take(at, mode="clip"))
         reached[rows] = at
     return reached

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudsift.functions.sql import is_finite, named, rows_of
 from fraudsift.runtime import small_table
 from fraudsift.schema import LABEL, TRANSACTION_COLUMNS
+from fraudsift.sources.files import file_stream
 
 # Field texts that stand for a missing value.
 NULL_TEXTS = ("", "NA", "NaN")
@@ -40,21 +41,27 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``line_id`` counts from 1 through the files in path order. It is the same however Spark splits
     the files, which takes one extra pass that counts the lines of each split.
     """
-    spark = _with_fixed_splits(spark)
-    lines = spark.read.text(str(folder), recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "value AS raw_line",
-    )
+    text = _with_fixed_splits(spark).read.text(str(folder), recursiveFileLookup=True)
+    return number_lines(_located(text))
+
+
+def stream_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that arrive under a folder, ready for :func:`number_lines`."""
+    return _located(file_stream(spark).text(str(folder), recursiveFileLookup=True))
+
+
+def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
+    """Give lines their ``line_id``; their partitions must be the same whenever they are read."""
+    lines = located.selectExpr("*", "monotonically_increasing_id() AS position")
     split_key = ["file_name", "split_start"]
     splits = lines.groupBy(*split_key).agg(*named(first="min(position)", n="count(*)")).collect()
 
-    shifts, next_id = [], 1
+    shifts, next_id = [], first_id
     for file_name, split_start, first_position, n_lines in sorted(splits):
         shifts.append((file_name, split_start, next_id - first_position))
         next_id += n_lines
-    lookup = small_table(spark, shifts, "file_name string, split_start bigint, shift bigint")
+    ddl = "file_name string, split_start bigint, shift bigint"
+    lookup = small_table(lines.sparkSession, shifts, ddl)
     if len(shifts) <= MAX_BROADCAST_SPLITS:
         lookup = F.broadcast(lookup)
     return lines.join(lookup, split_key).selectExpr(
@@ -148,6 +155,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _located(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "value AS raw_line",
+    )
+
+
 def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     """A copy of the session that splits files the same way even if executors come and go."""
     settings = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}

@@ -1,9 +1,25 @@
-"""The few file system calls that DataFrames do not offer, on whatever Hadoop can reach."""
+"""Finding and following files, on any file system that Hadoop can reach."""
 
 import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# Limits the work that a stream repeats after a failure, however large its backlog is.
+BATCH_BYTES_PER_CORE = 512 * 2**20
+
+# By default Spark would ignore a file whose time stamp is a week behind that of the newest.
+MAX_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, oldest first, in batches of a bounded size."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch is not None:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
 
 
 def escape_glob(path: str) -> str:

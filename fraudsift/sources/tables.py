@@ -5,13 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsift.schema import TABLES
-from fraudsift.sources.files import escape_glob, is_file
-
-# Limits the work that a stream repeats after a failure, however large its backlog is.
-BATCH_BYTES_PER_CORE = 512 * 2**20
-
-# By default Spark would ignore a file whose time stamp is a week behind that of the newest.
-MAX_FILE_AGE = "36500d"
+from fraudsift.sources.files import escape_glob, file_stream, is_file
 
 
 def check_columns(table: DataFrame, expected: Mapping[str, str]) -> None:
@@ -51,14 +45,8 @@ def read_cases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of its files, oldest first, in batches of a bounded size."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    reader = reader.option("maxFileAge", MAX_FILE_AGE)
-    if files_per_batch is None:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """A table as a stream of its files."""
+    reader = file_stream(spark, files_per_batch).schema(read_table(spark, data_dir, name).schema)
     path = f"{data_dir}/{name}.parquet"
     if is_file(spark, path):
         # A stream takes a plain path for a folder, whereas a pattern may match a single file.

@@ -82,13 +82,13 @@ class BatchSeries:
             self.folder.write(self.part(batch_id), rows)
 
     def read(
-        self, schema: StructType, wanted: Callable[[int], bool] = lambda batch_id: True
+        self, schema: StructType | str, wanted: Callable[[int], bool] = lambda batch_id: True
     ) -> DataFrame:
         """The rows of all parts, or of those whose batch id is ``wanted``."""
         paths = (path for batch_id, path in self.parts().items() if wanted(batch_id))
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
-    def read_latest(self, schema: StructType, before: float = float("inf")) -> DataFrame:
+    def read_latest(self, schema: StructType | str, before: float = float("inf")) -> DataFrame:
         """The rows of the newest part, optionally ``before`` some batch; none if there is none."""
         newest = max((batch_id for batch_id in self.parts() if batch_id < before), default=None)
         return self.read(schema, lambda batch_id: batch_id == newest)

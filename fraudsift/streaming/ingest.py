@@ -9,8 +9,10 @@ from fraudsift.schema import TRANSACTION_COLUMNS
 from fraudsift.sources.csv_exports import (
     line_counts,
     loaded_records,
+    number_lines,
     parse_lines,
     quarantined_records,
+    stream_export_lines,
 )
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.streaming.batches import BatchSeries, drain
@@ -19,27 +21,54 @@ from fraudsift.streaming.batches import BatchSeries, drain
 MAX_CHANGED_SHARE = 0.1
 MAX_CHANGE_PARTS = 1000
 
+_LINE_COUNTS = (
+    "file_name string, n_loaded bigint, n_quarantined bigint, n_skipped bigint, n_fraud bigint"
+)
 
-def load_export_stream(lines: DataFrame, output: OutputFolder) -> DataFrame:
-    """Append arriving lines to ``loaded`` or ``quarantined``; return each file's line counts."""
-    loaded, quarantined, counts = (
-        BatchSeries(output, name) for name in ("loaded", "quarantined", "line_counts")
-    )
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = checkpoint(batch)
+class _ExportTables:
+    """Where arriving lines go: ``loaded``, ``quarantined``, and each file's ``line_counts``."""
+
+    def __init__(self, output: OutputFolder):
+        self._loaded = BatchSeries(output, "loaded")
+        self._quarantined = BatchSeries(output, "quarantined")
+        self._counts = BatchSeries(output, "line_counts")
+
+    def append(self, lines: DataFrame, batch_id: int) -> None:
+        """Store a batch of lines that have their ids."""
+        parsed = checkpoint(parse_lines(lines))
         steps = [
-            lambda: loaded.add(batch_id, loaded_records(parsed)),
-            lambda: quarantined.add(batch_id, quarantined_records(parsed)),
-            lambda: counts.add(batch_id, line_counts(parsed)),
+            lambda: self._loaded.add(batch_id, loaded_records(parsed)),
+            lambda: self._quarantined.add(batch_id, quarantined_records(parsed)),
+            lambda: self._counts.add(batch_id, line_counts(parsed)),
         ]
-        concurrently(output.spark, steps)
+        concurrently(lines.sparkSession, steps)
+
+    def number_and_append(self, located: DataFrame, batch_id: int) -> None:
+        """Store a batch of lines under the ids that follow those of all earlier batches."""
+        earlier = self._counts.read(_LINE_COUNTS, lambda other: other < batch_id)
+        [[n_lines]] = earlier.selectExpr("sum(n_loaded + n_quarantined + n_skipped)").collect()
+        self.append(number_lines(checkpoint(located), first_id=(n_lines or 0) + 1), batch_id)
+
+    def totals(self) -> DataFrame:
+        """Each file's line counts over all batches."""
+        per_batch = self._counts.read(_LINE_COUNTS)
+        sums = {name: f"sum({name})" for name in per_batch.columns if name != "file_name"}
+        return per_batch.groupBy("file_name").agg(*named(**sums))
+
+
+def load_export_stream(lines: DataFrame, output: OutputFolder) -> DataFrame:
+    """Append a stream of numbered lines to the typed table or the quarantine, and count them."""
+    tables = _ExportTables(output)
+    drain(lines, output, tables.append)
+    return tables.totals()
+
 
-    parsed_lines = parse_lines(lines)
-    drain(parsed_lines, output, load)
-    per_batch = counts.read(line_counts(parsed_lines).schema)
-    totals = {name: f"sum({name})" for name in per_batch.columns if name != "file_name"}
-    return per_batch.groupBy("file_name").agg(*named(**totals))
+def load_new_exports(input_dir: str, output: OutputFolder) -> DataFrame:
+    """The same for the CSV files that have arrived in a folder since the last run."""
+    tables = _ExportTables(output)
+    drain(stream_export_lines(output.spark, input_dir), output, tables.number_and_append)
+    return tables.totals()
 
 
 class CurrentLog:

@@ -1,7 +1,6 @@
 """Models that keep learning as investigated cases arrive; each batch saves one under ``models``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from fraudsift.functions.sql import named
 from fraudsift.models.base import FittedModel
@@ -52,7 +51,7 @@ def learn_gaussian_bayes(cases: DataFrame, output: OutputFolder) -> DataFrame:
 
     moments = cases.groupBy(LABEL).agg(*named(**moment_aggregates(FEATURES)))
     drain_aggregate(moments, output, publish)
-    return parameters.read_latest(StructType.fromDDL(_PARAMETER_SCHEMA))
+    return parameters.read_latest(_PARAMETER_SCHEMA)
 
 
 def learn_online(cases: DataFrame, output: OutputFolder, learner: OnlineClassifier) -> FittedModel:

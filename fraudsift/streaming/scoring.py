@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from fraudsift.models.isolation import IsolationForest
 from fraudsift.models.store import load_model, save_model
@@ -48,4 +47,4 @@ def apply_saved_model(feed: DataFrame, output: OutputFolder, added: Mapping[str,
         concurrently(output.spark, steps)
 
     drain(feed, output, score)
-    return scored.read(StructType.fromDDL(", ".join(map(" ".join, columns.items()))))
+    return scored.read(", ".join(f"{name} {data_type}" for name, data_type in columns.items()))

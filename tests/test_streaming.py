@@ -21,6 +21,18 @@ from tests import support
 from tests.support import assert_same_rows, run_sql, to_pandas
 
 
+def _forget_last_commit(output_dir):
+    """Leave the progress as a crash would that came after a batch had written its output."""
+    commits = Path(output_dir, "progress", "commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for file in [*commits.glob(f"{last}*"), *commits.glob(f".{last}.*")]:
+        file.unlink()
+
+
+def _stored(output_dir, name):
+    return pd.concat(map(pd.read_parquet, Path(output_dir, name).glob("batch-*/v*")))
+
+
 class Arrivals:
     """A copy of a data folder in which one table's rows arrive a file at a time."""
 
@@ -39,26 +51,15 @@ class Arrivals:
             number = len(list(self._folder.iterdir()))
             pq.write_table(self._waiting.pop(0), self._folder / f"{number:03d}.parquet")
 
-    def forget_last_commit(self):
-        """Leave the progress as a crash would that came after a batch had written its output."""
-        commits = Path(self.output_dir, "progress", "commits")
-        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-        for file in [*commits.glob(f"{last}*"), *commits.glob(f".{last}.*")]:
-            file.unlink()
-
     def run_with_a_crash(self, spark, query):
         """Three batches with a restart after each, of which the second is replayed."""
         for _ in range(2):
             self.deliver()
             query(spark, self.data_dir, self.output_dir)
-        self.forget_last_commit()
+        _forget_last_commit(self.output_dir)
         self.deliver()
         return query(spark, self.data_dir, self.output_dir)
 
-    def stored(self, name):
-        parts = Path(self.output_dir, name).glob("batch-*/v*")
-        return pd.concat(map(pd.read_parquet, parts))
-
 
 @pytest.mark.parametrize(
     ("name", "table"),
@@ -79,9 +80,29 @@ def test_each_export_line_is_stored_once(spark, odd_dir, tmp_path):
     result = arrivals.run_with_a_crash(spark, streams.stream_load_csv)
     expected = run_sql(odd_dir, defining_sql("stream_load_csv"))
     assert_same_rows(result, expected)
-    loaded = arrivals.stored("loaded")
+    loaded = _stored(arrivals.output_dir, "loaded")
     assert len(loaded) == loaded.txn_id.nunique() == expected.to_pandas().n_loaded.sum()
-    assert len(arrivals.stored("quarantined")) == expected.to_pandas().n_quarantined.sum()
+    quarantined = _stored(arrivals.output_dir, "quarantined")
+    assert len(quarantined) == expected.to_pandas().n_quarantined.sum()
+
+
+def test_new_csv_files_continue_the_ids_even_after_a_crash(spark, tmp_path, output):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+
+    def arrive(file_name, *steps):
+        # Made-up records; a step that is no number sends its line to the quarantine.
+        lines = ["step,type", *(f"{step},DEBIT,1.5,C1,0,0,C2,0,0,0,0" for step in steps)]
+        (folder / file_name).write_text("\n".join(lines))
+        return ingest.load_new_exports(str(folder), output)
+
+    arrive("c.csv", 10, 11)
+    arrive("b.csv", "noon", 12)
+    _forget_last_commit(output.path)
+    counts = to_pandas(arrive("a.csv", 13), "file_name")
+    assert (counts.n_loaded.tolist(), counts.n_quarantined.tolist()) == ([1, 1, 2], [0, 1, 0])
+    loaded = _stored(output.path, "loaded")
+    assert sorted(zip(loaded.txn_id, loaded.step)) == [(2, 10), (3, 11), (6, 12), (8, 13)]
 
 
 @pytest.mark.parametrize(("changed_share", "n_snapshots"), [(0.0, 4), (0.08, 2), (10.0, 1)])
@@ -103,7 +124,7 @@ def _scored_like_a_batch(spark, data_dir, tmp_path, query):
     expected = model.transform(scorable_rows(messages)).select(result.columns)
     found = to_pandas(result, "message_id")
     assert found.equals(to_pandas(expected, "message_id"))
-    assert len(found) + len(arrivals.stored("unscorable")) == messages.count()
+    assert len(found) + len(_stored(arrivals.output_dir, "unscorable")) == messages.count()
     assert not Path(arrivals.output_dir, "model", "v000002").exists()
     return found.merge(to_pandas(messages))
 
