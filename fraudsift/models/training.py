@@ -2,7 +2,7 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, TypeVar
 
@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fraudsift.functions.arrow import to_matrix
-from fraudsift.functions.sql import array, key_at, named, number, random_key, vector
+from fraudsift.functions.sql import (
+    all_of,
+    array,
+    is_finite,
+    key_at,
+    named,
+    number,
+    random_key,
+    vector,
+)
 from fraudsift.models.moments import Moments, group_moments, with_covariances
 from fraudsift.models.packed import PackedRows, sum_batches
 from fraudsift.operators.quantiles import SKETCH_ACCURACY, for_sketching
@@ -112,12 +121,7 @@ class TrainingSet:
             return self.by_subset("label", *values)
 
         groups = self._once("variances", lambda: group_moments(members(), keys, names))
-        if any(label not in (0, 1) for _, label in groups):
-            raise ValueError("labels must be 0 or 1")
-        if not all(np.isfinite(moments.mean).all() for moments in groups.values()):
-            raise ValueError("features must be finite")
-        if len({subset for subset, _ in groups}) < self.n_subsets:
-            raise ValueError("there are no training rows")
+        self._check({key: np.isfinite(moments.mean).all() for key, moments in groups.items()})
         if covariances:
             complete = partial(with_covariances, members(), keys, names, groups)
             groups = self._once("covariances", complete)
@@ -144,13 +148,12 @@ class TrainingSet:
     @property
     def sizes(self) -> np.ndarray:
         """The number of rows in each subset."""
-        return np.array([moments.n for moments in self.moments])
+        return self._once("counts", self._class_counts).sum(axis=1)
 
     @property
     def fraud_counts(self) -> np.ndarray:
         """The number of fraud rows in each subset."""
-        per_subset = self.moments_by_label()
-        return np.array([classes[1].n if 1 in classes else 0 for classes in per_subset])
+        return self._once("counts", self._class_counts)[:, 1]
 
     @property
     def shuffled(self) -> PackedRows:
@@ -221,6 +224,28 @@ class TrainingSet:
 
         return estimate
 
+    def _class_counts(self) -> np.ndarray:
+        """Rows per subset and label, taken from the moments if some learner has needed those."""
+        if "variances" in self._results:
+            found = {key: moments.n for key, moments in self._results["variances"].items()}
+        else:
+            complete = all_of(is_finite(f"features[{i}]") for i in range(len(self.features)))
+            tallies = named(n="count(*)", n_complete=f"count_if({complete})")
+            groups = self.by_subset("label", "features").groupBy("subset", "label")
+            rows = groups.agg(*tallies).collect()
+            self._check({(row.subset, row.label): row.n == row.n_complete for row in rows})
+            found = {(row.subset, row.label): row.n for row in rows}
+        return np.array([[found.get((s, y), 0) for y in (0, 1)] for s in range(self.n_subsets)])
+
+    def _check(self, is_complete: Mapping[tuple[int, int], bool]) -> None:
+        """Raise unless each subset occurs, with 0/1 labels and finite features."""
+        if any(label not in (0, 1) for _, label in is_complete):
+            raise ValueError("labels must be 0 or 1")
+        if not all(is_complete.values()):
+            raise ValueError("features must be finite")
+        if len({subset for subset, _ in is_complete}) < self.n_subsets:
+            raise ValueError("there are no training rows")
+
     def _once(self, name: str, compute: Callable[[], T]) -> T:
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._results:

@@ -7,7 +7,6 @@ from fraudsift.models.isolation import IsolationForest
 from fraudsift.operators.features import scorable_cases, usable_cases, usable_rows
 from fraudsift.plans import anomalies
 from fraudsift.plans.datasets import balanced_splits
-from fraudsift.runtime import spread
 from fraudsift.schema import FEATURES, LABEL
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import read_cases, read_log, read_table
@@ -20,7 +19,7 @@ def _training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_log(spark: SparkSession, data_dir: str, seed: int, keep: list[str]) -> DataFrame:
-    rows = spread(usable_rows(read_log(spark, data_dir)))
+    rows = usable_rows(read_log(spark, data_dir))
     _, labelled = IsolationForest(seed=seed).fit_transform(rows, keep)
     return labelled
 

@@ -23,7 +23,7 @@ def score_feed(cases: DataFrame, feed: DataFrame, output: OutputFolder, seed: in
 def flag_feed(log: DataFrame, feed: DataFrame, output: OutputFolder, seed: int = 0) -> DataFrame:
     """Mark messages that are unusual for the log, by a model and cutoff that never change."""
     if not output.has("model"):
-        save_model(output, "model", IsolationForest(seed=seed).fit(spread(scorable_rows(log))))
+        save_model(output, "model", IsolationForest(seed=seed).fit(scorable_rows(log)))
     added = {"score": "double", "cutoff": "double", "anomaly": "int"}
     return apply_saved_model(feed, output, added)
 
@@ -39,7 +39,7 @@ def apply_saved_model(feed: DataFrame, output: OutputFolder, added: Mapping[str,
 
     def score(batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(batch, batch_id, output)
-        results = model.transform(scorable_rows(fresh)).selectExpr(*columns)
+        results = model.transform(spread(scorable_rows(fresh))).selectExpr(*columns)
         steps = [
             lambda: scored.add(batch_id, results),
             lambda: unscorable.add(batch_id, unscorable_rows(fresh)),
