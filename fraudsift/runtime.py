@@ -61,7 +61,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for rows that are later read a column at a time."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

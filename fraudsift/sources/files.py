@@ -39,6 +39,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.getFileStatus(path).isFile()
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, unless there is one."""
     file_system, path = _resolve(spark, location)
