@@ -20,9 +20,11 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = buffers_of(texts)
     before, after = data[:-1], data[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = _within(before, "!~") & ((after == ord(" ")) | _within(after, "\t\r"))
+    is_cut[:-2] = (before == ord(" ")) & _within(after, "!~")
+    # What follows a text's last space belongs to the next text.
+    is_cut[offsets - 1] = False
+    is_cut[1:-1] |= _within(before, "!~") & ((after == ord(" ")) | _within(after, "\t\r"))
     is_cut[1:-1] |= _within(before | 0x20, "az") & ((after == ord(".")) | (after == ord(",")))
-    is_cut[:-2] |= (before == ord(" ")) & _within(after, "!~")
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_buffer(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
