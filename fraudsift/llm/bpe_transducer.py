@@ -77,6 +77,11 @@ class BpeTransducer:
         self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
         self._forget()
 
+    @property
+    def n_states(self) -> int:
+        """How many states have been built."""
+        return len(self._guesses)
+
     def encode(self, data: bytes) -> list[int]:
         """The ids for one stretch of bytes, read once from left to right."""
         ids, state, arcs = [], 0, self._arcs

@@ -121,8 +121,16 @@ def reported_speech(place: str, symbol: Symbol) -> Arc:
     return "own" if symbol == Symbol.NEWLINE else moves.get((place, symbol), place), symbol, 1.0
 
 
+# Each transducer's start state and rule, in the order in which they read each other's output.
+CASCADE = (
+    (False, insults),
+    (0, threats),
+    (None, targets),
+    (-1, negations),
+    ("own", reported_speech),
+)
+
+
 def abuse_grammar() -> Transducer:
     """The five transducers composed. A line end always leads back to the start state."""
-    parts = (False, insults), (0, threats), (None, targets), (-1, negations)
-    machines = [Transducer.from_rule(*part) for part in (*parts, ("own", reported_speech))]
-    return reduce(Transducer.compose, machines)
+    return reduce(Transducer.compose, (Transducer.from_rule(*part) for part in CASCADE))
