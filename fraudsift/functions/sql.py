@@ -65,6 +65,11 @@ def ratio_or_zero(part: str, whole: str) -> str:
     return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
+def ceil_division(column: str, divisor: int) -> str:
+    """A bigint divided by a positive number and rounded up, exactly even beyond 2 ** 53."""
+    return f"({column} DIV {divisor} + int({column} % {divisor} > 0))"
+
+
 def percent_text(part: str, whole: str, decimals: int) -> str:
     """A ratio of counts as text like ``2.04%``, or null if ``whole`` is 0.
 

@@ -4,14 +4,15 @@ from abc import abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from fraudsift.models.stages import FieldParams, Storable
 from fraudsift.models.training import TrainingSet
 from fraudsift.schema import FEATURES, LABEL
 
 
 @dataclass(eq=False)
-class FittedModel(Model):
+class FittedModel(Model, Storable):
     """A model whose ``transform`` adds columns to rows that have its numeric ``features``."""
 
     features: tuple[str, ...]
@@ -20,9 +21,13 @@ class FittedModel(Model):
         super().__init__()
         self.features = tuple(self.features)
 
+    def prediction_column(self) -> Column | None:
+        """The prediction of a model that scores in Python, so that several can share one worker."""
+        return None
+
 
 @dataclass(eq=False, kw_only=True)
-class Learner(Estimator):
+class Learner(FieldParams, Estimator, Storable):
     """An estimator for rows with a unique bigint id and finite numeric features."""
 
     id_col: str = "txn_id"
@@ -47,6 +52,24 @@ class Classifier(Learner):
     def fit_subsets(self, training: TrainingSet) -> list[FittedModel]:
         """One model per subset, using the columns that the training set was built from."""
 
+    def prepare(self, training: TrainingSet) -> object:
+        """Compute the training set's shared results that this classifier needs."""
+        return training.moments, training.shuffled
+
+    def fit_prepared(self, training: TrainingSet) -> list[FittedModel]:
+        """The rest of :meth:`fit_subsets`, which consists of passes over the packed rows."""
+        return self.fit_subsets(training)
+
+
+class DirectClassifier(Classifier):
+    """A classifier that makes no such passes, so that its whole fit counts as preparation."""
+
+    def prepare(self, training: TrainingSet) -> list[FittedModel]:
+        return training.shared.once(repr(self), lambda: self.fit_subsets(training))
+
+    def fit_prepared(self, training: TrainingSet) -> list[FittedModel]:
+        return self.prepare(training)
+
 
 def with_prediction(rows: DataFrame, column: str, threshold: float = 0) -> DataFrame:
     """Add ``prediction``, which is 1 where the column exceeds the threshold."""

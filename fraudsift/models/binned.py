@@ -6,34 +6,31 @@ import numpy as np
 import pyarrow as pa
 
 from fraudsift.functions.arrow import from_matrix, to_matrix
-from fraudsift.models.training import N_QUANTILE_BINS, TrainingSet
+from fraudsift.models.training import N_QUANTILE_BINS, TrainingSet, subset_blocks
 
 # Given a subset and rows of bins, an amount for each row's margin.
 MarginChange = Callable[[int, np.ndarray], np.ndarray]
 
 
 class BinnedRows:
-    """One byte per feature, and a running margin per subset that is NaN outside the subset.
+    """Batches of one subset each, with a byte per feature and a running margin per row.
 
-    Use it in a ``with`` block, which releases the cache.
+    Every subset has bins of its own. Use it in a ``with`` block, which releases the cache.
     """
 
     def __init__(self, training: TrainingSet):
         self._n_subsets = training.n_subsets
-        cuts = training.quantile_cuts
-        self.upper_edges = np.full((len(cuts), N_QUANTILE_BINS), np.inf)
-        for edges, feature_cuts in zip(self.upper_edges, cuts):
-            edges[: len(feature_cuts)] = feature_cuts
+        self._edges = edges = training.quantile_cuts
 
         def to_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins = list(map(np.searchsorted, cuts, to_matrix(batch["features"]).T))
-                margins = np.where(to_matrix(batch["in_subset"]), 0.0, np.nan)
+            for subset, block in (pair for batch in batches for pair in subset_blocks(batch)):
+                bins = np.column_stack(list(map(np.searchsorted, edges[subset], block.x.T)))
                 yield pa.record_batch(
                     {
-                        "bins": from_matrix(np.column_stack(bins).astype(np.int8)),
-                        "label": batch["label"],
-                        "margins": from_matrix(margins),
+                        "subset": np.full(len(bins), subset, np.int16),
+                        "bins": from_matrix(bins.astype(np.int8)),
+                        "label": block.y.astype(np.int8),
+                        "margin": np.zeros(len(bins)),
                     }
                 )
 
@@ -45,14 +42,16 @@ class BinnedRows:
     def __exit__(self, *exception: object) -> None:
         self._rows.release()
 
+    def thresholds(self, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The upper edges of bins; the first axis of both arguments is the subset."""
+        return np.array([edges[own] for edges, own in zip(self._edges, zip(features, cuts))])
+
     def sum(self, term: Callable[..., np.ndarray], shape: Sequence[int]) -> np.ndarray:
         """One pass: for each subset, the sum of ``term(subset, bins, labels, margins)``."""
 
         def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            bins, labels = to_matrix(batch["bins"]), batch["label"].to_numpy()
-            for subset, margins in enumerate(to_matrix(batch["margins"]).T):
-                rows = np.flatnonzero(~np.isnan(margins))
-                yield subset, term(subset, bins.take(rows, axis=0), labels[rows], margins[rows])
+            subset, bins = batch["subset"][0].as_py(), to_matrix(batch["bins"])
+            yield subset, term(subset, bins, batch["label"].to_numpy(), batch["margin"].to_numpy())
 
         return self._rows.sum(terms, (self._n_subsets, *shape))
 
@@ -61,9 +60,8 @@ class BinnedRows:
 
         def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                bins, margins = to_matrix(batch["bins"]), to_matrix(batch["margins"])
-                changes = np.column_stack([change(s, bins) for s in range(margins.shape[1])])
-                yield batch.set_column(2, "margins", from_matrix(margins + changes))
+                changes = change(batch["subset"][0].as_py(), to_matrix(batch["bins"]))
+                yield batch.set_column(3, "margin", pa.array(batch["margin"].to_numpy() + changes))
 
         previous = self._rows
         self._rows = previous.repack(add)
@@ -101,5 +99,6 @@ def best_cut(
     target, weight = sides(targets), sides(weights) + damping
     means = np.divide(target, weight, out=np.full_like(target, np.nan), where=weight > 0)
     gains = np.nansum(target * means, axis=0)
-    feature, cut = np.unravel_index(gains.argmax(), gains.shape)
+    # Equal gains can differ in their last bits, depending on the order in which rows were summed.
+    feature, cut = np.unravel_index((gains >= gains.max() * (1 - 1e-11)).argmax(), gains.shape)
     return feature, cut, means[:, feature, cut]

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fraudsift.models.base import Classifier
+from fraudsift.models.base import DirectClassifier
 from fraudsift.models.formulas import LinearModel, QuadraticModel
 from fraudsift.models.moments import Moments
 from fraudsift.models.training import TrainingSet
@@ -19,7 +19,7 @@ SMALLEST_EIGENVALUE = 1e-12
 
 
 @dataclass(eq=False, kw_only=True)
-class LinearDiscriminant(Classifier):
+class LinearDiscriminant(DirectClassifier):
     """Normal classes that share one covariance matrix."""
 
     def fit_subsets(self, training: TrainingSet) -> list[LinearModel]:
@@ -41,7 +41,7 @@ class LinearDiscriminant(Classifier):
 
 
 @dataclass(eq=False, kw_only=True)
-class QuadraticDiscriminant(Classifier):
+class QuadraticDiscriminant(DirectClassifier):
     """Normal classes, each with its own covariance matrix."""
 
     def fit_subsets(self, training: TrainingSet) -> list[QuadraticModel]:

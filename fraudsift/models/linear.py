@@ -6,15 +6,14 @@ problems are well conditioned, and so divide each feature's penalty by its varia
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
-from fraudsift.models.base import Classifier
+from fraudsift.models.base import Classifier, DirectClassifier
 from fraudsift.models.formulas import LinearModel
 from fraudsift.models.moments import Moments
 from fraudsift.models.newton import Expansion, log_loss, loss_sums, minimise, squared_hinge
-from fraudsift.models.training import Block, BlockSum, TrainingSet
+from fraudsift.models.training import Block, TrainingSet
 
 # Separable classes send an objective towards 0, where a relative tolerance is never met.
 NO_GAIN = 1e-15
@@ -74,7 +73,7 @@ class LogisticRegressionCV(Classifier):
         penalty = _unit_penalties(moments)[:, None, None, :] / candidates[:, None]
         penalty = np.repeat(penalty, n_folds + 1, axis=1)
 
-        def expand(sum_blocks: BlockSum, points: np.ndarray) -> Expansion:
+        def expand(points: np.ndarray) -> Expansion:
             def term(subset: int, block: Block) -> np.ndarray:
                 rows, fold = signed_z_scores(block, moments[subset]), _deal_folds(block, n_folds)
                 kept = (rows[fold != left_out] for left_out in range(n_folds + 1))
@@ -86,11 +85,10 @@ class LogisticRegressionCV(Classifier):
                 )
 
             size = points.shape[-1] + 1
-            return Expansion.of(sum_blocks(term, (*points.shape[1:3], size, size)), points, penalty)
+            sums = training.sum_blocks(term, (*points.shape[1:3], size, size))
+            return Expansion.of(sums, points, penalty)
 
-        solutions = np.zeros_like(penalty)
-        for sum_blocks in (training.warm_up(), training.sum_blocks):
-            solutions = minimise(partial(expand, sum_blocks), solutions, self.tolerance, NO_GAIN)
+        solutions = minimise(expand, np.zeros_like(penalty), self.tolerance, NO_GAIN)
         winners = _fold_accuracies(training, moments, solutions[:, :-1]).round(12).argmax(axis=1)
         return [
             LinearModel.on_z_scores(
@@ -129,7 +127,7 @@ def _fold_accuracies(
 
 
 @dataclass(eq=False, kw_only=True)
-class RidgeClassifierCV(Classifier):
+class RidgeClassifierCV(DirectClassifier):
     """Ridge regression on labels -1 and 1, with the penalty chosen by leave-one-out error.
 
     The covariances give every candidate's fit, and one pass their exact leave-one-out errors from

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from fraudsift.functions.sql import named
+from fraudsift.models.costs import timed_in_tasks
 from fraudsift.runtime import checkpoint
 
 # Beyond this many values in all, the partitions' partial sums are added up by a shuffle.
@@ -48,11 +49,11 @@ class PackedRows:
 
     def map(self, function: BatchFunction, schema: StructType | str) -> DataFrame:
         """``mapInArrow`` over the original batches."""
-        return self._stored.mapInArrow(lambda records: function(_unpack(records)), schema)
+        return self._stored.mapInArrow(self._on_records(function), schema)
 
     def repack(self, function: BatchFunction) -> "PackedRows":
         """The batches that ``function`` makes from these, packed in their turn."""
-        return PackedRows(self._stored, lambda records: function(_unpack(records)))
+        return PackedRows(self._stored, self._on_records(function))
 
     def sum(self, terms: BatchTerms, shape: Sequence[int]) -> np.ndarray:
         """:func:`sum_batches`, without its shuffle if the partitions' sums are small in all."""
@@ -65,6 +66,9 @@ class PackedRows:
         partial_sums = self.map(as_bytes, _BYTES).collect()
         return sum(np.frombuffer(row.bytes) for row in partial_sums).reshape(shape)
 
+    def _on_records(self, function: BatchFunction) -> BatchFunction:
+        return timed_in_tasks(lambda records: function(_unpack(records)), self._n_partitions)
+
 
 def sum_batches(
     map_in_arrow: Callable[[BatchFunction, str], DataFrame], terms: BatchTerms, shape: Sequence[int]

@@ -1,14 +1,15 @@
 """Labelled rows as learners see them, and the passes that learners make over them."""
 
 import math
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple, TypeVar
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fraudsift.functions.arrow import to_matrix
 from fraudsift.functions.sql import (
@@ -21,21 +22,17 @@ from fraudsift.functions.sql import (
     random_key,
     vector,
 )
+from fraudsift.models.costs import SharedResults
 from fraudsift.models.moments import Moments, group_moments, with_covariances
 from fraudsift.models.packed import PackedRows, sum_batches
-from fraudsift.operators.quantiles import SKETCH_ACCURACY, for_sketching
 from fraudsift.runtime import task_count
 from fraudsift.schema import FEATURES, LABEL
 
-MIN_PARTITION_ROWS = 5_000
+BATCH_ROWS = 5_000
 MAX_PARTITION_ROWS = 1_000_000
 
 N_QUANTILE_BINS = 128
-
-MIN_WARM_UP_ROWS = 100_000
-WARM_UP_SHARE = 0.1
-
-T = TypeVar("T")
+QUANTILE_CELLS = 8192
 
 
 class Block(NamedTuple):
@@ -60,9 +57,8 @@ class Block(NamedTuple):
         return np.random.default_rng([int(seed) % 2**64 for seed in (*seeds, self.row_id[0])])
 
 
-# What a block of a subset adds to an array, and a pass that adds such terms up for every subset.
+# What a block of a subset adds to an array.
 BlockTerm = Callable[[int, Block], np.ndarray]
-BlockSum = Callable[[BlockTerm, Sequence[int]], np.ndarray]
 
 
 class TrainingSet:
@@ -92,8 +88,7 @@ class TrainingSet:
             f"int({label}) AS label",
             f"{array(subsets)} AS in_subset",
         )
-        self._results: dict[str, object] = {}
-        self._locks: dict[str, threading.Lock] = {}
+        self.shared = SharedResults()
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -103,8 +98,8 @@ class TrainingSet:
 
     def release(self) -> None:
         """Give up the cached copy of the rows, if one was made."""
-        if "shuffled" in self._results:
-            self._results.pop("shuffled").release()
+        if "shuffled" in self.shared:
+            self.shared.pop("shuffled").release()
 
     def by_subset(self, *columns: str) -> DataFrame:
         """The given expressions over :attr:`rows`, once for each ``subset`` that has the row."""
@@ -120,11 +115,11 @@ class TrainingSet:
             values = (f"nvl(features[{i}], {number(np.nan)}) AS {x}" for i, x in enumerate(names))
             return self.by_subset("label", *values)
 
-        groups = self._once("variances", lambda: group_moments(members(), keys, names))
+        groups = self.shared.once("variances", lambda: group_moments(members(), keys, names))
         self._check({key: np.isfinite(moments.mean).all() for key, moments in groups.items()})
         if covariances:
             complete = partial(with_covariances, members(), keys, names, groups)
-            groups = self._once("covariances", complete)
+            groups = self.shared.once("covariances", complete)
         return [
             {label: groups[subset, label] for label in (0, 1) if (subset, label) in groups}
             for subset in range(self.n_subsets)
@@ -148,52 +143,79 @@ class TrainingSet:
     @property
     def sizes(self) -> np.ndarray:
         """The number of rows in each subset."""
-        return self._once("counts", self._class_counts).sum(axis=1)
+        return self.shared.once("counts", self._class_counts).sum(axis=1)
 
     @property
     def fraud_counts(self) -> np.ndarray:
         """The number of fraud rows in each subset."""
-        return self._once("counts", self._class_counts)[:, 1]
+        return self.shared.once("counts", self._class_counts)[:, 1]
 
     @property
     def shuffled(self) -> PackedRows:
-        """The rows in a random order that the ids determine, so every batch is a fair sample."""
+        """The rows in random batches of about ``BATCH_ROWS`` per subset, each in a random order.
+
+        Hashes of the ids decide on both, and a task takes whole batches. Whatever a learner draws
+        per batch is therefore the same with any number of cores and any Arrow batch size.
+        """
 
         def shuffle() -> PackedRows:
             n_rows = int(self.sizes.max())
-            n_tasks = task_count(self.spark, n_rows, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
-            keyed = self.rows.selectExpr("*", f"{random_key('row_id', 0, 'order')} AS position")
-            ordered = keyed.repartition(n_tasks, "row_id").sortWithinPartitions("position")
-            return PackedRows(ordered.drop("position"))
-
-        return self._once("shuffled", shuffle)
+            n_batches = math.ceil(n_rows / BATCH_ROWS)
+            n_tasks = min(n_batches, task_count(self.spark, n_rows, BATCH_ROWS, MAX_PARTITION_ROWS))
+            keyed = self.rows.selectExpr(
+                "*",
+                f"int(pmod({random_key('row_id', 0, 'batch')}, {n_batches})) AS batch_no",
+                f"{random_key('row_id', 0, 'order')} AS position",
+            )
+            dealt = keyed.repartitionById(n_tasks, "batch_no")
+            ordered = dealt.sortWithinPartitions("batch_no", "position").drop("position")
+            return PackedRows(ordered, _numbered_batches)
+
+        return self.shared.once("shuffled", shuffle)
 
     @property
-    def quantile_cuts(self) -> list[np.ndarray]:
-        """For each feature, rising values that divide all rows into bins of similar size."""
+    def quantile_cuts(self) -> np.ndarray:
+        """Per subset and feature, the upper edges of bins of similar size; the last is infinite.
 
-        def sketch() -> list[np.ndarray]:
-            shares = array(number(step / N_QUANTILE_BINS) for step in range(1, N_QUANTILE_BINS))
-            cuts = f"percentile_approx(value, {shares}, {SKETCH_ACCURACY})"
-            values = for_sketching(self.rows).selectExpr("posexplode(features) AS (no, value)")
-            per_feature = sorted(values.groupBy("no").agg(*named(cuts=cuts)).collect())
-            return [np.unique(row.cuts) for row in per_feature]
+        They are read off an exact, fine histogram of that subset's own rows.
+        """
 
-        return self._once("quantile cuts", sketch)
+        def tally() -> np.ndarray:
+            keys = ["subset", "no"]
+            values = self.by_subset("features").selectExpr("*", "posexplode(features) AS (no, x)")
+            values = values.selectExpr(*keys, "x", "signum(x) * log1p(abs(x)) AS scaled")
+            extremes = values.groupBy(*keys).agg(*named(low="min(scaled)", high="max(scaled)"))
+            cell = f"rint(try_divide(scaled - low, high - low) * {QUANTILE_CELLS})"
+            cells = values.join(F.broadcast(extremes), keys).groupBy(*keys, *named(cell=cell))
+            tallies = cells.agg(*named(n="count(*)", edge="max(x)")).toArrow().sort_by("edge")
+
+            edges = np.full((self.n_subsets, len(self.features), N_QUANTILE_BINS), np.inf)
+            for key, own in tallies.to_pandas().groupby(keys):
+                reached = own["n"].to_numpy().cumsum()
+                ranks = np.arange(1, N_QUANTILE_BINS) / N_QUANTILE_BINS * reached[-1]
+                cuts = np.unique(own["edge"].to_numpy()[reached.searchsorted(ranks)])
+                edges[key][: len(cuts)] = cuts
+            return edges
+
+        return self.shared.once("quantile cuts", tally)
 
     def sample(self, size: int, seed: int) -> list[np.ndarray]:
         """The features of ``size`` random rows of each subset, or of all if it has fewer."""
-        limits = array(f"{key_at((2 * size + 100) / n)}L" for n in self.sizes)
-        drawn = (
-            self.by_subset("features", f"{random_key('row_id', seed, 'landmark')} AS key")
-            .where(f"key <= {limits}[subset]")
-            .collect()
-        )
-        drawn.sort(key=lambda row: row.key)
-        return [
-            np.array([row.features for row in drawn if row.subset == subset][:size])
-            for subset in range(self.n_subsets)
-        ]
+
+        def draw() -> list[np.ndarray]:
+            limits = array(f"{key_at((2 * size + 100) / n)}L" for n in self.sizes)
+            drawn = (
+                self.by_subset("features", f"{random_key('row_id', seed, 'landmark')} AS key")
+                .where(f"key <= {limits}[subset]")
+                .collect()
+            )
+            drawn.sort(key=lambda row: row.key)
+            return [
+                np.array([row.features for row in drawn if row.subset == subset][:size])
+                for subset in range(self.n_subsets)
+            ]
+
+        return self.shared.once(f"sample of {size} with seed {seed}", draw)
 
     def sum_blocks(self, term: BlockTerm, shape: Sequence[int], packed: bool = True) -> np.ndarray:
         """One pass: for each subset, the sum of ``term(subset, block)`` over its blocks.
@@ -207,27 +229,11 @@ class TrainingSet:
         add_up = self.shuffled.sum if packed else partial(sum_batches, self.rows.mapInArrow)
         return add_up(terms, (self.n_subsets, *shape))
 
-    def warm_up(self) -> BlockSum:
-        """A cheaper :meth:`sum_blocks` for finding the start of a solver that ends on all rows.
-
-        On a large set it estimates each block's term from a part of the block.
-        """
-        if self.sizes.min() < MIN_WARM_UP_ROWS:
-            return self.sum_blocks
-
-        def estimate(term: BlockTerm, shape: Sequence[int]) -> np.ndarray:
-            def scaled_term(subset: int, block: Block) -> np.ndarray:
-                part = next(block.pieces(math.ceil(len(block.y) * WARM_UP_SHARE)))
-                return term(subset, part) * (len(block.y) / len(part.y))
-
-            return self.sum_blocks(scaled_term, shape)
-
-        return estimate
-
     def _class_counts(self) -> np.ndarray:
         """Rows per subset and label, taken from the moments if some learner has needed those."""
-        if "variances" in self._results:
-            found = {key: moments.n for key, moments in self._results["variances"].items()}
+        if "variances" in self.shared:
+            per_subset = enumerate(self.moments_by_label())
+            found = {(s, y): own.n for s, classes in per_subset for y, own in classes.items()}
         else:
             complete = all_of(is_finite(f"features[{i}]") for i in range(len(self.features)))
             tallies = named(n="count(*)", n_complete=f"count_if({complete})")
@@ -246,12 +252,6 @@ class TrainingSet:
         if len({subset for subset, _ in is_complete}) < self.n_subsets:
             raise ValueError("there are no training rows")
 
-    def _once(self, name: str, compute: Callable[[], T]) -> T:
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._results:
-                self._results[name] = compute()
-            return self._results[name]
-
 
 def subset_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
     """Each subset that has rows in a batch of a training set, with those rows."""
@@ -260,3 +260,16 @@ def subset_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
     for subset, is_member in enumerate(to_matrix(batch["in_subset"]).T):
         if is_member.any():
             yield subset, Block(row_id[is_member], x[is_member], y[is_member])
+
+
+def _numbered_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by ``batch_no`` into one batch per number."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            numbers, starts = np.unique(batch["batch_no"].to_numpy(), return_index=True)
+            rows = batch.drop_columns("batch_no")
+            yield from zip(numbers, (rows[a:b] for a, b in pairwise([*starts, len(rows)])))
+
+    for _, own in groupby(runs(), key=lambda run: run[0]):
+        yield pa.concat_batches([rows for _, rows in own])

@@ -1,8 +1,8 @@
 """The top of each tree: the nodes that have too many rows for one task.
 
 Rows stay where they are. Each step walks them down the crown so far and aggregates twice: once for
-the extremes of every crowded node, from which candidate cuts are drawn, and once for the class
-counts between those cuts.
+the extremes of every crowded node, from which candidates are drawn, and once for the class counts in
+the cells between them.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -12,13 +12,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fraudsift.functions.sql import named
 from fraudsift.models.training import TrainingSet, subset_blocks
+from fraudsift.models.trees.cuts import LEAF, N_CELLS, Draws, Grid, midway
 from fraudsift.models.trees.routing import LinkedTree, as_columns, leaf_values, link_trees
-from fraudsift.models.trees.subtree import LEAF, draw_features, uniform_cuts
 
-CUTS_PER_FEATURE = 31
+_CELL_SCHEMA = pa.schema(
+    dict.fromkeys(("slot", "candidate", "cell"), pa.int64())
+    | dict.fromkeys(("n_rows", "n_fraud", "low", "high"), pa.float64())
+)
 
 
 class TreeRules(NamedTuple):
@@ -46,8 +50,8 @@ def routed_rows(
 ) -> Iterator[RoutedRows]:
     """Draw each tree's sample from every batch, and keep the rows whose leaf has a slot.
 
-    A bootstrap resamples each batch to its own size. Batches are random parts of the training set,
-    and every pass draws the same sample from them.
+    A bootstrap resamples each batch to its own size. Batches are random parts of the training set
+    that the row ids alone determine, and every pass draws the same sample from them.
     """
     for batch in batches:
         blocks = dict(subset_blocks(batch))
@@ -76,34 +80,38 @@ def routes_to(crown: pd.DataFrame, wanted: pd.DataFrame) -> dict[int, LinkedTree
 def grow_crown(
     training: TrainingSet, rules: TreeRules, trees: Sequence[int], max_rows: int
 ) -> pd.DataFrame:
-    """The trees' top nodes; those that are still ``is_open`` have at most ``max_rows`` rows."""
+    """The trees' top nodes; those that are still ``is_open`` have at most ``max_rows`` rows.
+
+    The root of a single tree is always cut here, so no task ever gets a whole fit.
+    """
     subsets = np.array(trees) // rules.n_trees
     crown = _new_nodes(rules, trees, 1, training.sizes[subsets], training.fraud_counts[subsets])
-    random = np.random.default_rng([rules.seed % 2**64, trees[0]])
     context = training.spark.sparkContext
     while True:
-        crowded = crown[crown["is_open"] & (crown["n_rows"] > max_rows)]
+        is_whole_fit = (crown["node"] == 1) & (rules.n_trees == 1)
+        crowded = crown[crown["is_open"] & ((crown["n_rows"] > max_rows) | is_whole_fit)]
         if crowded.empty:
             return crown
         routes = context.broadcast(routes_to(crown, crowded))
-        low, high = _extremes(training, rules, routes, len(crowded))
-        features = draw_features(low, high, rules.n_candidates, random)
+        low, high, n_fraud = _extremes(training, rules, routes, len(crowded))
+        # How much fraud a bootstrap has drawn into a root is not known before.
+        crown.loc[crowded.index, "n_fraud"] = n_fraud
+        draws = Draws(rules.seed, crowded["tree"] % rules.n_trees, crowded["node"])
+        features = draws.features(low, high, rules.n_candidates)
         low, high = (np.take_along_axis(extreme, features, axis=1) for extreme in (low, high))
-        if rules.random_cuts:
-            cuts = uniform_cuts(low, high, random)[..., None]
-        else:
-            cuts = _even_cuts(training.quantile_cuts, features, low, high)
+        cuts = draws.thresholds(low, high) if rules.random_cuts else tuple(Grid.between(low, high))
         candidates = context.broadcast((features, cuts))
         best = _best_cuts(training, rules, routes, candidates)
         routes.destroy()
         candidates.destroy()
 
-        # A node without any cut holds copies of one row, and stays a leaf whatever its size.
+        # A node without any cut is pure or holds copies of one row, and stays a leaf.
         crown.loc[crowded.index, "is_open"] = False
-        slot, candidate, cut, left_rows, left_fraud = (best[name].to_numpy() for name in best)
+        slot, candidate, left_rows, left_fraud, *nearest = (best[name].to_numpy() for name in best)
         parents = crowded.iloc[slot]
+        thresholds = cuts[slot, candidate] if rules.random_cuts else midway(*nearest)
         crown.loc[parents.index, "feature"] = features[slot, candidate]
-        crown.loc[parents.index, "threshold"] = cuts[slot, candidate, cut]
+        crown.loc[parents.index, "threshold"] = thresholds
         tree, node, n_rows, n_fraud = parents[["tree", "node", "n_rows", "n_fraud"]].to_numpy().T
         left = _new_nodes(rules, tree, 2 * node, left_rows, left_fraud)
         right = _new_nodes(rules, tree, 2 * node + 1, n_rows - left_rows, n_fraud - left_fraud)
@@ -124,100 +132,90 @@ def _new_nodes(
 
 def _extremes(
     training: TrainingSet, rules: TreeRules, routes: Broadcast, n_slots: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The least and greatest value per wanted node and feature."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The least and greatest value per wanted node and feature, and each node's fraud count."""
     n_features = len(training.features)
 
     def per_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = np.full(n_slots * n_features, np.inf), np.full(n_slots * n_features, -np.inf)
+        n_fraud = np.zeros(n_slots)
         for rows in routed_rows(batches, rules, routes.value):
+            np.add.at(n_fraud, rows.slot, rows.fraud)
             cells = (rows.slot[:, None] * n_features + np.arange(n_features)).ravel()
             np.minimum.at(low, cells, rows.x.ravel())
             np.maximum.at(high, cells, rows.x.ravel())
         seen = np.flatnonzero(low <= high)
-        yield pa.record_batch({"cell": seen, "low": low[seen], "high": high[seen]})
+        fraud = n_fraud[seen // n_features].astype(np.int64)
+        yield pa.record_batch({"cell": seen, "low": low[seen], "high": high[seen], "fraud": fraud})
 
     extremes = (
-        training.shuffled.map(per_partition, "cell bigint, low double, high double")
+        training.shuffled.map(per_partition, "cell bigint, low double, high double, fraud bigint")
         .groupBy("cell")
-        .agg(*named(low="min(low)", high="max(high)"))
+        .agg(*named(low="min(low)", high="max(high)", fraud="sum(fraud)"))
         .toArrow()
         .sort_by("cell")
     )
     low, high = (extremes[name].to_numpy().reshape(n_slots, n_features) for name in ("low", "high"))
-    return low, high
-
-
-def _even_cuts(
-    quantiles: Sequence[np.ndarray], features: np.ndarray, low: np.ndarray, high: np.ndarray
-) -> np.ndarray:
-    """Rising cuts from each ``low`` towards ``high``, evenly spaced among the feature's quantiles.
-
-    The spacing narrows with the node, so deep nodes do not run out of cuts.
-    """
-    shares = np.linspace(0, 1, CUTS_PER_FEATURE)
-    cuts = low[..., None] * (1 - shares) + high[..., None] * shares
-    for feature, grid in enumerate(quantiles):
-        spans_grid = (features == feature) & (low < grid[-1]) & (high > grid[0])
-        ranks = np.arange(len(grid))
-        first, last = (np.interp(end[spans_grid], grid, ranks)[:, None] for end in (low, high))
-        cuts[spans_grid] = np.interp(first + (last - first) * shares, ranks, grid)
-    cuts[..., 0] = low
-    return np.sort(cuts, axis=-1)
+    return low, high, extremes["fraud"].to_numpy()[::n_features]
 
 
 def _best_cuts(
     training: TrainingSet, rules: TreeRules, routes: Broadcast, candidates: Broadcast
 ) -> pd.DataFrame:
-    """``(slot, candidate, cut, left_rows, left_fraud)`` of each node's purest two-sided cut."""
-    keys = ["slot", "candidate", "cut"]
-    columns = [*keys, "n_rows", "n_fraud"]
+    """Each node's purest two-sided cut: the left side's counts, and the values on either side."""
 
     def per_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, cuts = candidates.value
-        shape = (*features.shape, cuts.shape[-1] + 1)
-        n_rows, n_fraud = np.zeros((2, np.prod(shape)))
-        for rows in routed_rows(batches, rules, routes.value):
-            values = np.take_along_axis(rows.x, features[rows.slot], axis=1)
-            for candidate, value in enumerate(values.T):
-                ladder = rows.slot * shape[1] + candidate
-                cells = ladder * shape[2] + _cuts_below(cuts, ladder, value)
-                np.add.at(n_rows, cells, rows.weight)
-                np.add.at(n_fraud, cells, rows.fraud)
-        seen = np.flatnonzero(n_rows)
-        counts = (n_rows[seen].astype(np.int64), n_fraud[seen].astype(np.int64))
-        yield pa.record_batch([*np.unravel_index(seen, shape), *counts], names=columns)
+        held, (features, cuts) = list(batches), candidates.value
+        for tree, route in routes.value.items():
+            if parts := list(routed_rows(held, rules, {tree: route})):
+                rows = RoutedRows(*map(np.concatenate, zip(*parts)))
+                yield from _tally_cells(rows, features, cuts, rules.random_cuts)
 
     ladder = "PARTITION BY slot, candidate"
     sides = named(
-        left_rows=f"sum(n_rows) OVER ({ladder} ORDER BY cut)",
-        left_fraud=f"sum(n_fraud) OVER ({ladder} ORDER BY cut)",
+        left_rows=f"sum(n_rows) OVER ({ladder} ORDER BY cell)",
+        left_fraud=f"sum(n_fraud) OVER ({ladder} ORDER BY cell)",
         all_rows=f"sum(n_rows) OVER ({ladder})",
         all_fraud=f"sum(n_fraud) OVER ({ladder})",
+        above=f"lead(low) OVER ({ladder} ORDER BY cell)",
     )
-    purity = """pow(left_fraud, 2) / left_rows
-              + pow(all_fraud - left_fraud, 2) / (all_rows - left_rows)"""
-    place = f"row_number() OVER (PARTITION BY slot ORDER BY {purity} DESC, candidate, cut)"
+    # The same operations as in ``cuts.purity``, so that both round alike.
+    purity = """left_fraud * left_fraud / left_rows
+              + (all_fraud - left_fraud) * (all_fraud - left_fraud) / (all_rows - left_rows)"""
+    place = f"row_number() OVER (PARTITION BY slot ORDER BY {purity} DESC, candidate, cell)"
     best = (
-        training.shuffled.map(per_partition, ", ".join(f"{c} bigint" for c in columns))
-        .groupBy(*keys)
-        .agg(*named(n_rows="sum(n_rows)", n_fraud="sum(n_fraud)"))
+        training.shuffled.map(per_partition, from_arrow_schema(_CELL_SCHEMA))
+        .groupBy("slot", "candidate", "cell")
+        .agg(*named(n_rows="sum(n_rows)", n_fraud="sum(n_fraud)", low="min(low)", high="max(high)"))
         .repartition("slot")
-        .select(*keys, *sides)
-        .where("left_rows < all_rows")
+        .select("*", *sides)
+        .where("left_rows < all_rows AND all_fraud > 0 AND all_fraud < all_rows")
         .select("*", *named(place=place))
         .where("place = 1")
-        .select(*keys, "left_rows", "left_fraud")
+        .selectExpr("slot", "candidate", "bigint(left_rows)", "bigint(left_fraud)", "high", "above")
     )
     return best.toArrow().sort_by("slot").to_pandas()
 
 
-def _cuts_below(cuts: np.ndarray, ladder: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """How many of its ladder's ``2^k - 1`` rising cuts lie below each value, by bisection."""
-    n_cuts = cuts.shape[-1]
-    before_first = ladder * n_cuts - 1
-    position, stride = before_first.copy(), (n_cuts + 1) // 2
-    while stride:
-        position += stride * (cuts.ravel()[position + stride] < value)
-        stride //= 2
-    return position - before_first
+def _tally_cells(
+    rows: RoutedRows, features: np.ndarray, cuts: np.ndarray | tuple, random_cuts: bool
+) -> Iterator[pa.RecordBatch]:
+    """The counts and extremes in one tree's cells; a random cut makes two cells."""
+    if not len(rows.slot):
+        return
+    first_slot, width = rows.slot.min(), 2 if random_cuts else N_CELLS
+    values = np.take_along_axis(rows.x, features[rows.slot], axis=1)
+    for candidate, value in enumerate(as_columns(values)):
+        if random_cuts:
+            cell = value > cuts[rows.slot, candidate]
+        else:
+            cell = Grid(*(part[:, candidate][rows.slot] for part in cuts)).cells(value)
+        places = (rows.slot - first_slot) * width + cell
+        n_rows, n_fraud = np.bincount(places, rows.weight), np.bincount(places, rows.fraud)
+        low, high = np.full(len(n_rows), np.inf), np.full(len(n_rows), -np.inf)
+        np.minimum.at(low, places, value)
+        np.maximum.at(high, places, value)
+        seen = np.flatnonzero(n_rows)
+        keys = first_slot + seen // width, np.full(len(seen), candidate), seen % width
+        tallies = (tally[seen] for tally in (n_rows, n_fraud, low, high))
+        yield pa.record_batch([*keys, *tallies], _CELL_SCHEMA)

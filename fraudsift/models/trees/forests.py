@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fraudsift.models.base import Classifier, FittedModel, with_prediction
 from fraudsift.models.training import TrainingSet
@@ -31,6 +31,9 @@ class ForestModel(FittedModel):
         shares = self.nodes.selectExpr("*", "n_fraud / n_rows AS value")
         return ForestScorer(shares, self.features, self.tree_sizes)
 
+    def prediction_column(self) -> Column | None:
+        return (self._scorer.mean > 0.5).cast("int") if self._scorer.fits_broadcast else None
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return with_prediction(self._scorer.with_mean(dataset, "score"), "score", threshold=0.5)
 

@@ -12,11 +12,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fraudsift.functions.arrow import flat_values
 from fraudsift.models.training import TrainingSet
 from fraudsift.models.trees.crown import TreeRules, grow_crown, routed_rows, routes_to
-from fraudsift.models.trees.subtree import LEAF, SubtreeGrower
+from fraudsift.models.trees.cuts import LEAF
+from fraudsift.models.trees.subtree import SubtreeGrower
 from fraudsift.runtime import scratch_table, task_count, union_all
 
 # A node is crowded, and so belongs to the crown, if it has over half of the rows, or over 22 MB of
-# them with nine features. Below 2 MB, another aggregate costs more than it can save.
+# them with nine features. Below 2 MB, another aggregate costs more than it can save. These limits
+# decide where a node is cut, and never how.
 MAX_SUBTREE_ROWS = 250_000
 MIN_CROWDED_ROWS = 25_000
 
@@ -94,8 +96,8 @@ def _grow_subtrees(training: TrainingSet, rules: TreeRules, crown: pd.DataFrame)
     def grow(parcels: pa.Table) -> pa.Table:
         tree, root = root_of_slot.value[parcels["slot"][0].as_py()].tolist()
         rows = flat_values(parcels["rows"]).reshape(-1, width)
-        seeds = [rules.seed, tree % rules.n_trees, root]
-        grower = SubtreeGrower(rows[:, :-2], rows[:, -2].copy(), rows[:, -1].copy(), seeds)
+        x, weight, fraud = rows[:, :-2], rows[:, -2].copy(), rows[:, -1].copy()
+        grower = SubtreeGrower(x, weight, fraud, rules.seed, tree % rules.n_trees)
         grown = grower.grow(root, rules.max_depth, rules.n_candidates, rules.random_cuts)
         return node_table(tree, root, grown)
 

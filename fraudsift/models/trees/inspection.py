@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from fraudsift.functions.sql import array, named
+from fraudsift.functions.sql import array, named, ratio_or_zero
+from fraudsift.models.trees.cuts import LEAF
 from fraudsift.models.trees.forests import ForestModel
 from fraudsift.models.trees.growing import NODE_DEPTH
-from fraudsift.models.trees.subtree import LEAF
+from fraudsift.runtime import union_all
 
 # T for the root, and then an L or an R for every cut on the way.
 _NODE_PATH = "concat('T', translate(substr(bin(node), 2), '01', 'LR'))"
@@ -86,11 +87,14 @@ def feature_importance(model: ForestModel) -> DataFrame:
         .selectExpr("feature", "0 AS n_cuts", "removed")
     )
     totals = named(n_cuts="sum(n_cuts)", removed="sum(removed)")
-    per_feature = before.unionByName(after).groupBy("feature").agg(*totals)
+    uncut = model.nodes.sparkSession.range(len(model.features), numPartitions=1).selectExpr(
+        "int(id) AS feature", "0 AS n_cuts", "0D AS removed"
+    )
+    per_feature = union_all([before, after, uncut]).groupBy("feature").agg(*totals)
     return per_feature.selectExpr(
         f"{_feature_name(model)} AS feature",
         "n_cuts",
-        "try_divide(removed, sum(removed) OVER ()) AS importance",
+        f"{ratio_or_zero('removed', 'sum(removed) OVER ()')} AS importance",
     )
 
 

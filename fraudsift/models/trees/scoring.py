@@ -1,6 +1,7 @@
 """Scoring rows with a forest of any size."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -8,56 +9,85 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsift.functions.arrow import matrix_function
+from fraudsift.functions.sql import all_of, array, is_finite, named
 from fraudsift.models.trees.growing import CROWN
-from fraudsift.models.trees.routing import as_columns, leaf_values, link_tree, link_trees
+from fraudsift.models.trees.routing import as_columns, leaf_values, link_trees
 from fraudsift.operators.skew import cogroup_in_slices
 from fraudsift.runtime import checkpoint
 
-# A linked node takes 32 bytes, so a broadcast stays below 128 MB.
+# A linked node takes 32 bytes, so a broadcast, or a piece of a forest, stays below 128 MB.
 MAX_BROADCAST_NODES = 4_000_000
 
+# A piece is copied once per slice of rows, so slices should be about as large as pieces.
+SLICE_ROWS = 1_500_000
+
 
 class ForestScorer:
     """Averages, over the trees, the ``value`` of the leaf that a row reaches.
 
-    A forest within the broadcast budget is applied in one map step, which also suits streams. A
-    larger one is applied a few trees at a time, with the running sum checkpointed in between. A
-    tree that exceeds the budget on its own stays where it is, and the rows are shuffled to it.
+    A forest within the broadcast budget is loaded once and applied in a map step, which also suits
+    streams. A larger one stays a table, cut into pieces within that budget: runs of whole trees, or
+    the subtrees of a tree that exceeds it alone. The rows are then stored once, their features
+    visit all their pieces in one shuffle, and narrow partial sums come back.
     """
 
     def __init__(self, nodes: DataFrame, features: Sequence[str], tree_sizes: Sequence[int]):
         self._nodes = nodes.selectExpr("tree", "part", "node", "feature", "threshold", "value")
         self._features = tuple(features)
         self._tree_sizes = tree_sizes
-        self._whole_forest: Column | None = None
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether :attr:`mean` may be used."""
+        return sum(self._tree_sizes) <= MAX_BROADCAST_NODES
+
+    @cached_property
+    def mean(self) -> Column:
+        """The mean leaf value, or null where a feature is not finite."""
+        return self._leaf_sum(self._nodes) / len(self._tree_sizes)
 
     def with_mean(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean leaf value as column ``name``."""
-        if sum(self._tree_sizes) <= MAX_BROADCAST_NODES:
-            if self._whole_forest is None:
-                self._whole_forest = self._leaf_sum(self._nodes)
-            summed = rows.withColumn(name, self._whole_forest)
-        else:
-            summed = rows.withColumn(name, F.lit(0.0))
-            for trees in self._runs():
-                nodes = self._nodes.where(f"tree BETWEEN {trees[0]} AND {trees[-1]}")
-                if self._tree_sizes[trees[0]] <= MAX_BROADCAST_NODES:
-                    summed = summed.withColumn(name, F.col(name) + self._leaf_sum(nodes))
-                else:
-                    summed = self._add_by_shuffle(summed, nodes, name)
-                summed = checkpoint(summed)
-        return summed.withColumn(name, F.expr(f"{name} / {len(self._tree_sizes)}"))
-
-    def _runs(self) -> list[list[int]]:
-        """Runs of trees that fit the budget together; an oversized tree is a run of its own."""
-        runs, room = [], 0
+        if self.fits_broadcast:
+            return rows.withColumn(name, self.mean)
+        features, (pieces, route) = self._features, self._pieces
+
+        def add_up(visitors: pa.Table, piece: pa.Table) -> pa.Table:
+            columns = np.array([visitors[feature].to_numpy() for feature in features], float)
+            trees = link_trees(piece.to_pandas()).values()
+            total = sum(leaf_values(tree, columns) for tree in trees)
+            return pa.table({"row_no": visitors["row_no"], "total": total})
+
+        stored = checkpoint(rows.drop(name).withColumn("row_no", F.monotonically_increasing_id()))
+        complete = stored.where(all_of(map(is_finite, features)))
+        routed = complete.select("row_no", *features, route.alias("route"))
+        visits = routed.selectExpr("row_no", *features, "explode(route) AS piece")
+        schema = "row_no bigint, total double"
+        totals = cogroup_in_slices(visits, pieces, "piece", add_up, schema, SLICE_ROWS)
+
+        # Adding in a fixed order gives equal rows equal scores to the last bit.
+        total = "aggregate(sort_array(collect_list(total)), 0D, (a, b) -> a + b)"
+        means = totals.groupBy("row_no").agg(*named(**{name: f"{total} / {len(self._tree_sizes)}"}))
+        return stored.join(means, "row_no", "left").drop("row_no")
+
+    @cached_property
+    def _pieces(self) -> tuple[DataFrame, Column]:
+        """The nodes with their ``piece``, and the array of pieces that a row has to visit."""
+        piece_of_tree, route, room = [], [], 0
         for tree, size in enumerate(self._tree_sizes):
+            if size > MAX_BROADCAST_NODES:
+                crown = self._nodes.where(f"tree = {tree} AND part IN ({CROWN}, node)")
+                part = self._leaf_sum(crown.withColumn("value", F.col("node"))).cast("bigint")
+                piece_of_tree.append(f"IF(part = {CROWN}, NULL, xxhash64({tree}, part))")
+                route.append(F.xxhash64(F.lit(tree), part))
+                continue
             if size > room:
-                runs.append([])
-                room = MAX_BROADCAST_NODES
-            runs[-1].append(tree)
+                run, room = f"{tree}L", MAX_BROADCAST_NODES
+                route.append(F.expr(run))
+            piece_of_tree.append(run)
             room -= size
-        return runs
+        pieces = self._nodes.selectExpr("* EXCEPT (part)", f"{array(piece_of_tree)}[tree] AS piece")
+        return pieces, F.array(*route)
 
     def _leaf_sum(self, nodes: DataFrame) -> Column:
         linked = list(link_trees(nodes.drop("part").toArrow().to_pandas()).values())
@@ -68,19 +98,3 @@ class ForestScorer:
             return sum(leaf_values(tree, columns) for tree in trees.value)
 
         return matrix_function(leaf_sum, self._features)
-
-    def _add_by_shuffle(self, rows: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
-        """Walk the rows down one tree's crown, and send each to the subtree that it reaches."""
-        features = self._features
-
-        def add(arrived: pa.Table, subtree: pa.Table) -> pa.Table:
-            columns = np.array([arrived[feature].to_numpy() for feature in features], float)
-            total = arrived[name].to_numpy() + leaf_values(link_tree(subtree.to_pandas()), columns)
-            return arrived.drop_columns([name, "part"]).append_column(name, pa.array(total))
-
-        crown = nodes.where(f"part IN ({CROWN}, node)").withColumn("value", F.col("node"))
-        routed = checkpoint(rows.withColumn("part", self._leaf_sum(crown).cast("bigint")))
-        complete, subtrees = routed.where("part IS NOT NULL"), nodes.where(f"part != {CROWN}")
-        scored = cogroup_in_slices(complete, subtrees, "part", add, rows.schema)
-        incomplete = routed.where("part IS NULL").drop("part", name)
-        return scored.unionByName(incomplete, allowMissingColumns=True)

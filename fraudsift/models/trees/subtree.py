@@ -5,26 +5,12 @@ from functools import partial
 
 import numpy as np
 
-LEAF = -1
+from fraudsift.models.trees.cuts import LEAF, Draws, Grid, midway, purity
 
 # Room for how often a row counts; the odds of a bootstrap drawing one 32 times are 1 in 10^36.
 _COUNT_BITS = 5
 
 
-def draw_features(
-    low: np.ndarray, high: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """``count`` random features per node, those that vary within the node first."""
-    return np.argsort(random.random(low.shape) + (low == high), axis=1)[:, :count]
-
-
-def uniform_cuts(low: np.ndarray, high: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Thresholds from ``low`` up to but excluding ``high``."""
-    share = random.random(low.shape)
-    cuts = low * (1 - share) + high * share
-    return np.where((low <= cuts) & (cuts < high), cuts, low)
-
-
 class _Level:
     """The nodes being cut at one depth; ``rows`` lists their rows, node after node."""
 
@@ -49,16 +35,18 @@ class SubtreeGrower:
     ``weight`` says how often each row counts, and ``fraud`` how much of that is fraud.
     """
 
-    def __init__(self, x: np.ndarray, weight: np.ndarray, fraud: np.ndarray, seeds: list[int]):
+    def __init__(
+        self, x: np.ndarray, weight: np.ndarray, fraud: np.ndarray, seed: int, tree_no: int
+    ):
         self._columns = np.ascontiguousarray(x.T)
         self._weight, self._fraud = weight, fraud
-        self._random = np.random.default_rng([seed % 2**64 for seed in seeds])
+        self._draws_for = partial(Draws, seed, tree_no)
 
     def grow(
         self, root: int, max_depth: int, n_candidates: int, random_cuts: bool
     ) -> dict[str, np.ndarray]:
         """The columns ``node``, ``feature``, ``threshold``, ``n_rows`` and ``n_fraud``."""
-        find = self._random_cuts if random_cuts else partial(self._best_cuts, *self._sort_codes())
+        best_cuts = None if random_cuts else partial(self._best_cuts, *self._sort_codes())
         rows = np.arange(len(self._weight))
         nodes, sizes, levels = np.array([root]), np.array([len(rows)]), []
         while nodes.size:
@@ -73,26 +61,32 @@ class SubtreeGrower:
                 break
             rows = rows[np.repeat(is_open, sizes)]
             level = _Level(rows, sizes[is_open], n_rows[is_open], n_fraud[is_open])
-            feature[is_open], threshold[is_open] = cuts = self._choose(level, n_candidates, find)
+            cuts = self._choose(level, self._draws_for(nodes[is_open]), n_candidates, best_cuts)
+            feature[is_open], threshold[is_open] = cuts
             rows, nodes, sizes = self._split(level, nodes[is_open], *cuts)
         names = ("node", "feature", "threshold", "n_rows", "n_fraud")
         return dict(zip(names, map(np.concatenate, zip(*levels))))
 
     def _choose(
-        self, level: _Level, n_candidates: int, find_cuts: Callable
+        self, level: _Level, draws: Draws, n_candidates: int, best_cuts: Callable | None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's purest cut among its candidate features."""
+        """Each node's purest cut among its candidate features' best cuts, or else random ones."""
         values = self._columns.take(level.rows, axis=1, mode="clip")
         low = np.minimum.reduceat(values, level.starts, axis=1).T
         high = np.maximum.reduceat(values, level.starts, axis=1).T
-        every_node = np.arange(len(low))
+        candidates = draws.features(low, high, n_candidates)
+        low, high = (np.take_along_axis(extreme, candidates, axis=1) for extreme in (low, high))
+        drawn = None if best_cuts else draws.thresholds(low, high)
+
         feature, threshold = np.full(len(low), LEAF), np.full(len(low), np.nan)
         best = np.full(len(low), -np.inf)
-        for candidate in draw_features(low, high, n_candidates, self._random).T:
-            extremes = low[every_node, candidate], high[every_node, candidate]
-            cuts, purity = find_cuts(level, candidate, *extremes)
-            wins = (purity > best) & (extremes[0] < extremes[1])
-            feature[wins], threshold[wins], best[wins] = candidate[wins], cuts[wins], purity[wins]
+        for no, candidate in enumerate(candidates.T):
+            if best_cuts:
+                cuts, merit = best_cuts(level, candidate, Grid.between(low[:, no], high[:, no]))
+            else:
+                cuts, merit = drawn[:, no], self._purity_of(level, candidate, drawn[:, no])
+            wins = (merit > best) & (low[:, no] < high[:, no])
+            feature[wins], threshold[wins], best[wins] = candidate[wins], cuts[wins], merit[wins]
         return feature, threshold
 
     def _split(
@@ -108,43 +102,45 @@ class SubtreeGrower:
             np.concatenate([n_left, level.sizes[is_cut] - n_left]),
         )
 
-    def _random_cuts(
-        self, level: _Level, feature: np.ndarray, low: np.ndarray, high: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        cuts = uniform_cuts(low, high, self._random)
+    def _purity_of(self, level: _Level, feature: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         goes_left = self._values(level, feature, level.rows) <= level.per_row(cuts)
         left_rows = level.total(self._weight[level.rows] * goes_left)
         left_fraud = level.total(self._fraud[level.rows] * goes_left)
-        return cuts, _purity(left_rows, left_fraud, level.n_rows, level.n_fraud)
+        return purity(left_rows, left_fraud, level.n_rows, level.n_fraud)
 
     def _best_cuts(
-        self, distinct: np.ndarray, codes: np.ndarray, level: _Level, feature: np.ndarray, *_
+        self,
+        distinct: np.ndarray,
+        codes: np.ndarray,
+        level: _Level,
+        feature: np.ndarray,
+        grid: Grid,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Try every cut: one sort of integers orders all nodes' rows and brings their counts."""
+        """One sort of integers orders all nodes' rows and brings their counts."""
         n, count_mask = len(self._weight), 2**_COUNT_BITS - 1
         keys = codes.ravel()[level.per_row(feature * n) + level.rows]
         keys += level.per_row(np.arange(len(feature)) * n << 2 * _COUNT_BITS)
         keys.sort()
-        places = keys >> 2 * _COUNT_BITS
+        first_places = level.per_row((feature - np.arange(len(feature))) * n)
+        values = distinct.ravel()[(keys >> 2 * _COUNT_BITS) + first_places]
+        cells = Grid(*map(level.per_row, grid)).cells(values)
 
         def running(per_row: np.ndarray, totals: np.ndarray) -> np.ndarray:
             per_row[level.starts[1:]] -= totals[:-1].astype(np.int64)
             return per_row.cumsum().astype(float)
 
-        purity = _purity(
+        merit = purity(
             running(keys >> _COUNT_BITS & count_mask, level.n_rows),
             running(keys & count_mask, level.n_fraud),
             level.per_row(level.n_rows),
             level.per_row(level.n_fraud),
         )
-        purity[:-1][places[:-1] == places[1:]] = -np.inf
-        purity[level.starts + level.sizes - 1] = -np.inf
-        best = np.maximum.reduceat(purity, level.starts)
-        winners = np.flatnonzero(purity == level.per_row(best))
+        merit[:-1][cells[:-1] == cells[1:]] = -np.inf
+        merit[level.starts + level.sizes - 1] = -np.inf
+        best = np.maximum.reduceat(merit, level.starts)
+        winners = np.flatnonzero(merit == level.per_row(best))
         last_left = winners[np.searchsorted(winners, level.starts)]
-        below, above = (distinct[feature, places[last_left + step] % n] for step in (0, 1))
-        midway = below / 2 + above / 2
-        return np.where((below <= midway) & (midway < above), midway, below), best
+        return midway(values[last_left], values[last_left + 1]), best
 
     def _sort_codes(self) -> tuple[np.ndarray, np.ndarray]:
         """Per feature: its distinct values, and each row's rank and counts as one integer."""
@@ -158,11 +154,3 @@ class SubtreeGrower:
 
     def _values(self, level: _Level, feature: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return self._columns.ravel()[level.per_row(feature * len(self._weight)) + rows]
-
-
-def _purity(
-    left_rows: np.ndarray, left_fraud: np.ndarray, n_rows: np.ndarray, n_fraud: np.ndarray
-) -> np.ndarray:
-    """A measure that is highest for the cut of a node that has the least Gini impurity."""
-    right_rows, right_fraud = np.maximum(n_rows - left_rows, 1), n_fraud - left_fraud
-    return left_fraud**2 / left_rows + right_fraud**2 / right_rows

@@ -14,7 +14,7 @@ from fraudsift.functions.sql import array, finite_value, named, number
 from fraudsift.operators.ranks import Span, values_at_ranks
 from fraudsift.operators.running_totals import running_totals
 from fraudsift.operators.skew import hot_keys
-from fraudsift.runtime import small_table
+from fraudsift.runtime import scratch_table
 
 # A sketched quantile is off by at most one in this many ranks.
 SKETCH_ACCURACY = 10_000
@@ -60,27 +60,23 @@ def aggregate_with_quantiles(
     """Per ``key``: the ``aggregates``, and the named quantiles of the finite ``value``.
 
     Ordinary groups go through ``percentile``. The values of hot groups are instead ranked by
-    running totals, spread over many tasks. Both ways are exact.
+    running totals, spread over many tasks. Both ways are exact, and each reads the rows once.
     """
     rows = rows.selectExpr("*", f"{finite_value(value)} AS ranked", f"xxhash64({key}) AS key_hash")
     shares = array(map(number, quantiles.values()))
-
-    def with_percentiles(values: str) -> dict[str, str]:
-        picks = {name: f"percentile({values}, {shares})[{i}]" for i, name in enumerate(quantiles)}
-        return {**aggregates, **picks}
+    picks = {name: f"percentile(ranked, {shares})[{i}]" for i, name in enumerate(quantiles)}
+    with_percentiles = {**aggregates, **picks}
 
     hot_hashes = hot_keys(rows, "key_hash")
-    if not hot_hashes:
-        return rows.groupBy(key).agg(*named(**with_percentiles("ranked")))
-
-    lookup = small_table(rows.sparkSession, hot_hashes, "key_hash bigint, n_slices int")
-    marks = F.broadcast(lookup.selectExpr("key_hash", "true AS is_hot"))
-    marked = rows.join(marks, "key_hash", "left")
-    groups = marked.groupBy(key).agg(*named(**with_percentiles("IF(is_hot, NULL, ranked)")))
-    hot = _ranked_quantiles(marked.where("is_hot AND ranked IS NOT NULL"), key, quantiles)
-    return groups.join(hot, F.expr(f"{key} <=> hot_key"), "left").selectExpr(
-        key, *aggregates, *(f"coalesce({name}, hot_{name}) AS {name}" for name in quantiles)
-    )
+    if hot_hashes is None:
+        return rows.groupBy(key).agg(*named(**with_percentiles))
+
+    ordinary = rows.join(hot_hashes, "key_hash", "left_anti")
+    hot = scratch_table(rows.join(hot_hashes, "key_hash", "left_semi"))
+    ranked = _ranked_quantiles(hot.where("ranked IS NOT NULL"), key, quantiles)
+    hot_groups = hot.groupBy(key).agg(*named(**aggregates))
+    hot_groups = hot_groups.join(ranked, F.expr(f"{key} <=> hot_key"), "left").drop("hot_key")
+    return ordinary.groupBy(key).agg(*named(**with_percentiles)).unionByName(hot_groups)
 
 
 def _ranked_quantiles(rows: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
@@ -93,5 +89,5 @@ def _ranked_quantiles(rows: DataFrame, key: str, quantiles: Mapping[str, float])
     return (
         running_totals(rows, [key], "ranked", {"n": "count(*)"})
         .groupBy(*named(hot_key=key))
-        .agg(*named(**{f"hot_{name}": interpolated(share) for name, share in quantiles.items()}))
+        .agg(*named(**{name: interpolated(share) for name, share in quantiles.items()}))
     )

@@ -8,29 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudsift.runtime import small_table
+from fraudsift.runtime import scratch_table, small_table
 
 MAX_SLICE_ROWS = 100_000
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_KEYS = 10_000_000
+SAMPLES_PER_SLICE = 200
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[tuple[int, int]]:
-    """The values of a bigint key that have more than one slice of rows, and how many slices.
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The values of a bigint key that have more than about one slice of rows, if there are any.
 
-    The list is short enough to broadcast. If it had to be cut for that, every key that it lacks
-    has fewer than a millionth of the rows.
+    Each comes with its ``n_slices``. They affect only the balance of tasks, so they are counted in
+    a sample. The table holds them all, and is marked for broadcast if it is short enough.
     """
-    crowded = rows.groupBy(key).count().where(f"count > {MAX_SLICE_ROWS}")
-    largest = crowded.orderBy(F.desc("count")).limit(MAX_BROADCAST_KEYS).collect()
-    return [(value, math.ceil(n_rows / MAX_SLICE_ROWS)) for value, n_rows in largest]
+    share = min(1.0, SAMPLES_PER_SLICE / MAX_SLICE_ROWS)
+    counts = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    slices = counts.selectExpr(key, f"int(ceil(count / {share * MAX_SLICE_ROWS})) AS n_slices")
+    hot = scratch_table(slices.where("n_slices > 1"))
+    n_keys = hot.count()
+    if not n_keys:
+        return None
+    return F.broadcast(hot) if n_keys <= MAX_BROADCAST_KEYS else hot
 
 
 def join_in_slices(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """An inner join on a bigint that is unique in ``lookup``, with hot keys of ``rows`` salted."""
-    hot = hot_keys(rows, key)
-    if not hot:
+    slices = hot_keys(rows, key)
+    if slices is None:
         return rows.join(lookup, key)
-    slices = F.broadcast(small_table(rows.sparkSession, hot, f"{key} bigint, n_slices int"))
     # A row's partition is the same when a task is retried, and tells even exact copies apart.
     salted = (
         rows.selectExpr("*", "spark_partition_id() AS ticket")
@@ -49,16 +54,18 @@ def cogroup_in_slices(
     key: str,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Apply ``function`` to slices of ``rows`` with one key, each with that key's ``lookup`` rows.
 
     ``key`` is a bigint that numbers the pieces of a model, and each piece must fit in a task. The
     rows of a popular piece are cut into slices, and the piece is copied to every slice. Each slice
-    is a task of its own. The rows are read twice and must come from a checkpoint.
+    is a task of its own. The rows are read twice, and must follow from a checkpoint without a
+    shuffle.
     """
     layout, n_tasks = [], 0
     for value, n_rows in sorted(rows.groupBy(key).count().collect()):
-        layout.append((value, n_tasks, math.ceil(n_rows / MAX_SLICE_ROWS)))
+        layout.append((value, n_tasks, math.ceil(n_rows / (slice_rows or MAX_SLICE_ROWS))))
         n_tasks += layout[-1][2]
     slices = small_table(rows.sparkSession, layout, f"{key} bigint, first_slice int, n_slices int")
     if len(layout) <= MAX_BROADCAST_KEYS:

@@ -6,7 +6,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
@@ -58,13 +58,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for rows that are later read a column at a time."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for some settings; those of ``spark`` itself stay as they are."""
+    own = spark.newSession()
+    present = own.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if present.get(name) == value:
+            continue
+        # Of Spark's own settings only some can be changed; the rest belong to the shared context.
+        if not name.startswith("spark.") or own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
+
+
 def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
     """Tasks for ``n_rows`` rows: one per core, as far as each gets min_rows to max_rows rows."""
     cores = spark.sparkContext.defaultParallelism

@@ -13,6 +13,10 @@ _FINISHED = "_SUCCESS"
 _SETTINGS = "run_settings"
 _STAGES = "finished_stages"
 
+# A stream stores one part of a dataset per batch. This file says that each replaces the one before.
+BATCH_PARTS = "batch-*"
+PARTS_ARE_STATES = "_STATES"
+
 
 class OutputFolder:
     """Named datasets under one path, on any file system that Spark can write to.
@@ -44,6 +48,12 @@ class OutputFolder:
         rows.write.csv(path, header=True, escape='"')
         return self.spark.read.csv(path, rows.schema, header=True, escape='"', mode="FAILFAST")
 
+    def write_with(self, name: str, save: Callable[[str], object]) -> None:
+        """Replace a dataset of any format with whatever ``save`` puts into a new folder."""
+        path = self._next_version(name)
+        save(path)
+        touch(self.spark, f"{path}/{_FINISHED}")
+
     def write_all(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and replace independent datasets, named by keyword, side by side."""
 
@@ -75,8 +85,11 @@ class OutputFolder:
         return bool(self.finished(name))
 
     def read(self, name: str) -> DataFrame:
-        """The current version of a Parquet dataset."""
-        return self.spark.read.parquet(self.location(name))
+        """The current version of a Parquet dataset, whether a job or a stream has written it."""
+        parts = list(self.finished(f"{name}/{BATCH_PARTS}").values()) or [self.location(name)]
+        if len(parts) > 1 and glob(self.spark, self.path, f"{name}/{PARTS_ARE_STATES}"):
+            parts = parts[-1:]
+        return self.spark.read.parquet(*parts)
 
     def location(self, name: str) -> str:
         """The folder that holds the current version of a dataset."""

@@ -10,7 +10,7 @@ from tests.support import PLANE, features_of, to_pandas, to_spark
 
 @pytest.fixture
 def frame(monkeypatch):
-    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 400)
+    monkeypatch.setattr(training, "BATCH_ROWS", 400)
     rings = support.rings(1000, noise=0.9)
     return rings.assign(x1=rings.x1.clip(-3, 3).round(), x2=(2 * rings.x2).clip(-5, 5).round())
 
@@ -61,16 +61,8 @@ def _greedy_scores(frame, n_trees, depth):
     return 1 / (1 + np.exp(-margins))
 
 
-def test_gradient_boosting_without_overlap_is_exactly_greedy(spark, frame, monkeypatch):
+def test_gradient_boosting_is_exactly_greedy(spark, frame, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    learner = boosting.GradientBoosting(features=PLANE, n_trees=6, overlap=False)
+    learner = boosting.GradientBoosting(features=PLANE, n_trees=6)
     found = _fitted(spark, learner, frame)
     np.testing.assert_allclose(found.score, _greedy_scores(frame, 6, 3), atol=1e-9)
-
-
-def test_overlapping_trees_lose_next_to_nothing(spark, frame):
-    def log_loss(scores):
-        return -np.log(np.abs(1 - frame.is_fraud - scores)).mean()
-
-    found = _fitted(spark, boosting.GradientBoosting(features=PLANE, n_trees=40), frame)
-    assert log_loss(found.score) <= 1.02 * log_loss(_greedy_scores(frame, 40, 3))

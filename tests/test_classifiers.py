@@ -3,16 +3,19 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from fraudsift.models.decomposition import StandardScaler
 from fraudsift.models.discriminant import LinearDiscriminant
 from fraudsift.models.packed import PackedRows
-from fraudsift.models.selection import CLASSIFIERS
+from fraudsift.models.selection import CLASSIFIERS, AccuracyEvaluator
 from fraudsift.models.store import load_model, save_model
 from fraudsift.models.training import TrainingSet
 from fraudsift.models.trees import growing
+from fraudsift.models.trees.forests import RandomForest
 from fraudsift.queries import classifiers
+from fraudsift.runtime import session_with
 from tests import support
 from tests.support import PLANE, accuracy, to_pandas, to_spark
 
@@ -96,7 +99,7 @@ def test_constant_and_collinear_features_and_a_mass_of_copies_do_no_harm(spark,
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_rows_that_are_all_alike_get_one_finite_answer(spark, name):
-    rows = to_spark(spark, support.labelled(np.ones((9, 2)), [1] * 7 + [0] * 2))
+    rows = to_spark(spark, support.labelled(np.ones((9, 2)), [1] * 6 + [0] * 3))
     found = to_pandas(_classifier(name).fit(rows).transform(rows))
     assert len(found) == 9
     assert found.prediction.nunique() == 1
@@ -118,13 +121,22 @@ def test_losing_every_cached_block_before_each_pass_changes_nothing(spark, monke
     assert to_pandas(_classifier(name).fit(rows).transform(rows), "txn_id").equals(expected)
 
 
-@pytest.mark.parametrize("name", ["logistic_cv", "gaussian_process", "svc_rbf", "nu_svc"])
-def test_a_warm_up_on_part_of_the_rows_leads_to_the_same_model(spark, monkeypatch, name):
-    rows = to_spark(spark, support.blobs(3000, gap=2.0))
-    expected = to_pandas(_classifier(name).fit(rows).transform(rows), "txn_id")
-    monkeypatch.setattr("fraudsift.models.training.MIN_WARM_UP_ROWS", 0)
-    found = to_pandas(_classifier(name).fit(rows).transform(rows), "txn_id")
-    assert (found.margin - expected.margin).abs().mean() <= 0.02 * expected.margin.std()
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_a_model_ignores_other_rows_the_cores_and_the_arrow_batch_size(spark, monkeypatch, name):
+    monkeypatch.setattr("fraudsift.models.training.BATCH_ROWS", 100)
+    frame = support.blobs(600, gap=1.5)
+    altered = frame.copy()
+    altered.loc[400:, ["x1", "x2", "is_fraud"]] = [50.0, -3.0, 1]
+
+    def outputs(given, n_tasks, arrow_rows):
+        monkeypatch.setattr("fraudsift.models.training.task_count", lambda *_: n_tasks)
+        session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": arrow_rows})
+        rows = to_spark(session, given).repartition(n_tasks)
+        with TrainingSet(rows, features=PLANE, subsets=["txn_id < 400"]) as training:
+            [model] = _classifier(name).fit_subsets(training)
+        return to_pandas(model.transform(to_spark(session, frame)), "txn_id")
+
+    pd.testing.assert_frame_equal(outputs(altered, 3, 37), outputs(frame, 1, 10_000), atol=1e-6)
 
 
 def test_odd_labels_and_features_are_refused(spark):
@@ -141,7 +153,25 @@ def test_a_missing_class_is_refused(spark, name):
         _classifier(name).fit(to_spark(spark, support.blobs(10).assign(is_fraud=1)))
 
 
-def test_learners_are_stages_of_spark_ml(spark):
-    rows = to_spark(spark, support.blobs())
-    stages = [StandardScaler(features=PLANE), LinearDiscriminant(features=("z_x1", "z_x2"))]
-    assert accuracy(to_pandas(Pipeline(stages=stages).fit(rows).transform(rows))) == 1
+def test_learners_are_stages_of_a_pipeline_that_can_be_saved(spark, tmp_path):
+    rows, scaled = to_spark(spark, support.blobs()), ("z_x1", "z_x2")
+    for learner in (LinearDiscriminant(features=scaled), RandomForest(features=scaled)):
+        folder = f"{tmp_path}/{learner.uid}"
+        Pipeline(stages=[StandardScaler(features=PLANE), learner]).save(f"{folder}/unfitted")
+        Pipeline.load(f"{folder}/unfitted").fit(rows).save(f"{folder}/fitted")
+        assert accuracy(to_pandas(PipelineModel.load(f"{folder}/fitted").transform(rows))) == 1
+
+
+def test_settings_are_parameters_that_standard_tuners_can_vary(spark):
+    forest = RandomForest(features=PLANE)
+    depth = forest.getParam("max_depth")
+    assert depth in forest.params and forest.getOrDefault(depth) == 30
+    tuner = TrainValidationSplit(
+        estimator=forest,
+        estimatorParamMaps=ParamGridBuilder().addGrid(depth, [1, 8]).build(),
+        evaluator=AccuracyEvaluator(),
+        seed=0,
+    )
+    shallow, deep = tuner.fit(to_spark(spark, support.rings())).validationMetrics
+    assert shallow < 0.95 < deep
+    assert forest.max_depth == 30

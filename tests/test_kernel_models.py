@@ -74,9 +74,31 @@ def test_half_the_rows_fall_short_of_the_margin_and_scores_are_calibrated(spark,
     assert ((train.score - train.is_fraud) * train.margin).mean() == pytest.approx(0, abs=0.02)
 
 
-def test_nu_is_met_even_with_a_rare_class(spark):
+@pytest.mark.parametrize("nu", [0.5, 0.7])
+def test_the_nu_margins_agree_with_an_exact_solver_of_the_dual(spark, nu):
+    frame = support.rings(120, noise=0.8)
+    found = _fitted(spark, NuSupportVectors(features=PLANE, nu=nu), frame)
+    kernel, signs = _kernel_matrix(frame, 0.5), 2.0 * frame.is_fraud.to_numpy() - 1
+
+    # Weights lie from 0 to 1 and sum to nu * n / 2 in each class; move pairs of a class downhill.
+    weights = np.full(120, nu)
+    for step_no in range(20_000):
+        margins, is_own = signs * (kernel @ (signs * weights)), signs == (-1) ** step_no
+        i = np.where(is_own & (weights < 1), margins, np.inf).argmin()
+        j = np.where(is_own & (weights > 0), margins, -np.inf).argmax()
+        to_the_bottom = (margins[j] - margins[i]) / (2 - 2 * kernel[i, j] + 1e-12)
+        step = max(0, min(to_the_bottom, 1 - weights[i], weights[j]))
+        weights[i] += step
+        weights[j] -= step
+    values, is_free = kernel @ (signs * weights), (weights > 1e-9) & (weights < 1 - 1e-9)
+    upper, lower = (values[is_free & (signs == sign)].mean() for sign in (1, -1))
+    expected = (2 * values - upper - lower) / (upper - lower)
+    np.testing.assert_allclose(found.margin, expected, atol=0.05)
+
+
+def test_a_nu_that_a_rare_class_cannot_meet_is_refused(spark):
     frame = support.blobs(gap=3.0)
     rare = frame[(frame.is_fraud == 0) | (frame.txn_id < 60)]
-    found = _fitted(spark, NuSupportVectors(features=PLANE), rare)
-    assert ((2 * found.is_fraud - 1) * found.margin < 1).mean() == pytest.approx(0.5, abs=0.05)
-    assert accuracy(found) >= 0.95
+    with pytest.raises(ValueError, match="at most 0.2609"):
+        _fitted(spark, NuSupportVectors(features=PLANE), rare)
+    assert accuracy(_fitted(spark, NuSupportVectors(features=PLANE, nu=0.2), rare)) >= 0.95

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fraudsift.models import online, packed, training
+from fraudsift.models import newton, online, packed, training
 from fraudsift.models.discriminant import LinearDiscriminant, QuadraticDiscriminant
 from fraudsift.models.linear import LinearSupportVectors, LogisticRegressionCV, RidgeClassifierCV
 from fraudsift.queries import classifiers
@@ -127,11 +127,17 @@ def test_separable_classes_get_the_widest_margin(spark):
 def test_sums_by_shuffle_give_the_same_model(spark, monkeypatch):
     rows, learner = to_spark(spark, support.blobs(gap=1.0)), LinearSupportVectors(features=PLANE)
     expected = learner.fit(rows).weights
-    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 100)
+    monkeypatch.setattr(training, "BATCH_ROWS", 100)
     monkeypatch.setattr(packed, "MAX_COLLECTED_VALUES", 0)
     np.testing.assert_allclose(learner.fit(rows).weights, expected, rtol=1e-9)
 
 
+def test_a_fit_that_does_not_converge_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        LinearSupportVectors(features=PLANE).fit(to_spark(spark, support.blobs(gap=2.0)))
+
+
 def test_update_rules_follow_their_definitions():
     weights = np.array([[1.0, 0, 0]] * 3)
     rows = np.array([[-0.1, 0.1, -1], [0.5, 2, 1], [3, 1, 1]])

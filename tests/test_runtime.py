@@ -55,3 +55,12 @@ def test_tasks_follow_the_cores_only_within_the_row_limits(spark):
     assert runtime.task_count(spark, 0, 10, 100) == 1
     assert runtime.task_count(spark, 20 * cores, 10, 100) == cores
     assert runtime.task_count(spark, 300 * cores, 10, 100) == 3 * cores
+
+
+def test_a_session_of_its_own_inherits_settings_and_changes_none(spark):
+    settings = {"spark.sql.session.timeZone": "Asia/Tokyo", "team": "risk"}
+    caller = runtime.session_with(spark, settings)
+    own = runtime.session_with(caller, {"spark.sql.shuffle.partitions": 3})
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert (own.conf.get("team"), own.conf.get("spark.sql.shuffle.partitions")) == ("risk", "3")
+    assert caller.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -1,14 +1,18 @@
 """Trees are checked by replaying their rows, also with limits that force the large-data paths."""
 
+from unittest.mock import Mock
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fraudsift.models import training
 from fraudsift.models.trees import growing, inspection, scoring
+from fraudsift.models.trees.cuts import N_CELLS, Grid
 from fraudsift.models.trees.forests import DecisionTree, ExtraTree, ExtraTrees, RandomForest
-from fraudsift.operators import skew
 from fraudsift.queries import modelling
 from fraudsift.schema import FEATURES
 from tests import support
@@ -40,6 +44,22 @@ def _impurity(y, goes_left):
     return sum(side.sum() * y[side].var() for side in (goes_left, ~goes_left) if side.any())
 
 
+def _cells(column):
+    return Grid.between(column.min(keepdims=True), column.max(keepdims=True)).cells(column)
+
+
+def _share_of_best_decrease(cases, root):
+    y, least = cases.is_fraud.to_numpy(), np.inf
+    for column in support.features_of(cases).T:
+        per_value = cases.is_fraud.groupby(column).agg(["size", "sum"])
+        left = per_value.cumsum().iloc[:-1]
+        right = per_value.sum() - left
+        sides = (own["sum"] * (1 - own["sum"] / own["size"]) for own in (left, right))
+        least = min(least, sum(sides).min())
+    whole, found = len(y) * y.var(), _impurity(y, cases[root.feature].to_numpy() <= root.threshold)
+    return (whole - found) / (whole - least)
+
+
 @pytest.fixture
 def noisy():
     """Overlapping rings, of which a third are copies of one row with mixed labels."""
@@ -50,7 +70,7 @@ def noisy():
 
 @pytest.fixture
 def small_tasks(monkeypatch):
-    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 200)
+    monkeypatch.setattr(training, "BATCH_ROWS", 200)
     monkeypatch.setattr(growing, "MAX_SUBTREE_ROWS", 150)
 
 
@@ -63,8 +83,46 @@ def test_the_published_tree_replays_and_starts_with_the_best_cut(spark, request,
 
     y, root = cases.is_fraud.to_numpy(), nodes.iloc[0]
     columns = support.features_of(cases).T
-    least = min(_impurity(y, column <= value) for column in columns for value in np.unique(column))
+    cells = [_cells(column) for column in columns]
+    least = min(_impurity(y, own <= cell) for own in cells for cell in np.unique(own))
     assert _impurity(y, cases[root.feature].to_numpy() <= root.threshold) == pytest.approx(least)
+    assert _share_of_best_decrease(cases, root) >= 0.98
+
+
+def test_the_root_of_a_large_tree_is_nearly_the_best_of_all_cuts(spark, data_dir):
+    cases = pd.concat([support.usable_cases(data_dir)] * 16, ignore_index=True)
+    jitter = np.random.default_rng(0).lognormal(0, 0.1, (len(cases), len(FEATURES)))
+    cases = support.labelled(support.features_of(cases) * jitter, cases.is_fraud, FEATURES)
+    assert len(cases) > growing.MIN_CROWDED_ROWS
+    model = DecisionTree().fit(to_spark(spark, cases))
+    nodes = to_pandas(inspection.readable_nodes(model), "node_path")
+    assert _share_of_best_decrease(cases, nodes.iloc[0]) >= 0.98
+    assert ((_replay(nodes, cases, FEATURES) > 0.5) == cases.is_fraud).mean() >= 0.99
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1))
+def test_cells_rise_with_the_values_and_part_the_extremes(values):
+    cells = _cells(np.sort(values))
+    assert cells[0] == 0 and cells[-1] < N_CELLS and (np.diff(cells) >= 0).all()
+    assert (cells[-1] > 0) == (min(values) < max(values))
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        DecisionTree(id_col="case_id"),
+        RandomForest(id_col="case_id", n_trees=3),
+        ExtraTrees(id_col="case_id", n_trees=2, max_depth=8),
+    ],
+)
+def test_the_nodes_are_the_same_wherever_the_crown_ends(spark, tiny_dir, monkeypatch, learner):
+    rows = to_spark(spark, support.usable_cases(tiny_dir))
+    in_tasks = to_pandas(learner.fit(rows).nodes, "tree", "node")
+    monkeypatch.setattr(growing, "MAX_SUBTREE_ROWS", 100)
+    by_aggregates = to_pandas(learner.fit(rows).nodes, "tree", "node")
+    assert by_aggregates.part.nunique() > in_tasks.part.nunique()
+    assert by_aggregates.drop(columns="part").equals(in_tasks.drop(columns="part"))
 
 
 @pytest.mark.parametrize("learner", [DecisionTree, ExtraTree])
@@ -106,12 +164,14 @@ def test_a_forest_too_large_to_broadcast_gives_the_same_scores(
 
     budget = int(budget_in_trees * max(model.tree_sizes))
     monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", budget)
-    monkeypatch.setattr(skew, "MAX_SLICE_ROWS", 60)
+    monkeypatch.setattr(scoring, "SLICE_ROWS", 60)
+    monkeypatch.setattr(scoring, "checkpoint", store := Mock(wraps=scoring.checkpoint))
     pd.testing.assert_frame_equal(to_pandas(model.transform(rows), "txn_id"), expected)
+    assert store.call_count == 1
 
 
 def test_a_forest_depends_on_the_seed_but_not_on_the_order(spark, noisy, monkeypatch):
-    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", 200)
+    monkeypatch.setattr(training, "BATCH_ROWS", 200)
 
     def nodes(frame, seed):
         model = RandomForest(features=PLANE, seed=seed).fit(to_spark(spark, frame))
@@ -169,6 +229,11 @@ def test_importance_is_the_share_of_impurity_removed(spark):
     assert found.importance[0] > 0.6
 
 
+def test_a_feature_that_is_never_cut_on_has_no_importance(spark):
+    model = RandomForest(features=PLANE).fit(to_spark(spark, support.blobs().assign(x2=1.0)))
+    assert sorted(inspection.feature_importance(model).collect())[1] == ("x2", 0, 0)
+
+
 def test_the_forest_of_the_cases_relies_on_balances_more_than_on_account_numbers(spark, data_dir):
     found = to_pandas(modelling.forest_feature_importance(spark, data_dir)).set_index("feature")
     assert set(found.index) == set(FEATURES)
