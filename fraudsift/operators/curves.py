@@ -161,13 +161,14 @@ def operating_points(
 ) -> DataFrame:
     """For each budget ``max_fpr``, the point of the ROC curve that finds most fraud within it.
 
-    Among equals, the one with the fewest false alarms wins; a null threshold means no alerts.
+    Among equals, the one with the fewest false alarms wins; a null threshold means no alerts. A
+    group without legitimate rows meets every budget, with a null ``fpr``.
     """
     points = roc_curve(results, keys).selectExpr(
         "*", f"explode({array(map(number, budgets))}) AS max_fpr"
     )
     place = f"row_number() OVER ({partition_by([*keys, 'max_fpr'])} ORDER BY tp DESC, fp)"
-    ranked = points.where("fpr <= max_fpr").selectExpr("*", f"{place} AS place")
+    ranked = points.where("coalesce(fpr, 0) <= max_fpr").selectExpr("*", f"{place} AS place")
     return ranked.where("place = 1").select(*keys, "max_fpr", "threshold", "tp", "fp", "tpr", "fpr")
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from fraudsift.functions.sql import is_binary, is_finite, named, number, rows_of
 from fraudsift.functions.transactions import IS_ZOOMED
-from fraudsift.operators.profile import summarise
-from fraudsift.operators.quantiles import exact_quantiles
+from fraudsift.operators.profile import describe, summarise
 from fraudsift.runtime import small_table
 from fraudsift.schema import ACCOUNTS, ENCODED_COLUMNS, LABEL
 
@@ -81,22 +80,38 @@ def histograms(rows: DataFrame, bins: Mapping[str, Bins], by_class: bool = False
     )
 
 
-def amount_histogram(transactions: DataFrame, n_bins: int = AMOUNT_BINS) -> DataFrame:
-    """The histogram of amounts below the zoom limit, with the mean of all amounts as a marker."""
-    amounts = transactions.selectExpr("amount", f"IF({IS_ZOOMED}, amount, NULL) AS zoomed")
-    everything, zoomed = summarise(amounts, ["amount", "zoomed"]).values()
+def with_zoomed(transactions: DataFrame) -> DataFrame:
+    """Add ``zoomed``: the amount if it is below the zoom limit."""
+    return transactions.selectExpr("*", f"IF({IS_ZOOMED}, amount, NULL) AS zoomed")
+
+
+def amount_histogram(
+    transactions: DataFrame, n_bins: int = AMOUNT_BINS, summaries: Mapping[str, Row] | None = None
+) -> DataFrame:
+    """The histogram of amounts below the zoom limit, with the mean of all amounts as a marker.
+
+    Known ``summaries`` of ``amount`` and ``zoomed`` spare the first pass.
+    """
+    summaries = summaries or summarise(with_zoomed(transactions), ["amount", "zoomed"])
+    everything, zoomed = summaries["amount"], summaries["zoomed"]
     bins = {"amount": Bins.covering(zoomed, n_bins)} if zoomed.n else {}
     return histograms(transactions.where(IS_ZOOMED), bins).selectExpr(
         "* EXCEPT (column_name)", f"{number(everything.mean)} AS mean_amount"
     )
 
 
-def density_histogram(rows: DataFrame, column: str) -> DataFrame:
-    """A histogram of area 1, with as many bins as the Freedman-Diaconis rule suggests."""
-    summary = summarise(rows, [column])[column]
+def density_histogram(
+    rows: DataFrame, column: str, described: DataFrame | None = None
+) -> DataFrame:
+    """A histogram of area 1, with as many bins as the Freedman-Diaconis rule suggests.
+
+    If the column has been ``described`` already, it takes a single pass.
+    """
+    described = describe(rows, [column]) if described is None else described
+    [summary] = (row for row in described.collect() if row.column_name == column)
     bins, area = {}, None
     if summary.n:
-        lower, upper = exact_quantiles(rows, {column: summary}, [0.25, 0.75])[column]
+        lower, upper = summary.p25, summary.p75
         if upper > lower:
             suggested_width = 2 * (upper - lower) * summary.n ** (-1 / 3)
             n_bins = math.ceil((summary.max_value - summary.min_value) / suggested_width)

@@ -1,8 +1,8 @@
 """Summaries of a table's shape, numeric columns, classes and receivers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fraudsift.functions.sql import (
     array,
@@ -82,8 +82,15 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each column's finite values."""
     summaries = summarise(rows, columns)
     quartiles = exact_quantiles(rows, summaries, list(QUARTILES.values()))
+    return description(rows.sparkSession, summaries, quartiles)
+
+
+def description(
+    spark: SparkSession, summaries: Mapping[str, Row], quartiles: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    """The table of :func:`describe`, from figures that are already known."""
     return small_table(
-        rows.sparkSession,
+        spark,
         (
             (column, s.n, s.mean, s.std, s.min_value, *quartiles[column], s.max_value)
             for column, s in summaries.items()
@@ -132,6 +139,11 @@ def overview(transactions: DataFrame) -> DataFrame:
 
 def class_shares(transactions: DataFrame) -> DataFrame:
     """Fraud against legitimate rows and flagged against unflagged rows; each pair sums to 1."""
+    return shares_of_counts(transactions.agg(*named(**LABEL_COUNTS, **FLAG_COUNTS)))
+
+
+def shares_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`class_shares` from a row that has the four counts, such as the :func:`overview`."""
     labelled, judged = "n_fraud + n_legit", "n_flagged + n_unflagged"
     classes = rows_of(
         [
@@ -144,7 +156,6 @@ def class_shares(transactions: DataFrame) -> DataFrame:
     shares = named(
         class_share="try_divide(n, total)", share_text=percent_text("n", "total", decimals=1)
     )
-    counts = transactions.agg(*named(**LABEL_COUNTS, **FLAG_COUNTS))
     return counts.selectExpr(classes).select("class_name", "n", *shares)
 
 
@@ -158,7 +169,7 @@ def receiver_profile(transactions: DataFrame) -> DataFrame:
     amount = finite_value("amount")
     counts = {"n_rows": "count(*)"} | LABEL_COUNTS
     aggregates = counts | {"mean_amount": f"avg({amount})", "max_amount": f"max({amount})"}
-    received = transactions.where("name_dest IS NOT NULL")
+    received = transactions.where("name_dest IS NOT NULL").select("name_dest", "amount", LABEL)
     profile = aggregate_with_quantiles(received, "name_dest", aggregates, "amount", QUARTILES)
     share = f"{FRAUD_SHARE} AS fraud_share"
     return profile.selectExpr("name_dest", *counts, share, "mean_amount", *QUARTILES, "max_amount")

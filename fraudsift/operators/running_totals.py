@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from fraudsift.functions.sql import named, partition_by, rows_of
+from fraudsift.runtime import scratch_table
 
 ROWS_PER_RANGE = 250_000
 MAX_RANGES = 100_000
@@ -33,14 +34,14 @@ def running_totals(
 
     ``counts`` maps names to counting aggregates. For each name ``n`` the result has ``n`` for this
     value, ``running_n`` up to and including it, ``total_n`` for the group, and ``next_n`` for the
-    following value (null after the last).
+    following value (null after the last). The rows are read once; all else uses their counts.
     """
     direction = "DESC" if descending else "ASC"
-    per_value = rows.groupBy(*keys, value).agg(*named(**counts))
+    per_value = scratch_table(rows.groupBy(*keys, value).agg(*named(**counts)))
     per_value = per_value.selectExpr("*", f"{_OWN} AS row_kind")
 
     window_keys = list(keys)
-    if edges := _range_edges(rows, value):
+    if edges := _range_edges(per_value, value):
         splits = [-math.inf, *edges, math.inf]
         buckets = Bucketizer(splits=splits, inputCol=value, outputCol="bucket").transform(per_value)
         ranged = buckets.selectExpr("* EXCEPT (bucket)", "int(bucket) AS value_range")

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from fraudsift.operators import profile
 from fraudsift.operators.densities import kernel_density
 from fraudsift.operators.features import encode_transactions
-from fraudsift.operators.histograms import amount_histogram, density_histogram
+from fraudsift.operators.histograms import amount_histogram, density_histogram, with_zoomed
+from fraudsift.operators.quantiles import exact_quantiles
+from fraudsift.runtime import concurrently
 from fraudsift.schema import NUMERIC_COLUMNS, TRANSACTION_COLUMNS
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import check_columns
@@ -14,15 +16,28 @@ from fraudsift.sources.tables import check_columns
 def profile_log(log: DataFrame, output: OutputFolder) -> DataFrame:
     """Check the log's columns, write its profile and encoded copy, and return its ``overview``."""
     check_columns(log, TRANSACTION_COLUMNS)
-    written = output.write_all(
-        numeric_summary=lambda: profile.describe(log, NUMERIC_COLUMNS),
-        step_histogram=lambda: density_histogram(log, "step"),
-        amount_histogram=lambda: amount_histogram(log),
-        step_density=lambda: kernel_density(log, "step"),
-        encoded=lambda: encode_transactions(log),
-        overview=lambda: profile.overview(log),
-        class_shares=lambda: profile.class_shares(log),
-        column_info=lambda: profile.column_info(log.drop("txn_id")),
-        preview=lambda: profile.preview(log),
-    )
-    return written["overview"]
+
+    def write_distributions() -> None:
+        """The summary table and both histograms share their figures."""
+        summaries = profile.summarise(with_zoomed(log), [*NUMERIC_COLUMNS, "zoomed"])
+        numeric = {name: summaries[name] for name in NUMERIC_COLUMNS}
+        quartiles = exact_quantiles(log, numeric, list(profile.QUARTILES.values()))
+        described = profile.description(output.spark, numeric, quartiles)
+        output.write_all(
+            numeric_summary=lambda: described,
+            step_histogram=lambda: density_histogram(log, "step", described),
+            amount_histogram=lambda: amount_histogram(log, summaries=summaries),
+        )
+
+    def write_others() -> DataFrame:
+        overview = output.write_all(
+            step_density=lambda: kernel_density(log, "step"),
+            encoded=lambda: encode_transactions(log),
+            overview=lambda: profile.overview(log),
+            column_info=lambda: profile.column_info(log.drop("txn_id")),
+            preview=lambda: profile.preview(log),
+        )["overview"]
+        output.write("class_shares", profile.shares_of_counts(overview))
+        return overview
+
+    return concurrently(output.spark, [write_distributions, write_others])[1]

@@ -81,3 +81,8 @@ def test_the_evaluation_writes_a_short_report_and_both_curves(spark, tiny_dir, t
     baseline = points[points.curve == "baseline"].dropna(subset=["tpr", "fpr"])
     assert set(points.curve) == {"model", "baseline"}
     assert set(zip(baseline.fpr, baseline.tpr)) == {(0, 0), (1, 1)}
+
+
+def test_a_group_without_legitimate_rows_keeps_its_operating_point(spark):
+    results = to_spark(spark, {"is_fraud": [1, 1], "score": [0.2, 0.9]})
+    assert curves.operating_points(results, [], [0.1]).collect() == [(0.1, 0.2, 2, 0, 1.0, None)]
