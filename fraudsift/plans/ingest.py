@@ -1,23 +1,58 @@
 """Loading a folder of CSV exports into a typed transaction table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from fraudsift.sources.csv_exports import (
-    broken_lines,
     loaded_records,
-    parse_lines,
+    parse_and_store,
+    quarantined_records,
     read_export_lines,
 )
+from fraudsift.sources.csv_headers import audit_headers, files_with_wrong_headers, wrong_headers
+from fraudsift.sources.line_ids import number_lines
 from fraudsift.sources.outputs import OutputFolder
 
+logger = logging.getLogger(__name__)
+
+
+def parse_exports(input_dir: str, output: OutputFolder) -> DataFrame:
+    """Read and parse every line of a folder's files once, and give it a lasting ``line_id``.
+
+    Each file's first id is kept in ``export_files``, so ids survive when files are added or taken
+    away. A file whose number of lines has changed counts as a new export. No id is used twice.
+    """
+    stored = parse_and_store(read_export_lines(output.spark, input_dir))
+    if not output.has("export_files"):
+        lines, files = number_lines(stored)
+    else:
+        known = output.read("export_files")
+        [[next_id]] = known.selectExpr("max(first_id + n_lines)").collect()
+        lines, files = number_lines(stored, next_id or 1, known)
+        files = files.unionByName(known).distinct()
+    output.write("export_files", files)
+    return lines
+
 
 def load_exports(input_dir: str, output: OutputFolder) -> DataFrame:
-    """Write the valid records as ``loaded`` and the broken ones as ``quarantined``.
+    """Write the valid records as ``loaded``, the ``quarantined`` ones, and the ``wrong_headers``.
 
-    A transaction's id is the number of its line within the folder, so a rerun gives the same ids.
+    A transaction's id is that of its line. Fields are taken by position even under a wrong header.
     """
-    lines = read_export_lines(output.spark, input_dir)
+    lines = parse_exports(input_dir, output)
     written = output.write_all(
-        loaded=lambda: loaded_records(parse_lines(lines)), quarantined=lambda: broken_lines(lines)
+        loaded=lambda: loaded_records(lines),
+        quarantined=lambda: quarantined_records(lines),
+        wrong_headers=lambda: wrong_headers(lines),
     )
+    if not written["wrong_headers"].isEmpty():
+        logger.warning("some exports lack the expected header; see %s/wrong_headers", output.path)
     return written["loaded"]
+
+
+def audit_export_headers(lines: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write every header's verdict as ``headers``, and the ``wrong_header_files``."""
+    headers = output.write("headers", audit_headers(lines))
+    output.write("wrong_header_files", files_with_wrong_headers(headers))
+    return headers

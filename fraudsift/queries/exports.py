@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudsift.plans.ingest import audit_export_headers
 from fraudsift.sources import csv_exports
+from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import read_table
 
 
@@ -14,3 +16,11 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line that cannot be loaded, with the reason and the offending field."""
     return csv_exports.broken_lines(read_table(spark, data_dir, "export_lines")).drop("raw_line")
+
+
+def csv_header_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every header of every export against the expected names, with the records under it."""
+    lines = read_table(spark, data_dir, "export_lines")
+    return audit_export_headers(lines, OutputFolder(spark, output_dir))

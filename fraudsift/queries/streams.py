@@ -10,7 +10,8 @@ from fraudsift.operators.features import usable_cases
 from fraudsift.schema import LABEL
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import read_log, read_table, stream_table
-from fraudsift.streaming import ingest, learning, monitors, scoring
+from fraudsift.streaming import ingest, late_labels, learning, monitors, scoring
+from fraudsift.streaming.batches import small_state_session
 
 
 def stream_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,13 +32,13 @@ def stream_step_class_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The volume and the fraud and flag shares of every hour, as the log grows."""
-    log = stream_table(spark, data_dir, "transaction_log")
+    log = stream_table(small_state_session(spark), data_dir, "transaction_log")
     return monitors.track_step_counts(log, OutputFolder(spark, output_dir))
 
 
 def stream_describe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running counts, missing values, means, spreads and extremes of the log's numeric columns."""
-    log = stream_table(spark, data_dir, "transaction_log")
+    log = stream_table(small_state_session(spark), data_dir, "transaction_log")
     return monitors.track_numeric_profile(log, OutputFolder(spark, output_dir))
 
 
@@ -53,7 +54,7 @@ def stream_detector_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each detector's confusion counts and rates per trial and split, as results arrive."""
-    results = stream_table(spark, data_dir, "detector_scores")
+    results = stream_table(small_state_session(spark), data_dir, "detector_scores")
     return monitors.track_detector_metrics(results, OutputFolder(spark, output_dir))
 
 
@@ -66,6 +67,15 @@ def stream_score_feed(
     return scoring.score_feed(cases, feed, OutputFolder(spark, output_dir), seed)
 
 
+def stream_monitor_late_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Daily precision and recall of the saved forest's first decisions, as labels come in."""
+    cases = usable_cases(read_table(spark, data_dir, "training_cases"))
+    feed = stream_table(spark, data_dir, "transaction_feed")
+    return late_labels.monitor_late_labels(cases, feed, OutputFolder(spark, output_dir), seed)
+
+
 def stream_flag_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
@@ -78,7 +88,7 @@ def stream_fit_gaussian_nb(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The parameters of a Gaussian naive Bayes model that follows the arriving training cases."""
-    cases = usable_cases(stream_table(spark, data_dir, "training_cases"))
+    cases = usable_cases(stream_table(small_state_session(spark), data_dir, "training_cases"))
     return learning.learn_gaussian_bayes(cases, OutputFolder(spark, output_dir))
 
 

@@ -5,12 +5,12 @@ its text and can be reported with the field that broke it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudsift.functions.sql import is_finite, named, rows_of
-from fraudsift.runtime import small_table
+from fraudsift.runtime import scratch_table
 from fraudsift.schema import LABEL, TRANSACTION_COLUMNS
 from fraudsift.sources.files import file_stream
+from fraudsift.sources.line_ids import located_lines, with_positions
 
 # Field texts that stand for a missing value.
 NULL_TEXTS = ("", "NA", "NaN")
@@ -18,8 +18,6 @@ NULL_TEXTS = ("", "NA", "NaN")
 # How a header line starts; exports that were resumed repeat it in mid-file.
 HEADER_START = "step,"
 
-MAX_BROADCAST_SPLITS = 1_000_000
-
 # A quote opens a field only at its start, and an unclosed one runs to the end of the line.
 _QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"?'
 
@@ -36,37 +34,20 @@ _POSITIONS = {name: position for position, name in enumerate(TRANSACTION_COLUMNS
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_id, file_name, raw_line)`` for every line of every file under a folder.
-
-    ``line_id`` counts from 1 through the files in path order. It is the same however Spark splits
-    the files, which takes one extra pass that counts the lines of each split.
-    """
-    text = _with_fixed_splits(spark).read.text(str(folder), recursiveFileLookup=True)
-    return number_lines(_located(text))
+    """The lines of every file under a folder, ready for :func:`parse_and_store`."""
+    return located_lines(spark.read.text(str(folder), recursiveFileLookup=True))
 
 
 def stream_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that arrive under a folder, ready for :func:`number_lines`."""
-    return _located(file_stream(spark).text(str(folder), recursiveFileLookup=True))
-
-
-def number_lines(located: DataFrame, first_id: int = 1) -> DataFrame:
-    """Give lines their ``line_id``; their partitions must be the same whenever they are read."""
-    lines = located.selectExpr("*", "monotonically_increasing_id() AS position")
-    split_key = ["file_name", "split_start"]
-    splits = lines.groupBy(*split_key).agg(*named(first="min(position)", n="count(*)")).collect()
-
-    shifts, next_id = [], first_id
-    for file_name, split_start, first_position, n_lines in sorted(splits):
-        shifts.append((file_name, split_start, next_id - first_position))
-        next_id += n_lines
-    ddl = "file_name string, split_start bigint, shift bigint"
-    lookup = small_table(lines.sparkSession, shifts, ddl)
-    if len(shifts) <= MAX_BROADCAST_SPLITS:
-        lookup = F.broadcast(lookup)
-    return lines.join(lookup, split_key).selectExpr(
-        "position + shift AS line_id", "file_name", "raw_line"
-    )
+    """The same for the files that arrive under a folder."""
+    return located_lines(file_stream(spark).text(str(folder), recursiveFileLookup=True))
+
+
+def parse_and_store(located: DataFrame) -> DataFrame:
+    """Parse lines in one scan, and keep them by ``status``; valid records lose their text."""
+    parsed = parse_lines(with_positions(located))
+    text = "IF(status = 'loaded', NULL, raw_line) AS raw_line"
+    return scratch_table(parsed.selectExpr("* EXCEPT (raw_line)", text), ["status"])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -155,24 +136,6 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        "value AS raw_line",
-    )
-
-
-def _with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """A copy of the session that splits files the same way even if executors come and go."""
-    settings = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
-    copy = spark.newSession()
-    for name, value in (settings | spark.conf.getAll).items():
-        if copy.conf.get(name, None) != value:
-            copy.conf.set(name, value)
-    return copy
-
-
 def _split_fields(lines: DataFrame) -> DataFrame:
     """Add ``is_skipped``, ``n_fields``, and each field as ``text_<column>`` or null."""
     as_text = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)

@@ -2,69 +2,58 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fraudsift.functions.sql import named
-from fraudsift.runtime import checkpoint
-from fraudsift.sources.outputs import OutputFolder
+from fraudsift.runtime import session_with
+from fraudsift.sources.files import touch
+from fraudsift.sources.outputs import BATCH_PARTS, PARTS_ARE_STATES, OutputFolder
 
 # Enough for aggregates with few groups, which would otherwise get a state store, and its files in
 # every batch, for each of the session's shuffle partitions.
 STATE_PARTITIONS = 4
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def drain(stream: DataFrame, output: OutputFolder, handle: BatchHandler) -> None:
-    """Pass each waiting micro-batch to ``handle``; progress is kept in the output folder."""
-    _await(_start(stream, output, handle, "append"))
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session of its own, in which to open a stream that is aggregated into few groups."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": STATE_PARTITIONS})
 
 
-def drain_aggregate(aggregate: DataFrame, output: OutputFolder, handle: BatchHandler) -> None:
-    """Pass the whole result of an aggregate with few groups to ``handle`` after each batch."""
-    # A query copies the session's settings when it starts.
-    settings = aggregate.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-    try:
-        query = _start(aggregate, output, handle, "complete")
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
-    _await(query)
-
-
-def _start(
-    stream: DataFrame, output: OutputFolder, handle: BatchHandler, mode: str
-) -> StreamingQuery:
-    return (
+def drain(
+    stream: DataFrame, output: OutputFolder, handle: BatchHandler, mode: str = "append"
+) -> None:
+    """Pass each waiting micro-batch to ``handle``; progress is kept in the output folder."""
+    query = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(mode)
         .option("checkpointLocation", f"{output.path}/progress")
         .trigger(availableNow=True)
         .start()
     )
-
-
-def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def drain_aggregate(aggregate: DataFrame, output: OutputFolder, handle: BatchHandler) -> None:
+    """Pass the whole result of an aggregate with few groups to ``handle`` after each batch."""
+    drain(aggregate, output, handle, "complete")
+
+
 class BatchSeries:
     """A dataset with one part per micro-batch, which is written at most once.
 
     Parts are either increments, read together by :meth:`read`, or complete states, of which
-    :meth:`read_latest` gives the newest.
+    :meth:`read_latest` gives the newest. ``OutputFolder.read`` does whichever applies.
     """
 
-    def __init__(self, output: OutputFolder, name: str):
+    def __init__(self, output: OutputFolder, name: str, are_states: bool = False):
         self.folder = output.child(name)
+        if are_states:
+            touch(output.spark, f"{self.folder.path}/{PARTS_ARE_STATES}")
 
     @staticmethod
     def part(batch_id: int) -> str:
@@ -73,7 +62,7 @@ class BatchSeries:
 
     def parts(self) -> dict[int, str]:
         """The location of each finished part, by batch id."""
-        finished = self.folder.finished("batch-*")
+        finished = self.folder.finished(BATCH_PARTS)
         return {int(name.removeprefix("batch-")): path for name, path in finished.items()}
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
@@ -88,38 +77,23 @@ class BatchSeries:
         paths = (path for batch_id, path in self.parts().items() if wanted(batch_id))
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
-    def read_latest(self, schema: StructType | str, before: float = float("inf")) -> DataFrame:
-        """The rows of the newest part, optionally ``before`` some batch; none if there is none."""
-        newest = max((batch_id for batch_id in self.parts() if batch_id < before), default=None)
-        return self.read(schema, lambda batch_id: batch_id == newest)
+    def read_latest(self, schema: StructType | str) -> DataFrame:
+        """The rows of the newest part; none if there is none."""
+        return self.read_before(schema, max(self.parts(), default=-1) + 1)
+
+    def read_before(self, schema: StructType | str, batch_id: int) -> DataFrame:
+        """The rows of the batch just before the given one, found without listing all parts."""
+        paths = [self.folder.location(self.part(batch_id - 1))] if batch_id else []
+        return self.folder.spark.read.schema(schema).parquet(*paths)
 
 
 def publish_aggregate(aggregate: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     """Run a streaming aggregate with few groups, and store its whole result after each batch."""
-    states = BatchSeries(output, name)
+    states = BatchSeries(output, name, are_states=True)
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         # Even a replayed batch must be computed, as that is what brings Spark's state up to date.
-        states.add(batch_id, checkpoint(rows).coalesce(1))
+        states.folder.write(states.part(batch_id), rows)
 
     drain_aggregate(aggregate, output, publish)
     return states.read_latest(aggregate.schema)
-
-
-def first_deliveries(messages: DataFrame, batch_id: int, output: OutputFolder) -> DataFrame:
-    """The batch's messages that no earlier batch delivered, each once.
-
-    Redeliveries may come arbitrarily late, so a state store would have to keep every id on the
-    executors for ever. The ids go to a table instead. They mostly rise, so Parquet statistics let
-    a batch skip nearly all of that table.
-    """
-    delivered = BatchSeries(output, "delivered")
-    fresh = checkpoint(messages.dropDuplicates(["message_id"]))
-    ids = fresh.select("message_id")
-    if batch_id > 0:
-        [span] = ids.agg(*named(low="min(message_id)", high="max(message_id)")).collect()
-        earlier = delivered.read(ids.schema, lambda other: other < batch_id)
-        in_span = earlier.where(earlier["message_id"].between(span.low, span.high))
-        fresh = checkpoint(fresh.join(in_span, "message_id", "left_anti"))
-    delivered.add(batch_id, fresh.select("message_id"))
-    return fresh

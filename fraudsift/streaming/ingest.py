@@ -4,22 +4,21 @@ from pyspark.sql import DataFrame
 
 from fraudsift.functions.sql import named
 from fraudsift.operators.lookups import newest_messages
-from fraudsift.runtime import checkpoint, concurrently
+from fraudsift.runtime import concurrently, scratch_table
 from fraudsift.schema import TRANSACTION_COLUMNS
 from fraudsift.sources.csv_exports import (
     line_counts,
     loaded_records,
-    number_lines,
+    parse_and_store,
     parse_lines,
     quarantined_records,
     stream_export_lines,
 )
+from fraudsift.sources.csv_headers import wrong_headers
+from fraudsift.sources.line_ids import number_lines
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.streaming.batches import BatchSeries, drain
-
-# Changes are folded into a new snapshot once they reach this share of its rows, or this many parts.
-MAX_CHANGED_SHARE = 0.1
-MAX_CHANGE_PARTS = 1000
+from fraudsift.streaming.keyed import KeyedTable
 
 _LINE_COUNTS = (
     "file_name string, n_loaded bigint, n_quarantined bigint, n_skipped bigint, n_fraud bigint"
@@ -33,22 +32,26 @@ class _ExportTables:
         self._loaded = BatchSeries(output, "loaded")
         self._quarantined = BatchSeries(output, "quarantined")
         self._counts = BatchSeries(output, "line_counts")
+        self._wrong_headers = BatchSeries(output, "wrong_headers")
+        self._next_ids = BatchSeries(output, "next_id", are_states=True)
 
-    def append(self, lines: DataFrame, batch_id: int) -> None:
-        """Store a batch of lines that have their ids."""
-        parsed = checkpoint(parse_lines(lines))
+    def append(self, parsed: DataFrame, batch_id: int) -> None:
+        """Store a batch of parsed lines that have their ids."""
         steps = [
             lambda: self._loaded.add(batch_id, loaded_records(parsed)),
             lambda: self._quarantined.add(batch_id, quarantined_records(parsed)),
             lambda: self._counts.add(batch_id, line_counts(parsed)),
         ]
-        concurrently(lines.sparkSession, steps)
+        concurrently(parsed.sparkSession, steps)
 
     def number_and_append(self, located: DataFrame, batch_id: int) -> None:
         """Store a batch of lines under the ids that follow those of all earlier batches."""
-        earlier = self._counts.read(_LINE_COUNTS, lambda other: other < batch_id)
-        [[n_lines]] = earlier.selectExpr("sum(n_loaded + n_quarantined + n_skipped)").collect()
-        self.append(number_lines(checkpoint(located), first_id=(n_lines or 0) + 1), batch_id)
+        [[first_id]] = self._next_ids.read_before("next_id bigint", batch_id).collect() or [[1]]
+        lines, files = number_lines(parse_and_store(located), first_id)
+        self.append(lines, batch_id)
+        self._wrong_headers.add(batch_id, wrong_headers(lines))
+        next_id = f"{first_id}L + coalesce(sum(n_lines), 0) AS next_id"
+        self._next_ids.add(batch_id, files.selectExpr(next_id))
 
     def totals(self) -> DataFrame:
         """Each file's line counts over all batches."""
@@ -60,7 +63,11 @@ class _ExportTables:
 def load_export_stream(lines: DataFrame, output: OutputFolder) -> DataFrame:
     """Append a stream of numbered lines to the typed table or the quarantine, and count them."""
     tables = _ExportTables(output)
-    drain(lines, output, tables.append)
+
+    def parse_and_append(batch: DataFrame, batch_id: int) -> None:
+        tables.append(scratch_table(parse_lines(batch), ["status"]), batch_id)
+
+    drain(lines, output, parse_and_append)
     return tables.totals()
 
 
@@ -71,59 +78,19 @@ def load_new_exports(input_dir: str, output: OutputFolder) -> DataFrame:
     return tables.totals()
 
 
-class CurrentLog:
-    """A stored transaction table into which messages are upserted by ``txn_id``.
+def current_log(output: OutputFolder) -> KeyedTable:
+    """One row per transaction, with the ``message_id`` that last changed it, if any did.
 
-    Rewriting the table for every batch would cost as much as the table is large. A batch therefore
-    only stores its changes. Readers apply them to the last snapshot, and now and then they are
-    folded into a new one. The highest ``message_id`` wins, so order and repeats do not matter.
+    The highest ``message_id`` wins, so the order of messages and their repeats do not matter.
     """
-
-    def __init__(self, output: OutputFolder, log: DataFrame):
-        """Open the table in a folder; if there is none yet, it starts as a copy of ``log``."""
-        self._snapshots = BatchSeries(output, "snapshots")
-        self._changes = BatchSeries(output, "changes")
-        if not self._snapshots.parts():
-            copy = log.selectExpr("txn_id", "bigint(NULL) AS message_id", *TRANSACTION_COLUMNS)
-            self._snapshots.add(0, copy)
-        self._open_snapshot()
-
-    def upsert(self, messages: DataFrame, batch_id: int) -> None:
-        """Merge one batch of messages; batch ids count up from 0."""
-        states = messages.selectExpr("txn_id", "message_id", *TRANSACTION_COLUMNS)
-        self._changes.add(batch_id, newest_messages(states))
-        if (
-            batch_id - self._first_pending >= MAX_CHANGE_PARTS
-            or self._pending().count() > MAX_CHANGED_SHARE * self._n_rows
-        ):
-            self._snapshots.add(batch_id + 1, self.read())
-            self._open_snapshot()
-
-    def read(self) -> DataFrame:
-        """One row per transaction, with the ``message_id`` that last changed it, if any did."""
-        is_current = max(self._changes.parts(), default=-1) < self._first_pending
-        return self._snapshot if is_current else _apply(self._pending(), self._snapshot)
-
-    def _open_snapshot(self) -> None:
-        """A snapshot is stored under the id of the first batch that it lacks."""
-        self._first_pending = max(self._snapshots.parts())
-        self._snapshot = self._snapshots.folder.read(BatchSeries.part(self._first_pending))
-        self._n_rows = self._snapshot.count()
-
-    def _pending(self) -> DataFrame:
-        return self._changes.read(self._snapshot.schema, lambda batch: batch >= self._first_pending)
-
-
-def _apply(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Only the changed ids are ranked; all other rows of the snapshot pass straight through."""
-    changed = changes.select("txn_id").distinct()
-    rivals = snapshot.where("message_id IS NOT NULL").join(changed, "txn_id", "left_semi")
-    untouched = snapshot.join(changed, "txn_id", "left_anti")
-    return untouched.unionByName(newest_messages(changes.unionByName(rivals)))
+    columns = {"txn_id": "bigint", "message_id": "bigint"} | TRANSACTION_COLUMNS
+    layout = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return KeyedTable(output.child("current_log"), "txn_id", layout, newest_messages)
 
 
 def upsert_feed(log: DataFrame, feed: DataFrame, output: OutputFolder) -> DataFrame:
     """Merge new transactions, late labels and corrections into a stored copy of the log."""
-    table = CurrentLog(output, log)
-    drain(feed, output, table.upsert)
+    table = current_log(output)
+    table.add(0, log.selectExpr("*", "bigint(NULL) AS message_id"))
+    drain(feed, output, lambda batch, batch_id: table.add(batch_id + 1, newest_messages(batch)))
     return table.read()

@@ -32,7 +32,8 @@ def learn_gaussian_bayes(cases: DataFrame, output: OutputFolder) -> DataFrame:
     Returns its ``parameters`` per class and feature. A model that can score is saved as soon as
     both classes have occurred.
     """
-    parameters, models = BatchSeries(output, "parameters"), BatchSeries(output, "models")
+    parameters = BatchSeries(output, "parameters", are_states=True)
+    models = BatchSeries(output, "models")
 
     def publish(per_class: DataFrame, batch_id: int) -> None:
         classes = {row[LABEL]: Moments.from_row(row) for row in sorted(per_class.collect())}

@@ -11,7 +11,8 @@ from fraudsift.operators.metrics import classification_metrics
 from fraudsift.operators.profile import summary_aggregates
 from fraudsift.schema import FLAG, NUMERIC_COLUMNS, ZOOM_LIMIT
 from fraudsift.sources.outputs import OutputFolder
-from fraudsift.streaming.batches import BatchSeries, drain, first_deliveries, publish_aggregate
+from fraudsift.streaming.batches import BatchSeries, publish_aggregate
+from fraudsift.streaming.deliveries import drain_new_messages
 
 
 def track_step_counts(log: DataFrame, output: OutputFolder) -> DataFrame:
@@ -55,14 +56,13 @@ def track_daily_amounts(feed: DataFrame, output: OutputFolder) -> DataFrame:
             n_flagged=f"bigint({FLAG} <=> 1)",
         ),
     )
-    states = BatchSeries(output, "daily_amounts")
+    states = BatchSeries(output, "daily_amounts", are_states=True)
     schema = binned.drop("message_id").schema
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, batch_id, output).drop("message_id")
-        counted = fresh.unionByName(states.read_latest(schema, before=batch_id))
+    def count(fresh: DataFrame, batch_id: int) -> None:
+        counted = fresh.drop("message_id").unionByName(states.read_before(schema, batch_id))
         totals = named(n="sum(n)", n_flagged="sum(n_flagged)")
         states.add(batch_id, counted.groupBy("sent_day", "bin").agg(*totals))
 
-    drain(binned, output, count)
+    drain_new_messages(binned, output, count)
     return states.read_latest(schema)

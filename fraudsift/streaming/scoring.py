@@ -10,7 +10,8 @@ from fraudsift.operators.features import scorable_rows, unscorable_rows
 from fraudsift.plans.forests import save_case_forest
 from fraudsift.runtime import concurrently, spread
 from fraudsift.sources.outputs import OutputFolder
-from fraudsift.streaming.batches import BatchSeries, drain, first_deliveries
+from fraudsift.streaming.batches import BatchSeries
+from fraudsift.streaming.deliveries import drain_new_messages
 
 
 def score_feed(cases: DataFrame, feed: DataFrame, output: OutputFolder, seed: int = 0) -> DataFrame:
@@ -37,8 +38,7 @@ def apply_saved_model(feed: DataFrame, output: OutputFolder, added: Mapping[str,
     scored, unscorable = BatchSeries(output, "scored"), BatchSeries(output, "unscorable")
     columns = {"message_id": "bigint", "txn_id": "bigint", **added}
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, batch_id, output)
+    def score(fresh: DataFrame, batch_id: int) -> None:
         results = model.transform(spread(scorable_rows(fresh))).selectExpr(*columns)
         steps = [
             lambda: scored.add(batch_id, results),
@@ -46,5 +46,5 @@ def apply_saved_model(feed: DataFrame, output: OutputFolder, added: Mapping[str,
         ]
         concurrently(output.spark, steps)
 
-    drain(feed, output, score)
+    drain_new_messages(feed, output, score)
     return scored.read(", ".join(f"{name} {data_type}" for name, data_type in columns.items()))

@@ -3,6 +3,8 @@
 import datetime
 import math
 
+from fraudsift.sources.csv_headers import EXPECTED_NAMES
+
 NAN, INF = math.nan, math.inf
 
 TRANSACTION = {
@@ -100,6 +102,20 @@ _MESSAGES = [
 _CASES = [{"case_id": no, **_CASE | change} for no, change in enumerate(_CASE_CHANGES, start=-3)]
 _RESULT_COLUMNS = ("detector", "data_split", "is_fraud", "prediction", "score")
 
+_HEADER = ",".join(EXPECTED_NAMES)
+_HEADER_LINES = [
+    "",
+    _HEADER.replace("step", '"step"'),
+    *["1,DEBIT"] * 9,
+    _HEADER.replace("type,amount", "amount,type"),
+    "",
+    "2,DEBIT",
+    _HEADER.replace("amount", '"amount, ""net"""'),
+    f"{_HEADER},",
+    "step,type",
+    *["3,DEBIT"] * 5,
+]
+
 ODD_ROWS = {
     "transaction_log": [
         {"txn_id": -no, **TRANSACTION | change}
@@ -109,6 +125,10 @@ ODD_ROWS = {
     "export_lines": [
         {"line_id": -no, "file_name": f"odd {no // 2}.csv", "raw_line": line}
         for no, line in enumerate(RAW_LINES, start=2)
+    ]
+    + [
+        {"line_id": no, "file_name": "headers.csv", "raw_line": line}
+        for no, line in enumerate(_HEADER_LINES, start=-1000)
     ],
     "training_cases": _CASES,
     "holdout_cases": _CASES,

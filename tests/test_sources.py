@@ -8,15 +8,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
-from fraudsift.plans.ingest import load_exports
+from fraudsift.plans.ingest import load_exports, parse_exports
+from fraudsift.queries import defining_sql, streams
+from fraudsift.queries.exports import csv_header_audit
+from fraudsift.runtime import CHECKPOINT_SETTING, session_with
 from fraudsift.schema import TRANSACTION_COLUMNS
+from fraudsift.sources import csv_headers
 from fraudsift.sources.csv_exports import loaded_records, parse_lines, read_export_lines
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import read_table
-from tests.support import to_spark
+from tests.support import assert_same_rows, run_sql, to_spark
 
-HEADER = ",".join(TRANSACTION_COLUMNS)
+HEADER = ",".join(csv_headers.EXPECTED_NAMES)
 
 _texts = st.text(st.characters(codec="utf-8", exclude_characters="\r\n"), min_size=1) | st.text(
     ' ,"\\#a', min_size=1
@@ -75,15 +80,47 @@ def test_a_second_load_replaces_the_first_with_the_same_ids(exports, output):
     assert sorted(output.read("loaded").collect()) == first
 
 
-def test_line_ids_do_not_depend_on_how_files_are_split(spark, exports):
-    small_splits = spark.newSession()
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    small_splits.conf.set("spark.sql.files.openCostInBytes", "1")
-    lines = read_export_lines(small_splits, exports)
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    lines = lines.where("line_id > 0")
-    assert lines.rdd.getNumPartitions() > 5
-    assert sorted(lines.collect()) == sorted(read_export_lines(spark, exports).collect())
+def test_line_ids_do_not_depend_on_how_files_are_split(spark, exports, output):
+    small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 1000})
+    assert read_export_lines(small_splits, exports).rdd.getNumPartitions() > 5
+    lines = parse_exports(exports, OutputFolder(small_splits))
+    assert sorted(lines.collect()) == sorted(parse_exports(exports, output).collect())
+
+
+def test_ids_survive_added_files_and_wrong_headers_are_reported(exports, output):
+    first = sorted(load_exports(exports, output).collect())
+    assert output.read("wrong_headers").isEmpty()
+
+    # Made-up exports that come first by name: one with two columns swapped, one without a header.
+    record = "9,DEBIT,1.5,C1,0,0,C2,0,0,0,0"
+    swapped = HEADER.replace("oldbalanceOrg,newbalanceOrig", "newbalanceOrig,oldbalanceOrg")
+    Path(exports, "0.csv").write_text(f"{swapped}\n{record}")
+    Path(exports, "1.csv").write_text(f"\n{record}")
+    second = sorted(load_exports(exports, output).collect())
+    assert second[:-2] == first
+    assert [row.txn_id for row in second[-2:]] == [310, 312]
+    reported = output.read("wrong_headers").selectExpr("right(file_name, 5)", "status")
+    assert sorted(reported.collect()) == [("0.csv", "reordered"), ("1.csv", "missing")]
+
+
+def test_the_shared_folder_may_be_named_on_a_live_session(spark, exports, output, tiny_dir):
+    usual = spark.conf.get(CHECKPOINT_SETTING)
+    SparkSession.builder.config(CHECKPOINT_SETTING, f"{output.path}-shared").getOrCreate()
+    try:
+        assert load_exports(exports, output).count() == 301
+        assert streams.stream_describe(spark, tiny_dir).count() == 8
+    finally:
+        SparkSession.builder.config(CHECKPOINT_SETTING, usual).getOrCreate()
+
+
+def test_records_are_counted_under_their_header_across_stretches(
+    spark, odd_dir, output, monkeypatch
+):
+    monkeypatch.setattr(csv_headers, "STRETCH_IDS", 4)
+    expected = run_sql(odd_dir, defining_sql("csv_header_audit"))
+    assert_same_rows(csv_header_audit(spark, odd_dir, output.path), expected)
+    report = output.read("wrong_header_files").where("file_name = 'headers.csv'")
+    assert report.select("n_wrong_headers", "n_records").collect() == [(4, 6)]
 
 
 def test_a_table_with_wrong_columns_is_refused(spark, tmp_path):

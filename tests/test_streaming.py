@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from fraudsift import cli
 from fraudsift.models.bayes import GaussianNaiveBayes
 from fraudsift.models.online import HingeDescent
 from fraudsift.models.store import load_model
@@ -16,7 +17,7 @@ from fraudsift.queries import defining_sql, streams
 from fraudsift.schema import TABLES
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import read_table, stream_table
-from fraudsift.streaming import ingest, learning
+from fraudsift.streaming import ingest, keyed, learning
 from tests import support
 from tests.support import assert_same_rows, run_sql, to_pandas
 
@@ -82,6 +83,7 @@ def test_each_export_line_is_stored_once(spark, odd_dir, tmp_path):
     assert_same_rows(result, expected)
     loaded = _stored(arrivals.output_dir, "loaded")
     assert len(loaded) == loaded.txn_id.nunique() == expected.to_pandas().n_loaded.sum()
+    assert OutputFolder(spark, arrivals.output_dir).read("loaded").count() == len(loaded)
     quarantined = _stored(arrivals.output_dir, "quarantined")
     assert len(quarantined) == expected.to_pandas().n_quarantined.sum()
 
@@ -105,15 +107,51 @@ def test_new_csv_files_continue_the_ids_even_after_a_crash(spark, tmp_path, outp
     assert sorted(zip(loaded.txn_id, loaded.step)) == [(2, 10), (3, 11), (6, 12), (8, 13)]
 
 
-@pytest.mark.parametrize(("changed_share", "n_snapshots"), [(0.0, 4), (0.08, 2), (10.0, 1)])
-def test_upserts_are_right_however_often_they_are_folded_in(
-    spark, odd_dir, tmp_path, monkeypatch, changed_share, n_snapshots
+@pytest.mark.parametrize(("added_share", "n_compactions"), [(0.0, 3), (1000.0, 0)])
+def test_upserts_are_right_however_often_they_are_compacted(
+    spark, odd_dir, tmp_path, monkeypatch, capsys, added_share, n_compactions
 ):
-    monkeypatch.setattr(ingest, "MAX_CHANGED_SHARE", changed_share)
+    monkeypatch.setattr(keyed, "MAX_ADDED_SHARE", added_share)
+    monkeypatch.setattr(keyed, "RANGE_BITS", 10)
     arrivals = Arrivals(odd_dir, tmp_path, "transaction_feed", 3)
     result = arrivals.run_with_a_crash(spark, streams.stream_upsert_feed)
     assert_same_rows(result, run_sql(odd_dir, defining_sql("stream_upsert_feed")))
-    assert len(list(Path(arrivals.output_dir).glob("snapshots/*/v*"))) == n_snapshots
+    assert len(list(Path(arrivals.output_dir).glob("current_log/compacted/*/v*"))) == n_compactions
+    cli.main(["show", arrivals.output_dir, "current_log"])
+    assert "message_id" in capsys.readouterr().out
+
+
+def test_a_very_late_id_costs_only_its_own_range(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed, "RANGE_BITS", 6)
+    table = keyed.KeyedTable(output, "id", "id bigint")
+    for batch in range(12):
+        table.add(batch, spark.range(24 * batch, 24 * batch + 24))
+    table = keyed.KeyedTable(output, "id", "id bigint")
+    assert table.read().count() == 288
+
+    around = table.read_around(spark.createDataFrame([[3], [290]], "id bigint"))
+    assert sorted(row.id for row in around.collect()) == [*range(64), *range(256, 288)]
+    assert len(around.inputFiles()) == 2
+
+
+def test_first_decisions_are_judged_by_last_labels_in_any_order(spark, data_dir, tmp_path):
+    arrivals = Arrivals(data_dir, tmp_path, "transaction_feed", 3)
+    result = arrivals.run_with_a_crash(spark, streams.stream_monitor_late_labels)
+    found, output = to_pandas(result, "day_no"), OutputFolder(spark, arrivals.output_dir)
+    assert to_pandas(output.read("daily_metrics"), "day_no").equals(found)
+
+    feed = read_table(spark, data_dir, "transaction_feed").distinct()
+    scored = to_pandas(load_model(output, "model").transform(scorable_rows(feed)))
+    messages = to_pandas(feed, "message_id")
+    firsts = scored[scored.message_id.isin(messages.drop_duplicates("txn_id").message_id)]
+    lasts = messages.drop_duplicates("txn_id", keep="last").set_index("txn_id")
+    labels, is_alert = firsts.txn_id.map(lasts.is_fraud), firsts.prediction == 1
+    kinds = pd.DataFrame({"fraud": labels == 1, "legit": labels == 0, "open": ~labels.isin([0, 1])})
+    counted = pd.concat([kinds, kinds.mul(is_alert, axis=0)], axis=1)
+    expected = counted.groupby(-(-firsts.step // 24)).sum().reset_index()
+    np.testing.assert_array_equal(found.iloc[:, :7], expected)
+    assert (found.fraud_recall == (found.tp / found.n_fraud).fillna(0)).all()
+    assert found.tp.sum() / found.n_fraud.sum() - found.fp.sum() / found.n_legit.sum() >= 0.64
 
 
 def _scored_like_a_batch(spark, data_dir, tmp_path, query):
