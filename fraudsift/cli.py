@@ -1,4 +1,4 @@
-"""The command line: run the study, load exports, run a query or look at a stored dataset."""
+"""The command line: run the study, load or classify exports, run a query, show a dataset."""
 
 import argparse
 import importlib
@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudsift import queries
 from fraudsift.plans.ingest import load_exports
+from fraudsift.plans.serving import classify_exports
 from fraudsift.plans.study import run_study
 from fraudsift.sources.outputs import OutputFolder
-from fraudsift.streaming.ingest import load_new_exports
+from fraudsift.streaming.ingest import current_log, load_new_exports
+from fraudsift.streaming.late_labels import decision_table
+
+# The datasets whose parts have to be merged by id when they are read.
+_KEYED_TABLES = {"current_log": current_log, "decisions": decision_table}
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
@@ -47,8 +52,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = load_exports(arguments.input_dir, OutputFolder(spark, arguments.output_dir))
     elif arguments.command == "load-new":
         result = load_new_exports(arguments.input_dir, OutputFolder(spark, arguments.output_dir))
+    elif arguments.command == "classify":
+        models = OutputFolder(spark, arguments.model_dir)
+        output = OutputFolder(spark, arguments.output_dir)
+        result = classify_exports(models, arguments.input_dir, output)
     elif arguments.command == "show":
-        result = OutputFolder(spark, arguments.output_dir).read(arguments.dataset)
+        output, name = OutputFolder(spark, arguments.output_dir), arguments.dataset
+        result = _KEYED_TABLES[name](output).read() if name in _KEYED_TABLES else output.read(name)
     else:
         result = _run_query(spark, arguments)
     result.show(arguments.rows, truncate=40)
@@ -73,7 +83,9 @@ def _parser() -> argparse.ArgumentParser:
     study = commands.add_parser("study", help="run or resume the whole study on CSV exports")
     load = commands.add_parser("load", help="load CSV exports into a typed table")
     load_new = commands.add_parser("load-new", help="append the exports not loaded so far")
-    for command in (study, load, load_new):
+    classify = commands.add_parser("classify", help="apply a saved best classifier to CSV exports")
+    classify.add_argument("model_dir", help="the output folder of a study")
+    for command in (study, load, load_new, classify):
         command.add_argument("input_dir", help="the folder of CSV files")
         command.add_argument("output_dir")
 

@@ -4,17 +4,21 @@ from collections.abc import Mapping
 from functools import partial
 from zlib import crc32
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsift.models.base import Classifier
+from fraudsift.models.preparation import FeaturePreparation
 from fraudsift.models.selection import CLASSIFIERS, CrossValidation, leaderboard
-from fraudsift.models.store import save_model
+from fraudsift.models.store import save_pipeline
 from fraudsift.operators.features import scorable_rows, unscorable_rows
 from fraudsift.operators.lookups import newest_messages
 from fraudsift.runtime import checkpoint, concurrently
 from fraudsift.sources.outputs import OutputFolder
 
+WINNER = "winner"
+
 
 def default_classifiers(seed: int = 0) -> dict[str, Classifier]:
     """Every classifier of the catalogue with its default settings."""
@@ -30,8 +34,8 @@ def compare_classifiers(
     """Write ``cv_results``, ``leaderboard`` and ``best_model``, and return the leaderboard.
 
     Each classifier's results are stored under ``fits`` as soon as they are known, and are used
-    again by any later run with the same rows, seed and settings. Several classifiers are fitted at
-    once, so their times include some waiting for each other.
+    again by any later run with the same rows, seed and settings. Statistics are computed one at a
+    time, so that they can be timed; the classifiers' passes then overlap.
     """
     classifiers = classifiers or default_classifiers(seed)
     fits = output.child(f"fits/{_fingerprint(rows)}-seed{seed}")
@@ -44,7 +48,14 @@ def compare_classifiers(
     finished = fits.finished("*")
     if pending := [name for name, key in keys.items() if key not in finished]:
         with CrossValidation(rows, seed) as validation:
-            concurrently(output.spark, (partial(measure, validation, name) for name in pending))
+            steps = []
+            try:
+                for name in pending:
+                    validation.prepare(classifiers[name])
+                    steps.append(partial(measure, validation, name))
+            finally:
+                # Even if one classifier cannot be fitted, those before it are not lost.
+                concurrently(output.spark, steps)
         finished = fits.finished("*")
 
     results = output.spark.read.parquet(*(finished[key] for key in keys.values()))
@@ -56,6 +67,24 @@ def compare_classifiers(
     return written["leaderboard"]
 
 
+def save_winner(
+    rows: DataFrame,
+    output: OutputFolder,
+    seed: int = 0,
+    classifiers: Mapping[str, Classifier] | None = None,
+) -> PipelineModel:
+    """Write the comparison, and save its best classifier, refitted on all rows, as ``winner``.
+
+    That is a pipeline which takes transactions as they are logged, and adds its name as ``model``.
+    """
+    classifiers = classifiers or default_classifiers(seed)
+    [best] = compare_classifiers(rows, output, seed, classifiers).where("place = 1").collect()
+    preparation = FeaturePreparation(tags={"model": best.model})
+    pipeline = PipelineModel([preparation, classifiers[best.model].fit(rows)])
+    save_pipeline(output, WINNER, pipeline)
+    return pipeline
+
+
 def predict_with_best(
     rows: DataFrame,
     feed: DataFrame,
@@ -65,17 +94,12 @@ def predict_with_best(
 ) -> DataFrame:
     """Refit the comparison's winner on all rows, and classify each transaction's newest message.
 
-    Writes the comparison, the ``model``, the ``predictions`` and the ``unscorable`` messages. The
+    Writes the comparison, the ``winner``, the ``predictions`` and the ``unscorable`` messages. The
     predictions of an earlier run are replaced by ``txn_id``: those that the feed lacks stay.
     """
-    classifiers = classifiers or default_classifiers(seed)
-    [best] = compare_classifiers(rows, output, seed, classifiers).where("place = 1").collect()
-    model = classifiers[best.model].fit(rows)
-    save_model(output, "model", model, title=best.model)
-
+    winner = save_winner(rows, output, seed, classifiers)
     newest = checkpoint(newest_messages(feed))
-    predicted = model.transform(scorable_rows(newest)).withColumn("model", F.lit(best.model))
-    predictions = predicted.select("txn_id", "message_id", "model", "prediction")
+    predictions = winner.transform(newest).select("txn_id", "message_id", "model", "prediction")
     if output.has("predictions"):
         untouched = output.read("predictions").join(newest, "txn_id", "left_anti")
         predictions = predictions.unionByName(untouched)

@@ -1,4 +1,4 @@
-"""The whole fraud study, from CSV exports to the name of the best classifier."""
+"""The whole fraud study, from CSV exports to the saved best classifier."""
 
 import logging
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from fraudsift.operators.features import unusable_rows
 from fraudsift.operators.histograms import class_histograms
 from fraudsift.operators.sampling import SPLITS, train_validation_test_split
 from fraudsift.plans.anomalies import flag_anomalies
-from fraudsift.plans.comparison import compare_classifiers
+from fraudsift.plans.comparison import compare_classifiers, save_winner
 from fraudsift.plans.datasets import balanced_rows
 from fraudsift.plans.forests import publish_tree, report_forest_per_split, report_holdout_roc
 from fraudsift.plans.ingest import load_exports
@@ -71,6 +71,7 @@ def run_study(spark: SparkSession, input_dir: str, output_dir: str, seed: int =
 
     def compare() -> None:
         stage("compare", lambda: compare_classifiers(balanced, output, seed))
+        stage("winner", lambda: save_winner(balanced, output, seed))
 
     stage("load", lambda: load_exports(input_dir, output))
     log = output.read("loaded")

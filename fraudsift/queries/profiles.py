@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudsift.functions.transactions import IS_ZOOMED
 from fraudsift.operators import curves, densities, histograms, profile
+from fraudsift.operators.drift import feature_drift
+from fraudsift.operators.features import scorable_rows
+from fraudsift.operators.lookups import newest_messages
 from fraudsift.plans.profiling import profile_log
 from fraudsift.schema import FEATURES, MEASURES, NUMERIC_COLUMNS
 from fraudsift.sources.outputs import OutputFolder
@@ -75,3 +78,9 @@ def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart fraud and legitimate training cases lie in each single feature."""
     return curves.column_separation(read_table(spark, data_dir, "training_cases"), FEATURES)
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the feed's transactions has drifted from the log's deciles."""
+    feed = newest_messages(read_table(spark, data_dir, "transaction_feed"))
+    return feature_drift(scorable_rows(read_log(spark, data_dir)), scorable_rows(feed))

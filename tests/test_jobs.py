@@ -1,6 +1,7 @@
 """The batch jobs from end to end, including what they write and how they resume."""
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -8,13 +9,15 @@ import pytest
 
 from fraudsift import cli
 from fraudsift.models.bayes import BernoulliNaiveBayes, GaussianNaiveBayes
+from fraudsift.models.costs import Bill, SharedResults
 from fraudsift.models.neighbours import NearestNeighbours
 from fraudsift.models.selection import CLASSIFIERS
-from fraudsift.models.store import load_model
+from fraudsift.models.store import load_model, load_pipeline
+from fraudsift.models.trees.forests import RandomForest
 from fraudsift.operators.features import usable_rows
-from fraudsift.plans import comparison, study
+from fraudsift.plans import backtest, comparison, study
 from fraudsift.plans.datasets import balanced_rows
-from fraudsift.queries import defining_sql, modelling, preparation
+from fraudsift.queries import defining_sql, modelling, preparation, with_shared_tables
 from fraudsift.sources.outputs import OutputFolder
 from fraudsift.sources.tables import read_log, read_table
 from tests import support
@@ -123,7 +126,9 @@ def test_the_best_classifier_is_found_and_applied_to_the_newest_messages(spark,
     results = to_pandas(output.read("cv_results"))
     assert len(results) == 105
     np.testing.assert_allclose(results.groupby("model").test_accuracy.mean(), means.sort_index())
-    assert set(predictions.model) == {board.model[0]} == {output.read("model").first().title}
+    assert set(predictions.model) == {board.model[0]}
+    assert load_pipeline(output, "winner").stages[0].tags == {"model": board.model[0]}
+    assert (board.fit_seconds_mean > 0).all()
 
     feed = pd.read_parquet(f"{data_dir}/transaction_feed.parquet")
     newest = feed.sort_values("message_id").drop_duplicates("txn_id", keep="last")
@@ -131,6 +136,87 @@ def test_the_best_classifier_is_found_and_applied_to_the_newest_messages(spark,
     assert sorted([*predictions.message_id, *set_aside.message_id]) == newest.message_id.tolist()
     assert support.mean_recall(predictions.merge(newest)) >= 0.8
 
+    records = to_pandas(modelling.classify_exports_with_saved_model(spark, data_dir, tmp_path))
+    assert not (tmp_path / "winner" / "v000002").exists()
+    label = "try_cast(fields[10] AS INTEGER) AS is_fraud"
+    statement = f"SELECT line_id, reason, {label} FROM judged_lines WHERE NOT is_skipped"
+    lines = support.run_sql(data_dir, with_shared_tables(statement)).to_pandas()
+    assert sorted(records.line_id) == sorted(lines.line_id)
+    records = records.merge(lines)
+    assert (records.status == "invalid").equals(records.reason.notna())
+    assert (records.status == "scored").equals(records.prediction.notna())
+    assert set(records.model) == {board.model[0]}
+    assert support.mean_recall(records[records.status == "scored"]) >= 0.8
+
+
+def test_a_command_applies_the_saved_winner_to_new_exports(
+    spark, tiny_dir, output, tmp_path, monkeypatch
+):
+    rows = balanced_rows(read_log(spark, tiny_dir))
+    comparison.save_winner(rows, output, classifiers={"forest": RandomForest()})
+    monkeypatch.setattr(RandomForest, "fit_subsets", _stop)
+
+    # A made-up export with a good, an unscorable and a cut-off record.
+    (tmp_path / "new").mkdir()
+    lines = ["step,type", "1,DEBIT,1.5,C1,9,7.5,C2,0,1.5,,", "1,GIFT,1,C1,0,0,C2,0,0,0,0", "1,DEB"]
+    (tmp_path / "new" / "monday.csv").write_text("\n".join(lines))
+    cli.main(["classify", output.path, f"{tmp_path}/new", f"{tmp_path}/decided"])
+    decided = OutputFolder(spark, tmp_path / "decided")
+    found = to_pandas(decided.read("predictions"), "line_id")
+    assert found.status.tolist() == ["scored", "unscorable", "invalid"]
+    assert (found.prediction[0], set(found.model)) == (0, {"forest"})
+    for name in ("unscorable", "invalid", "wrong_headers"):
+        assert decided.read(name).first().file_name.endswith("/monday.csv")
+
+
+def test_the_best_forest_setting_is_saved_and_tested(spark, data_dir, output):
+    found = to_pandas(modelling.tune_and_save_forest(spark, data_dir, output.path), "place")
+    n = len(support.usable_cases(data_dir))
+    assert set(zip(found.n_train + found.n_test, found.n_test)) == {(n, math.ceil(n / 5))}
+    assert found.test_accuracy_mean.is_monotonic_decreasing
+    assert found.holdout_accuracy.notna().tolist() == [True] + [False] * 5
+    assert 0.86 <= found.test_accuracy_mean[0] <= 0.975
+    assert 0.86 <= found.holdout_accuracy[0] <= 0.975
+    by_depth = found.sort_values("max_depth").groupby("n_trees").train_accuracy_mean
+    assert by_depth.is_monotonic_increasing.all()
+
+    assert output.read("cv_results").count() == 30
+    assert accuracy(to_pandas(output.read("holdout_predictions"))) == found.holdout_accuracy[0]
+    preparation_stage, forest = load_pipeline(output, "model").stages
+    assert len(forest.tree_sizes) == preparation_stage.tags["n_trees"] == found.n_trees[0]
+
+
+def test_each_week_is_scored_by_a_forest_that_knows_only_the_past(spark, data_dir, output):
+    found = to_pandas(modelling.backtest_forest_by_week(spark, data_dir, output.path), "txn_id")
+    log = support.usable_log(data_dir).assign(week_no=lambda own: -(-own.step // 168))
+    n_train = 2 * log.groupby("week_no").is_fraud.sum().cumsum().shift(fill_value=0)
+    assert found.txn_id.tolist() == log.txn_id[log.week_no.map(n_train) > 0].tolist()
+    assert (found.n_train == found.week_no.map(n_train)).all()
+    assert support.pairwise_auc(found) >= 0.9 and support.mean_recall(found) >= 0.82
+
+    second_week = found[found.week_no == 2].reset_index(drop=True)
+    metrics = output.read("weekly_metrics").where("week_no = 2").first()
+    assert metrics.auc == pytest.approx(support.pairwise_auc(second_week))
+    assert metrics.fraud_share == pytest.approx(second_week.is_fraud.mean())
+
+    two_weeks = read_log(spark, data_dir).where("step <= 336")
+    relabelled = two_weeks.selectExpr(
+        "* EXCEPT (is_fraud)", "IF(step > 168, 1 - is_fraud, is_fraud) AS is_fraud"
+    )
+    again = to_pandas(backtest.backtest_by_week(relabelled, output), "txn_id")
+    assert again.score.equals(second_week.score)
+    assert backtest.backtest_by_week(relabelled.where("step <= 168"), output).isEmpty()
+
+
+def test_a_fit_is_charged_for_shared_statistics_but_not_for_waiting(spark):
+    shared, seconds = SharedResults(), []
+    for _ in range(2):
+        with Bill(spark) as bill:
+            shared.once("outer", lambda: shared.once("inner", lambda: time.sleep(0.2)))
+            time.sleep(1)
+        seconds.append(bill.seconds)
+    assert 0.2 <= min(seconds) <= max(seconds) < 1
+
 
 def _stop(*arguments):
     raise InterruptedError
