@@ -8,6 +8,7 @@ and one regression per language tells that language from the rest.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsift.functions.sql import key_at, named
-from fraudsift.llm.batches import buffers_of, per_worker, slices, sum_arrays, with_computed
+from fraudsift.llm.batches import (
+    SLICE_BYTES,
+    buffers_of,
+    per_worker,
+    slices,
+    sum_arrays,
+    with_computed,
+)
 from fraudsift.runtime import scratch_table, small_table
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
+MAX_LANDMARKS = 4096
 MAX_MODEL_CELLS = 32 * 2**20
 SHORT_LANDMARK_BYTES = 8192
 
@@ -48,18 +57,24 @@ class Spectra:
         letters = np.concatenate([_LETTER_OR_SPACE[data], np.zeros(8, np.uint8)])
         # Zero bytes part the texts; no n-gram starts or ends with one.
         letters[offsets[1:, None] - np.arange(1, max_order)] = 0
-        windows = np.ndarray(len(data), ">u8", letters, strides=1) >> (64 - 8 * max_order)
-        owners = np.arange(len(texts), dtype=np.uint64) << (8 * max_order)
-        keys = np.sort((owners.repeat(np.diff(offsets)) | windows)[letters[: len(data)] > 0])
+        windows = np.ndarray(len(data), ">u8", letters, strides=1)
+        owners = np.arange(len(texts), dtype=np.uint16).repeat(np.diff(offsets))
+
+        def keys_of(stretch: slice) -> np.ndarray:
+            longest = (windows[stretch] >> (64 - 8 * max_order)).view(np.int64)
+            own = owners[stretch].astype(np.int64) << (8 * max_order) | longest
+            return _distinct(np.sort(own[longest >= 256 ** (max_order - 1)]))
+
+        stretches = (slice(at, at + SLICE_BYTES) for at in range(0, len(data), SLICE_BYTES))
+        keys = reduce(np.union1d, map(keys_of, stretches))
 
         # Shorter n-grams are prefixes of the longest, so one sort serves all orders.
-        keys, rows, grams = keys.view(np.int64), [], []
+        rows, grams = [], []
         for order in range(max_order, 0, -1):
-            keys = keys[np.diff(keys, prepend=-1) > 0]
             complete = keys[keys & 0xFF > 0]
             rows.append(complete >> (8 * order))
             grams.append(complete & (256**order - 1))
-            keys = keys >> 8
+            keys = _distinct(keys >> 8)
         self.rows, self.grams = np.concatenate(rows), np.concatenate(grams)
         self.norms = np.sqrt(np.bincount(self.rows))
 
@@ -162,8 +177,8 @@ def fit_language_model(
     ``SHORT_LANDMARK_BYTES`` first. Tasks sum the normal equations; only those and the landmarks are
     collected. Raises a ValueError if the model would be too large to broadcast.
     """
-    if not 1 <= max_order <= MAX_ORDER:
-        raise ValueError(f"max_order must be 1 to {MAX_ORDER}")
+    if not 1 <= max_order <= MAX_ORDER or n_landmarks > MAX_LANDMARKS:
+        raise ValueError(f"at most order {MAX_ORDER} and {MAX_LANDMARKS} landmarks are supported")
     labelled = docs.select(
         F.make_valid_utf8(text_col).alias("text"), F.col(label_col).cast("string").alias("label")
     ).where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
@@ -193,6 +208,10 @@ def fit_language_model(
     return LanguageModel(languages, max_order, landmarks.grams, landmarks.per_gram(coefficients))
 
 
+def _distinct(rising: np.ndarray) -> np.ndarray:
+    return rising[np.diff(rising, prepend=-1) > 0]
+
+
 def _sample(labelled: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
     """The texts with the lowest hashes. A generous cutoff spares all others the shuffle."""
     spark = labelled.sparkSession
