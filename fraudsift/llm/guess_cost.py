@@ -8,6 +8,7 @@ that it takes. Dynamic programming finds the cheapest segmentation, in time line
 import math
 import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
@@ -65,7 +66,7 @@ _DATE_FORMS = [
 _DATE_GUESSES = {re.compile(f"(?=({form}))"): 366 * _N_YEARS for form in _DATE_FORMS}
 _DATE_GUESSES[re.compile(f"(?=({_YEAR}))")] = _N_YEARS
 
-_REPEATS = [re.compile(rf"(.{{{n}}})\1+", re.DOTALL) for n in range(1, MAX_REPEATED_UNIT + 1)]
+_REPEATS = [re.compile(rf"(.{{{n}}})\1++", re.DOTALL) for n in range(1, MAX_REPEATED_UNIT + 1)]
 
 _ALPHABETS = string.digits, string.ascii_lowercase, string.ascii_uppercase, f"{string.punctuation} "
 _CHARACTER_BITS = {char: math.log2(len(alphabet)) for alphabet in _ALPHABETS for char in alphabet}
@@ -108,20 +109,24 @@ class GuessCost:
             ending_at[match.end].append(match)
 
         # Beside the cheapest cover of each prefix, keep the cheapest that ends in brute force.
-        costs, last_segments = [0.0], []
-        span_start, span_bits = 0, 0.0
+        costs, span_starts, winners = array("d", [0]), array("q", [0]), {}
+        span_start, span_cost = 0, 0.0
         for end, char in enumerate(value, 1):
-            if costs[-1] < costs[span_start] + span_bits:
-                span_start, span_bits = end - 1, 0.0
-            span_bits += _CHARACTER_BITS.get(char, _RARE_CHARACTER_BITS)
-            options = [*ending_at.pop(end, ()), Segment("brute_force", span_start, end, span_bits)]
-            best = min(options, key=lambda option: costs[option.start] + option.bits)
-            costs.append(costs[best.start] + best.bits + SEGMENT_BITS)
-            last_segments.append(best)
+            if costs[-1] < span_cost:
+                span_start, span_cost = end - 1, costs[-1]
+            least = span_cost = span_cost + _CHARACTER_BITS.get(char, _RARE_CHARACTER_BITS)
+            for match in ending_at.pop(end, ()):
+                if costs[match.start] + match.bits <= least:
+                    least, winners[end] = costs[match.start] + match.bits, match
+            costs.append(least + SEGMENT_BITS)
+            span_starts.append(span_start)
+
+        def brute_force(start: int, end: int) -> Segment:
+            return Segment("brute_force", start, end, brute_force_bits(value[start:end]))
 
         cover, end = [], len(value)
         while end:
-            cover.append(last_segments[end - 1])
+            cover.append(winners.get(end) or brute_force(span_starts[end], end))
             end = cover[-1].start
         return cover[::-1]
 
