@@ -3,7 +3,8 @@
 Five small transducers each rewrite a text's word classes and weigh what they see. Composition makes
 one machine of them, whose arcs multiply those weights. A match is an arc that writes ``ABUSE``, and
 a clause weighs as much as its matches together. So "you are an idiot" weighs four times as much as
-the bare word, "you are not an idiot" less than half, and "kill" nothing without intent and a target.
+the bare word, "you are not an idiot" less than half, and "kill" nothing without intent and a
+target.
 """
 
 from collections.abc import Callable, Hashable

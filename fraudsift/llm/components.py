@@ -1,4 +1,4 @@
-"""Connected components: within a task by union-find, and across tasks by rounds of joins."""
+"""Connected components: within a task by union-find, and across tasks by repeated joins."""
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,9 +34,9 @@ class Forest:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for all nodes that are not roots.
 
-    ``links`` has the columns ``node`` and ``parent``, with ``parent < node``. In each round a node
+    ``links`` has the columns ``node`` and ``parent``, with ``parent < node``. In each step a node
     hands its other parents to its lowest one, and all links then skip a generation (the star
-    operations of Kiveris et al., 2014), so long chains take a logarithmic number of rounds.
+    operations of Kiveris et al., 2014), so long chains take a logarithmic number of steps.
 
     No node's neighbours are ever gathered: minima are aggregated before the shuffle, and both sides
     of each join are stored tables, which lets Spark split the partition of a huge component.

@@ -3,8 +3,9 @@
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2 t) of each other, and so do
 their projections on the leading principal axes. Vectors are sorted by their cells in a grid of that
 width on those axes. Intervals of the sequence are then joined recursively, and a pair of them is
-skipped if their projections are provably too far apart. No link is lost. How much is skipped depends
-on the data: vectors that spread evenly over many dimensions leave most pairs of a group to compare.
+skipped if their projections are provably too far apart. No link is lost. How much is skipped
+depends on the data: vectors that spread evenly over many dimensions leave most pairs of a group to
+compare.
 """
 
 import math

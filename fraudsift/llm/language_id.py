@@ -119,7 +119,8 @@ class Landmarks:
 
     def per_gram(self, coefficients: np.ndarray) -> np.ndarray:
         """Weights such that ``spectra @ weights`` equals ``kernel @ coefficients``."""
-        scaled, starts = coefficients / self.norms[:, None], range(0, len(self.grams), BATCH_COLUMNS)
+        scaled = coefficients / self.norms[:, None]
+        starts = range(0, len(self.grams), BATCH_COLUMNS)
         return np.vstack([self._presence(slice(at, at + BATCH_COLUMNS)) @ scaled for at in starts])
 
     def _presence(self, places: np.ndarray | slice) -> np.ndarray:

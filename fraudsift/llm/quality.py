@@ -1,8 +1,9 @@
 """Quality rules as a ledger of measurements and failure bits, in SQL expressions only.
 
 Texts are read once: :func:`with_ledger` measures them and sets one bit for each rule that fails.
-Everything else is bit arithmetic on the stored ledger: applying any version of the policy, comparing
-versions, and finding out what each rule costs. Several thresholds follow Rae et al. (2021).
+Everything else is bit arithmetic on the stored ledger: applying any version of the policy,
+comparing versions, and finding out what each rule costs. Several thresholds follow Rae et al.
+(2021).
 """
 
 from collections.abc import Iterable, Sequence

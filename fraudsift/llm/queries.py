@@ -1,8 +1,8 @@
 """Ready-made queries: each applies one corpus operator to a whole table of a data folder.
 
 They take ``(spark, data_dir)`` and return a DataFrame. Those that write datasets take an optional
-``output_dir``, and otherwise use a new folder in the session's shared scratch space. Vocabulary files
-are looked for in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+``output_dir``, and otherwise use a new folder in the session's shared scratch space. Vocabulary
+files are looked for in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -3,8 +3,8 @@
 Two fingerprints differ in at least as many bits as their population counts do. The same holds for
 their halves, quarters and so on, summed over the parts. Different fingerprints are therefore sorted
 by these counts and cut into tiles. Pairs of tiles whose counts differ by more than the radius are
-skipped, and all others are compared by exclusive-or and bit counts. The larger the corpus, the finer
-the parts on which a tile agrees, and the smaller the share of pairs that is left.
+skipped, and all others are compared by exclusive-or and bit counts. The larger the corpus, the
+finer the parts on which a tile agrees, and the smaller the share of pairs that is left.
 """
 
 from collections.abc import Callable
@@ -102,11 +102,13 @@ def simhash_components(
         return [np.fromiter(found, np.uint64).view(np.int64)]
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = scratch_table(with_computed(texts, "text", fingerprints, "fingerprint long").drop("text"))
+    hashed = with_computed(texts, "text", fingerprints, "fingerprint long")
+    rows = scratch_table(hashed.drop("text"))
     has_id = F.col("doc_id").isNotNull()
     different = rows.where(has_id).groupBy(F.col("fingerprint").alias("item"))
     items = scratch_table(different.agg(*named(node="min(doc_id)", copies="count(*)")))
     linked = link_items(items, PopulationCounts(radius, tile_rows))
+    # Neither side is partitioned by this key yet, so Spark can split a huge group of copies.
     members = rows.join(linked, has_id & (F.col("fingerprint") == F.col("item")), "left")
     return members.select("doc_id", "fingerprint", "component_id")
 

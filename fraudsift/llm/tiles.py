@@ -3,9 +3,9 @@
 Items are sorted so that similar ones lie close, and the sequence is cut into tiles of bounded size,
 however many items share a sort key. Every interval of the sequence has a bounding box. The join
 starts from the whole sequence against itself and divides intervals recursively, leaving out each
-pair whose boxes prove that no link can cross it. Down to single tiles that is a few DataFrame joins;
-below, it goes on inside the tasks. Links are never listed: a pair of tiles reports one row per
-linked item, with its number of links and the smallest node that it is connected with.
+pair whose boxes prove that no link can cross it. Down to single tiles that is a few DataFrame
+joins; below, it goes on inside the tasks. Links are never listed: a pair of tiles reports one row
+per linked item, with its number of links and the smallest node that it is connected with.
 """
 
 from abc import ABC, abstractmethod

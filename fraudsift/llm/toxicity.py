@@ -183,7 +183,7 @@ def _calibrate(features: np.ndarray, targets: np.ndarray) -> tuple[float, ...]:
         free = features * is_free
         curvature = (free.T * (chances * (1 - chances))) @ free + PRIOR_STRENGTH * np.eye(len(fit))
         step = np.linalg.solve(curvature, slope * is_free)
-        best = min((np.maximum(fit - step / 2**halvings, floor) for halvings in range(12)), key=loss)
+        best = min((np.maximum(fit - step / 2**n, floor) for n in range(12)), key=loss)
         if loss(best) > loss(fit) - 1e-9:
             return tuple(fit.tolist())
         fit = best

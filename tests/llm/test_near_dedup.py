@@ -121,7 +121,8 @@ def test_vector_links_equal_comparing_all_pairs(spark, tile_values):
 
 
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
-    alone = [None, [], [0, 0], [1, None], [1, np.nan], [1, np.inf]] * 2 + [[1, 0, 0], [1, 0], [1, 0]]
+    alone = [None, [], [0, 0], [1, None], [1, np.nan], [1, np.inf]] * 2
+    alone += [[1, 0, 0], [1, 0], [1, 0]]
     linked = [[1, 0], [3, 4], [3e30, 4e30], [0, 1e-30], [1, -0.0]]
     labels = ["a"] * 13 + [None, None] + ["a", "a", "b", "b", "a"]
     rows = _vectors(spark, [*alone, *linked, [1, 0]], [*labels, "a"], [*range(20), None])

@@ -1,6 +1,5 @@
 """The corpus pipeline from end to end, and all queries on empty tables."""
 
-import inspect
 import shutil
 
 import pandas as pd
@@ -9,16 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from fraudsift.llm import queries
-from tests.llm.corpus import prose
+from fraudsift.llm.__main__ import catalogue, main
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import to_pandas
 
-QUERIES = [
-    function
-    for _, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and "spark" in inspect.signature(function).parameters
-]
-
 # Made up for the test, the abuse and the credential included.
 PLANTED = {
     9001: prose(1, 2000),
@@ -32,7 +25,8 @@ PLANTED = {
 def test_every_stage_takes_effect_and_a_second_run_resumes(spark, odd_corpus_dir, tmp_path, output):
     tables = shutil.copytree(odd_corpus_dir, tmp_path / "tables")
     docs = pq.read_table(tables / "documents.parquet")
-    planted = pa.Table.from_pylist([{"doc_id": k, "text": v} for k, v in PLANTED.items()], docs.schema)
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in PLANTED.items()]
+    planted = pa.Table.from_pylist(rows, docs.schema)
     pq.write_table(pa.concat_tables([docs, planted]), tables / "documents.parquet")
 
     packed = to_pandas(corpus_pipeline.run(spark, str(tables), output.path), "doc_id", "piece")
@@ -56,6 +50,21 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, odd_corpus_dir
     assert not list(tmp_path.glob("output/*/v000002"))
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
-def test_empty_tables_give_empty_results(spark, empty_corpus_dir, query):
-    assert query(spark, empty_corpus_dir).collect() == []
+@pytest.mark.parametrize(("stage", "n_rows"), [(0, 28), (1, 4), (2, 14), (3, 28)])
+def test_each_cleaning_stage_takes_odd_and_repeated_rows(spark, tiny_dir, stage, n_rows):
+    texts, ids = [*ODD_TEXTS, prose(9)] * 2, [*range(-len(ODD_TEXTS), 0), None] * 2
+    clashing = dict.fromkeys(("id", "label", "score", "n_words", "component_id", "secrets"), ids)
+    docs = documents(spark, texts, ids, n_chars=ids, **clashing)
+    found = to_pandas(corpus_pipeline.STAGES[stage][1](spark, docs, tiny_dir))
+    assert (list(found), len(found)) == (docs.columns, n_rows)
+    assert all(found[name].equals(found.doc_id) for name in clashing)
+
+
+def test_the_pipeline_runs_on_empty_tables(spark, empty_corpus_dir):
+    assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", catalogue())
+def test_every_query_runs_from_the_command_line_on_empty_tables(empty_corpus_dir, output, name):
+    main([name, empty_corpus_dir, output.path])
+    assert output.read(name).collect() == []

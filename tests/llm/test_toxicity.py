@@ -74,7 +74,8 @@ def test_insults_are_learned_from_labels_but_the_words_of_copies_are_not(spark):
     toxic = [f"{insults[no % 4]} {prose(no, 80)} {insults[no % 3]}" for no in range(40)]
     copies = [f"{toxic[0]} {no}" for no in range(60)]
     texts = [*toxic, *copies, *(prose(no, 80) for no in range(100, 400)), None]
-    labels = pa.table({"doc_id": [*range(401), 0, None], "toxic": [1] * 100 + [0] * 301 + [None, 1]})
+    verdicts = [1] * 100 + [0] * 301 + [None, 1]
+    labels = pa.table({"doc_id": [*range(401), 0, None], "toxic": verdicts})
     model = fit_toxicity_model(documents(spark, texts), spark.createDataFrame(labels))
     assert {"zorgu*", "vrunt"} <= set(model.insults) <= {"zorgu*", *insults}
 
