@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, extra ones
+included, whatever their names. Texts count whole however long they are, nulls in columns other than
+``doc_id`` and ``text`` do not matter, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,29 +24,40 @@ from fraudsift.sources.outputs import OutputFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a grammar, tuned on the folder's labels, finds toxic."""
+    """Drop the documents that a grammar, tuned on the folder's labels, finds toxic.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return fit_toxicity_model(docs, read_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty texts included."""
+    """Drop the documents that the current quality policy rejects.
+
+    Null and empty texts have too few words and go, and repeated rows share their fate.
+    """
     return keep_good_documents(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once. Null and blank texts form one group, and rows with a null id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out secrets and bring ``n_chars`` up to date; every document stays."""
-    return redact_secrets(docs, common_words(docs)).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    """Blank out secrets and bring ``n_chars`` up to date; every row stays, and null stays null."""
+    redacted = redact_secrets(docs, common_words(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of the cleaned texts in sequences; one row per piece of a document."""
+    """Place the tokens of the cleaned texts in sequences; one row per piece of a document.
+
+    A null or empty text is its end token alone. Null ids and repeated rows are packed like others.
+    """
     return pack_documents(corpus_tokenizer().with_counts(docs))
 
 
@@ -58,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Every result is stored under its stage's name and read back, so ``secret_scan`` holds the texts
     that the sequences refer to. A second run into the same ``output_dir`` resumes after the last
-    finished stage. Without documents, every stage is empty.
+    finished stage.
     """
     output = OutputFolder(spark, output_dir)
     output.claim(data_dir=sf_dir)
@@ -68,3 +85,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             output.write(name, stage(spark, docs, sf_dir))
         docs = output.read(name)
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left."""
+    parser = argparse.ArgumentParser(description="Clean and pack a text corpus.")
+    parser.add_argument("data_dir", help="the folder of Parquet tables")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, arguments.data_dir, arguments.output_dir)
+    for name, _ in STAGES:
+        print(f"{name:20}{OutputFolder(spark, arguments.output_dir).read(name).count():>15,}")
+
+
+if __name__ == "__main__":
+    main()
