@@ -1,7 +1,7 @@
 """What makes a dataclass a stage of ``pyspark.ml``: fields as parameters, and saving and loading.
 
-A stage is stored as a one-row dataset with its title, class and fields as JSON. Parts that grow with
-the data, such as a forest's nodes, are Parquet tables beside it. Loading runs no stored code.
+A stage is stored as a one-row dataset with its title, class and fields as JSON. Parts that grow
+with the data, such as a forest's nodes, are Parquet tables beside it. Loading runs no stored code.
 """
 
 import json

@@ -1,8 +1,8 @@
 """The top of each tree: the nodes that have too many rows for one task.
 
 Rows stay where they are. Each step walks them down the crown so far and aggregates twice: once for
-the extremes of every crowded node, from which candidates are drawn, and once for the class counts in
-the cells between them.
+the extremes of every crowded node, from which candidates are drawn, and once for the class counts
+in the cells between them.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence

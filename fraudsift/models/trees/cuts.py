@@ -1,10 +1,10 @@
 """The one rule by which every node finds its cut, in the crown and in tasks alike.
 
 A node draws its candidate features from a hash of the seed, the tree and its own number. It lays a
-grid of at most ``N_CELLS`` cells between each candidate's extremes, and takes the purest cut between
-two cells, midway between the nearest values on either side. Ties go to the candidate drawn first,
-and then to the lowest cut. All of this depends only on the node's own rows, and uses only arithmetic
-that is exact or rounds alike on every machine.
+grid of at most ``N_CELLS`` cells between each candidate's extremes, and takes the purest cut
+between two cells, midway between the nearest values on either side. Ties go to the candidate drawn
+first, and then to the lowest cut. All of this depends only on the node's own rows, and uses only
+arithmetic that is exact or rounds alike on every machine.
 """
 
 from typing import NamedTuple

@@ -1,4 +1,4 @@
-"""Replaying weekly retraining, to see how a forest does at the real fraud rate and on later data."""
+"""Replaying weekly retraining, to see how a forest does on later data at the real fraud rate."""
 
 from functools import partial
 
@@ -20,7 +20,9 @@ STEPS_PER_WEEK = 168
 # Each week needs a fit of its own, so more than some twenty years of them is taken for a mistake.
 MAX_WEEKS = 1_000
 
-_SCORES = f"txn_id bigint, week_no bigint, n_train bigint, {LABEL} int, score double, prediction int"
+_SCORES = (
+    f"txn_id bigint, week_no bigint, n_train bigint, {LABEL} int, score double, prediction int"
+)
 
 
 def backtest_by_week(log: DataFrame, output: OutputFolder, seed: int = 0) -> DataFrame:

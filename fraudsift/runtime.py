@@ -66,7 +66,7 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
-    """A session like ``spark`` but for some settings; those of ``spark`` itself stay as they are."""
+    """A session like ``spark`` but for some settings; ``spark`` itself stays as it is."""
     own = spark.newSession()
     present = own.conf.getAll
     for name, value in (spark.conf.getAll | dict(settings)).items():
