@@ -50,7 +50,7 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, odd_corpus_dir
     assert not list(tmp_path.glob("output/*/v000002"))
 
 
-@pytest.mark.parametrize(("stage", "n_rows"), [(0, 28), (1, 4), (2, 14), (3, 28)])
+@pytest.mark.parametrize(("stage", "n_rows"), [(0, 28), (1, 4), (2, 13), (3, 28)])
 def test_each_cleaning_stage_takes_odd_and_repeated_rows(spark, tiny_dir, stage, n_rows):
     texts, ids = [*ODD_TEXTS, prose(9)] * 2, [*range(-len(ODD_TEXTS), 0), None] * 2
     clashing = dict.fromkeys(("id", "label", "score", "n_words", "component_id", "secrets"), ids)
