@@ -92,6 +92,8 @@ def grow_crown(
         crowded = crown[crown["is_open"] & ((crown["n_rows"] > max_rows) | is_whole_fit)]
         if crowded.empty:
             return crown
+        # Each tree's slots then lie side by side, which keeps its tallies compact.
+        crowded = crowded.sort_values(["tree", "node"])
         routes = context.broadcast(routes_to(crown, crowded))
         low, high, n_fraud = _extremes(training, rules, routes, len(crowded))
         # How much fraud a bootstrap has drawn into a root is not known before.

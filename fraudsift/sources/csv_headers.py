@@ -38,7 +38,8 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     every later line that starts like one.
     """
     filled = lines.where("raw_line != ''")
-    headers = _record_counts(filled).join(filled, "line_id")
+    # Once stored, the counts have a known size, so Spark can fetch their lines without a shuffle.
+    headers = scratch_table(_record_counts(filled)).join(filled, "line_id")
     return _judged(headers).selectExpr(
         "line_id", "file_name", "n_fields", "status", "bad_position", "n_records"
     )
