@@ -73,12 +73,12 @@ def save_winner(
     seed: int = 0,
     classifiers: Mapping[str, Classifier] | None = None,
 ) -> PipelineModel:
-    """Write the comparison, and save its best classifier, refitted on all rows, as ``winner``.
+    """Refit the ``best_model`` of a finished comparison on all rows, and save it as ``winner``.
 
     That is a pipeline which takes transactions as they are logged, and adds its name as ``model``.
     """
     classifiers = classifiers or default_classifiers(seed)
-    [best] = compare_classifiers(rows, output, seed, classifiers).where("place = 1").collect()
+    [best] = output.read("best_model").collect()
     preparation = FeaturePreparation(tags={"model": best.model})
     pipeline = PipelineModel([preparation, classifiers[best.model].fit(rows)])
     save_pipeline(output, WINNER, pipeline)
@@ -97,6 +97,7 @@ def predict_with_best(
     Writes the comparison, the ``winner``, the ``predictions`` and the ``unscorable`` messages. The
     predictions of an earlier run are replaced by ``txn_id``: those that the feed lacks stay.
     """
+    compare_classifiers(rows, output, seed, classifiers)
     winner = save_winner(rows, output, seed, classifiers)
     newest = checkpoint(newest_messages(feed))
     predictions = winner.transform(newest).select("txn_id", "message_id", "model", "prediction")

@@ -152,8 +152,9 @@ def test_the_best_classifier_is_found_and_applied_to_the_newest_messages(spark,
 def test_a_command_applies_the_saved_winner_to_new_exports(
     spark, tiny_dir, output, tmp_path, monkeypatch
 ):
-    rows = balanced_rows(read_log(spark, tiny_dir))
-    comparison.save_winner(rows, output, classifiers={"forest": RandomForest()})
+    rows, rivals = balanced_rows(read_log(spark, tiny_dir)), {"forest": RandomForest()}
+    comparison.compare_classifiers(rows, output, classifiers=rivals)
+    comparison.save_winner(rows, output, classifiers=rivals)
     monkeypatch.setattr(RandomForest, "fit_subsets", _stop)
 
     # A made-up export with a good, an unscorable and a cut-off record.
