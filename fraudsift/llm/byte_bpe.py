@@ -107,7 +107,7 @@ def _encoder(merges: Merges) -> PieceEncoder:
     def encode_piece(piece: str) -> list[int]:
         return [token for match in matches(piece) for token in transduce(match.encode())]
 
-    return PieceEncoder(lambda pieces: list(map(encode_piece, pieces)))
+    return PieceEncoder(lambda pieces: list(map(encode_piece, pieces.to_pylist())))
 
 
 def _encode(encoder: PieceEncoder, texts: pa.Array) -> list:

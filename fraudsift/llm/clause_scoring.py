@@ -75,7 +75,7 @@ class ClauseScorer:
         self._symbols = np.array([symbol for symbol, _ in self._entries], np.uint8)
         self._is_word = ~np.isin(self._symbols, _MARKS)
         self._arcs = abuse_grammar().arcs
-        self._encoder = PieceEncoder(lambda pieces: list(map(self._code_piece, pieces)))
+        self._encoder = PieceEncoder(lambda pieces: list(map(self._code_piece, pieces.to_pylist())))
 
     def weigh(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Per text: its words, its matched clauses, their total weight, and the greatest weight.

@@ -35,7 +35,7 @@ def _within(data: np.ndarray, ends: str) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Turns texts into codes, given a function that does so for a list of pieces.
+    """Turns texts into codes, given a function that does so for an array of pieces.
 
     Results are remembered in Arrow arrays of at most ``cache_bytes``. When those are full, the
     newer half is forgotten, since frequent words are met early.
@@ -43,7 +43,7 @@ class PieceEncoder:
 
     def __init__(
         self,
-        encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode_pieces: Callable[[pa.Array], Sequence[Sequence[int]] | pa.ListArray],
         cache_bytes: int = CACHE_BYTES,
     ):
         self._encode_pieces = encode_pieces
@@ -73,7 +73,7 @@ class PieceEncoder:
         places[missing] = len(self._pieces) + np.arange(len(missing))
         fresh = distinct.take(missing)
         codes = [
-            pa.array(self._encode_pieces(fresh[at : at + step].to_pylist()), self._codes.type)
+            pa.array(self._encode_pieces(fresh[at : at + step]), self._codes.type)
             for at in range(0, len(fresh), step)
         ]
         self._pieces = pa.concat_arrays([self._pieces, fresh])

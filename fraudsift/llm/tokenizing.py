@@ -1,18 +1,21 @@
 """Token ids and token counts from a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from fraudsift.llm.batches import cut_buffer, per_worker, with_computed
 from fraudsift.llm.pieces import PieceEncoder
 
+_SENTENCE_WORDS = 64
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -34,7 +37,7 @@ class TextTokenizer:
         definition = Path(path).read_text(encoding="utf-8")
         self.n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
-        self._recipe = partial(_encoder, definition, end_id, by_word)
+        self._recipe = partial(_Encoder, definition, end_id, by_word)
 
     def with_counts(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``n_tokens``, which includes the end id."""
@@ -54,26 +57,48 @@ class TextTokenizer:
         return with_computed(docs, text_col, encode, "n_tokens long, ids binary")
 
 
-def _encoder(
-    definition: str, end_id: int, by_word: bool
-) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    # Spark already gives every core a task.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(strings: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-
-    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = pa.array(encode_each(texts.to_pylist()), pa.list_(pa.uint32()))
-        return lists.values.to_numpy(), lists.offsets.to_numpy()
-
-    encode = PieceEncoder(encode_each).encode if by_word else encode_whole
-
-    def encode_and_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, offsets = encode(texts)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    return encode_and_end
+class _Encoder:
+    """The tokenizer within a task."""
+
+    def __init__(self, definition: str, end_id: int, by_word: bool):
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_word = PieceEncoder(self._encode_pieces) if by_word else None
+
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[list(vocabulary.values())] = [name.endswith(suffix) for name in vocabulary]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the ``n + 1`` offsets that cut them."""
+        if self._by_word:
+            ids, offsets = self._by_word.encode(texts)
+        else:
+            lists = self._encode_each(texts.to_pylist())
+            ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Half of the library's time goes into each call, so plain words are passed in sentences.
+
+        That needs a vocabulary which marks the ends of words, so that their ids can be told apart.
+        """
+        is_plain = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(pieces))
+        words = pieces.filter(is_plain).to_pylist() if self._ends_word.any() else []
+        sentences = list(map(" ".join, batched(words, _SENTENCE_WORDS)))
+        ids = self._encode_each(sentences).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if not words or len(ends) != len(words):
+            return self._encode_each(pieces.to_pylist())
+
+        others = self._encode_each(pieces.filter(pc.invert(is_plain)).to_pylist())
+        both = pa.concat_arrays([others, pa.ListArray.from_arrays(np.append(0, ends), ids)])
+        return both.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _encode_each(self, strings: list[str]) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))

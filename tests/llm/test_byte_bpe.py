@@ -67,7 +67,7 @@ def test_pieces_end_where_matches_of_the_split_pattern_end(texts):
 
 
 def test_a_full_cache_changes_no_result():
-    encoder = PieceEncoder(lambda pieces: [list(p.encode()) for p in pieces], cache_bytes=300)
+    encoder = PieceEncoder(lambda own: [list(p.as_py().encode()) for p in own], cache_bytes=300)
     for text in [text or "" for text in ODD_TEXTS] * 2:
         assert bytes(encoder.encode(pa.array([text]))[0].tolist()) == text.encode()
 
