@@ -1,13 +1,14 @@
 """How far the features of new transactions have moved from those that models learn from."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fraudsift.functions.sql import named, number, rows_of
+from fraudsift.functions.sql import array, named, number
 from fraudsift.operators.profile import summarise
 from fraudsift.operators.ranks import Span, values_at_ranks
-from fraudsift.runtime import small_table
+from fraudsift.runtime import concurrently, scratch_table, small_table
 from fraudsift.schema import FEATURES
 
 N_BINS = 10
@@ -25,30 +26,37 @@ def feature_drift(
     ones are listed too. There are no rows if either table is empty. Only tallies are shuffled.
     """
     log, feed = (side.selectExpr(*(f"{x} + 0D AS {x}" for x in features)) for side in (log, feed))
-    wanted = [
-        (Span(name, own.min_value, own.max_value, own.n), -(-k * own.n // n_bins) - 1)
-        for name, own in summarise(log, features).items()
-        if own.n
-        for k in range(1, n_bins)
-    ]
-    cuts = {name: [] for name in features}
-    for (span, _), cut in zip(wanted, values_at_ranks(log, wanted)):
-        cuts[span.value].append(cut)
-
-    def bin_of(name: str) -> str:
-        return " + ".join(["0", *(f"int({name} > {number(cut)})" for cut in cuts[name])])
-
-    cells = rows_of({"feature": f"'{name}'", "bin": bin_of(name)} for name in features)
-    both = log.selectExpr(cells, "true AS in_log").union(feed.selectExpr(cells, "false"))
-    counts = both.groupBy("feature", "bin").agg(
+    log = scratch_table(log)
+    summaries = summarise(log, features)
+
+    def cuts_of(name: str) -> list[float]:
+        """Each feature is searched on its own, in passes that read only its column."""
+        own = summaries[name]
+        span = Span(name, own.min_value, own.max_value, own.n)
+        ranks = ((k * own.n - 1) // n_bins for k in range(1, n_bins) if own.n)
+        return values_at_ranks(log, [(span, rank) for rank in ranks])
+
+    searches = (partial(cuts_of, name) for name in features)
+    cuts = concurrently(log.sparkSession, searches)
+
+    # Looking the cuts up by feature keeps the generated code small enough for the JVM to compile.
+    is_above = (f"int(x > {array(map(number, level))}[no])" for level in zip(*cuts))
+    values = f"posexplode({array(features)}) AS (no, x)"
+    both = log.selectExpr(values, "true AS in_log").union(feed.selectExpr(values, "false"))
+    counts = both.groupBy("no", *named(bin=" + ".join(is_above) or "int(NULL)")).agg(
         *named(n_log="count_if(in_log)", n_feed="count_if(NOT in_log)")
     )
-    edges = ((name, *edge) for name, own in cuts.items() for edge in enumerate([*own, None]))
-    bins = small_table(log.sparkSession, edges, "feature string, bin int, bin_hi double")
-    counted = bins.join(counts, ["feature", "bin"], "left").fillna(0, ["n_log", "n_feed"])
+    edges = (
+        (no, name, *edge)
+        for no, name in enumerate(features)
+        for edge in enumerate([*cuts[no], None])
+    )
+    bins = small_table(log.sparkSession, edges, "no int, feature string, bin int, bin_hi double")
+    counted = bins.join(counts, ["no", "bin"], "left").fillna(0, ["n_log", "n_feed"])
 
     feature = "OVER (PARTITION BY feature)"
     sized = counted.select("*", *named(n=f"sum(n_log) {feature}", m=f"sum(n_feed) {feature}"))
     p, q = (f"greatest({share}, {number(LEAST_SHARE)})" for share in ("n_log / n", "n_feed / m"))
     psi = f"sum(({q} - {p}) * ln({q} / {p})) {feature} AS psi"
-    return sized.where("n > 0 AND m > 0").selectExpr(*counted.columns, psi)
+    filled = sized.where("n > 0 AND m > 0")
+    return filled.selectExpr("feature", "bin", "bin_hi", "n_log", "n_feed", psi)
