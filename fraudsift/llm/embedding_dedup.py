@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fraudsift.functions.arrow import flat_values
 from fraudsift.functions.sql import is_finite, named
 from fraudsift.llm.batches import sum_arrays
-from fraudsift.llm.tiles import Space, link_items
+from fraudsift.llm.tiles import Space, join_copies, link_items
 from fraudsift.runtime import scratch_table
 
 MIN_COSINE = 0.93
@@ -122,7 +122,7 @@ def embedding_components(
     length = items.agg(F.max(F.array_size("vector"))).first()[0] or 1
     centre, axes = _principal_axes(items, min(length, MAX_AXIS_LENGTH), grid_axes)
     grid = EpsilonGrid(min_cosine, centre, axes, max(1, tile_values // length))
-    members = usable.join(link_items(items, grid), ["group", "vector"])
+    members = join_copies(usable, link_items(items, grid), ["group", "vector"])
     linked = members.selectExpr("vec_id", "n_links + copies - 1 AS n_links", "component_id")
     alone = rows.where(~is_usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.unionByName(alone).selectExpr("*", "vec_id <=> component_id AS kept")

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from fraudsift.functions.sql import named
 from fraudsift.llm.batches import spare_name, with_computed
-from fraudsift.llm.tiles import Space, link_items
+from fraudsift.llm.tiles import Space, join_copies, link_items
 from fraudsift.runtime import scratch_table
 
 SHINGLE_WORDS = 3
@@ -104,13 +104,13 @@ def simhash_components(
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     hashed = with_computed(texts, "text", fingerprints, "fingerprint long")
     rows = scratch_table(hashed.drop("text"))
-    has_id = F.col("doc_id").isNotNull()
-    different = rows.where(has_id).groupBy(F.col("fingerprint").alias("item"))
-    items = scratch_table(different.agg(*named(node="min(doc_id)", copies="count(*)")))
-    linked = link_items(items, PopulationCounts(radius, tile_rows))
-    # Neither side is partitioned by this key yet, so Spark can split a huge group of copies.
-    members = rows.join(linked, has_id & (F.col("fingerprint") == F.col("item")), "left")
-    return members.select("doc_id", "fingerprint", "component_id")
+    with_ids = rows.where("doc_id IS NOT NULL").withColumn("item", F.col("fingerprint"))
+    items = with_ids.groupBy("item").agg(*named(node="min(doc_id)", copies="count(*)"))
+    linked = link_items(scratch_table(items), PopulationCounts(radius, tile_rows))
+    members = join_copies(with_ids, linked.drop("node", "n_links"), ["item"])
+    return members.select("doc_id", "fingerprint", "component_id").unionByName(
+        rows.where("doc_id IS NULL"), allowMissingColumns=True
+    )
 
 
 def drop_near_duplicates(

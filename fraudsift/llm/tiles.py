@@ -26,6 +26,10 @@ from fraudsift.runtime import scratch_table
 
 FAN_OUT = 256
 
+# An item is hot if it has more copies than this, and so many that there can be only so few like it.
+MIN_HOT_COPIES = 100
+MAX_HOT_ITEMS = 10_000
+
 # Spark puts a row's partition above this many bits of its monotonically increasing id.
 _PARTITION_SHIFT = 33
 
@@ -79,6 +83,18 @@ def link_items(items: DataFrame, space: Space, fan_out: int = FAN_OUT) -> DataFr
     )
 
 
+def join_copies(rows: DataFrame, linked: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row with the columns of the item that stands for it.
+
+    Hot items are broadcast, so that the rows of a huge group of copies stay where they are.
+    """
+    linked = scratch_table(linked)
+    n_rows = linked.agg(F.sum("copies")).first()[0] or 0
+    hot = F.broadcast(linked.where(F.col("copies") > max(MIN_HOT_COPIES, n_rows // MAX_HOT_ITEMS)))
+    ordinary = rows.join(hot, keys, "left_anti").join(linked, keys)
+    return ordinary.unionByName(rows.join(hot, keys))
+
+
 def _sorted_tiles(items: DataFrame, space: Space) -> tuple[DataFrame, int]:
     """Tiles with a ``number`` in sort order, a box and ``members``; and a bound on the numbers."""
 

@@ -108,7 +108,7 @@ def test_vector_links_equal_comparing_all_pairs(spark, tile_values):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(900, 8)) * [3, 3, 2, 2, 1, 1, 1, 1]
     vectors[:200] = vectors[0] + random.normal(size=(200, 8)) / 10
-    vectors[200:350] = vectors[200]
+    vectors[200:500] = vectors[200]
     labels, ids = random.choice([0, 0, 0, 1, 2], 900), random.permutation(900)
     rows = _vectors(spark, vectors.astype(np.float32), labels, ids)
     linked = embedding_components(rows, group_col="label", grid_axes=4, tile_values=tile_values)
