@@ -4,7 +4,7 @@ Ids are kept as a binary of little-endian unsigned 32-bit integers, which a trai
 memory as it is: ``numpy.frombuffer(ids, "<u4")``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from fraudsift.llm.batches import buffers_of, cut_buffer, per_worker, with_computed
 from fraudsift.llm.bpe_transducer import BpeTransducer, Merges, read_ranks
@@ -100,9 +102,29 @@ class StreamDecoder:
         return self._machine.finish()
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """A function that gives the matches of the split pattern in a text.
+
+    The ``regex`` module knows a newer Unicode than tokenizer libraries do. To them its latest
+    letters and numbers are mere symbols, so a symbol stands in for each while a text is matched.
+    """
+    alphanumeric = r"[\p{L}\p{N}]+"
+    characters = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(alphanumeric, characters))
+    stand_ins = dict.fromkeys(map(ord, Replace(Regex(alphanumeric), "").normalize_str(known)), "?")
+    pattern = regex.compile(SPLIT_PATTERN)
+
+    def matches(text: str) -> list[str]:
+        if text.isascii() or (masked := text.translate(stand_ins)) == text:
+            return pattern.findall(text)
+        return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+    return matches
+
+
 def _encoder(merges: Merges) -> PieceEncoder:
     """Pieces end where matches of the split pattern end, so each can be encoded on its own."""
-    transduce, matches = BpeTransducer(merges).encode, regex.compile(SPLIT_PATTERN).findall
+    transduce, matches = BpeTransducer(merges).encode, splitter()
 
     def encode_piece(piece: str) -> list[int]:
         return [token for match in matches(piece) for token in transduce(match.encode())]

@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fraudsift.llm import queries
 from fraudsift.llm.bpe_transducer import BpeTransducer, Merges, read_ranks
-from fraudsift.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, StreamDecoder
+from fraudsift.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, StreamDecoder, splitter
 from fraudsift.llm.pieces import PieceEncoder, split_pieces
 from fraudsift.llm.tokenizing import tokenizer_file
 from fraudsift.llm.utf8 import Utf8Machine
@@ -66,6 +67,16 @@ def test_pieces_end_where_matches_of_the_split_pattern_end(texts):
         assert matches == regex.findall(SPLIT_PATTERN, text)
 
 
+@pytest.mark.parametrize(("name", "member"), [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_every_character_has_the_class_that_the_library_gives_it(name, member):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("class", pat_str=name, mergeable_ranks=ranks, special_tokens={})
+    matches = splitter()
+    joined = {own for own in characters if len(matches(member + own)) == 1}
+    assert joined == set(library.decode(library.encode_ordinary(characters)))
+
+
 def test_a_full_cache_changes_no_result():
     encoder = PieceEncoder(lambda own: [list(p.as_py().encode()) for p in own], cache_bytes=300)
     for text in [text or "" for text in ODD_TEXTS] * 2:
