@@ -4,9 +4,9 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsift.llm.batches import spare_name
@@ -17,21 +17,26 @@ SAMPLES_PER_PARTITION = 40
 
 
 class PrefixSums:
-    """Running totals of a non-negative ``weight`` column in the order of a numeric ``key`` column.
+    """Running totals of a non-negative ``weight`` column, in the order of ``keys`` and that weight.
 
-    The keys are cut into partitions of about ``partition_weight``. Only one total per partition is
-    collected and broadcast, and there are at most ``MAX_PARTITIONS``. Where the cuts lie affects
-    the balance of tasks and never a result. Null keys come first.
+    The order is cut into partitions of about ``partition_weight``. A cut may lie between any two
+    rows that differ in a key or in weight, so a value of the first key that most rows share is
+    spread over many tasks. Only one cut and one total per partition are broadcast, and there are at
+    most ``MAX_PARTITIONS``. Where the cuts lie affects the balance of tasks and never a result.
+    Keys are numbers or short strings, and nulls come first.
     """
 
-    def __init__(self, rows: DataFrame, key: str, weight: str, partition_weight: int):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str, partition_weight: int):
         spark = rows.sparkSession
-        self._key, self._weight = key, weight
-        self.weights = scratch_table(rows.select(key, weight))
+        self._order, self._weight = list(dict.fromkeys([*keys, weight])), weight
+        self.weights = scratch_table(rows.select(self._order))
         self.total = self.weights.agg(F.sum(weight)).first()[0] or 0
 
         wanted = max(spark.sparkContext.defaultParallelism, self.total // partition_weight)
-        self._edges = self._balanced_edges(min(wanted, MAX_PARTITIONS))
+        cuts = self._balanced_cuts(min(wanted, MAX_PARTITIONS))
+        listed = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
+        self._cuts = spark.createDataFrame(listed).select(F.sort_array("cuts"))
+        self._n_cuts = len(cuts)
         self._part, self._weight_before, self._rows_before = map(
             spare_name, ("part", "weight_before", "rows_before")
         )
@@ -55,9 +60,9 @@ class PrefixSums:
         ``rows`` are the rows that were measured, with any other columns. Equal keys are ordered by
         weight and then by ``ties``. The result is in order, within and across its partitions.
         """
-        order = [self._key, self._weight, *ties]
-        placed = self._with_part(rows).join(F.broadcast(self._offsets), self._part)
-        placed = placed.repartitionById(len(self._edges) + 1, self._part)
+        order = [*self._order, *ties]
+        placed = self._with_part(rows).join(F.broadcast(self._offsets), self._part, "left")
+        placed = placed.repartitionById(self._n_cuts + 1, self._part)
         window = Window.partitionBy(self._part).orderBy(*order)
         so_far = F.sum(self._weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
         summed = placed.withColumns(
@@ -69,22 +74,21 @@ class PrefixSums:
         in_order = summed.sortWithinPartitions(self._part, *order)
         return in_order.drop(self._part, self._weight_before, self._rows_before)
 
-    def _balanced_edges(self, n_partitions: int) -> list[float]:
-        """Keys that cut the weight into similar shares, from a sample drawn by weight."""
+    def _balanced_cuts(self, n_partitions: int) -> pa.StructArray:
+        """Rows that cut the weight into similar shares, from a sample drawn by weight."""
         rate = n_partitions * SAMPLES_PER_PARTITION / max(self.total, 1)
-        drawn = self.weights.where(F.rand(0) < F.col(self._weight) * rate)
-        sample = np.sort(drawn.select(self._position()).toArrow()[0].to_numpy())
-        stride = max(1, math.ceil(len(sample) / n_partitions))
-        edges = np.unique(sample[stride::stride])
-        return edges[np.isfinite(edges)].tolist() or [0.0]
-
-    def _position(self) -> Column:
-        """The key as a double, which may merge neighbouring keys but never reorders them."""
-        number = F.nanvl(F.col(self._key).cast("double"), F.lit(math.inf))
-        return F.coalesce(number, F.lit(-math.inf)) + 0.0
+        sample = self.weights.where(F.rand(0) < F.col(self._weight) * rate).toArrow()
+        columns = [column.combine_chunks() for column in sample.columns]
+        drawn = pa.StructArray.from_arrays(columns, self._order)
+        stride = max(1, math.ceil(len(drawn) / n_partitions))
+        ranked = pc.sort_indices(sample, [(name, "ascending") for name in sample.column_names])
+        return drawn.take(ranked[stride // 2 :: stride])
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
-        position, splits = spare_name("position"), [-math.inf, *self._edges, math.inf]
-        cutter = Bucketizer(splits=splits, inputCol=position, outputCol=self._part)
-        cut = cutter.transform(rows.withColumn(position, self._position()))
-        return cut.withColumn(self._part, F.col(self._part).cast("int")).drop(position)
+        """Count the cuts up to each row by a binary search, which compares as Spark sorts."""
+        place, part = F.struct(*self._order), F.col(self._part)
+        rows = rows.withColumn(self._part, F.lit(0))
+        for bit in reversed(range(self._n_cuts.bit_length())):
+            is_beyond = F.get(self._cuts.scalar(), part + (2**bit - 1)) <= place
+            rows = rows.withColumn(self._part, part + F.when(is_beyond, 2**bit).otherwise(0))
+        return rows

@@ -1,5 +1,7 @@
 """Contiguous shards of nearly equal size in bytes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,11 @@ def assign_shards(
     docs: DataFrame,
     n_shards: int,
     record_bytes: int = 8,
-    order_col: str = "doc_id",
+    order_cols: Sequence[str] = ("doc_id",),
     text_col: str = "text",
     partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
-    """Lay the documents end to end in the order of a numeric column, and cut at equal targets.
+    """Lay the documents end to end in the order of some key columns, and cut at equal targets.
 
     Adds, or replaces, these columns:
 
@@ -33,13 +35,14 @@ def assign_shards(
     ordered by size and text, and repeated rows get a slot each. An empty table stays empty.
 
     The texts are shuffled once, into partitions of about ``partition_bytes`` however few the shards
-    are. Order by a hash of the text to put equal texts side by side.
+    are. Order by source, or by a hash of the text, and then by id to put related texts side by
+    side; even a source or a group of copies with most of the rows is spread over many tasks.
     """
     if not 1 <= n_shards <= MAX_SHARDS or record_bytes < 1:
         raise ValueError(f"n_shards must be 1 to {MAX_SHARDS}, and record_bytes positive")
     text_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     sized = docs.drop("byte_start", "shard", "slot").withColumn("size", text_bytes + record_bytes)
-    sums = PrefixSums(sized, order_col, "size", partition_bytes)
+    sums = PrefixSums(sized, order_cols, "size", partition_bytes)
 
     number, first = spare_name("number"), spare_name("first")
     twice_middle = "CAST(2 * byte_start + size AS DECIMAL(20))"

@@ -81,7 +81,7 @@ def write_token_files(
             }
             yield pa.RecordBatch.from_pylist([row], _BLOCK_SCHEMA)
 
-    sums = PrefixSums(tokens, "doc_id", "n_tokens", file_tokens)
+    sums = PrefixSums(tokens, ["doc_id"], "n_tokens", file_tokens)
     ordered = sums.attach(tokens, "start", "number", ["ids"]).drop("number")
     output.write(BLOCKS, ordered.mapInArrow(encode, from_arrow_schema(_BLOCK_SCHEMA)))
 

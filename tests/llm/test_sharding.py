@@ -48,3 +48,18 @@ def test_a_shard_is_written_by_many_tasks_and_read_in_order(spark, output, capsy
     parts = sorted(Path(output.location("shards").removeprefix("file:")).glob("shard=1/*.parquet"))
     assert len(parts) > 4
     assert list(pd.concat(map(pd.read_parquet, parts)).doc_id) == list(range(450, 900))
+
+
+@pytest.mark.parametrize("hot", ["web", None])
+def test_a_key_that_most_rows_share_is_spread_over_tasks(spark, hot):
+    sources = [hot if no % 3 else f"site {no % 7}" for no in range(1500)]
+    ids = [2**63 - 1 - no for no in range(1500)]
+    docs = documents(spark, ["same text"] * 1500, ids, source=sources)
+    sharded = assign_shards(docs, 4, order_cols=["source", "doc_id"], partition_bytes=1000)
+    found = to_pandas(sharded.selectExpr("*", "spark_partition_id() AS task"), "byte_start")
+
+    expected = found.sort_values(["source", "doc_id"], na_position="first")
+    assert list(found.doc_id) == list(expected.doc_id)
+    assert list(found.byte_start) == list(range(0, 17 * 1500, 17))
+    assert list(found.slot) == list(range(375)) * 4
+    assert found.task.value_counts().max() < 150
