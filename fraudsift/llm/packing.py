@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudsift.functions.sql import named
+from fraudsift.functions.sql import ceil_division, named
 from fraudsift.runtime import scratch_table
 
 SEQUENCE_LENGTHS = (1024, 2048, 4096, 8192)
@@ -43,8 +43,8 @@ def pack_documents(
 
     ``costs`` maps the permitted lengths to their costs. Only a document that exceeds the greatest
     length is cut, into full pieces and a rest. A hash deals the pieces into pools of about
-    ``pool_pieces``, and :func:`best_fit` packs each pool. Only ids and lengths are shuffled, and
-    the result does not depend on the partitioning or the cluster.
+    ``pool_pieces``, however often a row is repeated, and :func:`best_fit` packs each pool. Only ids
+    and lengths are shuffled, and the result does not depend on the partitioning or the cluster.
 
     The columns are ``doc_id``, ``piece``, ``token_start`` (within the document), ``n_tokens``,
     ``sequence_id``, ``position`` (within the sequence), ``sequence_tokens`` and ``capacity``.
@@ -67,9 +67,11 @@ def pack_documents(
         f"piece * {longest}L AS token_start",
         f"least(length - piece * {longest}L, {longest}) AS n_tokens",
     )
+    columns = pieces.columns
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "piece", "n_tokens")])
+        pool = pool.take(np.arange(len(pool)).repeat(pool["copies"].to_numpy()))
         sizes = pool["n_tokens"].to_numpy()
         bins, positions, capacities = map(np.array, best_fit(sizes.tolist(), costs))
         loads = np.bincount(bins, sizes).astype(np.int64)
@@ -79,11 +81,11 @@ def pack_documents(
             "sequence_tokens": loads[bins],
             "capacity": capacities[bins],
         }
-        return pa.table({name: pool[name] for name in pool.column_names[:-1]} | places)
+        return pa.table({name: pool[name] for name in columns} | places)
 
     filled = pieces.where("n_tokens > 0")
     n_pools = max(1, math.ceil(filled.count() / pool_pieces))
-    pooled = filled.selectExpr("*", f"int(pmod(xxhash64(doc_id, piece, n_tokens), {n_pools})) pool")
+    pooled = _dealt_to_pools(filled, n_pools)
     places = "sequence_id long, position long, sequence_tokens long, capacity long"
     schema = StructType([*pieces.schema, *StructType.fromDDL(places)])
     pools = pooled.repartitionById(min(n_pools, MAX_TASKS), "pool").groupBy("pool")
@@ -91,6 +93,15 @@ def pack_documents(
     return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
 
 
+def _dealt_to_pools(pieces: DataFrame, n_pools: int) -> DataFrame:
+    """The ``copies`` of each different piece in each ``pool``; they go round the pools in turn."""
+    counted = pieces.groupBy(pieces.columns).agg(*named(n="count(*)"))
+    turns = counted.selectExpr("*", f"explode(sequence(0, least(n, {n_pools}) - 1)) AS turn")
+    pool = f"int((pmod(xxhash64(doc_id, piece, n_tokens), {n_pools}) + turn) % {n_pools})"
+    copies = ceil_division("(n - turn)", n_pools)
+    return turns.select(*pieces.columns, *named(pool=pool, copies=copies))
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:

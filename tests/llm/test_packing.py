@@ -72,6 +72,15 @@ def test_odd_rows_are_packed_alike_in_any_partitioning(spark):
     assert (placed.sequence_tokens <= placed.capacity).all()
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_much_repeated_row_is_spread_over_the_pools(spark, hot_id):
+    ids = pa.array([*range(100, 200), *[hot_id] * 903], pa.int64())
+    rows = spark.createDataFrame(pa.table({"doc_id": ids, "n_tokens": [5] * len(ids)}))
+    found = to_pandas(pack_documents(rows, COSTS, pool_pieces=50))
+    assert len(found.drop_duplicates(["sequence_id", "position"])) == len(found) == len(ids)
+    assert (found.sequence_id // 2**32).value_counts().max() < 75
+
+
 def test_filled_sequences_hold_exactly_the_stored_tokens(spark, odd_corpus_dir, output):
     queries.stored_tokens(spark, odd_corpus_dir, output.path)
     tokens = read_token_files(output)
