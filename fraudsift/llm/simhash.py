@@ -26,6 +26,7 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 HASH_SEED = 42
 TILE_ROWS = 2**14
+MAX_BROADCAST_IDS = 2_000_000
 
 _VOTES_AT_A_TIME = 2**15
 
@@ -123,12 +124,24 @@ def drop_near_duplicates(
     """The document with the smallest id of each component, with all its columns.
 
     Of rows that share that id, the one with the first text stays. Rows with a null id all stay.
+    If at most ``MAX_BROADCAST_IDS`` ids lose rows, they are broadcast and the texts stay where they
+    are; otherwise the texts are shuffled once, by id.
     """
     components = simhash_components(docs, shingle_words, radius, id_col, text_col)
-    surplus_id, place = spare_name("surplus"), spare_name("place")
-    surplus = components.where("component_id < doc_id").select(F.col("doc_id").alias(surplus_id))
-    has_id = F.col(id_col).isNotNull()
-    kept = docs.where(has_id).join(surplus, F.col(id_col) == F.col(surplus_id), "left_anti")
+    per_id = components.where("doc_id IS NOT NULL").groupBy("doc_id")
+    verdicts = per_id.agg(*named(stays="min(component_id) = doc_id", n_rows="count(*)"))
+    losing = scratch_table(verdicts.where("NOT stays OR n_rows > 1"))
+    n_losing, n_repeated = losing.selectExpr("count(*)", "count_if(stays)").first()
+    listed_id, place, has_id = spare_name("id"), spare_name("place"), F.col(id_col).isNotNull()
+
+    def joined(ids: DataFrame, n_ids: int, how: str) -> DataFrame:
+        ids = ids.select(F.col("doc_id").alias(listed_id))
+        ids = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids.hint("merge")
+        return docs.where(has_id).join(ids, F.col(id_col) == F.col(listed_id), how)
+
+    kept = joined(losing, n_losing, "left_anti").union(docs.where(~has_id))
+    if not n_repeated:
+        return kept
+    repeats = joined(losing.where("stays"), n_repeated, "left_semi")
     among_repeats = F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
-    once = kept.withColumn(place, among_repeats).where(F.col(place) == 1).drop(place)
-    return once.union(docs.where(~has_id))
+    return kept.union(repeats.withColumn(place, among_repeats).where(F.col(place) == 1).drop(place))

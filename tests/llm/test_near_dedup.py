@@ -4,13 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fraudsift.llm import queries
+from fraudsift.llm import queries, simhash
 from fraudsift.llm.components import connected_components
 from fraudsift.llm.embedding_dedup import EpsilonGrid, embedding_components
 from fraudsift.llm.simhash import PopulationCounts, drop_near_duplicates, simhash_components
 from fraudsift.llm.tiles import Interval, link_items, near_leaves
 from tests.llm import plain
-from tests.llm.corpus import documents, prose, stored_documents
+from tests.llm.corpus import documents, plan_of, prose, stored_documents
 from tests.support import to_pandas, to_spark
 
 
@@ -89,7 +89,9 @@ def test_the_simhash_query_equals_comparing_all_pairs(spark, request, folder):
     assert found.component_id.nunique() <= docs.text.nunique() < len(docs)
 
 
-def test_one_document_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_broadcast_ids", [0, simhash.MAX_BROADCAST_IDS])
+def test_one_document_of_each_group_stays(spark, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_IDS", max_broadcast_ids)
     long, other = prose(1, 3000), prose(2)
     texts = [long, long.upper(), f"{long} more", other, other, None, " ", other, *[prose(3)] * 500]
     ids = [3, 2, 1, 4, 4, 6, 5, None, *range(509, 9, -1)]
@@ -103,6 +105,24 @@ def test_one_document_of_each_group_stays(spark):
     assert components.component_id.isna().equals(components.doc_id.isna())
 
 
+def test_dropping_a_bounded_number_of_copies_shuffles_no_text(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, [prose(no % 5) for no in range(20)]))
+    assert "hashpartitioning" not in plan_of(kept, capsys)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+
+
+@pytest.mark.parametrize("length", [2, 64, 3000])
+def test_single_precision_decides_no_pair_near_the_threshold(length):
+    random = np.random.default_rng(0)
+    cosines = 0.93 + random.choice([-1, 1], 500) * 10 ** random.uniform(-13, -5, 500)
+    plane = np.linalg.qr(random.normal(size=(length, 2)))[0].T
+    others = np.column_stack([cosines, np.sqrt(1 - cosines**2)]) @ plane
+    items = pa.record_batch({"group": ["all"] * 501, "vector": [plane[0], *others]})
+    grid = EpsilonGrid(0.93, np.zeros(2), np.eye(2), tile_rows=1000)
+    links = grid.matcher(items)(slice(1, 501), slice(0, 1))
+    np.testing.assert_array_equal(links[:, 0], cosines >= 0.93)
+
+
 @pytest.mark.parametrize("tile_values", [400, 2**18])
 def test_vector_links_equal_comparing_all_pairs(spark, tile_values):
     random = np.random.default_rng(0)
