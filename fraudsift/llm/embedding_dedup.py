@@ -69,13 +69,21 @@ class EpsilonGrid(Space):
     def matcher(self, items: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
         vectors = _scaled(items["vector"])
         units, groups = _units(vectors), items["group"].dictionary_encode().indices.to_numpy()
+        # Single precision rules out most pairs; the bar allows for twice its worst rounding error.
+        rough, bar = units.astype(np.float32), self.min_cosine - (units.shape[1] + 2) * 2.0**-23
+
+        def confirmed(rows: np.ndarray, right: slice) -> np.ndarray:
+            cosines = units[rows] @ units[right].T
+            links = (cosines >= self.min_cosine - _ROUNDING) & (groups[rows, None] == groups[right])
+            for i, j in np.argwhere(links & (cosines < self.min_cosine + _ROUNDING)):
+                links[i, j] = _cosine(vectors[rows[i]], vectors[right][j]) >= self.min_cosine
+            return links
 
         def links_between(left: slice, right: slice) -> np.ndarray:
-            cosines = units[left] @ units[right].T
-            links = (cosines >= self.min_cosine - _ROUNDING) & (groups[left, None] == groups[right])
+            links = rough[left] @ rough[right].T >= bar
             if links.any():
-                for i, j in np.argwhere(links & (cosines < self.min_cosine + _ROUNDING)):
-                    links[i, j] = _cosine(vectors[left][i], vectors[right][j]) >= self.min_cosine
+                [suspects] = links.any(axis=1).nonzero()
+                links[suspects] = confirmed(left.start + suspects, right)
             return links
 
         return links_between
