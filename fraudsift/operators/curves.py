@@ -25,13 +25,10 @@ from fraudsift.operators.metrics import (
     PRECISION,
     RECALL,
 )
-from fraudsift.operators.quantiles import SKETCH_ACCURACY, for_sketching
+from fraudsift.operators.quantiles import sketch_points
 from fraudsift.operators.running_totals import running_totals
 from fraudsift.schema import LABEL
 
-# Quantiles that stand for each class's scores; the area is then off by at most 0.0022.
-AUC_QUANTILES = 500
-
 # Shares of legitimate transactions that a review team might afford to be alerted about.
 FALSE_ALARM_BUDGETS = (0.001, 0.01, 0.05, 0.1)
 
@@ -63,27 +60,20 @@ def roc_auc(results: DataFrame, keys: Sequence[str] = (), score: str = "score")
 def approximate_roc_auc(
     results: DataFrame, keys: Sequence[str] = (), score: str = "score"
 ) -> DataFrame:
-    """:func:`roc_auc` from one pass that shuffles only a quantile sketch per group and class.
+    """:func:`roc_auc` from one pass that shuffles only quantile sketches per group and class.
 
-    The error is one of ranks, so it does not grow when scores crowd together or tie.
+    The error, at most 0.001, is one of ranks, so it does not grow when scores crowd or tie.
     """
-    shares = array(number((index + 0.5) / AUC_QUANTILES) for index in range(AUC_QUANTILES))
-    sketch = f"percentile_approx(threshold, {shares}, {SKETCH_ACCURACY})"
-    classes = (
-        for_sketching(_scored(results, keys, score))
-        .groupBy(*keys, LABEL)
-        .agg(*named(n="count(*)", quantiles=sketch))
-    )
-    steps = classes.selectExpr(
-        *keys, "n", f"{LABEL} AS fraud", f"1 - {LABEL} AS legit", "explode(quantiles) AS threshold"
-    )
-    sizes = {"n_fraud": "max(n * fraud)", "n_legit": "max(n * legit)"}
+    points = sketch_points(_scored(results, keys, score), [*keys, LABEL], "threshold")
+    classes = {"fraud": LABEL, "legit": f"(1 - {LABEL})"}
+    sizes = {f"n_{name}": f"sum(n * {is_own})" for name, is_own in classes.items()}
+    weights = {name: f"sum(weight * {is_own})" for name, is_own in classes.items()}
     return (
-        steps.groupBy(*keys, "threshold")
-        .agg(*named(**sizes, fraud="sum(fraud)", legit="sum(legit)"))
+        points.groupBy(*keys, "threshold")
+        .agg(*named(**sizes, **weights))
         .selectExpr("*", f"sum(fraud) OVER ({partition_by(keys)} ORDER BY threshold DESC) AS tp")
         .groupBy(*keys)
-        .agg(*named(n_fraud="max(n_fraud)", n_legit="max(n_legit)", auc=_AREA))
+        .agg(*named(n_fraud="sum(n_fraud)", n_legit="sum(n_legit)", auc=f"round({_AREA}, 9)"))
     )
 
 

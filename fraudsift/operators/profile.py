@@ -10,17 +10,11 @@ from fraudsift.functions.sql import (
     finite_values,
     is_binary,
     named,
-    number,
     percent_text,
     rows_of,
 )
 from fraudsift.functions.transactions import FLAG_COUNTS, FRAUD_SHARE, IS_ZOOMED, LABEL_COUNTS
-from fraudsift.operators.quantiles import (
-    SKETCH_ACCURACY,
-    aggregate_with_quantiles,
-    exact_quantiles,
-    for_sketching,
-)
+from fraudsift.operators.quantiles import aggregate_with_quantiles, exact_quantiles, sketched_summary
 from fraudsift.runtime import small_table
 from fraudsift.schema import LABEL
 
@@ -102,16 +96,9 @@ def description(
 
 def describe_by_class(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact counts and extremes and sketched quartiles per class and column, in a single pass."""
-    shares = array(map(number, QUARTILES.values()))
-    sketch = f"percentile_approx(value, {shares}, {SKETCH_ACCURACY})"
-    quartiles = {name: f"{sketch}[{index}]" for index, name in enumerate(QUARTILES)}
-    return (
-        for_sketching(rows.where(is_binary(LABEL)))
-        .selectExpr(LABEL, finite_values(columns))
-        .where("value IS NOT NULL")
-        .groupBy(LABEL, "column_name")
-        .agg(*named(n="count(*)", min_value="min(value)", **quartiles, max_value="max(value)"))
-    )
+    values = rows.where(is_binary(LABEL)).selectExpr(LABEL, finite_values(columns))
+    known = values.where("value IS NOT NULL")
+    return sketched_summary(known, [LABEL, "column_name"], "value", QUARTILES)
 
 
 def overview(transactions: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Exact, linearly interpolated quantiles of whole columns and of skewed groups.
 
 Spark's ``percentile`` keeps all of a group's values in one task's memory. These operators give the
-same answers while no task holds more than a bounded number of values.
+same answers while no task holds more than a bounded number of values. Where a small error of rank
+will do, sketches give quantiles in a single pass.
 """
 
 import math
@@ -10,15 +11,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fraudsift.functions.sql import array, finite_value, named, number
+from fraudsift.functions.sql import array, finite_value, named, number, partition_by
 from fraudsift.operators.ranks import Span, values_at_ranks
 from fraudsift.operators.running_totals import running_totals
 from fraudsift.operators.skew import hot_keys
 from fraudsift.runtime import scratch_table
 
-# A sketched quantile is off by at most one in this many ranks.
+# A sketch is off by one in 10,000 ranks, and thinning it to 2,500 points adds one in 5,000.
 SKETCH_ACCURACY = 10_000
-MAX_SKETCHES = 20_000
+SKETCH_POINTS = 2_500
+SKETCH_LANES = 512
 
 
 def exact_quantiles(
@@ -45,9 +47,48 @@ def exact_quantiles(
     }
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in few enough partitions for one task to merge a sketch from each of them."""
-    return rows.coalesce(MAX_SKETCHES)
+def sketch_points(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A bounded number of rows per group, whose ``value`` and ``weight`` stand for all its values.
+
+    Every scan task sketches its own rows. The sketches are merged in ``SKETCH_LANES`` lanes, so no
+    task merges all those of a group, and each lane is thinned to evenly spaced quantiles. Over a
+    group, ``n`` sums to the exact count, and ``low`` and ``high`` reach the exact extremes.
+    """
+    shares = ", ".join(str((no + 0.5) / SKETCH_POINTS) for no in range(SKETCH_POINTS))
+    listed = f"CAST(split('{shares}', ', ') AS ARRAY<DOUBLE>)"
+    sketch = f"percentile_approx({value}, {listed}, {SKETCH_ACCURACY})"
+    laned = rows.selectExpr(*keys, value, f"spark_partition_id() % {SKETCH_LANES} AS lane")
+    lanes = laned.groupBy(*keys, "lane").agg(
+        *named(size=f"count({value})", low=f"min({value})", high=f"max({value})", points=sketch)
+    )
+    points = lanes.selectExpr(*keys, "size", "low", "high", f"posexplode(points) AS (no, {value})")
+    sizes = named(weight=f"size / {SKETCH_POINTS}", n="IF(no = 0, size, 0)")
+    return points.select(*keys, value, *sizes, "low", "high")
+
+
+def sketched_summary(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per group: the exact ``n``, ``min_value`` and ``max_value``, and the named quantiles.
+
+    Those are off by at most 0.0003 of the ranks. The rows are read once, and nulls are ignored.
+    """
+    earlier = f"{partition_by(keys)} ORDER BY {value} ROWS UNBOUNDED PRECEDING"
+    points = sketch_points(rows, keys, value)
+    ranked = points.select(
+        "*",
+        *named(
+            before=f"sum(weight) OVER ({earlier}) - weight",
+            total=f"sum(n) OVER ({partition_by(keys)})",
+        ),
+    )
+    picks = {
+        name: f"max(IF(before <= {number(share)} * total, {value}, NULL))"
+        for name, share in quantiles.items()
+    }
+    return ranked.groupBy(*keys).agg(
+        *named(n="sum(n)", min_value="min(low)", **picks, max_value="max(high)")
+    )
 
 
 def aggregate_with_quantiles(

@@ -43,7 +43,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ROC area of every detector, trial and split from sketches, to within 0.0022."""
+    """The ROC area of every detector, trial and split from sketches, to within 0.001."""
     per_trial = ["detector", "trial", "data_split"]
     return curves.approximate_roc_auc(_results(spark, data_dir), per_trial)
 

@@ -98,3 +98,15 @@ def test_a_much_scored_transaction_is_joined_in_slices(spark, odd_dir, monkeypat
     results = spark.range(60, numPartitions=6).selectExpr("greatest(id, 39) AS txn_id")
     joined = skew.join_in_slices(results, spark.range(50).toDF("txn_id"), "txn_id")
     assert sorted(row.txn_id for row in joined.collect()) == [39] * 40 + list(range(40, 50))
+
+
+@pytest.mark.parametrize("n_lanes", [3, quantiles.SKETCH_LANES])
+def test_sketches_of_unequal_lanes_merge_within_their_error(spark, monkeypatch, n_lanes):
+    monkeypatch.setattr(quantiles, "SKETCH_LANES", n_lanes)
+    rows = spark.range(0, 400_000, numPartitions=16).where("id < 100000 OR id % 50 = 0")
+    values = np.sort(rows.toArrow()["id"].to_numpy())
+    shares = {f"q{no}": share for no, share in enumerate(SHARES)}
+    [found] = quantiles.sketched_summary(rows, [], "id", shares).collect()
+    assert (found.n, found.min_value, found.max_value) == (len(values), values[0], values[-1])
+    for name, share in shares.items():
+        assert values.searchsorted(found[name]) / len(values) == pytest.approx(share, abs=0.0003)
