@@ -70,7 +70,7 @@ def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
     )
     kinds = ("assign", assignment, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in kinds
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least

@@ -78,6 +78,12 @@ def test_shapes_follow_their_definition(text):
     assert found == plain.shaped_secrets(text)
 
 
+def test_an_assignment_spans_its_keyword_and_comes_before_the_shapes_in_its_value():
+    spans = spans_of(f'😀 Token = "{"0f" * 16}" secret=short', COST)
+    found = [(*span[:3], span.value_start) for span in spans if span.kind != "credential"]
+    assert found == [("assign", 2, 43, 11), ("hex", 11, 43, 11)]
+
+
 def test_hard_values_are_found_in_any_context_and_placeholders_are_not(spark):
     texts = [*CREDENTIALS, *HARMLESS]
     rows = find_secrets(documents(spark, texts, secrets=texts)).orderBy("doc_id").collect()
