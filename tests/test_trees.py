@@ -1,5 +1,6 @@
 """Trees are checked by replaying their rows, also with limits that force the large-data paths."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import duckdb
@@ -12,7 +13,13 @@ from hypothesis import strategies as st
 from fraudsift.models import training
 from fraudsift.models.trees import growing, inspection, scoring
 from fraudsift.models.trees.cuts import N_CELLS, Grid
-from fraudsift.models.trees.forests import DecisionTree, ExtraTree, ExtraTrees, RandomForest
+from fraudsift.models.trees.forests import (
+    DecisionTree,
+    ExtraTree,
+    ExtraTrees,
+    NestedForest,
+    RandomForest,
+)
 from fraudsift.queries import modelling
 from fraudsift.schema import FEATURES
 from tests import support
@@ -150,6 +157,46 @@ def test_bootstrapped_trees_grown_a_few_at_a_time_add_up(spark, small_tasks, mon
     pd.testing.assert_frame_equal(sums, counts.loc[sums.index])
 
 
+def test_each_wave_of_trees_gives_up_its_shuffle_files(spark, noisy, monkeypatch):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    learner = RandomForest(n_trees=3)
+    with training.TrainingSet(to_spark(spark, noisy), features=PLANE) as rows:
+        at_once = to_pandas(learner.fit_subsets(rows)[0].nodes, "tree", "node")
+        earlier, left_over, grow = shuffle_files(), [], growing._grow_subtrees
+
+        def look_and_grow(*arguments):
+            left_over.append(shuffle_files() - earlier)
+            return grow(*arguments)
+
+        monkeypatch.setattr(growing, "_grow_subtrees", look_and_grow)
+        monkeypatch.setattr(growing, "MAX_TASK_ROWS", 1)
+        in_waves = to_pandas(learner.fit_subsets(rows)[0].nodes, "tree", "node")
+    assert left_over == [set()] * 3
+    assert in_waves.equals(at_once)
+
+
+def test_nested_forests_are_grown_once_and_equal_separate_ones(
+    spark, noisy, small_tasks, monkeypatch
+):
+    settings = [{"n_trees": 3, "max_depth": 1}, {"n_trees": 2, "max_depth": 4}]
+    subsets = ["txn_id % 3 > 0", "txn_id < 300"]
+    with training.TrainingSet(to_spark(spark, noisy), features=PLANE, subsets=subsets) as rows:
+
+        def nodes(learner):
+            models = learner.fit_subsets(rows)
+            return pd.concat(to_pandas(model.nodes, "tree", "node") for model in models)
+
+        separate = [nodes(RandomForest(**own)) for own in settings]
+        monkeypatch.setattr(growing, "grow_crown", grow := Mock(wraps=growing.grow_crown))
+        for own, expected in zip(settings, separate):
+            pd.testing.assert_frame_equal(nodes(NestedForest(outer=(3, 6), **own)), expected)
+    assert grow.call_count == 1
+
+
 @pytest.mark.parametrize("budget_in_trees", [0.2, 2.1])
 def test_a_forest_too_large_to_broadcast_gives_the_same_scores(
     spark, small_tasks, monkeypatch, budget_in_trees
