@@ -7,7 +7,7 @@ follows Panda, Herbach, Basu and Bayardo (2009):
 * ``cuts`` is the rule for all nodes, so a tree is the same wherever its crown ends;
 * ``crown`` cuts the nodes that have many rows, by aggregates over the whole training set;
 * ``growing`` shuffles the rows of each remaining node to a task, where ``subtree`` finishes it;
-* ``scoring`` broadcasts a forest that fits a fixed budget, and shuffles rows to a larger one;
+* ``scoring`` broadcasts a forest that fits a fixed budget, and ``blocks`` joins a larger one;
 * ``inspection`` queries the node table.
 
 The root is node 1, and node ``i`` has the children ``2i`` (feature at most the threshold) and

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fraudsift.models import training
-from fraudsift.models.trees import growing, inspection, scoring
+from fraudsift.models.trees import blocks, growing, inspection, scoring
 from fraudsift.models.trees.cuts import N_CELLS, Grid
 from fraudsift.models.trees.forests import (
     DecisionTree,
@@ -217,6 +217,28 @@ def test_a_forest_too_large_to_broadcast_gives_the_same_scores(
     assert store.call_count == 1
 
 
+@pytest.mark.parametrize("n_divided", [0, 1])
+def test_rows_meet_a_large_forest_in_bounded_blocks_and_pieces(
+    spark, small_tasks, monkeypatch, n_divided
+):
+    model = RandomForest(features=PLANE, n_trees=6).fit(to_spark(spark, support.rings(noise=0.8)))
+    rows = spark.range(25_000, numPartitions=1).selectExpr(
+        "id", "IF(id % 100 = 0, NULL, 3 * sin(id)) AS x1", "int(id % 5) AS x2", "string(id) AS note"
+    )
+    expected = to_pandas(model.transform(rows), "id")
+
+    limit = max(model.tree_sizes) - n_divided
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", limit / scoring.WHOLE_TREE_BROADCASTS)
+    monkeypatch.setattr(blocks, "PIECE_NODES", 1)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 600_000)
+    monkeypatch.setattr(scoring, "with_leaf_sum", join := Mock(wraps=scoring.with_leaf_sum))
+    pd.testing.assert_frame_equal(to_pandas(model.transform(rows), "id"), expected, rtol=1e-12)
+    row_blocks, _, pieces, *_ = join.call_args.args
+    assert row_blocks.count() == 2
+    assert pieces.count() == sum(size <= limit for size in model.tree_sizes)
+    assert model.transform(rows.where("id < 0")).collect() == []
+
+
 def test_a_forest_depends_on_the_seed_but_not_on_the_order(spark, noisy, monkeypatch):
     monkeypatch.setattr(training, "BATCH_ROWS", 200)
 
