@@ -171,8 +171,7 @@ def _best_cuts(
         held, (features, cuts) = list(batches), candidates.value
         for tree, route in routes.value.items():
             if parts := list(routed_rows(held, rules, {tree: route})):
-                rows = RoutedRows(*map(np.concatenate, zip(*parts)))
-                yield from _tally_cells(rows, features, cuts, rules.random_cuts)
+                yield from _tally_cells(parts, features, cuts, rules.random_cuts)
 
     ladder = "PARTITION BY slot, candidate"
     sides = named(
@@ -201,20 +200,22 @@ def _best_cuts(
 
 
 def _tally_cells(
-    rows: RoutedRows, features: np.ndarray, cuts: np.ndarray | tuple, random_cuts: bool
+    parts: Sequence[RoutedRows], features: np.ndarray, cuts: np.ndarray | tuple, random_cuts: bool
 ) -> Iterator[pa.RecordBatch]:
     """The counts and extremes in one tree's cells; a random cut makes two cells."""
-    if not len(rows.slot):
+    slots, matrices, *counts = zip(*parts)
+    slot, weight, fraud = map(np.concatenate, (slots, *counts))
+    if not len(slot):
         return
-    first_slot, width = rows.slot.min(), 2 if random_cuts else N_CELLS
-    values = np.take_along_axis(rows.x, features[rows.slot], axis=1)
-    for candidate, value in enumerate(as_columns(values)):
+    first_slot, width = slot.min(), 2 if random_cuts else N_CELLS
+    for candidate, feature in enumerate(features.T):
+        value = np.concatenate([x[np.arange(len(x)), feature[s]] for s, x in zip(slots, matrices)])
         if random_cuts:
-            cell = value > cuts[rows.slot, candidate]
+            cell = value > cuts[slot, candidate]
         else:
-            cell = Grid(*(part[:, candidate][rows.slot] for part in cuts)).cells(value)
-        places = (rows.slot - first_slot) * width + cell
-        n_rows, n_fraud = np.bincount(places, rows.weight), np.bincount(places, rows.fraud)
+            cell = Grid(*(part[:, candidate][slot] for part in cuts)).cells(value)
+        places = (slot - first_slot) * width + cell
+        n_rows, n_fraud = np.bincount(places, weight), np.bincount(places, fraud)
         low, high = np.full(len(n_rows), np.inf), np.full(len(n_rows), -np.inf)
         np.minimum.at(low, places, value)
         np.maximum.at(high, places, value)

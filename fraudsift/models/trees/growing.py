@@ -124,10 +124,10 @@ def _grow_subtrees(training: TrainingSet, rules: TreeRules, crown: pd.DataFrame)
 
     def grow(parcels: pa.Table) -> pa.Table:
         tree, root = root_of_slot.value[parcels["slot"][0].as_py()].tolist()
-        rows = np.frombuffer(b"".join(own.as_buffer() for own in parcels["rows"]))
-        rows = rows.reshape(-1, width)
-        x, weight, fraud = rows[:, :-2], rows[:, -2].copy(), rows[:, -1].copy()
-        grower = SubtreeGrower(x, weight, fraud, rules.seed, tree % rules.n_trees)
+        parts = [np.frombuffer(own.as_buffer()).reshape(-1, width) for own in parcels["rows"]]
+        # Laid out by column, the rows need no second copy for the grower.
+        rows = np.concatenate(parts, out=np.empty((sum(map(len, parts)), width), order="F"))
+        grower = SubtreeGrower(rows[:, :-2], *rows.T[-2:], rules.seed, tree % rules.n_trees)
         grown = grower.grow(root, rules.max_depth, rules.n_candidates, rules.random_cuts)
         return node_table(tree, root, grown)
 

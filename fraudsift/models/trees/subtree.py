@@ -1,7 +1,8 @@
 """Growing one subtree from the bounded set of rows that a task has received."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 
@@ -10,6 +11,9 @@ from fraudsift.models.trees.cuts import LEAF, Draws, Grid, midway, purity
 # Room for how often a row counts; the odds of a bootstrap drawing one 32 times are 1 in 10^36.
 _COUNT_BITS = 5
 
+# Cuts are sought for about this many rows at a time, so that the working arrays stay small.
+STRETCH_ROWS = 16_000
+
 
 class _Level:
     """The nodes being cut at one depth; ``rows`` lists their rows, node after node."""
@@ -28,6 +32,14 @@ class _Level:
         """Each node's sum over its rows."""
         return np.add.reduceat(per_row, self.starts)
 
+    def stretches(self) -> Iterator[tuple[slice, "_Level"]]:
+        """Runs of whole nodes, each with its place among the level's nodes."""
+        firsts = np.flatnonzero(np.diff(self.starts // STRETCH_ROWS, prepend=-1))
+        runs = np.split(self.rows, self.starts[firsts[1:]])
+        for ends, rows in zip(pairwise([*firsts, None]), runs):
+            own = slice(*ends)
+            yield own, _Level(rows, self.sizes[own], self.n_rows[own], self.n_fraud[own])
+
 
 class SubtreeGrower:
     """Cuts all nodes of a depth at once, until they are pure, uniform or too deep.
@@ -61,9 +73,13 @@ class SubtreeGrower:
                 break
             rows = rows[np.repeat(is_open, sizes)]
             level = _Level(rows, sizes[is_open], n_rows[is_open], n_fraud[is_open])
-            cuts = self._choose(level, self._draws_for(nodes[is_open]), n_candidates, best_cuts)
-            feature[is_open], threshold[is_open] = cuts
-            rows, nodes, sizes = self._split(level, nodes[is_open], *cuts)
+            nodes = nodes[is_open]
+            chosen = [
+                self._choose(stretch, self._draws_for(nodes[own]), n_candidates, best_cuts)
+                for own, stretch in level.stretches()
+            ]
+            feature[is_open], threshold[is_open] = cuts = tuple(map(np.concatenate, zip(*chosen)))
+            rows, nodes, sizes = self._split(level, nodes, *cuts)
         names = ("node", "feature", "threshold", "n_rows", "n_fraud")
         return dict(zip(names, map(np.concatenate, zip(*levels))))
 
@@ -71,9 +87,11 @@ class SubtreeGrower:
         self, level: _Level, draws: Draws, n_candidates: int, best_cuts: Callable | None
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each node's purest cut among its candidate features' best cuts, or else random ones."""
-        values = self._columns.take(level.rows, axis=1, mode="clip")
-        low = np.minimum.reduceat(values, level.starts, axis=1).T
-        high = np.maximum.reduceat(values, level.starts, axis=1).T
+        low, high = np.empty((2, len(level.sizes), len(self._columns)))
+        for no, column in enumerate(self._columns):
+            values = column.take(level.rows, mode="clip")
+            low[:, no] = np.minimum.reduceat(values, level.starts)
+            high[:, no] = np.maximum.reduceat(values, level.starts)
         candidates = draws.features(low, high, n_candidates)
         low, high = (np.take_along_axis(extreme, candidates, axis=1) for extreme in (low, high))
         drawn = None if best_cuts else draws.thresholds(low, high)

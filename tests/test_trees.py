@@ -1,5 +1,6 @@
 """Trees are checked by replaying their rows, also with limits that force the large-data paths."""
 
+import tracemalloc
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -20,6 +21,7 @@ from fraudsift.models.trees.forests import (
     NestedForest,
     RandomForest,
 )
+from fraudsift.models.trees.subtree import SubtreeGrower
 from fraudsift.queries import modelling
 from fraudsift.schema import FEATURES
 from tests import support
@@ -157,6 +159,19 @@ def test_bootstrapped_trees_grown_a_few_at_a_time_add_up(spark, small_tasks, mon
     pd.testing.assert_frame_equal(sums, counts.loc[sums.index])
 
 
+def test_cutting_a_level_takes_far_less_memory_than_its_rows():
+    x = np.random.default_rng(0).random((60_000, 30))
+    grower = SubtreeGrower(x, np.ones(len(x)), (x[:, 0] > x[:, 1]).astype(float), seed=0, tree_no=0)
+    tracemalloc.start()
+    try:
+        grown = grower.grow(root=1, max_depth=8, n_candidates=3, random_cuts=True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < x.nbytes / 2
+    assert grown["n_rows"][grown["feature"] < 0].sum() == len(x)
+
+
 def test_each_wave_of_trees_gives_up_its_shuffle_files(spark, noisy, monkeypatch):
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
