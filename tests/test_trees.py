@@ -254,6 +254,31 @@ def test_rows_meet_a_large_forest_in_bounded_blocks_and_pieces(
     assert model.transform(rows.where("id < 0")).collect() == []
 
 
+def test_a_worker_gets_one_block_and_one_piece_at_a_time(spark, noisy, monkeypatch):
+    rows = to_spark(spark, noisy)
+    model = RandomForest(features=PLANE, n_trees=4).fit(rows)
+    expected = to_pandas(model.transform(rows), "txn_id")
+    n_batches, n_pairs = (spark.sparkContext.accumulator(0) for _ in range(2))
+    map_in_arrow, settings = type(rows).mapInArrow, spark.conf.getAll
+
+    def count(batch):
+        if "trees" in batch.schema.names:
+            n_batches.add(1)
+            n_pairs.add(len(batch))
+        return batch
+
+    def counting(records, function, schema):
+        return map_in_arrow(records, lambda batches: function(map(count, batches)), schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counting)
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", max(model.tree_sizes))
+    monkeypatch.setattr(blocks, "PIECE_NODES", 1)
+    scored = model.transform(rows)
+    pd.testing.assert_frame_equal(to_pandas(scored, "txn_id"), expected, rtol=1e-12)
+    assert n_batches.value == n_pairs.value >= 4
+    assert scored.sparkSession is spark and spark.conf.getAll == settings
+
+
 def test_a_forest_depends_on_the_seed_but_not_on_the_order(spark, noisy, monkeypatch):
     monkeypatch.setattr(training, "BATCH_ROWS", 200)
 
