@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -279,6 +280,36 @@ def test_a_worker_gets_one_block_and_one_piece_at_a_time(spark, noisy, monkeypat
     assert scored.sparkSession is spark and spark.conf.getAll == settings
 
 
+def test_a_piece_is_linked_without_holding_its_unlinked_nodes(spark, monkeypatch):
+    n_trees, size = 200, 2**11 - 1
+    nodes = spark.range(n_trees * size).selectExpr(
+        f"int(id % {n_trees}) AS tree",
+        "1L AS part",
+        f"id DIV {n_trees} + 1 AS node",
+        "0 AS feature",
+        "double(id) AS threshold",
+        "double(id) AS value",
+    )
+    n_read, map_in_arrow = spark.sparkContext.accumulator(0), type(nodes).mapInArrow
+
+    def read_one_by_one(batches):
+        earlier = pa.total_allocated_bytes()
+        for batch in batches:
+            # An unlinked node takes 32 bytes.
+            assert pa.total_allocated_bytes() - earlier < 8 * n_trees * size
+            n_read.add(len(batch))
+            yield batch.take(np.arange(len(batch)))
+
+    def watching(records, function, schema):
+        return map_in_arrow(records, lambda batches: function(read_one_by_one(batches)), schema)
+
+    monkeypatch.setattr(type(nodes), "mapInArrow", watching)
+    [piece] = blocks.stored_pieces(nodes, dict.fromkeys(range(n_trees), size)).collect()
+    assert n_read.value >= n_trees * size
+    numbers = [tree["number"].to_numpy() for tree in pa.ipc.open_stream(piece.trees)]
+    assert np.array_equal(np.transpose(numbers).ravel(), np.arange(n_trees * size))
+
+
 def test_a_forest_depends_on_the_seed_but_not_on_the_order(spark, noisy, monkeypatch):
     monkeypatch.setattr(training, "BATCH_ROWS", 200)
 
