@@ -100,7 +100,7 @@ def grow_crown(
         # How much fraud a bootstrap has drawn into a root is not known before.
         crown.loc[crowded.index, "n_fraud"] = n_fraud
         draws = Draws(rules.seed, crowded["tree"] % rules.n_trees, crowded["node"])
-        features = draws.features(low, high, rules.n_candidates)
+        features = draws.features(low == high, rules.n_candidates)
         low, high = (np.take_along_axis(extreme, features, axis=1) for extreme in (low, high))
         cuts = draws.thresholds(low, high) if rules.random_cuts else tuple(Grid.between(low, high))
         candidates = context.broadcast((features, cuts))

@@ -29,9 +29,10 @@ class Draws:
             keys = _mixed(keys + np.asarray(part).astype(np.uint64))
         self._keys = keys[:, None]
 
-    def features(self, low: np.ndarray, high: np.ndarray, count: int) -> np.ndarray:
+    def features(self, is_constant: np.ndarray, count: int) -> np.ndarray:
         """``count`` random features per node, those that vary within the node first."""
-        return np.argsort(self._uniform(low.shape[1], stream=0) + (low == high), axis=1)[:, :count]
+        keys = self._uniform(is_constant.shape[1], stream=0) + is_constant
+        return np.argsort(keys, axis=1)[:, :count]
 
     def thresholds(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """For each node and candidate, a threshold from ``low`` up to but excluding ``high``."""

@@ -1,6 +1,6 @@
 """Growing one subtree from the bounded set of rows that a task has received."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -41,6 +41,77 @@ class _Level:
             yield own, _Level(rows, self.sizes[own], self.n_rows[own], self.n_fraud[own])
 
 
+class _RankedRows:
+    """Rows as the ranks of their values, from which the best cuts are found by sorting integers."""
+
+    def __init__(self, columns: np.ndarray, weight: np.ndarray, fraud: np.ndarray):
+        self._rank_bits = len(weight).bit_length()
+        self._code_bits = columns.size.bit_length() + 2 * _COUNT_BITS
+        self._word, place = np.divmod(np.arange(len(columns)), 63 // self._rank_bits)
+        self._shift = place * self._rank_bits
+
+        # A code is a value's place among the distinct ones, followed by the row's counts. A word
+        # holds a row's ranks in several features.
+        self._distinct = np.empty(columns.size)
+        self._codes = np.empty(columns.shape, np.uint32 if self._code_bits <= 32 else np.int64)
+        self._words = np.zeros((self._word[-1] + 1, len(weight)), np.int64)
+        counts, first = (weight * 2**_COUNT_BITS + fraud).astype(np.int64), 0
+        for feature, column in enumerate(columns):
+            values, ranks = np.unique(column, return_inverse=True)
+            self._distinct[first : first + len(values)] = values
+            self._codes[feature] = (first + ranks) << 2 * _COUNT_BITS | counts
+            self._words[self._word[feature]] |= ranks << self._shift[feature]
+            first += len(values)
+
+    def choose(
+        self, level: _Level, draws: Draws, n_candidates: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's purest cut among its candidate features' best cuts."""
+        candidates = draws.features(self._is_constant(level), n_candidates)
+        node_keys = level.per_row(np.arange(len(level.sizes)) << self._code_bits)
+        return _purest(candidates, [self._best_cuts(level, node_keys, own) for own in candidates.T])
+
+    def _is_constant(self, level: _Level) -> np.ndarray:
+        """Per node and feature, whether all ranks agree in every bit."""
+        words = self._words.take(level.rows, axis=1, mode="clip")
+        words ^= np.repeat(words[:, level.starts], level.sizes, axis=1)
+        differing = np.bitwise_or.reduceat(words, level.starts, axis=1)
+        return (differing[self._word].T >> self._shift) & (2**self._rank_bits - 1) == 0
+
+    def _best_cuts(
+        self, level: _Level, node_keys: np.ndarray, feature: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One sort orders all nodes' rows and brings their counts; only cells' ends are rated."""
+        places = level.per_row(feature * self._codes.shape[1]) + level.rows
+        keys = node_keys | self._codes.take(places, mode="clip")
+        keys.sort()
+        values = self._distinct.take((keys ^ node_keys) >> 2 * _COUNT_BITS, mode="clip")
+        lasts = level.starts + level.sizes - 1
+        grid = Grid.between(values[level.starts], values[lasts])
+        cells = Grid(*map(level.per_row, grid)).cells(values)
+        is_end = np.append(cells[:-1] != cells[1:], True)
+        is_end[lasts] = True
+        ends = np.flatnonzero(is_end)
+        n_cells = np.diff(ends.searchsorted(lasts), prepend=-1)
+        filled = _Level(ends, n_cells, level.n_rows, level.n_fraud)
+
+        def running(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+            reached = (counts & 2**_COUNT_BITS - 1).cumsum().take(ends, mode="clip")
+            return reached - filled.per_row(totals.cumsum() - totals)
+
+        merit = purity(
+            running(keys >> _COUNT_BITS, level.n_rows),
+            running(keys, level.n_fraud),
+            filled.per_row(level.n_rows),
+            filled.per_row(level.n_fraud),
+        )
+        merit[filled.starts + n_cells - 1] = -np.inf
+        best = np.maximum.reduceat(merit, filled.starts)
+        winners = np.flatnonzero(merit == filled.per_row(best))
+        last_left = ends[winners[np.searchsorted(winners, filled.starts)]]
+        return midway(values[last_left], values.take(last_left + 1, mode="clip")), best
+
+
 class SubtreeGrower:
     """Cuts all nodes of a depth at once, until they are pure, uniform or too deep.
 
@@ -58,7 +129,9 @@ class SubtreeGrower:
         self, root: int, max_depth: int, n_candidates: int, random_cuts: bool
     ) -> dict[str, np.ndarray]:
         """The columns ``node``, ``feature``, ``threshold``, ``n_rows`` and ``n_fraud``."""
-        best_cuts = None if random_cuts else partial(self._best_cuts, *self._sort_codes())
+        choose = self._choose_at_random
+        if not random_cuts:
+            choose = _RankedRows(self._columns, self._weight, self._fraud).choose
         rows = np.arange(len(self._weight))
         nodes, sizes, levels = np.array([root]), np.array([len(rows)]), []
         while nodes.size:
@@ -75,7 +148,7 @@ class SubtreeGrower:
             level = _Level(rows, sizes[is_open], n_rows[is_open], n_fraud[is_open])
             nodes = nodes[is_open]
             chosen = [
-                self._choose(stretch, self._draws_for(nodes[own]), n_candidates, best_cuts)
+                choose(stretch, self._draws_for(nodes[own]), n_candidates)
                 for own, stretch in level.stretches()
             ]
             feature[is_open], threshold[is_open] = cuts = tuple(map(np.concatenate, zip(*chosen)))
@@ -83,29 +156,23 @@ class SubtreeGrower:
         names = ("node", "feature", "threshold", "n_rows", "n_fraud")
         return dict(zip(names, map(np.concatenate, zip(*levels))))
 
-    def _choose(
-        self, level: _Level, draws: Draws, n_candidates: int, best_cuts: Callable | None
+    def _choose_at_random(
+        self, level: _Level, draws: Draws, n_candidates: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's purest cut among its candidate features' best cuts, or else random ones."""
+        """Each node's purest cut among one random cut per candidate feature."""
         low, high = np.empty((2, len(level.sizes), len(self._columns)))
         for no, column in enumerate(self._columns):
             values = column.take(level.rows, mode="clip")
             low[:, no] = np.minimum.reduceat(values, level.starts)
             high[:, no] = np.maximum.reduceat(values, level.starts)
-        candidates = draws.features(low, high, n_candidates)
+        candidates = draws.features(low == high, n_candidates)
         low, high = (np.take_along_axis(extreme, candidates, axis=1) for extreme in (low, high))
-        drawn = None if best_cuts else draws.thresholds(low, high)
-
-        feature, threshold = np.full(len(low), LEAF), np.full(len(low), np.nan)
-        best = np.full(len(low), -np.inf)
-        for no, candidate in enumerate(candidates.T):
-            if best_cuts:
-                cuts, merit = best_cuts(level, candidate, Grid.between(low[:, no], high[:, no]))
-            else:
-                cuts, merit = drawn[:, no], self._purity_of(level, candidate, drawn[:, no])
-            wins = (merit > best) & (low[:, no] < high[:, no])
-            feature[wins], threshold[wins], best[wins] = candidate[wins], cuts[wins], merit[wins]
-        return feature, threshold
+        drawn = zip(candidates.T, draws.thresholds(low, high).T, (low < high).T)
+        rated = [
+            (cuts, np.where(varies, self._purity_of(level, feature, cuts), -np.inf))
+            for feature, cuts, varies in drawn
+        ]
+        return _purest(candidates, rated)
 
     def _split(
         self, level: _Level, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray
@@ -115,7 +182,7 @@ class SubtreeGrower:
         goes_left, is_cut = values <= cuts, feature != LEAF
         n_left = level.total(goes_left.astype(np.intp))[is_cut]
         return (
-            np.concatenate([level.rows[goes_left], level.rows[values > cuts]]),
+            np.concatenate([level.rows.compress(goes_left), level.rows.compress(values > cuts)]),
             np.concatenate([2 * nodes[is_cut], 2 * nodes[is_cut] + 1]),
             np.concatenate([n_left, level.sizes[is_cut] - n_left]),
         )
@@ -126,49 +193,15 @@ class SubtreeGrower:
         left_fraud = level.total(self._fraud[level.rows] * goes_left)
         return purity(left_rows, left_fraud, level.n_rows, level.n_fraud)
 
-    def _best_cuts(
-        self,
-        distinct: np.ndarray,
-        codes: np.ndarray,
-        level: _Level,
-        feature: np.ndarray,
-        grid: Grid,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """One sort of integers orders all nodes' rows and brings their counts."""
-        n, count_mask = len(self._weight), 2**_COUNT_BITS - 1
-        keys = codes.ravel()[level.per_row(feature * n) + level.rows]
-        keys += level.per_row(np.arange(len(feature)) * n << 2 * _COUNT_BITS)
-        keys.sort()
-        first_places = level.per_row((feature - np.arange(len(feature))) * n)
-        values = distinct.ravel()[(keys >> 2 * _COUNT_BITS) + first_places]
-        cells = Grid(*map(level.per_row, grid)).cells(values)
-
-        def running(per_row: np.ndarray, totals: np.ndarray) -> np.ndarray:
-            per_row[level.starts[1:]] -= totals[:-1].astype(np.int64)
-            return per_row.cumsum().astype(float)
+    def _values(self, level: _Level, feature: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return self._columns.take(level.per_row(feature * len(self._weight)) + rows, mode="clip")
 
-        merit = purity(
-            running(keys >> _COUNT_BITS & count_mask, level.n_rows),
-            running(keys & count_mask, level.n_fraud),
-            level.per_row(level.n_rows),
-            level.per_row(level.n_fraud),
-        )
-        merit[:-1][cells[:-1] == cells[1:]] = -np.inf
-        merit[level.starts + level.sizes - 1] = -np.inf
-        best = np.maximum.reduceat(merit, level.starts)
-        winners = np.flatnonzero(merit == level.per_row(best))
-        last_left = winners[np.searchsorted(winners, level.starts)]
-        return midway(values[last_left], values[last_left + 1]), best
-
-    def _sort_codes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per feature: its distinct values, and each row's rank and counts as one integer."""
-        distinct, codes = np.zeros_like(self._columns), np.empty(self._columns.shape, np.int64)
-        counts = (self._weight * 2**_COUNT_BITS + self._fraud).astype(np.int64)
-        for feature, column in enumerate(self._columns):
-            values, ranks = np.unique(column, return_inverse=True)
-            distinct[feature, : len(values)] = values
-            codes[feature] = ranks << 2 * _COUNT_BITS | counts
-        return distinct, codes
 
-    def _values(self, level: _Level, feature: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return self._columns.ravel()[level.per_row(feature * len(self._weight)) + rows]
+def _purest(
+    candidates: np.ndarray, rated: list[tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's feature and threshold, given every candidate's cuts and their merits."""
+    cuts, merits = map(np.array, zip(*rated))
+    best = merits.argmax(axis=0), np.arange(len(candidates))
+    is_cut = merits[best] > -np.inf
+    return np.where(is_cut, candidates.T[best], LEAF), np.where(is_cut, cuts[best], np.nan)

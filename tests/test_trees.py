@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fraudsift.models import training
-from fraudsift.models.trees import blocks, growing, inspection, scoring
+from fraudsift.models.trees import blocks, growing, inspection, scoring, subtree
 from fraudsift.models.trees.cuts import N_CELLS, Grid
 from fraudsift.models.trees.forests import (
     DecisionTree,
@@ -173,6 +173,17 @@ def test_cutting_a_level_takes_far_less_memory_than_its_rows():
     assert grown["n_rows"][grown["feature"] < 0].sum() == len(x)
 
 
+def test_cuts_are_rated_per_cell_and_not_per_row(monkeypatch):
+    x = np.random.default_rng(0).normal(size=(20_000, 3))
+    fraud = (x[:, 1] > 0).astype(float)
+    monkeypatch.setattr(subtree, "purity", rate := Mock(wraps=subtree.purity))
+    grower = SubtreeGrower(x, np.ones(len(x)), fraud, seed=0, tree_no=0)
+    grown = grower.grow(root=1, max_depth=1, n_candidates=3, random_cuts=False)
+    assert max(len(call.args[0]) for call in rate.call_args_list) <= N_CELLS
+    assert grown["feature"][0] == 1
+    assert grown["n_fraud"].tolist() == [fraud.sum(), 0, fraud.sum()]
+
+
 def test_each_wave_of_trees_gives_up_its_shuffle_files(spark, noisy, monkeypatch):
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
