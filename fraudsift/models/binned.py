@@ -1,13 +1,16 @@
 """Training rows with binned features, and the histograms from which boosting picks its cuts."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-from fraudsift.functions.arrow import from_matrix, to_matrix
 from fraudsift.models.training import N_QUANTILE_BINS, TrainingSet, subset_blocks
 
+# Binned rows are so small that this many batches of them still fit in the processor's cache.
+JOINED_BATCHES = 5
+
 # Given a subset and rows of bins, an amount for each row's margin.
 MarginChange = Callable[[int, np.ndarray], np.ndarray]
 
@@ -23,14 +26,15 @@ class BinnedRows:
         self._edges = edges = training.quantile_cuts
 
         def to_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for subset, block in (pair for batch in batches for pair in subset_blocks(batch)):
-                bins = np.column_stack(list(map(np.searchsorted, edges[subset], block.x.T)))
+            joined = map(pa.concat_batches, batched(batches, JOINED_BATCHES))
+            for subset, block in (pair for batch in joined for pair in subset_blocks(batch)):
+                bins = enumerate(map(np.searchsorted, edges[subset], block.x.T))
                 yield pa.record_batch(
                     {
-                        "subset": np.full(len(bins), subset, np.int16),
-                        "bins": from_matrix(bins.astype(np.int8)),
+                        "subset": np.full(len(block.y), subset, np.int16),
                         "label": block.y.astype(np.int8),
-                        "margin": np.zeros(len(bins)),
+                        "margin": np.zeros(len(block.y)),
+                        **{f"bin_{no}": own.astype(np.int8) for no, own in bins},
                     }
                 )
 
@@ -50,7 +54,7 @@ class BinnedRows:
         """One pass: for each subset, the sum of ``term(subset, bins, labels, margins)``."""
 
         def terms(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            subset, bins = batch["subset"][0].as_py(), to_matrix(batch["bins"])
+            subset, bins = batch["subset"][0].as_py(), _bins_of(batch)
             yield subset, term(subset, bins, batch["label"].to_numpy(), batch["margin"].to_numpy())
 
         return self._rows.sum(terms, (self._n_subsets, *shape))
@@ -60,14 +64,19 @@ class BinnedRows:
 
         def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                changes = change(batch["subset"][0].as_py(), to_matrix(batch["bins"]))
-                yield batch.set_column(3, "margin", pa.array(batch["margin"].to_numpy() + changes))
+                changes = change(batch["subset"][0].as_py(), _bins_of(batch))
+                yield batch.set_column(2, "margin", pa.array(batch["margin"].to_numpy() + changes))
 
         previous = self._rows
         self._rows = previous.repack(add)
         previous.release()
 
 
+def _bins_of(batch: pa.RecordBatch) -> np.ndarray:
+    """A row of bins per row, laid out by feature, which is how every pass reads them."""
+    return np.array([column.to_numpy() for column in batch.columns[3:]]).T
+
+
 def histograms(
     bins: np.ndarray, groups: np.ndarray, n_groups: int, statistics: Sequence[np.ndarray]
 ) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fraudsift.models import boosting, training
+from fraudsift.models import binned, boosting, training
 from tests import support
 from tests.support import PLANE, features_of, to_pandas, to_spark
 
@@ -25,6 +25,16 @@ def _all_cuts(frame):
     return [column <= value for column in columns for value in np.unique(column)]
 
 
+def test_a_pass_gets_joined_batches_that_are_laid_out_by_feature(spark, frame, monkeypatch):
+    def tally(subset, bins, labels, margins):
+        return np.array([1, bins.T.flags.c_contiguous, len(bins), labels.sum()])
+
+    monkeypatch.setattr(training, "task_count", lambda *limits: 1)
+    with training.TrainingSet(to_spark(spark, frame), features=PLANE) as rows:
+        with binned.BinnedRows(rows) as bins:
+            assert bins.sum(tally, [4]).tolist() == [[1, 1, len(frame), frame.is_fraud.sum()]]
+
+
 def test_adaboost_margins(spark, frame):
     y, cuts = frame.is_fraud.to_numpy(), [cut for cut in _all_cuts(frame) if not cut.all()]
 
