@@ -12,7 +12,14 @@ import numpy as np
 from fraudsift.models.base import Classifier, DirectClassifier
 from fraudsift.models.formulas import LinearModel
 from fraudsift.models.moments import Moments
-from fraudsift.models.newton import Expansion, log_loss, loss_sums, minimise, squared_hinge
+from fraudsift.models.newton import (
+    Expansion,
+    log_loss,
+    loss_sums,
+    loss_sums_at,
+    minimise,
+    squared_hinge,
+)
 from fraudsift.models.training import Block, TrainingSet
 
 # Separable classes send an objective towards 0, where a relative tolerance is never met.
@@ -77,12 +84,7 @@ class LogisticRegressionCV(Classifier):
             def term(subset: int, block: Block) -> np.ndarray:
                 rows, fold = signed_z_scores(block, moments[subset]), _deal_folds(block, n_folds)
                 kept = (rows[fold != left_out] for left_out in range(n_folds + 1))
-                return np.array(
-                    [
-                        [loss_sums(fold_rows, point, log_loss) for point in fold_points]
-                        for fold_rows, fold_points in zip(kept, points[subset])
-                    ]
-                )
+                return np.array([loss_sums_at(*own, log_loss) for own in zip(kept, points[subset])])
 
             size = points.shape[-1] + 1
             sums = training.sum_blocks(term, (*points.shape[1:3], size, size))
