@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fraudsift.models import training
+from fraudsift.models.selection import CrossValidation
 from fraudsift.models.trees import blocks, growing, inspection, scoring, subtree
 from fraudsift.models.trees.cuts import N_CELLS, Grid
 from fraudsift.models.trees.forests import (
@@ -321,6 +322,20 @@ def test_a_piece_is_linked_without_holding_its_unlinked_nodes(spark, monkeypatch
     assert np.array_equal(np.transpose(numbers).ravel(), np.arange(n_trees * size))
 
 
+def test_large_forests_of_the_splits_do_not_hand_rows_on_to_each_other(spark, noisy, monkeypatch):
+    def accuracies():
+        with CrossValidation(to_spark(spark, noisy), features=PLANE, n_splits=2) as validation:
+            results = validation.measure(RandomForest(n_trees=4))
+            return to_pandas(results.drop("fit_seconds"), "split_no")
+
+    expected = accuracies()
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 100)
+    monkeypatch.setattr(scoring, "as_blocks", pack := Mock(wraps=scoring.as_blocks))
+    pd.testing.assert_frame_equal(accuracies(), expected)
+    first, second = (call.args[0] for call in pack.call_args_list)
+    assert first.sameSemantics(second)
+
+
 def test_a_forest_depends_on_the_seed_but_not_on_the_order(spark, noisy, monkeypatch):
     monkeypatch.setattr(training, "BATCH_ROWS", 200)
 
