@@ -1,5 +1,7 @@
 """Helpers for building small inputs and for stating results independently of Spark."""
 
+import tracemalloc
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -38,6 +40,15 @@ def to_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
     return frame.sort_values(list(order), ignore_index=True) if order else frame
 
 
+def with_peak_bytes(step):
+    """The step's result, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return step(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
