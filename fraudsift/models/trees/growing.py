@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from fraudsift.models.training import TrainingSet
 from fraudsift.models.trees.crown import TreeRules, grow_crown, routed_rows, routes_to
 from fraudsift.models.trees.cuts import LEAF
 from fraudsift.models.trees.subtree import SubtreeGrower
-from fraudsift.runtime import releasing_shuffles, scratch_path, task_count
+from fraudsift.runtime import releasing_shuffles, scratch_path, task_count, with_settings
 
 # A node is crowded, and so belongs to the crown, if it has over half of the rows, or over 22 MB of
 # them with nine features. Below 2 MB, another aggregate costs more than it can save. These limits
@@ -28,6 +29,9 @@ MAX_CROWDED_NODES = 2**15
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 
+# A large node's rows reach its worker in lots of this size, so that they are not held twice.
+LOT_BYTES = 2**20
+
 # ``part`` is the root of the subtree that a node belongs to, or CROWN for the cuts above them.
 CROWN = 0
 NODE_SCHEMA = pa.schema(
@@ -108,7 +112,7 @@ def _grow_subtrees(training: TrainingSet, rules: TreeRules, crown: pd.DataFrame)
     roots = crown[crown["is_open"]].sort_values("n_rows", ascending=False)
     context = training.spark.sparkContext
     routes = context.broadcast(routes_to(crown, roots))
-    root_of_slot = context.broadcast(roots[["tree", "node"]].to_numpy())
+    root_of_slot = context.broadcast(roots[["tree", "node", "n_rows"]].to_numpy())
     width = len(training.features) + 2
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,19 +126,33 @@ def _grow_subtrees(training: TrainingSet, rules: TreeRules, crown: pd.DataFrame)
             parcels = pa.Array.from_buffers(pa.binary(), len(slots), buffers)
             yield pa.record_batch({"slot": slots.astype(np.int32), "rows": parcels})
 
-    def grow(parcels: pa.Table) -> pa.Table:
-        tree, root = root_of_slot.value[parcels["slot"][0].as_py()].tolist()
-        parts = [np.frombuffer(own.as_buffer()).reshape(-1, width) for own in parcels["rows"]]
-        # Laid out by column, the rows need no second copy for the grower.
-        rows = np.concatenate(parts, out=np.empty((sum(map(len, parts)), width), order="F"))
-        grower = SubtreeGrower(rows[:, :-2], *rows.T[-2:], rules.seed, tree % rules.n_trees)
-        grown = grower.grow(root, rules.max_depth, rules.n_candidates, rules.random_cuts)
-        return node_table(tree, root, grown)
-
+    def grow(lots: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(lots)
+        tree, root, n_rows = root_of_slot.value[first["slot"][0].as_py()].tolist()
+        rows = _unpacked(chain([first], lots), n_rows, width)
+        grower = SubtreeGrower(*rows, rules.seed, tree % rules.n_trees)
+        parts = grower.grow_in_parts(root, rules.max_depth, rules.n_candidates, rules.random_cuts)
+        for grown in parts:
+            yield from node_table(tree, root, grown).to_batches()
+
+    parcels = training.shuffled.map(pack, "slot int, rows binary")
+    if roots["n_rows"].max() * width * 8 > LOT_BYTES:
+        parcels = with_settings(parcels, {"spark.sql.execution.arrow.maxBytesPerBatch": LOT_BYTES})
     n_tasks = task_count(training.spark, int(roots["n_rows"].sum()), MIN_TASK_ROWS, MAX_TASK_ROWS)
     return (
-        training.shuffled.map(pack, "slot int, rows binary")
-        .repartitionById(max(1, min(n_tasks, len(roots))), "slot")
+        parcels.repartitionById(max(1, min(n_tasks, len(roots))), "slot")
         .groupBy("slot")
         .applyInArrow(grow, from_arrow_schema(NODE_SCHEMA))
     )
+
+
+def _unpacked(
+    lots: Iterable[pa.RecordBatch], max_rows: int, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, weights and fraud weights in the parcels of one node."""
+    x, counts, end = np.empty((max_rows, width - 2)), np.empty((2, max_rows), np.uint8), 0
+    for parcel in (parcel for lot in lots for parcel in lot["rows"]):
+        rows = np.frombuffer(parcel.as_buffer()).reshape(-1, width)
+        start, end = end, end + len(rows)
+        x[start:end], counts[:, start:end] = rows[:, :-2], rows.T[-2:]
+    return x[:end], *counts[:, :end]

@@ -1,12 +1,11 @@
 """Growing one subtree from the bounded set of rows that a task has received."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 
-from fraudsift.models.trees.cuts import LEAF, Draws, Grid, midway, purity
+from fraudsift.models.trees.cuts import LEAF, N_CELLS, Draws, Grid, midway, purity
 
 # Room for how often a row counts; the odds of a bootstrap drawing one 32 times are 1 in 10^36.
 _COUNT_BITS = 5
@@ -14,6 +13,8 @@ _COUNT_BITS = 5
 # Cuts are sought for about this many rows at a time, so that the working arrays stay small.
 STRETCH_ROWS = 16_000
 
+_NODE_COLUMNS = ("node", "feature", "threshold", "n_rows", "n_fraud")
+
 
 class _Level:
     """The nodes being cut at one depth; ``rows`` lists their rows, node after node."""
@@ -32,14 +33,6 @@ class _Level:
         """Each node's sum over its rows."""
         return np.add.reduceat(per_row, self.starts)
 
-    def stretches(self) -> Iterator[tuple[slice, "_Level"]]:
-        """Runs of whole nodes, each with its place among the level's nodes."""
-        firsts = np.flatnonzero(np.diff(self.starts // STRETCH_ROWS, prepend=-1))
-        runs = np.split(self.rows, self.starts[firsts[1:]])
-        for ends, rows in zip(pairwise([*firsts, None]), runs):
-            own = slice(*ends)
-            yield own, _Level(rows, self.sizes[own], self.n_rows[own], self.n_fraud[own])
-
 
 class _RankedRows:
     """Rows as the ranks of their values, from which the best cuts are found by sorting integers."""
@@ -113,7 +106,10 @@ class _RankedRows:
 
 
 class SubtreeGrower:
-    """Cuts all nodes of a depth at once, until they are pure, uniform or too deep.
+    """Cuts nodes until they are pure, uniform or too deep, copying only a stretch of the rows.
+
+    A node with more rows than a stretch is cut by tallies, as in the crown. Smaller nodes are
+    gathered into stretches, each of which is finished before the next begins.
 
     ``weight`` says how often each row counts, and ``fraud`` how much of that is fraud.
     """
@@ -121,19 +117,123 @@ class SubtreeGrower:
     def __init__(
         self, x: np.ndarray, weight: np.ndarray, fraud: np.ndarray, seed: int, tree_no: int
     ):
-        self._columns = np.ascontiguousarray(x.T)
-        self._weight, self._fraud = weight, fraud
+        self._x, self._weight, self._fraud = x, weight, fraud
         self._draws_for = partial(Draws, seed, tree_no)
 
     def grow(
         self, root: int, max_depth: int, n_candidates: int, random_cuts: bool
     ) -> dict[str, np.ndarray]:
-        """The columns ``node``, ``feature``, ``threshold``, ``n_rows`` and ``n_fraud``."""
+        """The columns ``node``, ``feature``, ``threshold``, ``n_rows`` and ``n_fraud``, by node."""
+        parts = list(self.grow_in_parts(root, max_depth, n_candidates, random_cuts))
+        order = np.argsort(np.concatenate([own["node"] for own in parts]))
+        return {name: np.concatenate([own[name] for own in parts])[order] for name in _NODE_COLUMNS}
+
+    def grow_in_parts(
+        self, root: int, max_depth: int, n_candidates: int, random_cuts: bool
+    ) -> Iterator[dict[str, np.ndarray]]:
+        """The nodes of :meth:`grow` in no particular order, as soon as a stretch is finished."""
+        pending, large, small = [(root, np.arange(len(self._x), dtype=np.int32))], [], {}
+        while pending:
+            node, rows = pending.pop()
+            if len(rows) <= STRETCH_ROWS:
+                if sum(map(len, small.values())) + len(rows) > STRETCH_ROWS:
+                    yield self._stretch(small).grow(max_depth, n_candidates, random_cuts)
+                    small = {}
+                small[node] = rows
+                continue
+            runs = np.split(rows, range(STRETCH_ROWS, len(rows), STRETCH_ROWS))
+            n_rows, n_fraud = sum(self._counts(run).sum(axis=1) for run in runs)
+            feature, threshold = LEAF, np.nan
+            if 0 < n_fraud < n_rows and node < 2**max_depth:
+                [feature], [threshold] = self._choose(node, runs, n_candidates, random_cuts)
+            large.append((node, feature, threshold, n_rows, n_fraud))
+            if feature != LEAF:
+                goes_left = np.concatenate([self._x[run, feature] <= threshold for run in runs])
+                pending += [(2 * node, rows[goes_left]), (2 * node + 1, rows[~goes_left])]
+        if small:
+            yield self._stretch(small).grow(max_depth, n_candidates, random_cuts)
+        if large:
+            yield dict(zip(_NODE_COLUMNS, map(np.array, zip(*large))))
+
+    def _counts(self, rows: np.ndarray) -> np.ndarray:
+        return np.array([self._weight.take(rows), self._fraud.take(rows)], float)
+
+    def _stretch(self, rows_of_node: Mapping[int, np.ndarray]) -> "_Stretch":
+        rows = np.concatenate(list(rows_of_node.values()))
+        sizes = {node: len(own) for node, own in rows_of_node.items()}
+        columns = np.empty((self._x.shape[1], len(rows)))
+        for feature, column in enumerate(self._x.T):
+            columns[feature] = column[rows]
+        return _Stretch(sizes, columns, *self._counts(rows), self._draws_for)
+
+    def _choose(
+        self, node: int, runs: Sequence[np.ndarray], n_candidates: int, random_cuts: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The purest cut of one large node, whose rows are read a run at a time."""
+        lows, highs = zip(*map(self._extremes, runs))
+        low, high = np.min(lows, axis=0), np.max(highs, axis=0)
+        draws = self._draws_for(np.array([node]))
+        candidates = draws.features((low == high)[None], n_candidates)
+        low, high = low[candidates], high[candidates]
+        if not random_cuts:
+            grids = zip(candidates[0], map(Grid.between, low.T, high.T))
+            rated = [self._best_cut(runs, feature, grid.cells) for feature, grid in grids]
+            return _purest(candidates, rated)
+        # A random cut makes two cells.
+        drawn = zip(candidates[0], draws.thresholds(low, high).T)
+        rated = [(cut, self._best_cut(runs, own, partial(np.less, cut))[1]) for own, cut in drawn]
+        return _purest(candidates, rated)
+
+    def _extremes(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.astype(np.intp)
+        columns = (column[rows] for column in self._x.T)
+        return tuple(np.transpose([(values.min(), values.max()) for values in columns]))
+
+    def _best_cut(
+        self, runs: Sequence[np.ndarray], feature: int, cells_of: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The purest cut between two cells of one large node, and its merit."""
+        n_rows, n_fraud = np.zeros((2, N_CELLS))
+        low, high = np.full(N_CELLS, np.inf), np.full(N_CELLS, -np.inf)
+        for run in runs:
+            rows = run.astype(np.intp)
+            values = self._x[:, feature][rows]
+            cells = cells_of(values).astype(np.intp, copy=False)
+            for tally, counts in zip((n_rows, n_fraud), self._counts(rows)):
+                tally += np.bincount(cells, counts, N_CELLS)
+            np.minimum.at(low, cells, values)
+            np.maximum.at(high, cells, values)
+        filled = np.flatnonzero(n_rows)
+        if len(filled) < 2:
+            return np.array([np.nan]), np.array([-np.inf])
+        ends = filled[:-1]
+        merit = purity(n_rows.cumsum()[ends], n_fraud.cumsum()[ends], n_rows.sum(), n_fraud.sum())
+        best = merit.argmax(keepdims=True)
+        return midway(high[filled[best]], low[filled[best + 1]]), merit[best]
+
+
+class _Stretch:
+    """A few small nodes of given ``sizes``, with their rows node after node."""
+
+    def __init__(
+        self,
+        sizes: Mapping[int, int],
+        columns: np.ndarray,
+        weight: np.ndarray,
+        fraud: np.ndarray,
+        draws_for: Callable[[np.ndarray], Draws],
+    ):
+        self._sizes, self._columns = sizes, columns
+        self._weight, self._fraud = weight, fraud
+        self._draws_for = draws_for
+
+    def grow(self, max_depth: int, n_candidates: int, random_cuts: bool) -> dict[str, np.ndarray]:
+        """These nodes and all below them; each step cuts all the children of the last at once."""
         choose = self._choose_at_random
         if not random_cuts:
             choose = _RankedRows(self._columns, self._weight, self._fraud).choose
         rows = np.arange(len(self._weight))
-        nodes, sizes, levels = np.array([root]), np.array([len(rows)]), []
+        nodes, sizes, levels = np.array([*self._sizes]), np.array([*self._sizes.values()]), []
         while nodes.size:
             starts = np.cumsum(sizes) - sizes
             n_rows = np.add.reduceat(self._weight[rows], starts)
@@ -147,14 +247,10 @@ class SubtreeGrower:
             rows = rows[np.repeat(is_open, sizes)]
             level = _Level(rows, sizes[is_open], n_rows[is_open], n_fraud[is_open])
             nodes = nodes[is_open]
-            chosen = [
-                choose(stretch, self._draws_for(nodes[own]), n_candidates)
-                for own, stretch in level.stretches()
-            ]
-            feature[is_open], threshold[is_open] = cuts = tuple(map(np.concatenate, zip(*chosen)))
+            cuts = choose(level, self._draws_for(nodes), n_candidates)
+            feature[is_open], threshold[is_open] = cuts
             rows, nodes, sizes = self._split(level, nodes, *cuts)
-        names = ("node", "feature", "threshold", "n_rows", "n_fraud")
-        return dict(zip(names, map(np.concatenate, zip(*levels))))
+        return dict(zip(_NODE_COLUMNS, map(np.concatenate, zip(*levels))))
 
     def _choose_at_random(
         self, level: _Level, draws: Draws, n_candidates: int
